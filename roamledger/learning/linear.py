@@ -1,0 +1,92 @@
+"""What the linear models share: features that take any value, training, and measuring."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roamledger.functions.columns import named
+from roamledger.learning.registry import Learned, Registry
+from roamledger.storage.scratch import materialize
+
+# How many rows' worth of evidence it takes to move a coefficient away from 0.
+PRIOR_STRENGTH = 8.0
+HASHED_WIDTH = 4096
+
+
+@dataclass(frozen=True)
+class Features:
+    """A model's inputs, as SQL expressions by name.
+
+    Categories are hashed, so there is no vocabulary to collect and an unseen value needs no care.
+    """
+
+    categories: Mapping[str, str]
+    numbers: Mapping[str, str]
+
+    def added_to(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """The ``keep`` columns and the inputs, and nothing else that a model could peek at."""
+        return rows.selectExpr(
+            *keep,
+            *(f"nvl(string({sql}), '?') AS {name}" for name, sql in self.categories.items()),
+            *(f"nvl(double({sql}), 0) AS {name}" for name, sql in self.numbers.items()),
+        )
+
+    def fit(self, learner: Estimator, examples: DataFrame) -> PipelineModel:
+        """Train on the ``target`` of the examples.
+
+        One blank example of each outcome is added, so there is a model even without any history.
+        """
+        blank = examples.sparkSession.sql("SELECT explode(array(0D, 1D)) AS target")
+        encoder = FeatureHasher(numFeatures=HASHED_WIDTH) if self.categories else VectorAssembler()
+        encoder.setParams(inputCols=[*self.categories, *self.numbers], outputCol="features")
+        training = examples.unionByName(blank, allowMissingColumns=True).fillna(0, [*self.numbers])
+        return Pipeline(stages=[encoder, learner]).fit(training)
+
+
+def scaled(amount: str) -> str:
+    """SQL that tames a heavy-tailed amount or count: ln(1 + x), and 0 for null or less."""
+    return f"log1p(greatest(double({amount}), 0))"
+
+
+def area_under_roc(rows: DataFrame, score: str, outcome: str) -> float | None:
+    """The chance that a row with the outcome scores above one without; ``None`` without both."""
+    pairs = rows.selectExpr(f"{score} AS score", f"double({outcome}) AS label")
+    if not pairs.selectExpr("min(label) < max(label)").first()[0]:
+        return None
+    return BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(pairs)
+
+
+def with_probability(model: PipelineModel, rows: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns and a classifier's ``probability`` of a true label."""
+    chance = vector_to_array("probability")[1].alias("probability")
+    return model.transform(rows).select(*keep, chance)
+
+
+def classify(registry: Registry, rows: DataFrame, key: str, features: Features) -> Learned:
+    """Learn ``label`` from the ``train`` split, score all rows, and measure on the ``test`` split."""
+    examples = materialize(features.added_to(rows, key, "split", "label"))
+    training = examples.where("split = 'train'").withColumn("target", F.expr("double(label)"))
+    learner = LogisticRegression(
+        labelCol="target",
+        regParam=PRIOR_STRENGTH / max(training.count(), 1),
+        standardization=False,
+        maxIter=25,
+        tol=1e-4,
+    )
+    model = registry.store(features.fit(learner, training))
+    scored = with_probability(model, examples, key, "split", "label")
+
+    held_out = scored.where("split = 'test'")
+    figures = named(
+        test_rows="count(*)", label_share="avg(int(label))", mean_probability="avg(probability)"
+    )
+    quality = held_out.agg(*figures).first().asDict()
+    quality["area_under_roc"] = area_under_roc(held_out, "probability", "label")
+    return registry.publish(scored, quality)
