@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roamledger.functions.columns import Expression, as_column
-
 # The characters with Unicode's White_Space property. Spark's own trim knows only U+0020.
 WHITE_SPACE = (
     "\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
@@ -12,36 +10,38 @@ WHITE_SPACE = (
 )
 
 
-def strip(text: Expression) -> Column:
+def strip(text: str) -> Column:
     """Remove Unicode white space from both ends."""
-    return F.btrim(as_column(text), F.lit(WHITE_SPACE))
+    # Most values begin and end in a visible ASCII character, which is much cheaper to find out.
+    is_bare = f"{text} > '!' AND {text} < '~' AND ascii(substr({text}, -1)) BETWEEN 33 AND 126"
+    return F.expr(f"IF({is_bare}, {text}, btrim({text}, '{WHITE_SPACE}'))")
 
 
-def clean_code(text: Expression) -> Column:
+def clean_code(text: str) -> Column:
     """Normalise a currency or country code: ``' eur '`` becomes ``'EUR'``."""
     return F.upper(strip(text))
 
 
-def clean_word(text: Expression) -> Column:
+def clean_word(text: str) -> Column:
     """Normalise a one-word category: ``' Web '`` becomes ``'web'``."""
     return F.lower(strip(text))
 
 
-def clean_label(text: Expression) -> Column:
+def clean_label(text: str) -> Column:
     """Turn a label into snake case: ``'Paid Search'`` becomes ``'paid_search'``.
 
     Spaces are replaced before trimming, so outer spaces stay visible as underscores.
     """
-    return clean_word(F.replace(as_column(text), F.lit(" "), F.lit("_")))
+    return clean_word(f"replace({text}, ' ', '_')")
 
 
-def digits_before(text: Expression, unit: str) -> Column:
-    """The first run of ASCII digits directly before ``unit``; empty if there is none."""
+def digits_before(text: str, unit: str) -> Column:
+    """The first run of ASCII digits directly before ``unit``; null if there is none."""
     # Matching only from the start of a run keeps the search linear on long runs of digits.
-    return F.regexp_extract(as_column(text), rf"(?<![0-9])([0-9]++)\Q{unit}\E", 1)
+    return F.regexp_substr(text, F.lit(rf"(?<![0-9])[0-9]++(?=\Q{unit}\E)"))
 
 
-def number_before(text: Expression, unit: str) -> Column:
+def number_before(text: str, unit: str) -> Column:
     """The number directly before ``unit``; null if there is none or it overflows a bigint."""
     return digits_before(text, unit).try_cast("bigint")
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from roamledger.functions.columns import named
 from roamledger.functions.times import TimeWindow, time_literal
-from roamledger.learning.linear import Features, classify, scaled
 from roamledger.learning.registry import Learned, Registry
+from roamledger.learning.training import Features, classify, scaled
 from roamledger.models.orders import HISTORY_ORDER, IS_PURCHASE
 from roamledger.operators.ranking import top_by_key
 from roamledger.plans.warehouse import Warehouse

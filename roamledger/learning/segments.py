@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from roamledger.functions.columns import named
 from roamledger.functions.times import days_between, time_literal
-from roamledger.learning.linear import scaled
 from roamledger.learning.registry import Learned, Registry
+from roamledger.learning.training import scaled
 from roamledger.plans.warehouse import Warehouse
 from roamledger.storage.scratch import materialize
 

@@ -1,4 +1,4 @@
-"""What the linear models share: features that take any value, training, and measuring."""
+"""What the supervised models share: features that take any value, training, and measuring."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -43,7 +43,7 @@ class Features:
 
         One blank example of each outcome is added, so there is a model even without any history.
         """
-        blank = examples.sparkSession.sql("SELECT explode(array(0D, 1D)) AS target")
+        blank = examples.sparkSession.sql("SELECT explode(array(0D, 1D)) AS target, 1D AS weight")
         encoder = FeatureHasher(numFeatures=HASHED_WIDTH) if self.categories else VectorAssembler()
         encoder.setParams(inputCols=[*self.categories, *self.numbers], outputCol="features")
         training = examples.unionByName(blank, allowMissingColumns=True).fillna(0, [*self.numbers])

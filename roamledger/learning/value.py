@@ -2,15 +2,15 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.functions.columns import named
 from roamledger.functions.money import total
 from roamledger.functions.times import TimeWindow, days_between, time_literal
-from roamledger.learning.linear import Features, area_under_roc, scaled
 from roamledger.learning.registry import Learned, Registry
+from roamledger.learning.training import Features, area_under_roc
 from roamledger.models.orders import IS_PURCHASE
 from roamledger.plans.warehouse import Warehouse
 from roamledger.storage.scratch import materialize
@@ -18,16 +18,12 @@ from roamledger.storage.scratch import materialize
 HORIZON = timedelta(days=90)
 
 VALUE_FEATURES = Features(
-    categories={},
-    numbers={
-        "months_silent": "least(silent_days, 360) / 30",
-        "has_returned": "purchases > 1",
-        "just_won": "purchases = 1 AND silent_days <= 30",
-        "pace": scaled("recent_purchases"),
-        "basket": scaled("revenue / purchases"),
-    },
+    categories={}, numbers={name: name for name in ("silent_days", "purchases", "recent_purchases")}
 )
 
+# Roughly what a customer would spend in a horizon if they stayed active; never 0.
+_RUN_RATE = "(greatest(double(revenue), 0) / purchases + 1) * greatest(recent_purchases, 3)"
+
 
 def standing_at(purchases: DataFrame, users: DataFrame, cut: date) -> DataFrame:
     """Each registered buyer's record before ``cut``, and their ``actual_usd`` in the horizon."""
@@ -42,24 +38,29 @@ def standing_at(purchases: DataFrame, users: DataFrame, cut: date) -> DataFrame:
         actual_usd=total("order_amount_usd", f"order_is_completed AND {ahead}"),
     )
     buyers = purchases.groupBy("user_id").agg(*record).where("purchases > 0")
-    return VALUE_FEATURES.added_to(buyers.join(users, "user_id", "left_semi"), "user_id", "actual_usd")
+    known = buyers.join(users, "user_id", "left_semi").withColumn("run_rate", F.expr(_RUN_RATE))
+    return VALUE_FEATURES.added_to(known, "user_id", "actual_usd", "run_rate")
 
 
 def forecast_value(warehouse: Warehouse, orders: DataFrame, users: DataFrame, cut: date) -> Learned:
     """Each buyer's expected revenue in the horizon after ``cut``, beside what it turned out to be.
 
-    A Poisson regression learns how the record of one horizon earlier led to the revenue up to the
-    cut, and is then applied to the record at the cut. Nothing after the cut informs it.
+    A regression tree learns from the horizon before the cut what share of their run rate customers
+    with a given record went on to spend. Forecasting a share, not an amount, lets one model serve
+    a tourist and a reseller. Nothing after the cut informs it.
     """
     purchases = orders.where(IS_PURCHASE)
-    earlier = materialize(standing_at(purchases, users, cut - HORIZON))
-    training = earlier.withColumn("target", F.expr("greatest(double(actual_usd), 0)"))
-    learner = GeneralizedLinearRegression(family="poisson", labelCol="target", regParam=1e-4, tol=1e-3)
+    training = materialize(standing_at(purchases, users, cut - HORIZON)).select(
+        "*", *named(target="greatest(double(actual_usd), 0) / run_rate", weight="run_rate")
+    )
+    learner = DecisionTreeRegressor(
+        labelCol="target", weightCol="weight", maxDepth=4, minInstancesPerNode=50, seed=1
+    )
     registry = Registry(warehouse, "customer_value")
     model = registry.store(VALUE_FEATURES.fit(learner, training))
 
     forecast = model.transform(materialize(standing_at(purchases, users, cut))).selectExpr(
-        "user_id", "actual_usd", "prediction AS predicted_usd"
+        "user_id", "actual_usd", "prediction * run_rate AS predicted_usd"
     )
     figures = named(
         customers="count(*)", actual_usd="double(sum(actual_usd))", predicted_usd="sum(predicted_usd)"

@@ -82,6 +82,11 @@ def revenue_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
     return underlying_rows(orders, ORDERS, "total_revenue_usd")
 
 
+def customers_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The users behind the number of unique customers."""
+    return underlying_rows(LiveModels.at(spark, source_dir).orders_enriched, ORDERS, "unique_customers")
+
+
 def adhoc_metric_query(
     spark: SparkSession, source_dir: str, request: Request = MOBILE_CHANNELS_BY_QUARTER
 ) -> DataFrame:

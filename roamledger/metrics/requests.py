@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roamledger.functions.columns import named
 from roamledger.functions.times import time_literal
-from roamledger.metrics.definitions import MARTS, Mart, Measure
+from roamledger.metrics.definitions import COUNT_DISTINCT, MARTS, Mart, Measure
 
 _OPERATORS = {
     "=": operator.eq,
@@ -82,7 +82,10 @@ def underlying_rows(
     if not isinstance(metric, Measure):
         raise ValueError(f"{name} is computed from other metrics; drill into one of those")
     counted = metric.where.format(as_of=time_literal(as_of or datetime.now(timezone.utc)))
-    return rows.where(counted).select(*metric.drill_down or rows.columns)
+    shown = rows.where(counted).select(*metric.drill_down or rows.columns)
+    if metric.aggregate == COUNT_DISTINCT:
+        return shown.dropna(subset=metric.column).distinct()
+    return shown
 
 
 def _dimension(mart: Mart, name: str) -> Column:

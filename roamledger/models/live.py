@@ -45,7 +45,7 @@ class LiveModels:
 
     @cached_property
     def orders_latest_status(self) -> DataFrame:
-        return orders.latest_status(self.stg_orders)
+        return orders.latest_status(self.sources["raw_orders"])
 
     @cached_property
     def orders_enriched(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""From the staged status log to the orders mart: latest status, enrichment and numbering."""
+"""From the status log to the orders mart: latest status, enrichment and numbering."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roamledger.functions.columns import named
 from roamledger.functions.money import to_usd
 from roamledger.functions.times import days_between
+from roamledger.models.staging import stage_orders
 from roamledger.operators.joins import lookup
 from roamledger.operators.ranking import latest_by_key
 from roamledger.operators.sequence import count_before, previous, smallest, with_running
@@ -63,9 +64,14 @@ ENRICHED_COLUMNS = ("order_id", *_PAYMENT, "order_status", *_DETAILS, *_BUYER, "
 MART_COLUMNS = ("order_id", "order_status", *_PAYMENT, *_DETAILS, *_HISTORY, *_BUYER, *_AMOUNTS)
 
 
-def latest_status(staged: DataFrame) -> DataFrame:
-    """The current state of each order: its most recent log row, taken whole."""
-    return latest_by_key(staged.drop("order_status_key"), ["order_id"], ["updated_at"])
+def latest_status(raw_orders: DataFrame) -> DataFrame:
+    """The current state of each order: its most recent log row, taken whole and staged.
+
+    Staging alters neither ``order_id`` nor ``updated_at``, so it can come second and spend no
+    work on superseded rows.
+    """
+    latest = latest_by_key(raw_orders, ["order_id"], ["updated_at"])
+    return stage_orders(latest).drop("order_status_key")
 
 
 def with_mart_names(latest: DataFrame) -> DataFrame:

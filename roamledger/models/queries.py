@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamledger.functions.times import time_literal
-from roamledger.models import history, orders, staging
+from roamledger.models import customers, history, orders, staging
 from roamledger.models.live import LiveModels
 from roamledger.plans.lineage import Project
 from roamledger.plans.snapshots import snapshot_users
@@ -114,6 +114,14 @@ def usd_at_current_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.convert_to_usd(amounts, live.rate_history)
 
 
+def customers_at_order_time_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customers mart with every order at the rate of its own time, which no rebuild moves."""
+    live = LiveModels.at(spark, source_dir)
+    priced = history.convert_to_usd(live.orders_latest_status, live.rate_history, at="created_at")
+    totals = customers.customer_totals(orders.with_mart_names(priced))
+    return customers.customers_mart(totals, live.stg_users, live.sources["country_names"])
+
+
 def orders_with_user_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order with the attributes that its buyer had when it was placed."""
     live = LiveModels.at(spark, source_dir)

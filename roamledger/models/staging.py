@@ -85,7 +85,7 @@ def unconverted_numbers(raw_orders: DataFrame) -> dict[str, int]:
     """For each numeric order column, how many numbers are not finite or don't fit its type."""
     lost = {"amount": F.count("amount") - F.count(exact_decimal("amount", AMOUNT))}
     for name, unit in PACKAGE_UNITS.items():
-        found = F.count_if(digits_before("esim_package", unit) != "")
+        found = F.count(digits_before("esim_package", unit))
         lost[name] = found - F.count(number_before("esim_package", unit))
     return raw_orders.agg(*named(**lost)).first().asDict()
 

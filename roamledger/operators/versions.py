@@ -42,11 +42,12 @@ def version_changes(
     current = history.where("valid_to IS NULL").selectExpr(
         key, "valid_from AS _open_since", f"{values} AS _open"
     )
-    versions = f"stack(2, _open_since, {now}, _open, {now}, NULL::timestamp_ntz, {values})"
+    closed = f"struct(_open_since AS valid_from, {now} AS valid_to, _open AS _values)"
+    opened = f"struct({now} AS valid_from, NULL AS valid_to, {values} AS _values)"
     return (
         source.join(current, key, "left")
         .where(f"_open IS NULL OR (_open != {values} AND _open_since <= {now})")
-        .selectExpr(key, f"{versions} AS (valid_from, valid_to, _values)")
+        .selectExpr(key, f"inline(array({closed}, {opened}))")
         .where("valid_to IS NULL OR valid_from < valid_to")
         .select(key, "valid_from", "valid_to", "_values.*")
     )

@@ -17,7 +17,7 @@ from roamledger.plans.lineage import MODELS, STORED_MODELS, Project
 from roamledger.plans.snapshots import snapshot_rates
 from roamledger.plans.testing import record_test_outcomes
 from roamledger.quality.checks import ERROR, PASS, WARN, identity_column, run_checks
-from roamledger.quality.declared import CHECKS, checks_of
+from roamledger.quality.declared import TESTED_MODELS, checks_of
 
 SKIPPED = "skipped"
 
@@ -29,7 +29,7 @@ def build_warehouse(project: Project, run_at: datetime | None = None) -> DataFra
     strict form.
     """
     warehouse = project.warehouse
-    warehouse.table("country_names").replace(project["country_names"])
+    warehouse.table("country_names").replace(project.sources["country_names"])
     snapshot_rates(project, run_at or datetime.now(timezone.utc))
     for name in STORED_MODELS:
         warehouse.table(name).replace(project.derive(name))
@@ -100,8 +100,7 @@ class GatedBuild:
 
 def build_with_gates(project: Project) -> GatedBuild:
     """Build and test model by model. An error skips all that depends on it; a warning doesn't."""
-    tested = {check.model for check in CHECKS}
-    parents = {name: tested.intersection(model.inputs) for name, model in MODELS.items()}
+    parents = {name: TESTED_MODELS & {*m.inputs, *m.relies_on} for name, m in MODELS.items()}
     pending = TopologicalSorter(parents)
     pending.prepare()
     outcomes: list[ModelOutcome] = []

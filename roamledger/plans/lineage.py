@@ -13,10 +13,16 @@ from roamledger.sources.raw import Sources
 
 @dataclass(frozen=True)
 class Model:
-    """A function and the models or sources whose rows it takes, in the order of its arguments."""
+    """How a model is made.
+
+    Attributes:
+        inputs: The models or sources whose rows ``derive`` takes, in the order of its arguments.
+        relies_on: Further models whose rules it applies, and whose tests it must so wait for.
+    """
 
     derive: Callable[..., DataFrame]
     inputs: tuple[str, ...]
+    relies_on: tuple[str, ...] = ()
 
 
 # In dependency order.
@@ -24,7 +30,7 @@ MODELS = {
     "stg_orders": Model(staging.stage_orders, ("raw_orders",)),
     "stg_users": Model(staging.stage_users, ("raw_users",)),
     "stg_exchange_rates": Model(staging.stage_rates, ("raw_exchange_rates",)),
-    "orders_latest_status": Model(orders.latest_status, ("stg_orders",)),
+    "orders_latest_status": Model(orders.latest_status, ("raw_orders",), ("stg_orders",)),
     "orders_enriched": Model(
         orders.enrich_orders,
         ("orders_latest_status", "stg_users", "stg_exchange_rates", "country_names"),
@@ -59,7 +65,10 @@ def in_build_order(names: Iterable[str]) -> list[str]:
 
 
 class Project:
-    """The rows of any source, view or stored model by name, as they stand at the moment."""
+    """The rows of any source, view or stored model by name, as they stand at the moment.
+
+    The country list comes from the sources until an edition has been loaded into the warehouse.
+    """
 
     def __init__(self, sources: Sources, warehouse: Warehouse) -> None:
         self.spark = sources.spark
@@ -68,6 +77,8 @@ class Project:
         self._staged: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name == "country_names" and self.warehouse.table(name).exists():
+            return self.warehouse.read(name)
         if name not in MODELS:
             return self.sources[name]
         if name in STORED_MODELS:

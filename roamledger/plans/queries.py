@@ -15,7 +15,7 @@ from roamledger.models.live import LiveModels
 from roamledger.models.orders import latest_status
 from roamledger.operators.reshape import literal_rows
 from roamledger.plans.build import build_warehouse, build_with_gates
-from roamledger.plans.corrections import reprice
+from roamledger.plans.corrections import backfill, reprice
 from roamledger.plans.intake import load_countries, screen_orders
 from roamledger.plans.lineage import STORED_MODELS, Project, tables_behind
 from roamledger.plans.refresh import refresh, run_day
@@ -23,6 +23,7 @@ from roamledger.plans.snapshots import snapshot_rates
 from roamledger.plans.warehouse import Warehouse
 from roamledger.quality.marts import control_totals, drifted_rows
 from roamledger.sources.raw import Sources
+from roamledger.storage.layout import Grain
 from roamledger.storage.merge import ALWAYS
 
 FIRST_LOAD = TimeWindow.day_before(date(2025, 12, 1))
@@ -42,9 +43,9 @@ def _daily_project(spark: SparkSession, source_dir: str) -> Project:
     return Project(Sources(spark, source_dir), Warehouse.new(spark))
 
 
-def _sized_project(spark: SparkSession, source_dir: str) -> Project:
+def _sized_project(spark: SparkSession, source_dir: str, signup_grain: Grain | None = None) -> Project:
     sources = Sources(spark, source_dir)
-    return Project(sources, Warehouse.sized_for(sources))
+    return Project(sources, Warehouse.sized_for(sources, signup_grain=signup_grain))
 
 
 def _run_schedule(project: Project, targets: Iterable[str], **options: bool) -> Project:
@@ -101,12 +102,13 @@ def customer_totals_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customers_mart_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customers mart after the scheduled runs; a new user appears with their first order."""
-    return _run_schedule(_sized_project(spark, source_dir), ["customers_mart"])["customers_mart"]
+    project = _sized_project(spark, source_dir, signup_grain="day")
+    return _run_schedule(project, ["customers_mart"])["customers_mart"]
 
 
 def customers_refresh_with_signups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customers mart after scheduled runs that also take in each window's signups."""
-    project = _sized_project(spark, source_dir)
+    project = _sized_project(spark, source_dir, signup_grain="day")
     return _run_schedule(project, ["customers_mart"], include_signups=True)["customers_mart"]
 
 
@@ -117,6 +119,16 @@ def customers_selective_rebuild(spark: SparkSession, source_dir: str) -> DataFra
     return project["customers_mart"]
 
 
+def customers_mart_exact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customers mart after the scheduled windows are merged in the wrong order, free of drift."""
+    project = _sized_project(spark, source_dir)
+    refresh(project, FIRST_LOAD, tables_behind("customer_order_totals"))
+    refresh(project, models=["customers_mart"])
+    for window in (LAST_DAY, CATCH_UP):
+        backfill(project, window)
+    return project["customers_mart"]
+
+
 def daily_cycle_moving_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The enriched orders after four whole days, each order at the rate of its processing day."""
     project = _daily_project(spark, source_dir)
@@ -139,7 +151,7 @@ def backfill_window_replay(spark: SparkSession, source_dir: str) -> DataFrame:
 def merge_new_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """A stored table after a merge in which its model has gained two columns and lost one."""
     project = _daily_project(spark, source_dir)
-    table, log = project.warehouse.table(_LATEST), project["stg_orders"]
+    table, log = project.warehouse.table(_LATEST), project["raw_orders"]
     order, times = ("order_id", "user_id", "status", "amount"), ("created_at", "updated_at")
 
     first = latest_status(log.where(FIRST_LOAD.known_by_end("updated_at")))

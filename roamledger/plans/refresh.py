@@ -1,7 +1,7 @@
 """The scheduled job: merge one window of status changes through the stored models.
 
-Every step finds its work in the stored table before it, by the window alone. A run that stopped
-halfway is therefore simply started again, and repeating a finished run changes no row.
+A step's work follows from the window alone, not from what the step before it happened to change.
+So a run that stopped halfway is simply started again, and repeating a finished run changes no row.
 
 The job is cheap because it trusts three things: windows come in order, orders keep their user,
 and every order has a user. Where they don't hold it leaves stale rows, which
@@ -19,7 +19,7 @@ from roamledger.functions.times import TimeWindow
 from roamledger.models.history import newest_extract
 from roamledger.models.orders import orders_of
 from roamledger.operators.joins import with_keys
-from roamledger.plans.lineage import STORED_MODELS, Project, in_build_order
+from roamledger.plans.lineage import MODELS, STORED_MODELS, Project, in_build_order
 from roamledger.plans.snapshots import snapshot_rates
 from roamledger.quality.checks import unique
 from roamledger.quality.declared import KEYS, enforce
@@ -30,9 +30,6 @@ log = logging.getLogger(__name__)
 
 DAILY_RUN_TIME = time(8)
 
-# These models take only rows that changed in the window, so comparing them would save no writes.
-_ROW_BY_ROW = ("orders_latest_status", "orders_enriched")
-
 
 def refresh(
     project: Project,
@@ -42,7 +39,7 @@ def refresh(
     full_refresh: bool = False,
     include_signups: bool = False,
 ) -> None:
-    """Bring stored models up to a window's end, then test that their keys are still unique.
+    """Bring stored models up to a window's end, then test the keys of the last ones in line.
 
     Args:
         window: The span of ``updated_at`` to merge. Without one, the models are rebuilt whole.
@@ -55,14 +52,12 @@ def refresh(
     with Scratch(project.spark) as scratch:
         run = _Run(project, window, scratch, include_signups)
         for name in models:
-            table = project.warehouse.table(name)
-            if window is None or full_refresh or not table.exists():
-                table.replace(run.all_rows(name))
-                log.info("built %s", name)
+            if window is None or full_refresh or not project.warehouse.table(name).exists():
+                run.build(name)
             else:
-                when = ALWAYS if name in _ROW_BY_ROW else None
-                log.info("merged %d rows into %s", table.upsert(run.new_rows(name), when=when), name)
-    enforce(project, [unique(name, KEYS[name]) for name in models])
+                run.merge(name)
+    feeding = {each for name in models for each in MODELS[name].inputs}
+    enforce(project, [unique(name, KEYS[name]) for name in models if name not in feeding])
 
 
 def run_day(project: Project, day: date, models: Iterable[str] = STORED_MODELS) -> None:
@@ -79,7 +74,7 @@ def run_day(project: Project, day: date, models: Iterable[str] = STORED_MODELS)
 
 
 class _Run:
-    """The rows that one run writes to each model. Steps share what they have worked out."""
+    """The steps of one run. A step hands its rows to the next, which so needn't search for them."""
 
     def __init__(
         self, project: Project, window: TimeWindow | None, scratch: Scratch, include_signups: bool
@@ -88,37 +83,49 @@ class _Run:
         self._window = window
         self._scratch = scratch
         self._include_signups = include_signups
-
-    def all_rows(self, name: str) -> DataFrame:
-        project, window = self._project, self._window
-        if window and name == "orders_latest_status":
-            known = project["stg_orders"].where(window.known_by_end("updated_at"))
-            return project.derive(name, stg_orders=known)
-        if window and name == "customers_mart":
-            known = project["stg_users"].where(window.known_by_end("created_at"))
-            return project.derive(name, stg_users=known)
-        return project.derive(name)
-
-    def new_rows(self, name: str) -> DataFrame:
-        project = self._project
+        self._merged: dict[str, DataFrame] = {}
+
+    def build(self, name: str) -> None:
+        project, known = self._project, {}
+        if self._window and name == "orders_latest_status":
+            known["raw_orders"] = self._known_by_end("raw_orders", "updated_at")
+        if self._window and name == "customers_mart":
+            known["stg_users"] = self._known_by_end("stg_users", "created_at")
+        project.warehouse.table(name).replace(project.derive(name, **known))
+        log.info("built %s", name)
+
+    def merge(self, name: str) -> None:
+        # The window's own orders are sure to have changed. Of the recomputed rows of a customer
+        # most have not, and comparing them spares their partitions.
         if name == "orders_latest_status":
-            return project.derive(name, stg_orders=self._in_window("stg_orders", "updated_at"))
-        if name == "orders_enriched":
+            when, inputs = ALWAYS, {"raw_orders": self._in_window("raw_orders", "updated_at")}
+        elif name == "orders_enriched":
             latest = self._in_window("orders_latest_status", "updated_at")
-            return project.derive(name, orders_latest_status=latest)
-        if name == "customers_mart":
-            return project.derive(
-                name,
-                customer_order_totals=project.derive(
-                    "customer_order_totals", orders_enriched=self._histories
-                ),
-                stg_users=with_keys(project["stg_users"], self._changed_customers),
-            )
-        return project.derive(name, orders_enriched=self._histories)
+            when, inputs = ALWAYS, {"orders_latest_status": latest}
+        elif name == "customers_mart":
+            users = with_keys(self._project["stg_users"], self._changed_customers)
+            when, inputs = None, {"customer_order_totals": self._totals(), "stg_users": users}
+        else:
+            when, inputs = None, {"orders_enriched": self._histories}
+        rows = self._merged[name] = self._scratch.save(self._project.derive(name, **inputs))
+        table = self._project.warehouse.table(name)
+        changes = table.changes(rows, self._scratch, when=when)
+        table.apply(changes)
+        log.info("merged %d rows into %s", changes.count, name)
+
+    def _known_by_end(self, name: str, column: str) -> DataFrame:
+        return self._project[name].where(self._window.known_by_end(column))
 
     def _in_window(self, name: str, column: str) -> DataFrame:
+        if name in self._merged:
+            return self._merged[name]
         return self._project[name].where(self._window.holds(column))
 
+    def _totals(self) -> DataFrame:
+        if "customer_order_totals" in self._merged:
+            return self._merged["customer_order_totals"]
+        return with_keys(self._project["customer_order_totals"], self._changed_customers)
+
     @cached_property
     def _changed_customers(self) -> DataFrame:
         users = self._in_window("orders_enriched", "order_updated_at").select("user_id")

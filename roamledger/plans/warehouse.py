@@ -26,19 +26,25 @@ class Warehouse:
     """Opens tables by name.
 
     Args:
-        grain: Whether tables of orders and events get a folder per day or per month. The
-            customers mart always has one per signup day, which dashboards filter by.
+        grain: Whether tables of orders and events get a folder per day or per month.
+        signup_grain: The same for the tables that are partitioned by the time of signup.
         buckets: The number of folders of the tables that are partitioned by a hash of the user.
 
-    Both apply when a table is built whole; an upsert keeps the partitioning that it finds.
+    These apply when a table is built whole; an upsert keeps the partitioning that it finds.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, grain: Grain = "day", buckets: int = MIN_BUCKETS
+        self,
+        spark: SparkSession,
+        root: str,
+        grain: Grain = "day",
+        signup_grain: Grain = "day",
+        buckets: int = MIN_BUCKETS,
     ) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.grain = grain
+        self.signup_grain = signup_grain
         self.buckets = buckets
         self._tables: dict[str, Table] = {}
 
@@ -48,15 +54,22 @@ class Warehouse:
         return cls(spark, unused_path(spark, "warehouse"))
 
     @classmethod
-    def sized_for(cls, sources: Sources, root: str | None = None) -> "Warehouse":
-        """A warehouse whose partitions suit the size of the status log; empty without a root."""
+    def sized_for(
+        cls,
+        sources: Sources,
+        root: str | None = None,
+        grain: Grain | None = None,
+        signup_grain: Grain | None = None,
+    ) -> "Warehouse":
+        """A warehouse whose partitions, unless given, suit the size of the status log.
+
+        Without a root it is a new one in the cluster's shared folder.
+        """
         size = estimated_bytes(sources["raw_orders"])
-        return cls(
-            sources.spark,
-            root or unused_path(sources.spark, "warehouse"),
-            grain="day" if size >= DAILY_FOLDERS_FROM_BYTES else "month",
-            buckets=max(MIN_BUCKETS, math.ceil(size / LOG_BYTES_PER_BUCKET)),
-        )
+        grain = grain or ("day" if size >= DAILY_FOLDERS_FROM_BYTES else "month")
+        buckets = max(MIN_BUCKETS, math.ceil(size / LOG_BYTES_PER_BUCKET))
+        root = root or unused_path(sources.spark, "warehouse")
+        return cls(sources.spark, root, grain, signup_grain or grain, buckets)
 
     def path(self, layer: str, name: str) -> str:
         """Where something of this name belongs in a layer."""
@@ -84,13 +97,14 @@ class Warehouse:
         relation = RELATIONS[name]
         if relation.layout is None:
             raise ValueError(f"{name} is a view, not a stored table")
-        path, layout = self.path(relation.layer, folder), self._sized(name, relation.layout)
+        path, layout = self.path(relation.layer, folder), self._sized(relation.layout)
         return Table(self.spark, path, layout, relation.description, COLUMN_DESCRIPTIONS)
 
-    def _sized(self, name: str, layout: Layout) -> Layout:
+    def _sized(self, layout: Layout) -> Layout:
         partitioning = layout.partitioning
         if partitioning and partitioning.by == "bucket":
             partitioning = replace(partitioning, buckets=self.buckets)
-        elif partitioning and partitioning.by == "day" and name != "customers_mart":
-            partitioning = replace(partitioning, by=self.grain)
+        elif partitioning and partitioning.by == "day":
+            grain = self.signup_grain if partitioning.column == "signup_at" else self.grain
+            partitioning = replace(partitioning, by=grain)
         return replace(layout, partitioning=partitioning)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roamledger.functions.columns import named
 from roamledger.operators.joins import broadcast_if_small
-from roamledger.operators.reshape import literal_rows, union_all
+from roamledger.operators.reshape import union_all
 
 ERROR, WARN, PASS = "error", "warn", "pass"
 
@@ -34,6 +34,7 @@ class Check:
         suspect: The SQL condition for the rows that may fail.
         where: A SQL condition that limits the test to some rows.
         parent: The model in whose like-named column a suspect's value must occur.
+        report_as: A column that a unique column determines, and that says more to a reader.
     """
 
     model: str
@@ -43,6 +44,7 @@ class Check:
     severity: str = ERROR
     where: str = "true"
     parent: str | None = None
+    report_as: str | None = None
 
 
 def unique(model: str, column: str, **options: str) -> Check:
@@ -83,56 +85,60 @@ def identity_column(rows: DataFrame) -> str:
 
 def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per test, with its number of failures and its outcome: ``pass`` or its severity."""
-    spark = models[checks[0].model].sparkSession
-    declared = literal_rows(
-        spark,
-        [(check.model, check.column, check.test, check.severity, 0) for check in checks],
-        "model string, column_name string, test string, severity string, failures bigint",
-    )
-    found = _failures(models, checks).selectExpr(
-        *_NAME, "severity", "IF(test IN ('unique', 'accepted_values'), 1, rows) AS failures"
-    )
+    found = _failures(models, checks).selectExpr("number", "1 AS values", "rows")
+    passed = found.sparkSession.range(len(checks), numPartitions=1).selectExpr("int(id)", "0", "0L")
+    counts = found.union(passed).groupBy("number").agg(*named(values="sum(values)", rows="sum(rows)"))
+    failures = "IF(test IN ('unique', 'accepted_values'), values, rows) AS failures"
     return (
-        found.unionByName(declared)
-        .groupBy(*_NAME, "severity")
-        .agg(*named(failures="sum(failures)"))
+        _with_names(counts, checks)
+        .selectExpr(*_NAME, "severity", failures)
         .withColumn("outcome", F.expr(f"IF(failures = 0, '{PASS}', severity)"))
     )
 
 
 def list_offenders(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Every value or identifier that fails a test, with the number of its failing rows."""
-    failures = _failures(models, checks)
-    return failures.groupBy(*_NAME, "offender").agg(*named(failing_rows="sum(rows)"))
+    offenders = _failures(models, checks).groupBy("number", "offender")
+    counts = offenders.agg(*named(failing_rows="sum(rows)"))
+    return _with_names(counts, checks).select(*_NAME, "offender", "failing_rows")
 
 
 def _failures(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    suspects = union_all(
-        _suspects(models[model], [check for check in checks if check.model == model])
-        for model in dict.fromkeys(check.model for check in checks)
-    )
+    """The failing ``rows`` per ``offender``. Tests go by their ``number`` to keep shuffles slim."""
+    tested = dict.fromkeys(check.model for check in checks)
+    allowed = ", ".join(str(int(check.test == "unique")) for check in checks)
     failures = (
-        suspects.groupBy(*_NAME, "severity", "parent", "value")
-        .agg(*named(rows="count(*)", offender="min(offender)"))
-        .where("test != 'unique' OR rows > 1")
+        union_all(_suspects(model, models[model], checks) for model in tested)
+        .groupBy("number", "offender", "value")
+        .agg(*named(rows="count(*)"))
+        .where(f"rows > array({allowed})[number]")
     )
-    for parent, column in sorted({(c.parent, c.column) for c in checks if c.parent}):
+    for parent, column in sorted({(check.parent, check.column) for check in checks if check.parent}):
+        numbers = [n for n, c in enumerate(checks) if (c.parent, c.column) == (parent, column)]
         known = broadcast_if_small(models[parent].selectExpr(f"string({column}) AS known"))
-        cleared = F.expr(f"value = known AND parent = '{parent}' AND column_name = '{column}'")
+        cleared = F.expr("offender = known") & F.col("number").isin(numbers)
         failures = failures.join(known, cleared, "left_anti")
     return failures
 
 
-def _suspects(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    identity = identity_column(rows)
+def _suspects(model: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     offers = []
-    for check in checks:
-        offender = check.column if check.test in ("relationships", "accepted_values") else identity
-        value = check.column if check.test == "unique" else offender
-        offers.append(
-            f"""IF(({check.where}) AND ({check.suspect}), struct(
-                '{check.model}' AS model, '{check.column}' AS column_name, '{check.test}' AS test,
-                '{check.severity}' AS severity, '{check.parent or ""}' AS parent,
-                string({value}) AS value, string({offender}) AS offender), NULL)"""
-        )
-    return rows.selectExpr(f"inline(array({', '.join(offers)}))").where("model IS NOT NULL")
+    for number, check in enumerate(checks):
+        if check.model == model:
+            by_value = check.test in ("relationships", "accepted_values")
+            offender = check.column if by_value else identity_column(rows)
+            if check.test == "unique":
+                offender = check.report_as or check.column
+            value = check.column if check.test == "unique" and check.report_as else "NULL"
+            offer = f"{number} AS number, string({offender}) AS offender, string({value}) AS value"
+            offers.append(f"IF(({check.where}) AND ({check.suspect}), struct({offer}), NULL)")
+    return rows.selectExpr(f"inline(array({', '.join(offers)}))").where("number IS NOT NULL")
+
+
+def _with_names(numbered: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    names = (
+        f"""struct('{check.model}' AS model, '{check.column}' AS column_name,
+                   '{check.test}' AS test, '{check.severity}' AS severity)"""
+        for check in checks
+    )
+    return numbered.selectExpr("*", f"array({', '.join(names)})[number] AS it").select("*", "it.*")

@@ -29,7 +29,6 @@ KEYS = {
     **dict.fromkeys(("raw_exchange_rates", "stg_exchange_rates"), "currency"),
     **dict.fromkeys(("raw_users", "stg_users", "customer_order_totals", "customers_mart"), "user_id"),
     **dict.fromkeys(ORDER_MODELS, "order_id"),
-    "stg_orders": "order_status_key",
 }
 
 
@@ -49,6 +48,8 @@ CHECKS = (
     not_null("raw_users", "created_at"),
     not_null("raw_orders", "order_id"),
     not_null("raw_orders", "user_id"),
+    unique("stg_orders", "order_status_key", report_as="order_id"),
+    not_null("stg_orders", "order_status_key"),
     not_null("stg_orders", "order_id"),
     not_null("stg_orders", "user_id", severity=WARN),
     *(not_null(model, "user_id") for model in ORDER_MODELS),
@@ -68,9 +69,13 @@ CHECKS = (
     minimum("customers_mart", "customer_lifetime_days", 0),
 )
 
+TESTED_MODELS = frozenset(check.model for check in CHECKS)
+
 
 def checks_of(*models: str) -> list[Check]:
     """The declared tests of the named models, or all of them if none is named."""
+    if unknown := set(models) - TESTED_MODELS:
+        raise ValueError(f"no tests are declared for {', '.join(sorted(unknown))}")
     return [check for check in CHECKS if not models or check.model in models]
 
 

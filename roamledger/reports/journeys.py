@@ -10,6 +10,8 @@ from roamledger.operators.graph import page_rank
 from roamledger.operators.sequence import count_before, following, previous, with_running
 from roamledger.storage.scratch import materialize
 
+DOUBLE_CHARGE_MINUTES = 60
+
 
 def recoveries(orders: DataFrame, outline: DataFrame | None = None) -> DataFrame:
     """Each failed order of a user with their next purchase, however much later it came."""
@@ -56,6 +58,23 @@ def package_switches(orders: DataFrame, outline: DataFrame | None = None) -> Dat
     )
 
 
+def double_charges(orders: DataFrame, outline: DataFrame | None = None) -> DataFrame:
+    """Completed orders that repeat the user's previous completed order within minutes.
+
+    A customer who retries a payment that only seemed to fail ends up with the package twice.
+    """
+    same = "struct(order_esim_package, order_destination_country, order_currency, order_amount_local)"
+    paid = orders.where("order_is_completed AND user_id IS NOT NULL")
+    before = {"before": previous(f"struct(order_id, order_created_at, {same} AS goods)")}
+    gap = minutes_between("before.order_created_at", "order_created_at")
+    return (
+        with_running(paid, "user_id", HISTORY_ORDER, before, outline)
+        .where(f"before.goods = {same}")
+        .select("order_id", "user_id", *named(repeats_order_id="before.order_id", minutes_apart=gap))
+        .where(f"minutes_apart <= {DOUBLE_CHARGE_MINUTES}")
+    )
+
+
 def destination_ranks(orders: DataFrame, outline: DataFrame | None = None) -> DataFrame:
     """The PageRank of each destination in the graph of customers' moves from trip to trip."""
     moves = materialize(

@@ -89,6 +89,12 @@ def failed_attempt_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     return journeys.recoveries(live.orders, live.outline)
 
 
+def double_charge_suspects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The orders that look like the same purchase paid twice, for support to review."""
+    live = LiveModels.at(spark, source_dir)
+    return journeys.double_charges(live.orders, live.outline)
+
+
 def package_switching(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which package customers buy after each package."""
     live = LiveModels.at(spark, source_dir)

@@ -1,28 +1,39 @@
 """The join behind an upsert: which incoming rows change a table, and what they replace."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamledger.functions.columns import named
-from roamledger.operators.joins import without_keys
+from roamledger.operators.joins import broadcast_if_small, is_small, with_keys, without_keys
 from roamledger.storage.scratch import Scratch
 
-# Conditions under which an incoming row (``new``) replaces the stored row of its key (``old``).
-ALWAYS = "true"
-NEVER = "false"
 
+@dataclass(frozen=True)
+class Rule:
+    """When an incoming row replaces the stored one: SQL on some columns of ``new`` and ``old``.
+
+    Only these columns and the key are read from the stored table to find the matches.
+    """
+
+    sql: str
+    columns: Sequence[str] = ()
 
-def newer(column: str) -> str:
-    """Replace a row only by a later one. Null ranks below every time."""
-    return f"struct(new.{column}) > struct(old.{column})"
 
+ALWAYS = Rule("true")
+NEVER = Rule("false")
 
-def differs(*columns: str) -> str:
+
+def greater(column: str) -> Rule:
+    """Replace a row only by one with a greater value, such as a later time. Null ranks lowest."""
+    return Rule(f"struct(new.{column}) > struct(old.{column})", [column])
+
+
+def differs(*columns: str) -> Rule:
     """Replace a row only if one of these columns changes."""
-    return " OR ".join(f"new.{name} IS DISTINCT FROM old.{name}" for name in columns)
+    return Rule(" OR ".join(f"new.{name} IS DISTINCT FROM old.{name}" for name in columns), columns)
 
 
 class DuplicateKeyError(ValueError):
@@ -31,27 +42,41 @@ class DuplicateKeyError(ValueError):
 
 @dataclass(frozen=True)
 class Changes:
-    """The rows that an upsert adds, replaces or deletes, saved before the table is touched."""
+    """What an upsert will do, worked out before the table is touched.
+
+    Attributes:
+        written: The rows that are added or that replace a stored row.
+        count: The number of keys that are added, replaced or deleted.
+        outdated: The key and tracked columns of the stored rows that go, if there are any.
+        stale_partitions: The partitions in which those rows lie.
+    """
 
-    log: DataFrame
     key: Sequence[str]
-    columns: Sequence[str]
+    written: DataFrame
     count: int
-    stale_partitions: frozenset[str]
+    outdated: DataFrame | None = None
+    stale_partitions: frozenset[str] = frozenset()
 
     def applied_to(self, stored: DataFrame) -> DataFrame:
         """The stored rows as they are after these changes."""
-        written = self.log.where("NOT _deleted").selectExpr(*self.columns)
-        if not self.stale_partitions:
-            return stored.unionByName(written, allowMissingColumns=True)
-        outdated = self.log.where("_old_partition IS NOT NULL").selectExpr(*self.key)
-        return without_keys(stored, outdated).unionByName(written, allowMissingColumns=True)
+        if self.outdated is not None:
+            stored = without_keys(stored, self.outdated.selectExpr(*self.key))
+        return stored.unionByName(self.written, allowMissingColumns=True)
 
     def affected(self, column: str) -> DataFrame:
-        """The values that the changed rows have, or had before, in a tracked column."""
-        now = self.log.where("NOT _deleted").select(column)
-        before = self.log.where("_old_partition IS NOT NULL").select(f"_old_{column}")
-        return now.union(before)
+        """The distinct values that the changed rows have, or had before, in a tracked column."""
+        values = self.written.select(column)
+        if self.outdated is not None:
+            values = values.union(self.outdated.select(column))
+        return values.distinct()
+
+
+def all_new(incoming: DataFrame, key: Sequence[str]) -> Changes:
+    """The changes if no incoming key is stored yet."""
+    rows, keys = incoming.selectExpr("count(*)", f"count(DISTINCT {_as_one(key)})").first()
+    if rows != keys:
+        raise DuplicateKeyError(f"{rows - keys} incoming rows repeat a value of {', '.join(key)}")
+    return Changes(key, incoming, rows)
 
 
 def find_changes(
@@ -61,40 +86,60 @@ def find_changes(
     *,
     key: Sequence[str],
     partition: str,
-    when: str,
-    delete_unmatched: bool,
+    rule: Rule,
+    scope: DataFrame | None,
     track: Sequence[str],
 ) -> Changes:
-    """Match rows by key, where null equals null, and save those that make a difference.
+    """Match saved incoming rows with stored ones by key, where null equals null.
 
     Columns that only ``incoming`` has are appended. Those that it lacks keep their stored values.
     """
-    stored_types, incoming_types = dict(stored.dtypes), dict(incoming.dtypes)
-    for name, kind in incoming_types.items():
-        if stored_types.get(name, kind) != kind:
-            raise TypeError(f"{name} is stored as {stored_types[name]}, not {kind}; rebuild it")
-
-    markers = ["*", f"struct({', '.join(key)}) AS _key", f"{partition} AS _partition"]
-    new, old = incoming.selectExpr(*markers).alias("new"), stored.selectExpr(*markers).alias("old")
-    origins = (
-        dict.fromkeys(stored_types, "old")
-        | dict.fromkeys(incoming_types, "new")
-        | dict.fromkeys(key, "_key")
+    arrived = all_new(incoming, key).count
+    dropped = [name for name in stored.columns if name not in incoming.columns]
+    old = _with_columns_of(stored, incoming)
+    new = incoming.selectExpr(f"{_as_one(key)} AS _key", "true AS _arrived", *rule.columns)
+    if scope is not None:
+        old = with_keys(old, scope)
+    elif not is_small(new) and is_small(keys := incoming.selectExpr(*key)):
+        old = with_keys(old, keys)
+
+    fate = f"""CASE WHEN _arrived IS NULL THEN 'deleted'
+                    WHEN {rule.sql} THEN 'replaced' ELSE 'kept' END AS _fate"""
+    remembered = (f"old.{name}" for name in dict.fromkeys([*key, *track, *dropped]))
+    matches = scratch.save(
+        old.selectExpr("*", f"{_as_one(key)} AS _key", f"{partition} AS _partition")
+        .alias("old")
+        .join(broadcast_if_small(new).alias("new"), "_key", "inner" if scope is None else "left")
+        .selectExpr(*remembered, "_partition", fate)
     )
-    log = scratch.save(
-        new.join(old, "_key", "full" if delete_unmatched else "left")
-        .where(f"old._partition IS NULL OR new._partition IS NULL OR ({when})")
-        .selectExpr(
-            *(f"{origin}.{name} AS {name}" for name, origin in origins.items()),
-            *(f"old.{name} AS _old_{name}" for name in track),
-            "old._partition AS _old_partition",
-            "new._partition IS NULL AS _deleted",
-        )
+    fates, stale = Counter(), set()
+    for value, outcome, rows in matches.groupBy("_partition", "_fate").count().collect():
+        fates[outcome] += rows
+        if outcome != "kept":
+            stale.add(value)
+
+    written = incoming
+    if fates["kept"]:
+        written = without_keys(written, matches.where("_fate = 'kept'").selectExpr(*key))
+    if dropped:
+        former = matches.selectExpr(f"{_as_one(key)} AS _key", *dropped)
+        keyed = written.withColumn("_key", F.expr(_as_one(key)))
+        written = keyed.join(former, "_key", "left").drop("_key")
+    outdated = matches.where("_fate != 'kept'") if stale else None
+    count = arrived - fates["kept"] + fates["deleted"]
+    return Changes(key, written, count, outdated, frozenset(stale))
+
+
+def _as_one(key: Sequence[str]) -> str:
+    """The key as a struct, whose null fields compare as equal."""
+    return f"struct({', '.join(key)})"
+
+
+def _with_columns_of(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    types = dict(stored.dtypes)
+    for name, kind in incoming.dtypes:
+        if types.get(name, kind) != kind:
+            raise TypeError(f"{name} is stored as {types[name]}, not {kind}; rebuild the table")
+    return stored.withColumns(
+        {name: F.lit(None).cast(kind) for name, kind in incoming.dtypes if name not in types}
     )
-    rows, keys, partitions = log.agg(
-        *named(rows="count(*)", keys=f"count(DISTINCT struct({', '.join(key)}))"),
-        F.collect_set("_old_partition"),
-    ).first()
-    if rows != keys:
-        raise DuplicateKeyError(f"{rows - keys} incoming rows repeat a value of {', '.join(key)}")
-    return Changes(log, key, list(origins), rows, frozenset(partitions))

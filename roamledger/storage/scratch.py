@@ -35,12 +35,16 @@ class Scratch:
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._own_folder = Folder(spark, unused_path(spark, "scratch"))
+        self._saved: set[DataFrame] = set()
 
     def save(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` now and return them without their lineage."""
-        path = f"{self._own_folder.path}/{uuid4().hex}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        """Compute ``rows`` now, unless they were saved here, and return them without lineage."""
+        if rows not in self._saved:
+            path = f"{self._own_folder.path}/{uuid4().hex}"
+            rows.write.parquet(path)
+            rows = self._spark.read.schema(rows.schema).parquet(path)
+            self._saved.add(rows)
+        return rows
 
     def __enter__(self) -> "Scratch":
         return self

@@ -23,15 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from roamledger.functions.times import TimeWindow
-from roamledger.operators.joins import with_keys
-from roamledger.session import overriding
+from roamledger.session import overriding, shuffle_width
 from roamledger.storage.files import Folder
 from roamledger.storage.layout import Layout, Partitioning
-from roamledger.storage.merge import NEVER, Changes, differs, find_changes
+from roamledger.storage.merge import NEVER, Changes, Rule, all_new, differs, find_changes
 from roamledger.storage.scratch import Scratch
 
 # Opening files dominates small partitioned writes, so they should still use every core.
 _WIDE_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# Enough shuffle partitions that few table partitions share one; Spark merges them evenly again.
+_MIN_WRITE_PARTITIONS = 256
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -45,6 +46,11 @@ class Commit:
     partitioning: Partitioning | None
     folders: Sequence[str]
 
+    @property
+    def file_name(self) -> str:
+        """The name of the commit file. Names sort as the numbers do."""
+        return f"{self.number:08d}.json"
+
     def folders_where(self, wanted: Callable[[str], bool]) -> list[str]:
         """The folders whose partition value is wanted; it is empty text without partitioning."""
         return [folder for folder in self.folders if wanted(folder.partition("=")[2])]
@@ -79,6 +85,7 @@ class Table:
         self._description = description
         self._column_comments = column_comments or {}
         self._commits = Folder(spark, f"{self.path}/_commits")
+        self._last_commit: Commit | None = None
         self._last_scan: tuple[tuple, DataFrame] | None = None
 
     def exists(self) -> bool:
@@ -90,7 +97,9 @@ class Table:
         names = self._commits.names()
         if not names:
             raise FileNotFoundError(f"no table has been built at {self.path}")
-        return Commit.from_json(self._commits.read_text(names[-1]))
+        if self._last_commit is None or self._last_commit.file_name != names[-1]:
+            self._last_commit = Commit.from_json(self._commits.read_text(names[-1]))
+        return self._last_commit
 
     def read(self, window: TimeWindow | None = None) -> DataFrame:
         """All rows, or those whose partitioning time is in a window; other folders stay shut."""
@@ -112,7 +121,7 @@ class Table:
         return self
 
     def upsert(
-        self, rows: DataFrame, *, when: str | None = None, scope: DataFrame | None = None
+        self, rows: DataFrame, *, when: Rule | None = None, scope: DataFrame | None = None
     ) -> int:
         """Merge ``rows`` by key and return how many changed. See :meth:`changes` for options."""
         with Scratch(self.spark) as scratch:
@@ -129,49 +138,46 @@ class Table:
         rows: DataFrame,
         scratch: Scratch,
         *,
-        when: str | None = None,
+        when: Rule | None = None,
         scope: DataFrame | None = None,
         track: Sequence[str] = (),
     ) -> Changes:
         """Work out what merging ``rows`` would change, without changing it.
 
         Args:
-            when: The condition on ``new`` and ``old`` under which a stored row is replaced; by
-                default, that some column differs.
+            when: The rule for replacing a stored row; by default, that some column differs.
             scope: Values of some columns for which ``rows`` is complete. Stored rows with these
                 values are deleted unless ``rows`` has their key.
             track: Columns whose former values :meth:`Changes.affected` will be asked for.
         """
-        rows = scratch.save(rows)
-        sought = rows.selectExpr(*self.layout.key) if scope is None else scope
+        rows, key = scratch.save(rows), self.layout.key
         if not self.exists():
-            partitioning, stored = None, rows.limit(0)
-        else:
-            partitioning = self.commit().partitioning
-            # Unless the key decides a row's folder, its stored version may be in any folder.
-            pinned = partitioning is not None and partitioning.column in sought.columns
-            stored = with_keys(self.read_partitions_of(sought) if pinned else self.read(), sought)
+            return all_new(rows, key)
+        partitioning = self.commit().partitioning
+        sought = rows.selectExpr(*key) if scope is None else scope
+        # Unless the key decides a row's folder, its stored version may be in any folder.
+        pinned = partitioning is not None and partitioning.column in sought.columns
         return find_changes(
-            stored,
+            self.read_partitions_of(sought) if pinned else self.read(),
             rows,
             scratch,
-            key=self.layout.key,
+            key=key,
             partition=partitioning.sql if partitioning else "''",
-            when=when or differs(*rows.columns),
-            delete_unmatched=scope is not None,
+            rule=when or differs(*rows.columns),
+            scope=scope,
             track=track,
         )
 
     def preview(self, changes: Changes, near: DataFrame | None = None) -> DataFrame:
         """The table as the changes will leave it, or at least the partitions ``near`` some rows."""
         if not self.exists():
-            return changes.applied_to(self._nothing())
+            return changes.written
         return changes.applied_to(self.read() if near is None else self.read_partitions_of(near))
 
     def apply(self, changes: Changes) -> None:
         """Publish the changes. Only partitions that lose or replace a row are rewritten."""
         if not self.exists():
-            self.replace(self.preview(changes))
+            self.replace(changes.written)
         elif changes.count:
             commit = self.commit()
             stale = commit.folders_where(lambda value: value in changes.stale_partitions)
@@ -186,15 +192,13 @@ class Table:
         current = {folder for commit in commits[-1:] for folder in commit.folders}
         return [f"{self.path}/{folder}" for folder in sorted(earlier - current)]
 
-    def _nothing(self) -> DataFrame:
-        return self.spark.range(0).select().limit(0)
-
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return self._nothing().to(schema)
+            return self.spark.range(0).limit(0).select().to(schema)
         if self._last_scan is None or self._last_scan[0] != (schema, folders):
             # Spark would otherwise start one listing task for each folder.
-            with overriding(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
+            cores = self.spark.sparkContext.defaultParallelism
+            with overriding(self.spark, {_LISTING_TASKS: cores}):
                 paths = (f"{self.path}/{folder}" for folder in folders)
                 self._last_scan = (schema, folders), self.spark.read.schema(schema).parquet(*paths)
         return self._last_scan[1]
@@ -206,7 +210,8 @@ class Table:
         written = self._write(rows, partitioning, f"load-{number:08d}-{uuid4().hex[:8]}")
         schema = StructType([self._documented(field) for field in rows.schema])
         commit = Commit(number, self._description, schema, partitioning, [*kept_folders, *written])
-        self._commits.create_text(f"{number:08d}.json", commit.to_json())
+        self._commits.create_text(commit.file_name, commit.to_json())
+        self._last_commit = commit
 
     def _write(self, rows: DataFrame, partitioning: Partitioning | None, load: str) -> list[str]:
         path = f"{self.path}/{load}"
@@ -215,10 +220,11 @@ class Table:
             rows.sortWithinPartitions(*order).write.parquet(path)
             return [load]
         # Rebalancing gives a small partition one file and spreads a huge one over many tasks.
+        width = max(shuffle_width(self.spark), _MIN_WRITE_PARTITIONS)
         with overriding(rows.sparkSession, _WIDE_WRITE):
             (
                 rows.withColumn(partitioning.name, F.expr(partitioning.sql))
-                .hint("rebalance", partitioning.name)
+                .hint("rebalance", width, partitioning.name)
                 .sortWithinPartitions(partitioning.name, *order)
                 .write.partitionBy(partitioning.name)
                 .parquet(path)

@@ -8,6 +8,7 @@ from roamledger.models.orders import orders_of
 from roamledger.models.staging import stage_orders
 from roamledger.operators.joins import with_keys
 from roamledger.plans.warehouse import Warehouse
+from roamledger.storage.merge import greater
 from roamledger.storage.scratch import Scratch
 from roamledger.streaming.job import StreamJob
 
@@ -59,7 +60,7 @@ def keep_checkout_sessions(warehouse: Warehouse, raw_orders: DataFrame) -> Strea
 
     def merge(batch: DataFrame) -> None:
         arrived = batch.groupBy(*key).agg(*named(has_failed="count_if(is_failed) > 0"))
-        attempts.upsert(arrived, when="new.has_failed AND NOT old.has_failed")
+        attempts.upsert(arrived, when=greater("has_failed"))
         with Scratch(warehouse.spark) as scratch:
             users = scratch.save(batch.select("user_id").distinct())
             sessions.upsert(checkout_sessions(orders_of(attempts.read(), users)), scope=users)
