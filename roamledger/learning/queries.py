@@ -29,7 +29,7 @@ def repeat_purchase_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def payment_failure_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order attempt's chance of failing."""
     live = LiveModels.at(spark, source_dir)
-    orders = live.priced(live.numbered(live.with_signup(live.orders)))
+    orders = live.priced(live.with_signup(live.numbered))
     return predict_payment_failure(Warehouse.new(spark), orders, CUT).rows
 
 

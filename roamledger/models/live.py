@@ -12,7 +12,7 @@ class LiveModels:
     """Whole models by name, and single steps from which to compose a part of the orders mart.
 
     Spark cannot drop a lookup whose columns go unused, so a report asks only for the steps it
-    needs: ``live.numbered(live.priced(live.orders))`` never reads users or countries.
+    needs: ``live.priced(live.numbered)`` never reads users or countries.
     """
 
     def __init__(self, sources: Sources) -> None:
@@ -49,12 +49,12 @@ class LiveModels:
 
     @cached_property
     def orders_enriched(self) -> DataFrame:
-        lookups = self.stg_users, self.stg_exchange_rates, self.sources["country_names"]
-        return orders.enrich_orders(self.orders_latest_status, *lookups)
+        return self._with_all_lookups(self.orders).selectExpr(*orders.ENRICHED_COLUMNS)
 
     @cached_property
     def orders_mart(self) -> DataFrame:
-        return orders.orders_mart(self.numbered(self.orders_enriched))
+        # Numbering comes first, so that the looked-up columns need not pass through its shuffle.
+        return orders.orders_mart(self._with_all_lookups(self.numbered))
 
     @cached_property
     def customer_order_totals(self) -> DataFrame:
@@ -75,6 +75,11 @@ class LiveModels:
         """The orders mart's columns that come from the status log alone."""
         return orders.with_mart_names(self.orders_latest_status)
 
+    @cached_property
+    def numbered(self) -> DataFrame:
+        """The same with the attempt and purchase columns."""
+        return orders.number_orders(self.orders, self.outline)
+
     @cached_property
     def outline(self) -> DataFrame:
         """Who ordered when, straight from the log: a cheap place to look for hot customers."""
@@ -86,13 +91,13 @@ class LiveModels:
 
     def with_signup(self, rows: DataFrame) -> DataFrame:
         """Add the buyer's signup attributes."""
-        return orders.with_signup(rows, self.stg_users)
+        return orders.with_signup(rows, self.stg_users, self.outline)
 
     def with_destination_name(self, rows: DataFrame) -> DataFrame:
         """Add the name of the destination."""
         countries = self.sources["country_names"]
         return orders.with_country_names(rows, countries, ["order_destination_country"])
 
-    def numbered(self, rows: DataFrame) -> DataFrame:
-        """Add the attempt and purchase columns."""
-        return orders.number_orders(rows, self.outline)
+    def _with_all_lookups(self, rows: DataFrame) -> DataFrame:
+        countries = self.sources["country_names"]
+        return orders.with_country_names(self.priced(self.with_signup(rows)), countries)

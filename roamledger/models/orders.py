@@ -87,14 +87,14 @@ def with_usd_amount(orders: DataFrame, rates: DataFrame) -> DataFrame:
     return priced.withColumn("order_amount_usd", to_usd("order_amount_local", "usd_rate"))
 
 
-def with_signup(orders: DataFrame, users: DataFrame) -> DataFrame:
+def with_signup(orders: DataFrame, users: DataFrame, outline: DataFrame | None = None) -> DataFrame:
     """Add what is known of the buyer's signup; nulls if the buyer is not a staged user."""
     signups = users.selectExpr(
         "user_id",
         "created_at AS user_signup_at",
         *(f"{c} AS user_signup_{c}" for c in ("platform", "acquisition_channel", "ip_country")),
     )
-    return lookup(orders, signups, "user_id", spread_by="order_id")
+    return lookup(orders, signups, "user_id", spread_by="order_id", outline=outline)
 
 
 def with_country_names(

@@ -31,6 +31,7 @@ def lookup(
     how: str = "left",
     where: str = "true",
     nulls_match: bool = False,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Join many facts per key to few dimension rows per key.
 
@@ -43,11 +44,12 @@ def lookup(
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         where: A further SQL condition on the pair of rows.
         nulls_match: Whether a null key matches a null key.
+        outline: A cheaper table than ``facts``, with similar keys, in which to look for hot ones.
     """
     condition = f"{on} {'<=>' if nulls_match else '='} _lookup_key AND ({where})"
     if is_small(dimension):
         dimension = F.broadcast(dimension)
-    elif hot := find_hot_keys(facts, on, [spread_by]):
+    elif hot := find_hot_keys(outline or facts, on, [spread_by]):
         facts = hot.slice(facts)
         dimension = hot.replicate(dimension).withColumnRenamed(SLICE, "_lookup_slice")
         condition += f" AND {SLICE} = _lookup_slice"

@@ -8,7 +8,7 @@ those few summaries tells each slice what lies before and after it. The result i
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.functions.columns import named
@@ -88,17 +88,16 @@ def with_running(
         outline: A table that is cheaper to scan than ``rows`` and has roughly the same values in
             ``key`` and ``order_by``, in which to look for hot keys.
     """
-    hot = find_hot_keys(rows if outline is None else outline, key, order_by)
+    hot = find_hot_keys(outline or rows, key, order_by)
     if hot is None:
         return rows.select("*", *_windows(columns, key, order_by))
 
-    sliced = hot.slice(rows)
     # Left alone, Spark would be content with input that is already partitioned by the key.
-    within_slices = sliced.repartition(key, SLICE).select(
-        "*", *_windows(columns, f"{key}, {SLICE}", order_by)
-    )
-    # One row for each slice of a hot key, so as few as there are cuts.
-    other_slices = F.broadcast(_other_slices(sliced, key, order_by, columns))
+    sliced = hot.slice(rows).repartition(key, SLICE)
+    within_slices = sliced.select("*", *_windows(columns, f"{key}, {SLICE}", order_by))
+    # One row for each slice of a hot key, so about as few as there are cuts.
+    hot_rows = hot.slice(rows, only_hot=True)
+    other_slices = F.broadcast(_other_slices(hot_rows, key, order_by, columns))
     same_slice = F.expr(f"{key} <=> _other_key AND {SLICE} = _other_slice")
     combined = {
         name: F.expr(running.combine.format(own=name, other=f"_other_{name}"))
@@ -108,8 +107,8 @@ def with_running(
     return joined.withColumns(combined).drop(SLICE, *other_slices.columns)
 
 
-def _windows(columns: Mapping[str, Running], partition_by: str, order_by: Sequence[str]) -> list:
-    over = f"PARTITION BY {partition_by} ORDER BY {', '.join(order_by)}"
+def _windows(columns: Mapping[str, Running], within: str, order_by: Sequence[str]) -> list[Column]:
+    over = f"PARTITION BY {within} ORDER BY {', '.join(order_by)}"
     return named(
         **{name: each.window.format(value=each.value, over=over) for name, each in columns.items()}
     )
@@ -128,8 +127,7 @@ def _other_slices(
         for name, running in columns.items()
     }
     return (
-        sliced.where(f"{SLICE} > 0")
-        .groupBy(key, SLICE)
+        sliced.groupBy(key, SLICE)
         .agg(*named(**summaries))
         .select(*named(_other_key=key, _other_slice=SLICE, **carried))
     )

@@ -29,23 +29,23 @@ class HotKeys:
     cuts: DataFrame
     most_cuts: int
 
-    def slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``: from 1 and rising with ``order_by`` for a hot key, 0 for other keys."""
-        sliced = self._with_cuts(rows).withColumn(SLICE, F.expr("IF(_cuts IS NULL, 0, 1)"))
+    def slice(self, rows: DataFrame, only_hot: bool = False) -> DataFrame:
+        """Add ``_slice``, which rises with ``order_by`` within a hot key and is 0 for other keys."""
+        sliced = self._with_cuts(rows, "inner" if only_hot else "left").withColumn(SLICE, F.lit(0))
         # A binary search in the cuts, unrolled so that it stays in generated code.
         for bit in reversed(range(self.most_cuts.bit_length())):
-            passed = f"get(_cuts, {SLICE} + {2**bit - 2}) <= {sort_position(self.order_by)}"
+            passed = f"get(_cuts, {SLICE} + {2**bit - 1}) <= {sort_position(self.order_by)}"
             sliced = sliced.withColumn(SLICE, F.expr(f"{SLICE} + IF({passed}, {2**bit}, 0)"))
         return sliced.drop("_cuts")
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every ``_slice`` of its key, for joining to sliced rows."""
-        slices = "IF(_cuts IS NULL, array(0), sequence(1, size(_cuts) + 1))"
-        return self._with_cuts(rows).withColumn(SLICE, F.expr(f"explode({slices})")).drop("_cuts")
+        slices = F.expr("explode(sequence(0, nvl(array_size(_cuts), 0)))")
+        return self._with_cuts(rows, "left").withColumn(SLICE, slices).drop("_cuts")
 
-    def _with_cuts(self, rows: DataFrame) -> DataFrame:
+    def _with_cuts(self, rows: DataFrame, how: str) -> DataFrame:
         is_hot = F.expr(f"{self.key} <=> _hot_key")
-        return rows.join(F.broadcast(self.cuts), is_hot, "left").drop("_hot_key")
+        return rows.join(F.broadcast(self.cuts), is_hot, how).drop("_hot_key")
 
 
 def sort_position(order_by: Sequence[str]) -> str:

@@ -14,13 +14,13 @@ AS_OF = date(2026, 1, 1)
 def revenue_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """New against returning customers, to weigh acquisition against re-engagement."""
     live = LiveModels.at(spark, source_dir)
-    return acquisition.new_versus_returning(live.priced(live.numbered(live.orders)))
+    return acquisition.new_versus_returning(live.priced(live.numbered))
 
 
 def channel_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     """The acquisition channels by customers, loyalty and revenue."""
     live = LiveModels.at(spark, source_dir)
-    return acquisition.channels(live.priced(live.numbered(live.with_signup(live.orders))))
+    return acquisition.channels(live.priced(live.with_signup(live.numbered)))
 
 
 def signup_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def second_purchase_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def gap_by_purchase_number(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the wait between purchases shrinks as customers settle in."""
     live = LiveModels.at(spark, source_dir)
-    return repurchase.waits_by_purchase_number(live.numbered(live.orders))
+    return repurchase.waits_by_purchase_number(live.numbered)
 
 
 def second_purchase_survival(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:

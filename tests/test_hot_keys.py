@@ -89,6 +89,15 @@ def test_slices_follow_the_order_and_split_ties_in_time(rows, as_if_huge):
     assert values(sliced.where("key != 'hot'").select(SLICE).distinct()) == [(0,)]
 
 
+def test_thousands_of_slices_keep_the_plan_small(spark, as_if_huge):
+    rows = spark.range(200_000).selectExpr("id", "0 AS key", "-id AS moment")
+    with overriding(spark, {"spark.sql.shuffle.partitions": 2000}):
+        numbered = with_running(rows, "key", ORDER, {"earlier": count_before()})
+        joined = lookup(numbered, spark.sql("SELECT 0 AS key"), "key", spread_by="id", outline=rows)
+    assert physical_plan(joined).count("_cuts") < 200
+    assert joined.where("earlier = 199999 - id").count() == 200_000
+
+
 def test_even_keys_and_mere_copies_are_not_hot(spark, as_if_huge):
     rows = spark.range(3000).selectExpr("least(id, 2000) AS key", "0 AS moment")
     assert find_hot_keys(rows, "key", ["moment"]) is None
