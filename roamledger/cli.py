@@ -20,6 +20,7 @@ from roamledger.reports.stored import REPORTS, export_audience, run_report
 from roamledger.session import get_session
 from roamledger.sources.country_file import read_lines
 from roamledger.sources.raw import Sources
+from roamledger.streaming.landing import STREAMED_TABLES, job_for
 
 log = logging.getLogger(__name__)
 
@@ -126,6 +127,15 @@ def _audience(project: Project, options: Options) -> None:
     _emit(export_audience(project, options.day), options)
 
 
+def _stream(project: Project, options: Options) -> None:
+    """Keep a table current from the files that land in a folder."""
+    job = job_for(project, options.table, options.landing)
+    if options.every:
+        job.start(processingTime=options.every).awaitTermination()
+    else:
+        job.drain()
+
+
 def _emit(rows: DataFrame, options: Options) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -144,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--sources", required=True, help="folder of the raw Parquet tables")
     parser.add_argument("--warehouse", required=True, help="root folder of the stored tables")
     parser.add_argument("--grain", choices=("day", "month"), help="default: by the log's size")
-    parser.add_argument("--output", help="write the result to this new folder instead of showing it")
+    parser.add_argument("--output", help="write the result to this new folder, don't show it")
     parser.add_argument("--show", type=int, default=50, help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -187,9 +197,14 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("mart", choices=MARTS)
     sub.add_argument("metrics", nargs="*", help="default: all of the mart's")
     sub.add_argument("--by", nargs="+", default=(), metavar="DIMENSION")
-    sub.add_argument("--filter", nargs="+", action="append", default=[], help="such as: platform = ios")
+    sub.add_argument("--filter", nargs="+", action="append", default=[], help="platform = ios")
     sub.add_argument("--at", **moment)
 
     command("report", _report).add_argument("name", choices=REPORTS)
     command("audience", _audience).add_argument("day", type=date.fromisoformat)
+
+    sub = command("stream", _stream)
+    sub.add_argument("table", choices=STREAMED_TABLES)
+    sub.add_argument("--landing", required=True, help="holds raw_orders/ and raw_users/")
+    sub.add_argument("--every", help="such as '1 hour'; default: stop when nothing is left")
     return parser

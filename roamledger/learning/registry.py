@@ -24,7 +24,7 @@ class Learned:
 
 
 class Registry:
-    """The trainings of one model. None overwrites another, and the last published one is current."""
+    """The trainings of one model. None overwrites another; the last published one is current."""
 
     def __init__(self, warehouse: Warehouse, name: str) -> None:
         self._name = name

@@ -81,8 +81,13 @@ def _in_contexts(rows: DataFrame) -> DataFrame:
 def _favourites_by_context(history: DataFrame) -> DataFrame:
     trips = with_running(history, "user_id", HISTORY_ORDER, {"last_place": previous("place")})
     chance = F.expr(f"votes / (sum(votes) OVER (PARTITION BY context) + {DOUBT})")
-    votes = _in_contexts(trips).groupBy("context", "place").agg(*named(votes="count(DISTINCT user_id)"))
-    return _best(votes.withColumn("chance", chance), ["context"]).select("context", "place", "chance")
+    chances = (
+        _in_contexts(trips)
+        .groupBy("context", "place")
+        .agg(*named(votes="count(DISTINCT user_id)"))
+        .select("context", "place", chance.alias("chance"))
+    )
+    return _best(chances, ["context"]).drop("rank")
 
 
 def _revisits(history: DataFrame) -> DataFrame:
@@ -103,7 +108,8 @@ def _hit_rates(suggestions: DataFrame, history: DataFrame) -> dict[str, float |
     popular = [row.place for row in best_sellers.take(SUGGESTIONS)]
     customers = F.count_if(F.col("suggestion_rank") == 1)
     hits = F.count_if(F.col("destination_country") == F.col("next_destination"))
-    popular_hits = F.count_if((F.col("suggestion_rank") == 1) & F.col("next_destination").isin(popular))
+    is_popular = F.col("next_destination").isin(popular)
+    popular_hits = F.count_if((F.col("suggestion_rank") == 1) & is_popular)
     figures = named(
         customers=customers,
         hit_rate=F.try_divide(hits, customers),

@@ -70,7 +70,7 @@ def with_probability(model: PipelineModel, rows: DataFrame, *keep: str) -> DataF
 
 
 def classify(registry: Registry, rows: DataFrame, key: str, features: Features) -> Learned:
-    """Learn ``label`` from the ``train`` split, score all rows, and measure on the ``test`` split."""
+    """Learn ``label`` from the ``train`` split, score all rows, and measure on ``test``."""
     examples = materialize(features.added_to(rows, key, "split", "label"))
     training = examples.where("split = 'train'").withColumn("target", F.expr("double(label)"))
     learner = LogisticRegression(

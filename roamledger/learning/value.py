@@ -63,7 +63,9 @@ def forecast_value(warehouse: Warehouse, orders: DataFrame, users: DataFrame, cu
         "user_id", "actual_usd", "prediction * run_rate AS predicted_usd"
     )
     figures = named(
-        customers="count(*)", actual_usd="double(sum(actual_usd))", predicted_usd="sum(predicted_usd)"
+        customers="count(*)",
+        actual_usd="double(sum(actual_usd))",
+        predicted_usd="sum(predicted_usd)",
     )
     quality = forecast.agg(*figures).first().asDict()
     quality["area_under_roc"] = area_under_roc(forecast, "predicted_usd", "actual_usd > 0")

@@ -37,7 +37,9 @@ def customer_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return measure(LiveModels.at(spark, source_dir).customers, CUSTOMERS)
 
 
-def order_metrics_by_dimension(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def order_metrics_by_dimension(
+    spark: SparkSession, source_dir: str, as_of: date = AS_OF
+) -> DataFrame:
     """Every order metric, broken down by each dashboard dimension in turn."""
     return dashboards.breakdowns(LiveModels.at(spark, source_dir).orders_mart, as_of)
 
@@ -84,7 +86,8 @@ def revenue_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customers_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
     """The users behind the number of unique customers."""
-    return underlying_rows(LiveModels.at(spark, source_dir).orders_enriched, ORDERS, "unique_customers")
+    orders = LiveModels.at(spark, source_dir).orders_enriched
+    return underlying_rows(orders, ORDERS, "unique_customers")
 
 
 def adhoc_metric_query(

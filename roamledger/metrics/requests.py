@@ -59,7 +59,8 @@ def measure(
 ) -> DataFrame:
     """The named metrics, or all, over rows or over each of their groups, after any ``labels``."""
     as_of = as_of or datetime.now(timezone.utc)
-    return rows.agg(*labels, *named(**{name: mart.sql(name, as_of) for name in names or mart.metrics}))
+    aggregates = {name: mart.sql(name, as_of) for name in names or mart.metrics}
+    return rows.agg(*labels, *named(**aggregates))
 
 
 def answer(request: Request, rows: DataFrame) -> DataFrame:
@@ -91,7 +92,8 @@ def underlying_rows(
 def _dimension(mart: Mart, name: str) -> Column:
     column, _, period = name.partition("__")
     if column not in mart.dimensions or (period and period not in _PERIODS):
-        raise ValueError(f"unknown dimension {name}; choose from {', '.join(sorted(mart.dimensions))}")
+        offered = ", ".join(sorted(mart.dimensions))
+        raise ValueError(f"unknown dimension {name}; choose from {offered}")
     return F.expr(_PERIODS[period].format(column) if period else column)
 
 

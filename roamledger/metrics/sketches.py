@@ -1,6 +1,7 @@
 """Approximate metrics from summaries of a bounded size."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roamledger.functions.columns import named
 from roamledger.functions.times import month_of
@@ -20,7 +21,7 @@ def customer_sketches(latest: DataFrame) -> DataFrame:
     return (
         latest.dropna(subset=["user_id", "created_at", "destination_country"])
         .groupBy(*named(order_month=month_of("created_at")), "destination_country")
-        .agg(*named(orders="count(*)", customers=f"hll_sketch_agg(user_id, {CUSTOMER_SKETCH_BITS})"))
+        .agg(*named(orders="count(*)", customers=F.hll_sketch_agg("user_id", CUSTOMER_SKETCH_BITS)))
     )
 
 

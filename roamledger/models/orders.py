@@ -56,11 +56,12 @@ _BUYER = (
     "user_signup_at",
 )
 _AMOUNTS = ("order_amount_local", "order_amount_usd")
+_PRICING = ("usd_rate", *_AMOUNTS)
 _DETAILS = (*_PACKAGE, *_OUTCOME, *_TIMES)
 _HISTORY = (*_ATTEMPT, *_PURCHASE, *_PRIOR)
 
 # The published columns, in their published order.
-ENRICHED_COLUMNS = ("order_id", *_PAYMENT, "order_status", *_DETAILS, *_BUYER, "usd_rate", *_AMOUNTS)
+ENRICHED_COLUMNS = ("order_id", *_PAYMENT, "order_status", *_DETAILS, *_BUYER, *_PRICING)
 MART_COLUMNS = ("order_id", "order_status", *_PAYMENT, *_DETAILS, *_HISTORY, *_BUYER, *_AMOUNTS)
 
 

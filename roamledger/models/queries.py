@@ -22,7 +22,8 @@ def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cleaned status log. Logs how many numbers could not be converted."""
     raw = Sources(spark, source_dir)["raw_orders"]
     lost = staging.unconverted_numbers(raw)
-    log.log(logging.WARNING if any(lost.values()) else logging.INFO, "unconverted numbers: %s", lost)
+    level = logging.WARNING if any(lost.values()) else logging.INFO
+    log.log(level, "unconverted numbers: %s", lost)
     return staging.stage_orders(raw)
 
 

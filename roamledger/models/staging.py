@@ -92,4 +92,5 @@ def unconverted_numbers(raw_orders: DataFrame) -> dict[str, int]:
 
 def unreadable_signups(raw_users: DataFrame) -> int:
     """How many users have a signup text that is not a time."""
-    return stage_users(raw_users.where("created_at IS NOT NULL")).where("created_at IS NULL").count()
+    with_text = raw_users.where("created_at IS NOT NULL")
+    return stage_users(with_text).where("created_at IS NULL").count()

@@ -23,8 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), so a chain of n nodes needs about log n passes.
     """
     with Scratch(edges.sparkSession) as scratch:
-        downhill = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-        links = scratch.save(downhill.distinct())
+        downhill = edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
+        links = scratch.save(downhill.where("node != other").distinct())
         while not _are_stars(links):
             links = scratch.save(_small_star(scratch.save(_large_star(links))))
         labelled = links.selectExpr("explode(array(node, other)) AS node", "other AS component")
@@ -89,8 +89,11 @@ def _rank_with_joins(
     edges: DataFrame, scratch: Scratch, damping: float, passes: int, tolerance: float
 ) -> DataFrame:
     outflow = edges.groupBy("source").agg(*named(outflow="sum(weight)"))
-    weighted = lookup(edges, outflow, "source", spread_by="target")
-    shares = scratch.save(weighted.selectExpr("source AS node", "target", "weight / outflow AS share"))
+    shares = scratch.save(
+        lookup(edges, outflow, "source", spread_by="target").selectExpr(
+            "source AS node", "target", "weight / outflow AS share"
+        )
+    )
     nodes = scratch.save(edges.selectExpr("explode(array(source, target)) AS node").distinct())
     size = nodes.count()
     scores = nodes.withColumn("score", F.lit(1 / size))

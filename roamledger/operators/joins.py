@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from roamledger.operators.skew import SLICE, find_hot_keys
 from roamledger.session import BROADCAST_LIMIT_BYTES, setting
 
+_SAFE_MARGIN = 16
+_LEAST_ROW_BYTES = 16
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size, which starts from the sizes of the files that are read."""
@@ -13,8 +16,15 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are below ``spark.roamledger.broadcastLimitBytes``."""
-    return estimated_bytes(rows) < setting(rows.sparkSession, BROADCAST_LIMIT_BYTES)
+    """Whether the rows are below ``spark.roamledger.broadcastLimitBytes``.
+
+    Compressed files understate what rows take in memory. So unless the estimate leaves a wide
+    margin, the rows are counted as well, and the default limit admits a million of them.
+    """
+    limit, size = setting(rows.sparkSession, BROADCAST_LIMIT_BYTES), estimated_bytes(rows)
+    if size >= limit:
+        return False
+    return size * _SAFE_MARGIN < limit or rows.count() * _LEAST_ROW_BYTES <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

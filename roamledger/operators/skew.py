@@ -30,7 +30,7 @@ class HotKeys:
     most_cuts: int
 
     def slice(self, rows: DataFrame, only_hot: bool = False) -> DataFrame:
-        """Add ``_slice``, which rises with ``order_by`` within a hot key and is 0 for other keys."""
+        """Add ``_slice``, which rises with ``order_by`` within a hot key and is 0 for others."""
         sliced = self._with_cuts(rows, "inner" if only_hot else "left").withColumn(SLICE, F.lit(0))
         # A binary search in the cuts, unrolled so that it stays in generated code.
         for bit in reversed(range(self.most_cuts.bit_length())):

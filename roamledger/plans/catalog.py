@@ -109,7 +109,7 @@ RELATIONS = {
     "checkout_sessions": Relation(
         "streams",
         "Runs of a user's attempts without a long pause.",
-        Layout(("user_id", "session_start"), Partitioning("session_start")),
+        Layout(("user_id", "session_start"), Partitioning("session_end")),
     ),
     "signups": Relation(
         "streams",

@@ -43,7 +43,9 @@ def _daily_project(spark: SparkSession, source_dir: str) -> Project:
     return Project(Sources(spark, source_dir), Warehouse.new(spark))
 
 
-def _sized_project(spark: SparkSession, source_dir: str, signup_grain: Grain | None = None) -> Project:
+def _sized_project(
+    spark: SparkSession, source_dir: str, signup_grain: Grain | None = None
+) -> Project:
     sources = Sources(spark, source_dir)
     return Project(sources, Warehouse.sized_for(sources, signup_grain=signup_grain))
 
@@ -120,7 +122,7 @@ def customers_selective_rebuild(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def customers_mart_exact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customers mart after the scheduled windows are merged in the wrong order, free of drift."""
+    """The customers mart, free of drift although its windows were merged in the wrong order."""
     project = _sized_project(spark, source_dir)
     refresh(project, FIRST_LOAD, tables_behind("customer_order_totals"))
     refresh(project, models=["customers_mart"])

@@ -17,7 +17,9 @@ def record_test_outcomes(
     return _record(warehouse, "test_outcomes", run_checks(models, checks_of(*only)), only)
 
 
-def record_offenders(warehouse: Warehouse, models: Mapping[str, DataFrame], *only: str) -> DataFrame:
+def record_offenders(
+    warehouse: Warehouse, models: Mapping[str, DataFrame], *only: str
+) -> DataFrame:
     """Store the complete list of what fails the tests of all models, or ``only`` of some."""
     return _record(warehouse, "test_offenders", list_offenders(models, checks_of(*only)), only)
 

@@ -87,7 +87,8 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     """One row per test, with its number of failures and its outcome: ``pass`` or its severity."""
     found = _failures(models, checks).selectExpr("number", "1 AS values", "rows")
     passed = found.sparkSession.range(len(checks), numPartitions=1).selectExpr("int(id)", "0", "0L")
-    counts = found.union(passed).groupBy("number").agg(*named(values="sum(values)", rows="sum(rows)"))
+    sums = named(values="sum(values)", rows="sum(rows)")
+    counts = found.union(passed).groupBy("number").agg(*sums)
     failures = "IF(test IN ('unique', 'accepted_values'), values, rows) AS failures"
     return (
         _with_names(counts, checks)
@@ -113,7 +114,7 @@ def _failures(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataF
         .agg(*named(rows="count(*)"))
         .where(f"rows > array({allowed})[number]")
     )
-    for parent, column in sorted({(check.parent, check.column) for check in checks if check.parent}):
+    for parent, column in sorted({(c.parent, c.column) for c in checks if c.parent}):
         numbers = [n for n, c in enumerate(checks) if (c.parent, c.column) == (parent, column)]
         known = broadcast_if_small(models[parent].selectExpr(f"string({column}) AS known"))
         cleared = F.expr("offender = known") & F.col("number").isin(numbers)

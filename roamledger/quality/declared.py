@@ -23,11 +23,12 @@ from roamledger.quality.checks import (
 log = logging.getLogger(__name__)
 
 ORDER_MODELS = ("orders_latest_status", "orders_enriched", "orders_numbered", "orders_mart")
+USER_MODELS = ("raw_users", "stg_users", "customer_order_totals", "customers_mart")
 REPEAT_FLAGS = ("is_repeat_purchaser", "has_repeat_within_90d", "has_repeat_within_365d")
 
 KEYS = {
     **dict.fromkeys(("raw_exchange_rates", "stg_exchange_rates"), "currency"),
-    **dict.fromkeys(("raw_users", "stg_users", "customer_order_totals", "customers_mart"), "user_id"),
+    **dict.fromkeys(USER_MODELS, "user_id"),
     **dict.fromkeys(ORDER_MODELS, "order_id"),
 }
 

@@ -1,7 +1,6 @@
 """Audits of what happens within an order in the status log."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roamledger.functions.columns import named
 from roamledger.functions.times import hours_between

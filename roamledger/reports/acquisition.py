@@ -17,7 +17,7 @@ _ALL_PURCHASES = "first_purchases + repeat_purchases"
 
 
 def new_versus_returning(orders: DataFrame) -> DataFrame:
-    """Purchases and revenue of new and of returning customers. A refund counts but earns nothing."""
+    """Purchases and revenue of new and returning customers. A refund counts but earns nothing."""
     sums = named(
         **_PURCHASE_COUNTS,
         new=total("order_amount_usd", "order_is_completed AND is_first_purchase"),

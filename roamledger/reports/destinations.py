@@ -56,8 +56,9 @@ def active_packages(latest: DataFrame) -> DataFrame:
     )
     covered = """max(ends) OVER (PARTITION BY destination_country, user_id ORDER BY starts, ends
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    steps = """stack(3, starts, count, count, 0, held_from, 0L, 0L, holder, ends, 0L, -count, -holder)
-               AS (day, started, packages, holders)"""
+    steps = """stack(3, starts,    count, count,  0,
+                        held_from, 0L,    0L,     holder,
+                        ends,      0L,    -count, -holder) AS (day, started, packages, holders)"""
     counters = ("started", "packages", "holders")
     changes = (
         spans.withColumn("held_from", F.expr(f"greatest(starts, {covered})"))

@@ -12,12 +12,16 @@ from roamledger.storage.scratch import materialize
 
 DOUBLE_CHARGE_MINUTES = 60
 
+# What makes two orders the same purchase.
+_GOODS = ("order_esim_package", "order_destination_country", "order_currency", "order_amount_local")
+
 
 def recoveries(orders: DataFrame, outline: DataFrame | None = None) -> DataFrame:
     """Each failed order of a user with their next purchase, however much later it came."""
     own = ("order_id", "order_created_at", "order_payment_method")
     attempts = orders.where("user_id IS NOT NULL").select("user_id", "order_is_failed", *own)
-    numbered = with_running(attempts, "user_id", HISTORY_ORDER, {"attempt": count_before()}, outline)
+    position = {"attempt": count_before()}
+    numbered = with_running(attempts, "user_id", HISTORY_ORDER, position, outline)
     next_purchase = {"next": following(f"struct(attempt, {', '.join(own)})", where=IS_PURCHASE)}
     outcome = named(
         next_purchase_id="next.order_id",
@@ -54,7 +58,7 @@ def package_switches(orders: DataFrame, outline: DataFrame | None = None) -> Dat
                 avg_days_between=F.avg(days_between("before.order_created_at", "order_created_at")),
             )
         )
-        .selectExpr("from_package", "to_package", "switches", "customers", share, "avg_days_between")
+        .selectExpr("* EXCEPT (avg_days_between)", share, "avg_days_between")
     )
 
 
@@ -63,23 +67,25 @@ def double_charges(orders: DataFrame, outline: DataFrame | None = None) -> DataF
 
     A customer who retries a payment that only seemed to fail ends up with the package twice.
     """
-    same = "struct(order_esim_package, order_destination_country, order_currency, order_amount_local)"
+    same = f"struct({', '.join(_GOODS)})"
     paid = orders.where("order_is_completed AND user_id IS NOT NULL")
     before = {"before": previous(f"struct(order_id, order_created_at, {same} AS goods)")}
     gap = minutes_between("before.order_created_at", "order_created_at")
     return (
         with_running(paid, "user_id", HISTORY_ORDER, before, outline)
         .where(f"before.goods = {same}")
-        .select("order_id", "user_id", *named(repeats_order_id="before.order_id", minutes_apart=gap))
+        .withColumns({"repeats_order_id": F.col("before.order_id"), "minutes_apart": gap})
+        .select("order_id", "user_id", "repeats_order_id", "minutes_apart")
         .where(f"minutes_apart <= {DOUBLE_CHARGE_MINUTES}")
     )
 
 
 def destination_ranks(orders: DataFrame, outline: DataFrame | None = None) -> DataFrame:
     """The PageRank of each destination in the graph of customers' moves from trip to trip."""
+    place = "order_destination_country"
     moves = materialize(
-        _successive_purchases(orders, "order_destination_country", outline)
-        .select(*named(source="before.order_destination_country", target="order_destination_country"))
+        _successive_purchases(orders, place, outline)
+        .select(*named(source=f"before.{place}", target=place))
         .where("source != target")
         .groupBy("source", "target")
         .agg(*named(weight="count(*)"))

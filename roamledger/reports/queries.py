@@ -55,7 +55,9 @@ def gap_by_purchase_number(spark: SparkSession, source_dir: str) -> DataFrame:
     return repurchase.waits_by_purchase_number(live.numbered)
 
 
-def second_purchase_survival(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+def second_purchase_survival(
+    spark: SparkSession, source_dir: str, as_of: date = AS_OF
+) -> DataFrame:
     """Each channel's chance of a second purchase by each day."""
     return repurchase.repeat_curves(LiveModels.at(spark, source_dir).customers, as_of)
 
@@ -122,7 +124,8 @@ def active_packages_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 def fx_revaluation_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far revenue at today's rates departs from revenue at the rates of its time."""
     live = LiveModels.at(spark, source_dir)
-    return finance.revaluation(live.orders_latest_status, live.rate_history, live.stg_exchange_rates)
+    orders = live.orders_latest_status
+    return finance.revaluation(orders, live.rate_history, live.stg_exchange_rates)
 
 
 def refund_fx_difference(spark: SparkSession, source_dir: str) -> DataFrame:

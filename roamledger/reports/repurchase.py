@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamledger.functions.columns import named
+from roamledger.functions.columns import Expression, named
 from roamledger.functions.money import percent, rounded_ratio
 from roamledger.functions.times import days_between, time_literal
 from roamledger.operators.reshape import fill_gaps
@@ -63,9 +63,9 @@ def wait_histogram(customers: DataFrame, width: int = 7) -> DataFrame:
         .groupBy("bin", "median_days")
         .agg(*named(customers="sum(count)"))
     )
-    return fill_gaps(bins, "bin", ["customers"], first="0").select(
-        *named(bin_start=f"bin * {width}", bin_end=f"(bin + 1) * {width}"), "customers", "median_days"
-    )
+    edges = named(bin_start=f"bin * {width}", bin_end=f"(bin + 1) * {width}")
+    all_bins = fill_gaps(bins, "bin", ["customers"], first="0")
+    return all_bins.select(*edges, "customers", "median_days")
 
 
 def wait_summary(customers: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def waits_by_purchase_number(orders: DataFrame, up_to: int = 8) -> DataFrame:
     )
 
 
-def _typical_wait(days: str) -> dict:
+def _typical_wait(days: str) -> dict[str, Expression]:
     return {
         "avg_days": rounded_ratio(f"sum({days})", f"count({days})"),
         "median_days": f"percentile_approx({days}, 0.5)",
@@ -107,6 +107,7 @@ def repeat_curves(customers: DataFrame, as_of: date) -> DataFrame:
     today = time_literal(as_of)
     days = F.coalesce("days_to_second_purchase", days_between("first_purchase_at", today))
     so_far = Window.partitionBy("acquisition_channel").orderBy("days")
+    still_waiting = F.product(F.expr("1 - repeats / at_risk")).over(so_far)
     at_risk = "sum(customers) OVER (PARTITION BY acquisition_channel ORDER BY days DESC) AS at_risk"
     return (
         customers.where(f"first_purchase_at < {today}")
@@ -115,5 +116,5 @@ def repeat_curves(customers: DataFrame, as_of: date) -> DataFrame:
         .agg(*named(customers="count(*)", repeats="count_if(is_repeat_purchaser)"))
         .selectExpr("acquisition_channel", "days", at_risk, "repeats")
         .where("repeats > 0")
-        .withColumn("repeat_probability", 1 - F.product(F.expr("1 - repeats / at_risk")).over(so_far))
+        .withColumn("repeat_probability", 1 - still_waiting)
     )

@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamledger.functions.columns import named
+from roamledger.functions.columns import Expression, named
 from roamledger.functions.money import ratio, total
 from roamledger.functions.times import days_between, month_from_number, month_number, time_literal
 from roamledger.models.orders import HISTORY_ORDER, IS_PURCHASE
@@ -19,7 +19,7 @@ CHURN_AFTER_DAYS = 90
 REMINDER_DAYS = (30, 35)
 
 
-def _purchase_months(orders: DataFrame, **aggregates) -> DataFrame:
+def _purchase_months(orders: DataFrame, **aggregates: Expression) -> DataFrame:
     """One row per customer and month with a purchase, which bounds any window by customer."""
     return (
         orders.where(f"{IS_PURCHASE} AND user_id IS NOT NULL AND order_created_at IS NOT NULL")
@@ -91,7 +91,7 @@ def churn_flow(orders: DataFrame) -> DataFrame:
 def reminder_audience(orders: DataFrame, customers: DataFrame, day: date) -> DataFrame:
     """The customers whose last purchase is about one repurchase cycle old, and what it was."""
 
-    def age(column: str):
+    def age(column: str) -> Column:
         return days_between(column, time_literal(day))
 
     candidates = orders.where(IS_PURCHASE).where(age("order_created_at").between(*REMINDER_DAYS))
@@ -117,12 +117,18 @@ def revenue_percentiles(customers: DataFrame) -> DataFrame:
     All buyers form one ranking, which :func:`with_running` slices like any hot key.
     """
     buyers = materialize(
-        customers.where("total_purchases >= 1").selectExpr("user_id", "total_revenue_usd AS revenue")
-    ).selectExpr("*", "'all' AS ranking", "-revenue AS descending")
+        customers.where("total_purchases >= 1").select("user_id", "total_revenue_usd")
+    ).selectExpr("*", "'all' AS ranking", "-total_revenue_usd AS descending")
     ranked = with_running(buyers, "ranking", ["descending", "user_id"], {"ahead": count_before()})
     share = ratio("sum(revenue_usd) OVER (ORDER BY percentile)", "sum(revenue_usd) OVER ()")
     return (
         ranked.groupBy(*named(percentile=f"1 + 100 * ahead DIV {max(buyers.count(), 1)}"))
-        .agg(*named(customers="count(*)", revenue_usd="sum(revenue)", min_revenue_usd="min(revenue)"))
+        .agg(
+            *named(
+                customers="count(*)",
+                revenue_usd="sum(total_revenue_usd)",
+                min_revenue_usd="min(total_revenue_usd)",
+            )
+        )
         .withColumn("cumulative_share", share)
     )

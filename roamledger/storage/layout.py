@@ -8,7 +8,7 @@ from roamledger.functions.times import TimeWindow, utc
 
 Grain = Literal["day", "month"]
 
-UNDATED = "undated"
+UNKNOWN = "unknown"
 
 
 @dataclass(frozen=True)
@@ -31,9 +31,9 @@ class Partitioning:
             "day": f"date({self.column})",
             "month": f"trunc(date({self.column}), 'month')",
             "bucket": f"pmod(xxhash64({self.column}), {self.buckets})",
-            "value": self.column,
+            "value": f"nullif(string({self.column}), '')",
         }[self.by]
-        return f"coalesce(string({value}), '{UNDATED}')"
+        return f"coalesce(string({value}), '{UNKNOWN}')"
 
     def overlaps(self, value: str, window: TimeWindow) -> bool:
         """Whether the folder with this value can hold times in the window."""
@@ -43,7 +43,7 @@ class Partitioning:
         last = (utc(window.end) - timedelta(microseconds=1)).date()
         if self.by == "month":
             first = first.replace(day=1)
-        return value != UNDATED and first.isoformat() <= value <= last.isoformat()
+        return value != UNKNOWN and first.isoformat() <= value <= last.isoformat()
 
 
 @dataclass(frozen=True)

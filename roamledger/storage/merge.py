@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamledger.operators.joins import broadcast_if_small, is_small, with_keys, without_keys
+from roamledger.operators.joins import is_small, with_keys, without_keys
 from roamledger.storage.scratch import Scratch
 
 
@@ -97,19 +97,22 @@ def find_changes(
     arrived = all_new(incoming, key).count
     dropped = [name for name in stored.columns if name not in incoming.columns]
     old = _with_columns_of(stored, incoming)
-    new = incoming.selectExpr(f"{_as_one(key)} AS _key", "true AS _arrived", *rule.columns)
+    as_key = f"{_as_one(key)} AS _key"
+    new = incoming.selectExpr(as_key, "true AS _arrived", *rule.columns).alias("new")
+    fits = is_small(new)
     if scope is not None:
         old = with_keys(old, scope)
-    elif not is_small(new) and is_small(keys := incoming.selectExpr(*key)):
+    elif not fits and is_small(keys := incoming.selectExpr(*key)):
+        # The keys alone can still be broadcast, which spares shuffling the whole stored table.
         old = with_keys(old, keys)
 
     fate = f"""CASE WHEN _arrived IS NULL THEN 'deleted'
                     WHEN {rule.sql} THEN 'replaced' ELSE 'kept' END AS _fate"""
     remembered = (f"old.{name}" for name in dict.fromkeys([*key, *track, *dropped]))
     matches = scratch.save(
-        old.selectExpr("*", f"{_as_one(key)} AS _key", f"{partition} AS _partition")
+        old.selectExpr("*", as_key, f"{partition} AS _partition")
         .alias("old")
-        .join(broadcast_if_small(new).alias("new"), "_key", "inner" if scope is None else "left")
+        .join(F.broadcast(new) if fits else new, "_key", "inner" if scope is None else "left")
         .selectExpr(*remembered, "_partition", fate)
     )
     fates, stale = Counter(), set()
@@ -122,9 +125,8 @@ def find_changes(
     if fates["kept"]:
         written = without_keys(written, matches.where("_fate = 'kept'").selectExpr(*key))
     if dropped:
-        former = matches.selectExpr(f"{_as_one(key)} AS _key", *dropped)
-        keyed = written.withColumn("_key", F.expr(_as_one(key)))
-        written = keyed.join(former, "_key", "left").drop("_key")
+        former = matches.selectExpr(as_key, *dropped)
+        written = written.selectExpr("*", as_key).join(former, "_key", "left").drop("_key")
     outdated = matches.where("_fate != 'kept'") if stale else None
     count = arrived - fates["kept"] + fates["deleted"]
     return Changes(key, written, count, outdated, frozenset(stale))

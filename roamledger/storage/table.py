@@ -16,6 +16,7 @@ a DataFrame that was read earlier stays valid, and Spark can always recompute a
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,7 @@ class Commit:
 
     def folders_where(self, wanted: Callable[[str], bool]) -> list[str]:
         """The folders whose partition value is wanted; it is empty text without partitioning."""
-        return [folder for folder in self.folders if wanted(folder.partition("=")[2])]
+        return [folder for folder in self.folders if wanted(unquote(folder.partition("=")[2]))]
 
     def to_json(self) -> str:
         """The text of the commit file."""
@@ -146,8 +147,8 @@ class Table:
 
         Args:
             when: The rule for replacing a stored row; by default, that some column differs.
-            scope: Values of some columns for which ``rows`` is complete. Stored rows with these
-                values are deleted unless ``rows`` has their key.
+            scope: Values of some columns that mark all the stored rows for which ``rows`` stands
+                in. Those whose key doesn't come again are deleted; no other row is looked at.
             track: Columns whose former values :meth:`Changes.affected` will be asked for.
         """
         rows, key = scratch.save(rows), self.layout.key
@@ -178,8 +179,9 @@ class Table:
         """Publish the changes. Only partitions that lose or replace a row are rewritten."""
         if not self.exists():
             self.replace(changes.written)
-        elif changes.count:
-            commit = self.commit()
+            return
+        commit = self.commit()
+        if changes.count or set(changes.written.columns) - set(commit.schema.names):
             stale = commit.folders_where(lambda value: value in changes.stale_partitions)
             kept = commit.folders_where(lambda value: value not in changes.stale_partitions)
             rows = changes.applied_to(self._scan(commit.schema, stale))
@@ -233,4 +235,5 @@ class Table:
 
     def _documented(self, field: StructField) -> StructField:
         comment = self._column_comments.get(field.name)
-        return StructField(field.name, field.dataType, True, {"comment": comment} if comment else {})
+        metadata = {"comment": comment} if comment else {}
+        return StructField(field.name, field.dataType, metadata=metadata)

@@ -1,15 +1,18 @@
 """Watching for trouble at checkout as attempts arrive."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.functions.columns import named
-from roamledger.models.orders import orders_of
+from roamledger.functions.times import TimeWindow
 from roamledger.models.staging import stage_orders
-from roamledger.operators.joins import with_keys
+from roamledger.operators.joins import lookup, with_keys
 from roamledger.plans.warehouse import Warehouse
 from roamledger.storage.merge import greater
 from roamledger.storage.scratch import Scratch
+from roamledger.storage.table import Table
 from roamledger.streaming.job import StreamJob
 
 WINDOW_LENGTH, WINDOW_SLIDE = "24 hours", "6 hours"
@@ -19,7 +22,7 @@ SESSION_GAP = "30 minutes"
 
 
 def watch_payment_failures(warehouse: Warehouse, raw_orders: DataFrame) -> StreamJob:
-    """Keep each method's failure share in sliding windows, recounting those that a batch falls in."""
+    """Keep each method's failure share in sliding windows, recounting those that a batch is in."""
     outcomes, windows = map(warehouse.table, ("payment_outcomes", "payment_failure_windows"))
     changes = (
         stage_orders(raw_orders)
@@ -53,7 +56,11 @@ def _in_windows(changes: DataFrame) -> DataFrame:
 
 
 def keep_checkout_sessions(warehouse: Warehouse, raw_orders: DataFrame) -> StreamJob:
-    """Keep each user's sessions. A late attempt may join two, so a batch's users are regrouped."""
+    """Keep each user's sessions, of which a late attempt may join two.
+
+    A batch regroups its users' attempts from the first session that it can reach. The partitions
+    before that are not opened.
+    """
     attempts, sessions = map(warehouse.table, ("checkout_attempts", "checkout_sessions"))
     key = attempts.layout.key
     changes = stage_orders(raw_orders).dropna(subset=key).select(*key, "is_failed")
@@ -61,13 +68,30 @@ def keep_checkout_sessions(warehouse: Warehouse, raw_orders: DataFrame) -> Strea
     def merge(batch: DataFrame) -> None:
         arrived = batch.groupBy(*key).agg(*named(has_failed="count_if(is_failed) > 0"))
         attempts.upsert(arrived, when=greater("has_failed"))
+        if not sessions.exists():
+            sessions.replace(checkout_sessions(attempts.read()))
+            return
         with Scratch(warehouse.spark) as scratch:
-            users = scratch.save(batch.select("user_id").distinct())
-            sessions.upsert(checkout_sessions(orders_of(attempts.read(), users)), scope=users)
+            reach = batch.selectExpr("user_id", f"created_at - INTERVAL {SESSION_GAP} AS since")
+            reopened = scratch.save(_rows_since(sessions, reach, scratch))
+            starts = reach.union(reopened.select("user_id", "session_start"))
+            regrouped = checkout_sessions(_rows_since(attempts, starts, scratch))
+            sessions.upsert(regrouped, scope=reopened.select("user_id", "session_end"))
 
     return StreamJob(warehouse, "checkout_sessions", changes, merge)
 
 
+def _rows_since(table: Table, times: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows of some users whose partitioning time is at or after their earliest ``since``."""
+    users = scratch.save(times.groupBy("user_id").agg(*named(since="min(since)")))
+    earliest = users.selectExpr("min(since)").first()[0] or datetime.max
+    recent = table.read(TimeWindow(earliest, datetime.max))
+    moment = table.layout.partitioning.column
+    return lookup(
+        recent, users, "user_id", spread_by=moment, how="left_semi", where=f"{moment} >= since"
+    )
+
+
 def checkout_sessions(attempts: DataFrame) -> DataFrame:
     """Group each user's attempts into sessions.
 

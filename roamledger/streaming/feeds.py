@@ -4,8 +4,8 @@ Each table is partitioned by a time in its key, so a batch is compared with its
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from roamledger.functions.columns import named
 from roamledger.functions.times import hours_between
 from roamledger.models.history import convert_to_usd
 from roamledger.models.staging import distinct_status_changes, stage_orders, stage_users
@@ -84,10 +84,10 @@ def conversions(payments: DataFrame, signups: DataFrame) -> DataFrame:
     early = f"""completed_at >= signup_at
                 AND completed_at < signup_at + INTERVAL {CONVERSION_DAYS} DAYS"""
     matched = lookup(payments, signups, "user_id", spread_by="order_id", how="inner", where=early)
-    return matched.select("*", *named(hours_after_signup=hours_between("signup_at", "completed_at")))
+    return matched.withColumn("hours_after_signup", hours_between("signup_at", "completed_at"))
 
 
 def _near(table: Table, events: DataFrame, at: str, days: int) -> DataFrame:
     """The table's partitions from the events' dates to some days after or before them."""
-    dates = f"explode(sequence(date({at}), date({at}) + {days}))"
-    return table.read_partitions_of(events.selectExpr(f"{dates} AS {table.layout.partitioning.column}"))
+    dates = F.expr(f"explode(sequence(date({at}), date({at}) + {days}))")
+    return table.read_partitions_of(events.select(dates.alias(table.layout.partitioning.column)))

@@ -17,12 +17,13 @@ def run_sql(source_dir, name):
 
 
 def assert_same_rows(actual, expected):
-    """Equal columns, types and rows, in any order. Only doubles may differ, in their last digits."""
+    """Equal columns, types and rows, in any order. Doubles may differ in their last digits."""
     actual, expected = (t.toArrow() if hasattr(t, "toArrow") else t for t in (actual, expected))
     assert {f.name: f.type for f in actual.schema} == {f.name: f.type for f in expected.schema}
     assert actual.num_rows == expected.num_rows
     order = [(f.name, "ascending") for f in sorted(actual.schema, key=lambda f: f.type == "double")]
-    for found, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
+    sorted_rows = (table.sort_by(order).to_pylist() for table in (actual, expected))
+    for found, wanted in zip(*sorted_rows, strict=True):
         assert all(_agree(found[name], wanted[name]) for name in found), (found, wanted)
 
 

@@ -57,6 +57,6 @@ def project(spark, shop_dir, warehouse):
 @pytest.fixture
 def as_if_huge(spark):
     """Make small inputs take the paths of large ones: no broadcasts, and hot keys in slices."""
-    limits = {BROADCAST_LIMIT_BYTES: 0, MIN_SLICE_ROWS: 1, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with overriding(spark, limits):
+    limits = {BROADCAST_LIMIT_BYTES: 0, MIN_SLICE_ROWS: 1}
+    with overriding(spark, limits | {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield

@@ -1,5 +1,6 @@
 """Raw rows for tests. All users, orders, rates and countries here are made up."""
 
+import math
 import random
 from datetime import datetime, timedelta
 
@@ -137,7 +138,7 @@ def _awkward_fields(rng):
     return {
         "user_id": rng.choices(buyers, [10, 2, 1, 17])[0],
         "created_at": None if rng.random() < 0.04 else _moment(rng),
-        "amount": rng.choice([9.99, 20.0, 100.0, 0.1 + 0.2, 0.0, -5.0, None, float("inf"), 1e7 / 3]),
+        "amount": rng.choice([9.99, 20.0, 100.0, 0.1 + 0.2, 0.0, -5.0, None, math.inf, 1e7 / 3]),
         "currency": rng.choice(["USD", "USD", " eur\t", "YEN", "NIL", "low", "XXX", "", None]),
         "esim_package": rng.choice([*labels, None, f"{10**20}GB - {10**15} Days"]),
         "payment_method": rng.choice(["Credit Card", "credit_card", " A Pay", "CRÉDITO\xa0", None]),
@@ -174,8 +175,11 @@ def _awkward_rate_extracts(rng):
 
 
 def _awkward_user_extracts(rng, users):
+    def overwritten_at_times(row):
+        return row if rng.random() < 0.7 else _awkward_user(rng, row["user_id"])
+
     rows = [
-        (row if rng.random() < 0.7 else _awkward_user(rng, row["user_id"])) | {"extracted_at": at(day)}
+        overwritten_at_times(row) | {"extracted_at": at(day)}
         for day in ("2025-01-01", "2025-05-02", "2025-11-30", "2025-12-30")
         for row in [*users[:50], user("99")]
         if rng.random() < 0.8

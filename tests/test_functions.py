@@ -55,7 +55,8 @@ def test_number_before_a_unit(spark):
 
 
 def test_surrogate_keys_tell_apart_values_that_would_run_together(spark):
-    rows = [("a", "b"), ("ab", ""), ("ab", None), (None, "ab"), ("-", None), (None, None), ("a", "b")]
+    rows = [("a", "b"), ("ab", ""), ("ab", None), (None, "ab"), ("-", None), (None, None)]
+    rows.append(rows[0])
     keys = evaluate(spark, "x string, y string", rows, text.surrogate_key("x", "y"))
     assert None not in keys
     assert keys[0] == keys[-1]
@@ -91,7 +92,8 @@ def test_parse_time(spark):
 
 
 def test_spans_ignore_the_sessions_change_of_clocks(spark):
-    schema, span = "a timestamp_ntz, b timestamp_ntz", (at("2024-03-09 23:30"), at("2024-03-10 12:00"))
+    schema = "a timestamp_ntz, b timestamp_ntz"
+    span = at("2024-03-09 23:30"), at("2024-03-10 12:00")
     assert_maps(spark, schema, times.hours_between("a", "b"), {span: 12.5})
     assert_maps(spark, schema, times.days_between("a", "b"), {span: 1, span[::-1]: -1})
 
@@ -124,7 +126,8 @@ def test_conversion_is_exact_to_nine_places(spark):
     rng = random.Random(2)
     pairs = [(Decimal(100), Decimal("0.92")), (Decimal("-0.000000001"), Decimal(2))]
     for _ in range(300):
-        pairs.append((rng.randint(-(10**25), 10**25) / Decimal(10**9), rng.randint(1, 10**12) / Decimal(10**9)))
+        billionths = rng.randint(-(10**25), 10**25), rng.randint(1, 10**12)
+        pairs.append(tuple(Decimal(each).scaleb(-9) for each in billionths))
     cases = {pair: rounded(EXACT.divide(*pair), 9) for pair in pairs}
     cases |= {(Decimal(1), Decimal(0)): None, (Decimal(1), None): None}
     assert cases[pairs[0]] == Decimal("108.695652174")

@@ -17,7 +17,8 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain, hub, ring = nodes[:60], nodes[60:95], nodes[95:]
     edges = [*zip(chain, chain[1:]), *((hub[0], leaf) for leaf in hub), *zip(ring, ring[1:] + ring)]
     found = connected_components(literal_rows(spark, edges * 2, "a string, b string"))
-    assert values(found) == sorted((node, min(part)) for part in (chain, hub, ring) for node in part)
+    expected = [(node, min(part)) for part in (chain, hub, ring) for node in part]
+    assert values(found) == sorted(expected)
 
 
 def test_no_edges_give_no_components(spark):
@@ -33,7 +34,7 @@ def test_fellow_members_in_many_overlapping_groups(spark):
     memberships = shared_memberships(literal_rows(spark, rows * 2, "g int, m int"), "g", "m")
 
     reach = {m: set().union(*(g for g in groups if m in g)) for group in groups for m in group}
-    expected = sorted((member, len(others) - 1) for member, others in reach.items() if len(others) > 1)
+    expected = sorted((m, len(others) - 1) for m, others in reach.items() if len(others) > 1)
     assert values(count_fellow_members(memberships)) == expected
 
 

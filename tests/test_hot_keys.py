@@ -5,12 +5,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from roamledger.operators.joins import lookup, with_keys, without_keys
+from roamledger.operators.joins import estimated_bytes, is_small, lookup, with_keys, without_keys
 from roamledger.operators.ranking import latest_by_key
 from roamledger.operators.reshape import literal_rows
 from roamledger.operators.sequence import count_before, following, previous, smallest, with_running
 from roamledger.operators.skew import SLICE, find_hot_keys
-from roamledger.session import overriding
+from roamledger.session import BROADCAST_LIMIT_BYTES, overriding
+from roamledger.storage.scratch import materialize
 from tests.compare import physical_plan, values
 
 ORDER = ["moment", "id"]
@@ -57,7 +58,8 @@ def brute_force(events):
 def largest_task_share(spark, rows):
     """The greatest share of the hot key's rows that one task produces."""
     with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        tasks = [row.task for row in rows.withColumn("task", F.spark_partition_id()).collect() if row.key == "hot"]
+        placed = rows.withColumn("task", F.spark_partition_id()).collect()
+    tasks = [row.task for row in placed if row.key == "hot"]
     return max(map(tasks.count, set(tasks))) / len(tasks)
 
 
@@ -108,9 +110,8 @@ def test_even_keys_and_mere_copies_are_not_hot(spark, as_if_huge):
 def test_a_salted_lookup_equals_a_plain_join(spark, rows, as_if_huge, how, nulls_match):
     entries = [("hot", 10), ("hot", 60), (None, 30), ("7", 0), ("unused", 0)]
     dimension = literal_rows(spark, entries, "key string, floor int")
-    salted = lookup(
-        rows, dimension, "key", spread_by="id", how=how, where="value > floor", nulls_match=nulls_match
-    )
+    options = {"how": how, "where": "value > floor", "nulls_match": nulls_match}
+    salted = lookup(rows, dimension, "key", spread_by="id", **options)
     condition = F.expr(f"key {'<=>' if nulls_match else '='} other AND value > floor")
     plain = rows.join(dimension.withColumnRenamed("key", "other"), condition, how).drop("other")
     assert values(salted) == values(plain)
@@ -132,6 +133,13 @@ def test_only_a_small_dimension_is_broadcast(spark, rows):
         assert "Broadcast" not in plan(10**9)
 
 
+def test_many_rows_are_not_small_however_well_they_compress(spark):
+    with overriding(spark, {BROADCAST_LIMIT_BYTES: 2**14}):
+        rows = materialize(spark.range(10**6, numPartitions=1).selectExpr("0 AS key"))
+        assert estimated_bytes(rows) < 2**14
+        assert not is_small(rows)
+
+
 def test_key_matching_takes_null_as_a_value(spark):
     rows = literal_rows(spark, [("a", 1), ("a", None), (None, None)], "x string, y int")
     keys = literal_rows(spark, [("a", None), ("a", None)], "x string, y int")

@@ -71,7 +71,11 @@ def test_a_run_writes_only_what_its_window_and_selection_touch(spark, warehouse)
 
 
 def test_models_can_be_merged_in_separate_runs(spark, warehouse):
-    log = [change("a"), change("a", "refunded", updated="2025-02-03"), change("b", created="2025-02-04")]
+    log = [
+        change("a"),
+        change("a", "refunded", updated="2025-02-03"),
+        change("b", created="2025-02-04"),
+    ]
     project = Project(sources_of(spark, log), warehouse)
     refresh(project, JANUARY)
     for name in STORED_MODELS:
@@ -99,6 +103,11 @@ def test_a_backfill_equals_a_rebuild_even_after_a_stop(project, monkeypatch):
     assert commits(project) == before
 
 
+def test_a_backfill_needs_something_to_fill(project):
+    with pytest.raises(FileNotFoundError, match="before backfilling"):
+        backfill(project, JANUARY)
+
+
 def test_repricing_reaches_both_marts(spark, warehouse):
     log = [change("a", currency="EUR"), change("b"), change("c", currency="NEW", user_id="2")]
     project = Project(sources_of(spark, log), warehouse)
@@ -130,7 +139,8 @@ def test_the_quarantine_keeps_raw_values_and_accepts_a_repeat_once(spark, wareho
     log = [change("a"), change("a"), change("a", " Pending", updated="2025-01-02")]
     accepted, rejected = screen_orders(warehouse, source(spark, "raw_orders", log))
     assert [row.asDict() for row in accepted.collect()] == [log[0]]
-    assert values(rejected, "bad_status", "missing_user", "raw.status") == [(True, False, " Pending")]
+    assert values(rejected, "bad_status", "missing_user") == [(True, False)]
+    assert values(rejected, "status", "raw.status AS sent") == [("pending", " Pending")]
 
 
 def test_an_export_replaces_only_its_own_day(spark, warehouse):

@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 
 from roamledger.learning import queries
-from roamledger.learning.training import with_probability
 from roamledger.learning.propensity import FAILURE_FEATURES, predict_payment_failure
 from roamledger.learning.registry import Registry
 from roamledger.learning.segments import TRAITS, assign_segments, learn_segments
 from roamledger.learning.suggestions import suggest_destinations
+from roamledger.learning.training import with_probability
 from roamledger.learning.value import forecast_value
 from roamledger.models.live import LiveModels
 from tests.compare import assert_same_rows, run_sql, values
@@ -93,7 +93,8 @@ def test_suggestions_beat_the_best_sellers(spark, warehouse, folder):
     assert (rows.groupby("user_id").destination_country.nunique() == 3).all()
 
     orders = run_sql(folder, "orders_mart").to_pandas()
-    trips = orders.dropna(subset=["user_id", "customer_purchase_number", "order_destination_country"])
+    purchases = orders.dropna(subset="customer_purchase_number")
+    trips = purchases.dropna(subset=["user_id", "order_destination_country"])
     history = trips[trips.order_created_at < str(queries.CUT)]
     assert set(rows.user_id) == set(history.user_id)
     best_sellers = history.order_destination_country.value_counts().index[:3]

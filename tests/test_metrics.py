@@ -36,7 +36,10 @@ def test_a_request_filters_and_groups_by_period(live):
         "orders_mart",
         metrics=["total_revenue_usd", "refund_rate", "repeat_purchases"],
         by=["order_created_at__month"],
-        filters=[("user_signup_platform", "in", "ios"), ("order_created_at", ">=", at("2025-01-01"))],
+        filters=[
+            ("user_signup_platform", "in", "ios"),
+            ("order_created_at", ">=", at("2025-01-01")),
+        ],
     )
     found = values(answer(request, live.orders_mart))
     assert found == [(date(2025, 1, 1), 10, 0.0, 0), (date(2025, 2, 1), 40, 0.5, 2)]
@@ -81,7 +84,8 @@ def test_ungoverned_names_are_refused(live, fields, message):
 
 
 def test_a_filter_value_is_never_read_as_sql(live):
-    request = Request("orders_mart", ["total_orders"], filters=[("order_status", "=", "x' OR 'a' = 'a")])
+    trick = ("order_status", "=", "x' OR 'a' = 'a")
+    request = Request("orders_mart", ["total_orders"], filters=[trick])
     assert values(answer(request, live.orders_mart)) == [(0,)]
 
 

@@ -43,7 +43,8 @@ def test_values_that_staging_loses_are_counted(spark):
     ]
     lost = staging.unconverted_numbers(source(spark, "raw_orders", log))
     assert lost == {"amount": 2, "package_data_gigabytes": 1, "package_validity_days": 0}
-    assert staging.unreadable_signups(source(spark, "raw_users", [user("1"), user("2", "None")])) == 1
+    users = source(spark, "raw_users", [user("1"), user("2", "None")])
+    assert staging.unreadable_signups(users) == 1
 
 
 def test_the_most_recent_row_wins_whole(spark):
@@ -56,7 +57,8 @@ def test_the_most_recent_row_wins_whole(spark):
         change("c", "failed", updated="2025-01-03"),
         change("c", "completed", updated="2025-01-02"),
     ]
-    assert values(live(spark, log).orders_latest_status, "order_id", "status", "user_id", "amount") == [
+    latest = live(spark, log).orders_latest_status
+    assert values(latest, "order_id", "status", "user_id", "amount") == [
         ("a", "refunded", None, None),
         ("b", "completed", "1", 10),
         ("c", "failed", "1", 10),
@@ -70,8 +72,8 @@ def test_orders_stay_when_a_lookup_finds_nothing(spark):
         change("c", currency="NIL", card_country=None),
         change("d", currency="low", user_id="None"),
     ]
-    columns = "order_id", "order_amount_usd", "order_card_country_name", "user_signup_ip_country_name"
-    assert values(live(spark, log).orders_enriched, *columns) == [
+    names = "order_card_country_name", "user_signup_ip_country_name"
+    assert values(live(spark, log).orders_enriched, "order_id", "order_amount_usd", *names) == [
         ("a", Decimal("108.695652174"), "Narnia, Realm of", "Avalon"),
         ("b", 50, None, None),
         ("c", None, None, "Avalon"),
@@ -103,10 +105,11 @@ def test_attempts_count_every_order_and_purchases_skip_failures(spark):
 
 
 def test_repeat_flags_and_lifetime(spark):
-    second_purchases = {"1": "2025-04-01", "2": "2025-04-02", "3": "2026-01-02", "4": "2025-01-01"}
+    returns = {"1": "2025-04-01", "2": "2025-04-02", "3": "2026-01-02", "4": "2025-01-01"}
     log = [change(f"first {n}", user_id=n) for n in "123456"]
-    log += [change(f"second {n}", "refunded", day, user_id=n) for n, day in second_purchases.items()]
-    log += [change("failure", "failed", "2025-03-01", user_id="5"), change("undated", created=None, user_id="6")]
+    log += [change(f"second {n}", "refunded", day, user_id=n) for n, day in returns.items()]
+    log.append(change("failure", "failed", "2025-03-01", user_id="5"))
+    log.append(change("undated", created=None, user_id="6"))
     mart = live(spark, log, [user(n) for n in "1234567"]).customers_mart
     flags = "is_repeat_purchaser", "has_repeat_within_90d", "has_repeat_within_365d"
     assert values(mart, "user_id", "customer_lifetime_days", "days_to_second_purchase", *flags) == [

@@ -25,8 +25,9 @@ def models(spark):
         (None, "1", "ok", 0),
         (None, "1", "ok", 0),
     ]
+    schema = "order_id string, user_id string, status string, n int"
     return {
-        "orders": literal_rows(spark, orders, "order_id string, user_id string, status string, n int"),
+        "orders": literal_rows(spark, orders, schema),
         "users": literal_rows(spark, [("1",), (None,)], "user_id string"),
     }
 
@@ -43,7 +44,7 @@ ORDER_CHECKS = [
 
 def test_the_declared_tests_are_all_there():
     kinds = Counter(check.test for check in set(CHECKS))
-    assert kinds == {"unique": 11, "not_null": 24, "relationships": 5, "accepted_values": 2, "minimum": 6}
+    assert kinds == Counter(unique=11, not_null=24, relationships=5, accepted_values=2, minimum=6)
 
 
 def test_failures_are_counted_in_one_scan(models):
@@ -60,7 +61,8 @@ def test_failures_are_counted_in_one_scan(models):
 
 
 def test_offenders_name_what_to_fix(models):
-    assert values(checks.list_offenders(models, ORDER_CHECKS), "test", "offender", "failing_rows") == [
+    offenders = checks.list_offenders(models, ORDER_CHECKS)
+    assert values(offenders, "test", "offender", "failing_rows") == [
         ("accepted_values", "odd", 2),
         ("minimum", "a", 1),
         ("minimum", "b", 1),
@@ -87,7 +89,7 @@ def test_retesting_one_model_keeps_the_findings_on_others(spark, warehouse):
 def test_freshness_turns_only_past_each_limit(spark):
     loaded = literal_rows(spark, [(at("2025-01-01"),), (None,)], "t timestamp_ntz")
     moments = ["2025-01-02 12:00", "2025-01-02 12:01", "2025-01-04 00:00", "2025-01-04 00:01"]
-    found = freshness({"full": loaded, "void": loaded.limit(0)}, "t", [at(each) for each in moments])
+    found = freshness({"full": loaded, "void": loaded.limit(0)}, "t", list(map(at, moments)))
     outcomes = [row[2] for row in values(found, "source_name", "checked_at", "outcome")]
     assert outcomes == ["pass", "warn", "warn", "error", *["error"] * 4]
 

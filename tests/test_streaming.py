@@ -8,56 +8,44 @@ from pyspark.errors import StreamingQueryException
 
 from roamledger.models.history import rate_history
 from roamledger.plans.lineage import Project
-from roamledger.sources.raw import stream_source
 from roamledger.storage.table import Table
-from roamledger.streaming import checkout, feeds, marts
+from roamledger.streaming.landing import STREAMED_TABLES, job_for
 from tests.compare import assert_same_rows, run_sql, values
 from tests.shop import at, change, sources_of, write_source
 
 
 class Inbox:
-    """Folders into which a test delivers files of the raw tables."""
+    """A landing folder into which a test delivers files of the raw tables."""
 
-    def __init__(self, spark, folder):
-        self._folder = folder
+    def __init__(self, folder):
+        self.folder = folder
         self._deliveries = 0
         for name in ("raw_orders", "raw_users"):
             (folder / name).mkdir()
-        self.orders = stream_source(spark, "raw_orders", folder / "raw_orders")
-        self.users = stream_source(spark, "raw_users", folder / "raw_users")
 
     def deliver(self, rows, name="raw_orders"):
         self._deliveries += 1
-        write_source(self._folder / name / f"{self._deliveries}.parquet", name, rows)
+        write_source(self.folder / name / f"{self._deliveries}.parquet", name, rows)
 
 
 @pytest.fixture
-def inbox(spark, tmp_path):
-    return Inbox(spark, tmp_path)
-
-
-def refunds(project, inbox):
-    project.warehouse.store("rates_snapshot", rate_history(project["rate_extracts"]))
-    return feeds.publish_refunds(project.warehouse, inbox.orders)
-
-
-# Each job, by the name of the SQL that states its result.
-JOBS = {
-    "distinct_status_changes": lambda p, i: feeds.land_status_changes(p.warehouse, i.orders),
-    "refunds_in_usd": refunds,
-    "signup_conversions": lambda p, i: feeds.match_signup_payments(p.warehouse, i.users, i.orders),
-    "orders_latest_status": lambda p, i: marts.keep_latest_status(p, i.orders),
-    "orders_mart": lambda p, i: marts.keep_orders_mart(p, i.orders),
-    "customers_mart": lambda p, i: marts.keep_customers_mart(p, i.orders),
-    "daily_revenue": lambda p, i: marts.keep_daily_revenue(p, i.orders),
-    "payment_failure_windows": lambda p, i: checkout.watch_payment_failures(p.warehouse, i.orders),
-    "checkout_sessions": lambda p, i: checkout.keep_checkout_sessions(p.warehouse, i.orders),
+def inbox(tmp_path):
+    return Inbox(tmp_path)
+
+
+# The SQL that states a table's rows, where it doesn't have the table's name.
+STATED_BY = {
+    "status_changes": "distinct_status_changes",
+    "refunds": "refunds_in_usd",
+    "orders_numbered": "orders_mart",
 }
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_a_shuffled_stream_with_a_repeated_batch(project, inbox, shop_dir, name):
-    job = JOBS[name](project, inbox)
+    if name == "refunds":
+        project.warehouse.store("rates_snapshot", rate_history(project["rate_extracts"]))
+    job = job_for(project, name, inbox.folder)
 
     def deliver_half(half):
         for table in ("raw_orders", "raw_users"):
@@ -73,11 +61,11 @@ def test_a_shuffled_stream_with_a_repeated_batch(project, inbox, shop_dir, name)
     with pytest.raises(StreamingQueryException, match="made-up failure"):
         replace(job, merge=merge_and_stop).drain()
     job.drain()
-    assert_same_rows(job.result(), run_sql(shop_dir, name))
+    assert_same_rows(job.result(), run_sql(shop_dir, STATED_BY.get(name, name)))
 
 
 def test_a_stop_between_two_tables_loses_no_correction(spark, warehouse, inbox, monkeypatch):
-    job = marts.keep_daily_revenue(Project(sources_of(spark, []), warehouse), inbox.orders)
+    job = job_for(Project(sources_of(spark, []), warehouse), "daily_revenue", inbox.folder)
     inbox.deliver([change("a", created="2025-01-01")])
     job.drain()
 
@@ -93,12 +81,27 @@ def test_a_stop_between_two_tables_loses_no_correction(spark, warehouse, inbox,
     assert values(job.result()) == [(at("2025-01-02").date(), 1, 0, 1, 0, 0, 10)]
 
 
-def test_a_late_attempt_joins_two_sessions(warehouse, inbox):
-    job = checkout.keep_checkout_sessions(warehouse, inbox.orders)
-    inbox.deliver([change("a", "failed", "2025-01-01 23:30"), change("c", created="2025-01-02 00:30")])
-    job.drain()
-    assert job.result().count() == 2
+def test_one_job_keeps_both_marts(spark, warehouse, inbox):
+    project = Project(sources_of(spark, []), warehouse)
+    inbox.deliver([change("a")])
+    job_for(project, "customers_mart", inbox.folder).drain()
+    inbox.deliver([change("a", updated="2025-01-02", user_id="2")])
+    job_for(project, "orders_numbered", inbox.folder).drain()
+    assert values(project["orders_mart"], "order_id", "user_id") == [("a", "2")]
+    assert values(project["customers_mart"], "user_id", "total_orders") == [("1", 0), ("2", 1)]
 
-    inbox.deliver([change("b", created="2025-01-02 00:00")])
+
+def test_a_late_attempt_joins_two_sessions_and_leaves_older_ones(project, inbox):
+    job = job_for(project, "checkout_sessions", inbox.folder)
+    times = ["2024-12-01", "2025-01-01 23:40", "2025-01-02 00:10", "2025-01-02 01:10"]
+    inbox.deliver([change(moment, "failed", moment) for moment in times])
     job.drain()
-    assert values(job.result()) == [("1", at("2025-01-01 23:30"), at("2025-01-02 00:30"), 3, 1)]
+    assert job.result().count() == 3
+
+    for rows in ([change("late", created="2025-01-02 00:40")], []):
+        inbox.deliver(rows)
+        job.drain()
+        assert values(job.result()) == [
+            ("1", at(times[0]), at(times[0]), 1, 1),
+            ("1", at(times[1]), at(times[3]), 4, 3),
+        ]

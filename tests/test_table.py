@@ -23,12 +23,14 @@ BY_DAY = Layout(("id",), Partitioning("created_at"))
 
 @pytest.fixture
 def rows(spark):
-    return lambda *items: literal_rows(spark, items, "id string, created_at timestamp_ntz, version int")
+    schema = "id string, created_at timestamp_ntz, version int"
+    return lambda *items: literal_rows(spark, items, schema)
 
 
 @pytest.fixture
 def table(spark, tmp_path, rows):
-    return Table(spark, tmp_path / "things", BY_DAY, "Things.", {"id": "The id."}).replace(rows(*STORED))
+    described = Table(spark, tmp_path / "things", BY_DAY, "Things.", {"id": "The id."})
+    return described.replace(rows(*STORED))
 
 
 def days_of(files):
@@ -36,7 +38,8 @@ def days_of(files):
 
 
 def test_each_day_has_a_folder_sorted_by_key(table):
-    assert days_of(table.read().inputFiles()) == ["2025-01-01", "2025-01-02", "2025-02-01", "undated"]
+    days = days_of(table.read().inputFiles())
+    assert days == ["2025-01-01", "2025-01-02", "2025-02-01", "unknown"]
     (file,) = Path(table.path).glob("*/created_day=2025-01-01/*.parquet")
     assert pq.read_table(file)["id"].to_pylist() == ["a", "b"]
 
@@ -53,12 +56,13 @@ def test_an_upsert_keeps_siblings_and_writes_only_changed_days(table, rows):
     after = set(table.read().inputFiles())
     assert days_of(before - after) == ["2025-01-01"]
     assert days_of(after - before) == ["2025-01-01", "2025-02-01"]
-    assert values(table.read(), "id", "version") == [(None, 1), ("a", 2), *((id, 1) for id in "bcde")]
+    assert values(table.read(), "id") == [(None,), *zip("abcde")]
+    assert values(table.read().where("version != 1")) == [("a", JAN_1, 2)]
 
 
 def test_a_row_that_moves_leaves_its_day_even_if_that_empties_it(table, rows):
     table.upsert(rows(("c", None, 2), ("d", JAN_1, 2), (None, JAN_1, 2)))
-    assert days_of(table.read().inputFiles()) == ["2025-01-01", "2025-01-01", "undated"]
+    assert days_of(table.read().inputFiles()) == ["2025-01-01", "2025-01-01", "unknown"]
     assert values(table.read(), "id") == [(None,), ("a",), ("b",), ("c",), ("d",)]
 
 
@@ -68,8 +72,10 @@ def test_an_upsert_without_news_publishes_nothing(table, rows):
 
 
 def test_a_guarded_upsert_ranks_null_lowest(table, rows):
-    table.upsert(rows(("a", JAN_1, 0), ("b", FEB_1, None), ("c", JAN_1, 1)), when=greater("version"))
-    assert values(table.read().where("id < 'd'")) == [("a", JAN_1, 0), ("b", JAN_1, 1), ("c", JAN_2, 1)]
+    arriving = rows(("a", JAN_1, 0), ("b", FEB_1, None), ("c", JAN_1, 1))
+    table.upsert(arriving, when=greater("version"))
+    found = values(table.read().where("id < 'd'"))
+    assert found == [("a", JAN_1, 0), ("b", JAN_1, 1), ("c", JAN_2, 1)]
 
 
 def test_insert_new_rewrites_no_file(table, rows):
@@ -93,6 +99,13 @@ def test_new_columns_are_appended_and_dropped_ones_kept(table, rows):
     assert found == [("b", 1, 7), ("c", 1, None), ("e", None, 8)]
 
 
+def test_a_new_column_appears_even_without_new_rows(table, rows):
+    files = set(table.read().inputFiles())
+    table.upsert(rows().selectExpr("*", "0 AS size"))
+    assert values(table.read(), "size") == [(None,)] * len(STORED)
+    assert set(table.read().inputFiles()) == files
+
+
 def test_a_changed_type_or_a_repeated_key_is_refused(table, rows):
     with pytest.raises(TypeError, match="version is stored as int"):
         table.upsert(rows().selectExpr("id", "created_at", "string(version) AS version"))
@@ -133,7 +146,8 @@ def test_an_upsert_keeps_the_partitioning_that_it_finds(spark, table, rows):
 def test_reading_a_window_opens_only_its_days(table):
     found = table.read(TimeWindow(date(2025, 1, 2), date(2025, 2, 1)))
     assert days_of(found.inputFiles()) == ["2025-01-02"]
-    assert values(table.read(TimeWindow(at("2025-01-01 11:00"), at("2025-01-02 01:00"))), "id") == [("c",)]
+    overnight = TimeWindow(at("2025-01-01 11:00"), at("2025-01-02 01:00"))
+    assert values(table.read(overnight), "id") == [("c",)]
     assert table.read(TimeWindow(date(2030, 1, 1), date(2030, 2, 1))).isEmpty()
 
 
