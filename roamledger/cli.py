@@ -29,7 +29,7 @@ Command = Callable[[Project, Options], None]
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit status is 1 if a test of error severity failed."""
+    """Run one command. The exit status is 1 if a blocking test failed, 2 for a bad request."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("roamledger").setLevel(logging.INFO)
@@ -40,6 +40,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except DataTestError as error:
         log.error("%s", error)
         return 1
+    except (ValueError, FileNotFoundError) as error:
+        log.error("%s", error)
+        return 2
     return 0
 
 

@@ -38,18 +38,17 @@ def count_fellow_members(memberships: DataFrame) -> DataFrame:
         .agg(*named(core="sort_array(collect_list(group))"))
     )
     fellows = memberships.selectExpr("group", "member AS fellow")
-    reached = materialize(
-        cores.select("core")
-        .distinct()
-        .withColumn("group", F.explode("core"))
-        .join(fellows, "group")
-        .select("core", "fellow")
-        .distinct()
+
+    def with_fellows(rows: DataFrame) -> DataFrame:
+        return lookup(fellows, rows, "group", spread_by="fellow", how="inner")
+
+    core_groups = cores.select("core").distinct().withColumn("group", F.explode("core"))
+    reached = materialize(with_fellows(core_groups).select("core", "fellow").distinct())
+    other_groups = lookup(memberships, cores, "member", spread_by="group").where(
+        "NOT array_contains(core, group)"
     )
     beyond_core = (
-        lookup(memberships, cores, "member", spread_by="group")
-        .where("NOT array_contains(core, group)")
-        .join(fellows, "group")
+        with_fellows(other_groups)
         .join(reached, ["core", "fellow"], "left_anti")
         .groupBy("member")
         .agg(*named(beyond="count(DISTINCT fellow)"))

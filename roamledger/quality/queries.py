@@ -49,7 +49,7 @@ def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
 def marts_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seven totals taken from both marts, and what explains their difference."""
     live = LiveModels.at(spark, source_dir)
-    return marts.reconcile(live.priced(live.orders), live.customers, live.stg_users)
+    return marts.reconcile(live.orders_mart, live.customers_mart, live.stg_users)
 
 
 def source_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:

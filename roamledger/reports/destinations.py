@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roamledger.functions.columns import named
 from roamledger.functions.money import ratio, total
 from roamledger.operators.reshape import fill_gaps
+from roamledger.storage.scratch import materialize
 
 # Longer than any calendar, and small enough to add to a day number without overflow.
 _ENDLESS_DAYS = 10**12
@@ -60,15 +61,15 @@ def active_packages(latest: DataFrame) -> DataFrame:
                         held_from, 0L,    0L,     holder,
                         ends,      0L,    -count, -holder) AS (day, started, packages, holders)"""
     counters = ("started", "packages", "holders")
-    changes = (
+    changes = materialize(
         spans.withColumn("held_from", F.expr(f"greatest(starts, {covered})"))
         .withColumn("holder", F.expr("int(user_id IS NOT NULL AND held_from < ends)"))
         .selectExpr("destination_country", steps)
         .groupBy("destination_country", "day")
         .agg(*named(**{name: f"sum({name})" for name in counters}))
-        .withColumn("horizon", F.expr("max(IF(started > 0, day, NULL)) OVER ()"))
-        .where("day <= horizon")
     )
+    last_start = changes.where("started > 0").select(F.max("day")).scalar()
+    changes = changes.withColumn("horizon", last_start).where("day <= horizon")
     so_far = "OVER (PARTITION BY destination_country ORDER BY day)"
     return (
         fill_gaps(changes, "day", counters, by=["destination_country"], last="horizon")

@@ -22,6 +22,10 @@ class Folder:
         names = (path.getName() for path in paths)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        """Whether an entry of this name exists."""
+        return self.file_system.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         """The content of one small file."""
         stream = self.file_system.open(self._child(name))
@@ -38,7 +42,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.file_system.exists(target) or not self.file_system.rename(draft, target):
+        if self.has(name) or not self.file_system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def _child(self, name: str):

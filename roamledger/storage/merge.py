@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamledger.operators.joins import is_small, with_keys, without_keys
+from roamledger.operators.joins import is_small, narrowed_to, with_keys, without_keys
 from roamledger.storage.scratch import Scratch
 
 
@@ -49,6 +49,7 @@ class Changes:
         count: The number of keys that are added, replaced or deleted.
         outdated: The key and tracked columns of the stored rows that go, if there are any.
         stale_partitions: The partitions in which those rows lie.
+        base_commit: The state of the table with which the rows were compared; 0 if it had none.
     """
 
     key: Sequence[str]
@@ -56,6 +57,7 @@ class Changes:
     count: int
     outdated: DataFrame | None = None
     stale_partitions: frozenset[str] = frozenset()
+    base_commit: int = 0
 
     def applied_to(self, stored: DataFrame) -> DataFrame:
         """The stored rows as they are after these changes."""
@@ -102,9 +104,8 @@ def find_changes(
     fits = is_small(new)
     if scope is not None:
         old = with_keys(old, scope)
-    elif not fits and is_small(keys := incoming.selectExpr(*key)):
-        # The keys alone can still be broadcast, which spares shuffling the whole stored table.
-        old = with_keys(old, keys)
+    elif not fits:
+        old = narrowed_to(old, incoming.selectExpr(*key))
 
     fate = f"""CASE WHEN _arrived IS NULL THEN 'deleted'
                     WHEN {rule.sql} THEN 'replaced' ELSE 'kept' END AS _fate"""

@@ -14,8 +14,9 @@ a DataFrame that was read earlier stays valid, and Spark can always recompute a
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -30,6 +31,8 @@ from roamledger.storage.layout import Layout, Partitioning
 from roamledger.storage.merge import NEVER, Changes, Rule, all_new, differs, find_changes
 from roamledger.storage.scratch import Scratch
 
+MAX_FOLDERS_PER_PARTITION = 32
+
 # Opening files dominates small partitioned writes, so they should still use every core.
 _WIDE_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 # Enough shuffle partitions that few table partitions share one; Spark merges them evenly again.
@@ -37,6 +40,14 @@ _MIN_WRITE_PARTITIONS = 256
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+def _partition_of(folder: str) -> str:
+    return unquote(folder.partition("=")[2])
+
+
+def _commit_file(number: int) -> str:
+    return f"{number:08d}.json"
+
+
 @dataclass(frozen=True)
 class Commit:
     """One published state of a table."""
@@ -47,14 +58,14 @@ class Commit:
     partitioning: Partitioning | None
     folders: Sequence[str]
 
-    @property
-    def file_name(self) -> str:
-        """The name of the commit file. Names sort as the numbers do."""
-        return f"{self.number:08d}.json"
-
     def folders_where(self, wanted: Callable[[str], bool]) -> list[str]:
         """The folders whose partition value is wanted; it is empty text without partitioning."""
-        return [folder for folder in self.folders if wanted(unquote(folder.partition("=")[2]))]
+        return [folder for folder in self.folders if wanted(_partition_of(folder))]
+
+    def fragmented_partitions(self) -> set[str]:
+        """The partitions that many small appends have spread over too many folders."""
+        pieces = Counter(map(_partition_of, self.folders))
+        return {value for value, count in pieces.items() if count >= MAX_FOLDERS_PER_PARTITION}
 
     def to_json(self) -> str:
         """The text of the commit file."""
@@ -91,15 +102,15 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return bool(self._commits.names())
+        return self._current_number() > 0
 
     def commit(self) -> Commit:
         """The current state."""
-        names = self._commits.names()
-        if not names:
+        number = self._current_number()
+        if not number:
             raise FileNotFoundError(f"no table has been built at {self.path}")
-        if self._last_commit is None or self._last_commit.file_name != names[-1]:
-            self._last_commit = Commit.from_json(self._commits.read_text(names[-1]))
+        if self._last_commit is None or self._last_commit.number != number:
+            self._last_commit = Commit.from_json(self._commits.read_text(_commit_file(number)))
         return self._last_commit
 
     def read(self, window: TimeWindow | None = None) -> DataFrame:
@@ -118,7 +129,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> "Table":
         """Make ``rows`` the whole table."""
-        self._publish(rows, self.layout.partitioning, kept_folders=[])
+        self._publish(self._current_number() + 1, rows, self.layout.partitioning, kept=[])
         return self
 
     def upsert(
@@ -154,11 +165,12 @@ class Table:
         rows, key = scratch.save(rows), self.layout.key
         if not self.exists():
             return all_new(rows, key)
-        partitioning = self.commit().partitioning
+        commit = self.commit()
+        partitioning = commit.partitioning
         sought = rows.selectExpr(*key) if scope is None else scope
         # Unless the key decides a row's folder, its stored version may be in any folder.
         pinned = partitioning is not None and partitioning.column in sought.columns
-        return find_changes(
+        found = find_changes(
             self.read_partitions_of(sought) if pinned else self.read(),
             rows,
             scratch,
@@ -168,6 +180,7 @@ class Table:
             scope=scope,
             track=track,
         )
+        return replace(found, base_commit=commit.number)
 
     def preview(self, changes: Changes, near: DataFrame | None = None) -> DataFrame:
         """The table as the changes will leave it, or at least the partitions ``near`` some rows."""
@@ -176,16 +189,22 @@ class Table:
         return changes.applied_to(self.read() if near is None else self.read_partitions_of(near))
 
     def apply(self, changes: Changes) -> None:
-        """Publish the changes. Only partitions that lose or replace a row are rewritten."""
-        if not self.exists():
-            self.replace(changes.written)
+        """Publish the changes, unless another job has written the table since they were found.
+
+        A partition is rewritten only if it loses or replaces a row, or has become fragmented.
+        """
+        if self._current_number() != changes.base_commit:
+            raise FileExistsError(f"{self.path} was written by another job; merge again")
+        if not changes.base_commit:
+            self._publish(1, changes.written, self.layout.partitioning, kept=[])
             return
         commit = self.commit()
         if changes.count or set(changes.written.columns) - set(commit.schema.names):
-            stale = commit.folders_where(lambda value: value in changes.stale_partitions)
-            kept = commit.folders_where(lambda value: value not in changes.stale_partitions)
+            rewritten = changes.stale_partitions | commit.fragmented_partitions()
+            stale = commit.folders_where(lambda value: value in rewritten)
+            kept = commit.folders_where(lambda value: value not in rewritten)
             rows = changes.applied_to(self._scan(commit.schema, stale))
-            self._publish(rows, commit.partitioning, kept)
+            self._publish(changes.base_commit + 1, rows, commit.partitioning, kept)
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier states, which a retention job may remove once nobody reads them."""
@@ -194,6 +213,16 @@ class Table:
         current = {folder for commit in commits[-1:] for folder in commit.folders}
         return [f"{self.path}/{folder}" for folder in sorted(earlier - current)]
 
+    def _current_number(self) -> int:
+        if self._last_commit is None:
+            numbers = (int(name.removesuffix(".json")) for name in self._commits.names())
+            return max(numbers, default=0)
+        # A long-running job looks ahead from the commit it knows instead of listing them all.
+        number = self._last_commit.number
+        while self._commits.has(_commit_file(number + 1)):
+            number += 1
+        return number
+
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self.spark.range(0).limit(0).select().to(schema)
@@ -206,13 +235,12 @@ class Table:
         return self._last_scan[1]
 
     def _publish(
-        self, rows: DataFrame, partitioning: Partitioning | None, kept_folders: Sequence[str]
+        self, number: int, rows: DataFrame, partitioning: Partitioning | None, kept: Sequence[str]
     ) -> None:
-        number = self.commit().number + 1 if self.exists() else 1
         written = self._write(rows, partitioning, f"load-{number:08d}-{uuid4().hex[:8]}")
         schema = StructType([self._documented(field) for field in rows.schema])
-        commit = Commit(number, self._description, schema, partitioning, [*kept_folders, *written])
-        self._commits.create_text(commit.file_name, commit.to_json())
+        commit = Commit(number, self._description, schema, partitioning, [*kept, *written])
+        self._commits.create_text(_commit_file(number), commit.to_json())
         self._last_commit = commit
 
     def _write(self, rows: DataFrame, partitioning: Partitioning | None, load: str) -> list[str]:

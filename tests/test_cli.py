@@ -46,6 +46,7 @@ def test_the_exit_status_tells_of_errors(run):
     assert run("test --select stg_orders --offenders") == 1
     assert run("freshness --at 2026-01-02") == 0
     assert run("freshness --at 2026-02-01") == 1
+    assert run("refresh --select orders_mart") == run("metrics orders_mart profit") == 2
 
 
 def test_results_are_shown_or_written(spark, run, tmp_path, capsys):

@@ -1,5 +1,6 @@
 """The business rules, on rows small enough to check by eye."""
 
+import random
 from decimal import Decimal
 
 import pytest
@@ -35,6 +36,23 @@ def test_a_bad_country_line_affects_no_neighbour(spark, tmp_path):
     assert [number for number, _ in values(rejected)] == [4, 8, 9, 10, 12, 13]
 
 
+def test_any_field_survives_a_trip_through_the_country_file(spark):
+    rng = random.Random(6)
+
+    def made_up_text():
+        return "".join(rng.choices('a," \\#\t\0é\ufeff\uffff\u2028', k=rng.randint(0, 4)))
+
+    def written(field):
+        must_quote = "," in field or '"' in field
+        return '"' + field.replace('"', '""') + '"' if must_quote or rng.random() < 0.5 else field
+
+    entries = {made_up_text() or "AA": made_up_text() for _ in range(3000)}
+    lines = enumerate(f"{written(code)},{written(name)}\r" for code, name in entries.items())
+    countries, rejected = parse_country_lines(source(spark, "country_file_lines", lines))
+    assert values(rejected) == []
+    assert dict(values(countries)) == {code: name or None for code, name in entries.items()}
+
+
 def test_values_that_staging_loses_are_counted(spark):
     log = [
         change("a", amount=float("nan"), esim_package=f"{2**64}GB - 7 Days"),

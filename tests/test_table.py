@@ -128,6 +128,23 @@ def test_a_stop_before_the_commit_leaves_the_table_as_it_was(spark, table, rows,
     assert table.read().count() == len(STORED)
 
 
+def test_of_two_writers_the_slower_is_refused(spark, table, rows):
+    with Scratch(spark) as scratch:
+        slower = table.changes(rows(("e", JAN_1, 1)), scratch)
+        Table(spark, table.path, BY_DAY).upsert(rows(("e", JAN_2, 2)))
+        with pytest.raises(FileExistsError, match="another job"):
+            table.apply(slower)
+    assert values(table.read().where("id = 'e'")) == [("e", JAN_2, 2)]
+
+
+def test_many_appends_to_one_day_are_gathered_up(table, rows, monkeypatch):
+    monkeypatch.setattr("roamledger.storage.table.MAX_FOLDERS_PER_PARTITION", 3)
+    for name in "xyz":
+        table.insert_new(rows((name, JAN_1, 1)))
+    assert days_of(table.read().inputFiles()).count("2025-01-01") == 1
+    assert table.read().count() == len(STORED) + 3
+
+
 def test_rows_read_earlier_outlive_a_replacement(table, rows):
     earlier = table.read()
     assert table.replace(rows()).read().schema == earlier.schema
