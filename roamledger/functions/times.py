@@ -50,7 +50,7 @@ class TimeWindow:
         return cls(day - timedelta(days=1), day)
 
     def holds(self, column: str) -> str:
-        """A SQL condition, simple enough for Spark to push into a Parquet scan."""
+        """A SQL condition for the times in the window."""
         return f"({column} >= {time_literal(self.start)} AND {column} < {time_literal(self.end)})"
 
     def known_by_end(self, column: str) -> str:

@@ -1,5 +1,6 @@
 """Forecasting what each existing customer will spend."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roamledger.functions.columns import named
 from roamledger.functions.money import total
-from roamledger.functions.times import TimeWindow, days_between, time_literal
+from roamledger.functions.times import days_between, time_literal
 from roamledger.learning.registry import Learned, Registry
 from roamledger.learning.training import Features, area_under_roc
 from roamledger.models.orders import IS_PURCHASE
@@ -25,21 +26,28 @@ VALUE_FEATURES = Features(
 _RUN_RATE = "(greatest(double(revenue), 0) / purchases + 1) * greatest(recent_purchases, 3)"
 
 
-def standing_at(purchases: DataFrame, users: DataFrame, cut: date) -> DataFrame:
-    """Each registered buyer's record before ``cut``, and their ``actual_usd`` in the horizon."""
-    before = f"order_created_at < {time_literal(cut)}"
-    recent = TimeWindow(cut - HORIZON, cut).holds("order_created_at")
-    ahead = TimeWindow(cut, cut + HORIZON).holds("order_created_at")
+def standings(orders: DataFrame, users: DataFrame, cuts: Sequence[date]) -> DataFrame:
+    """For each ``cut``, every registered buyer's record before it and ``actual_usd`` after it."""
+    before, horizon = "days_ahead < 0", HORIZON.days
     record = named(
         purchases=f"count_if({before})",
-        recent_purchases=f"count_if({recent})",
+        recent_purchases=f"count_if({before} AND days_ahead >= -{horizon})",
+        silent_days=f"-max(IF({before}, days_ahead, NULL))",
         revenue=total("order_amount_usd", f"order_is_completed AND {before}"),
-        silent_days=days_between(f"max(IF({before}, order_created_at, NULL))", time_literal(cut)),
-        actual_usd=total("order_amount_usd", f"order_is_completed AND {ahead}"),
+        actual_usd=total("order_amount_usd", f"order_is_completed AND NOT {before}"),
     )
-    buyers = purchases.groupBy("user_id").agg(*record).where("purchases > 0")
-    known = buyers.join(users, "user_id", "left_semi").withColumn("run_rate", F.expr(_RUN_RATE))
-    return VALUE_FEATURES.added_to(known, "user_id", "actual_usd", "run_rate")
+    buyers = (
+        orders.where(IS_PURCHASE)
+        .withColumn("cut", F.expr(f"explode(array({', '.join(map(time_literal, cuts))}))"))
+        .withColumn("days_ahead", days_between("cut", "order_created_at"))
+        .where(f"days_ahead < {horizon}")
+        .groupBy("user_id", "cut")
+        .agg(*record)
+        .where("purchases > 0")
+        .join(users.select("user_id"), "user_id")
+        .withColumn("run_rate", F.expr(_RUN_RATE))
+    )
+    return VALUE_FEATURES.added_to(buyers, "user_id", "cut", "actual_usd", "run_rate")
 
 
 def forecast_value(warehouse: Warehouse, orders: DataFrame, users: DataFrame, cut: date) -> Learned:
@@ -49,8 +57,8 @@ def forecast_value(warehouse: Warehouse, orders: DataFrame, users: DataFrame, cu
     with a given record went on to spend. Forecasting a share, not an amount, lets one model serve
     a tourist and a reseller. Nothing after the cut informs it.
     """
-    purchases = orders.where(IS_PURCHASE)
-    training = materialize(standing_at(purchases, users, cut - HORIZON)).select(
+    records = materialize(standings(orders, users, [cut - HORIZON, cut]))
+    training = records.where(f"cut < {time_literal(cut)}").select(
         "*", *named(target="greatest(double(actual_usd), 0) / run_rate", weight="run_rate")
     )
     learner = DecisionTreeRegressor(
@@ -59,7 +67,7 @@ def forecast_value(warehouse: Warehouse, orders: DataFrame, users: DataFrame, cu
     registry = Registry(warehouse, "customer_value")
     model = registry.store(VALUE_FEATURES.fit(learner, training))
 
-    forecast = model.transform(materialize(standing_at(purchases, users, cut))).selectExpr(
+    forecast = model.transform(records.where(f"cut = {time_literal(cut)}")).selectExpr(
         "user_id", "actual_usd", "prediction * run_rate AS predicted_usd"
     )
     figures = named(

@@ -50,8 +50,8 @@ MART_COLUMNS = ("user_id", *_SIGNUP, *ORDER_MEASURES, *_MILESTONES, *_LOYALTY)
 def customer_totals(orders: DataFrame) -> DataFrame:
     """Counts, revenue and milestones for each ``user_id`` that has orders, null included.
 
-    Orders are rolled up by customer and purchase day first. The window that finds the day of the
-    second purchase so holds one row per day, however many orders the customer has.
+    Orders are rolled up by customer and purchase day first, so the window that finds the day of
+    the second purchase holds one row per day, however many orders the customer has.
     """
     days = orders.groupBy("user_id", *named(day=f"date({_PURCHASED_AT})")).agg(
         *named(**{name: f"{how}({value})" for name, (how, value) in _TOTALS.items()})

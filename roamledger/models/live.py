@@ -25,43 +25,53 @@ class LiveModels:
 
     @cached_property
     def stg_orders(self) -> DataFrame:
+        """The cleaned status log."""
         return staging.stage_orders(self.sources["raw_orders"])
 
     @cached_property
     def stg_users(self) -> DataFrame:
+        """The cleaned users."""
         return staging.stage_users(self.sources["raw_users"])
 
     @cached_property
     def stg_exchange_rates(self) -> DataFrame:
+        """The current rates as decimals."""
         return staging.stage_rates(self.sources["raw_exchange_rates"])
 
     @cached_property
     def rate_history(self) -> DataFrame:
+        """The versions of each rate."""
         return history.rate_history(self.sources["rate_extracts"])
 
     @cached_property
     def user_history(self) -> DataFrame:
+        """The versions of each user."""
         return history.user_history(self.sources["user_extracts"])
 
     @cached_property
     def orders_latest_status(self) -> DataFrame:
+        """The current state of each order."""
         return orders.latest_status(self.sources["raw_orders"])
 
     @cached_property
     def orders_enriched(self) -> DataFrame:
+        """The orders with all their lookups."""
         return self._with_all_lookups(self.orders).selectExpr(*orders.ENRICHED_COLUMNS)
 
     @cached_property
     def orders_mart(self) -> DataFrame:
+        """The published orders."""
         # Numbering comes first, so that the looked-up columns need not pass through its shuffle.
         return orders.orders_mart(self._with_all_lookups(self.numbered))
 
     @cached_property
     def customer_order_totals(self) -> DataFrame:
+        """The totals of everyone who has ordered."""
         return customers.customer_totals(self.priced(self.orders))
 
     @cached_property
     def customers_mart(self) -> DataFrame:
+        """The published customers."""
         countries = self.sources["country_names"]
         return customers.customers_mart(self.customer_order_totals, self.stg_users, countries)
 

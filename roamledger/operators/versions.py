@@ -17,7 +17,7 @@ from roamledger.operators.joins import lookup
 def version_history(extracts: DataFrame, key: str, tracked: Sequence[str], at: str) -> DataFrame:
     """Turn full copies of a source, each stamped with the time ``at``, into versions.
 
-    Repeats are dropped before the window, which so holds at most one row for each copy taken.
+    Repeats are dropped first, so a key's window holds at most one row for each copy taken.
     """
     over = f"OVER (PARTITION BY {key} ORDER BY valid_from)"
     values = f"struct({', '.join(tracked)})"

@@ -17,7 +17,7 @@ class Model:
 
     Attributes:
         inputs: The models or sources whose rows ``derive`` takes, in the order of its arguments.
-        relies_on: Further models whose rules it applies, and whose tests it must so wait for.
+        relies_on: Further models whose rules it applies, so that it must wait for their tests.
     """
 
     derive: Callable[..., DataFrame]
@@ -44,7 +44,6 @@ MODELS = {
 }
 
 STORED_MODELS = tuple(name for name in MODELS if RELATIONS[name].layout)
-VIEWS = tuple(name for name in MODELS if name not in STORED_MODELS)
 
 
 def tables_behind(*names: str) -> list[str]:

@@ -23,13 +23,18 @@ from roamledger.plans.lineage import MODELS, STORED_MODELS, Project, in_build_or
 from roamledger.plans.snapshots import snapshot_rates
 from roamledger.quality.checks import unique
 from roamledger.quality.declared import KEYS, enforce
-from roamledger.storage.merge import ALWAYS
+from roamledger.sources.windows import rows_in_window
+from roamledger.storage.merge import ALWAYS, differs
 from roamledger.storage.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
 DAILY_RUN_TIME = time(8)
 
+# A window's row replaces the stored one even if that is newer, but a copy of it is not rewritten.
+# The other models compare whole rows, since most of a customer's recomputed history is unchanged.
+_REPLACE_WHEN = {"orders_latest_status": differs("updated_at"), "orders_enriched": ALWAYS}
+
 
 def refresh(
     project: Project,
@@ -74,7 +79,7 @@ def run_day(project: Project, day: date, models: Iterable[str] = STORED_MODELS)
 
 
 class _Run:
-    """The steps of one run. A step hands its rows to the next, which so needn't search for them."""
+    """The steps of one run. Each hands its rows to the next, which saves searching for them."""
 
     def __init__(
         self, project: Project, window: TimeWindow | None, scratch: Scratch, include_signups: bool
@@ -95,31 +100,30 @@ class _Run:
         log.info("built %s", name)
 
     def merge(self, name: str) -> None:
-        # The window's own orders are sure to have changed. Of the recomputed rows of a customer
-        # most have not, and comparing them spares their partitions.
-        if name == "orders_latest_status":
-            when, inputs = ALWAYS, {"raw_orders": self._in_window("raw_orders", "updated_at")}
-        elif name == "orders_enriched":
-            latest = self._in_window("orders_latest_status", "updated_at")
-            when, inputs = ALWAYS, {"orders_latest_status": latest}
-        elif name == "customers_mart":
-            users = with_keys(self._project["stg_users"], self._changed_customers)
-            when, inputs = None, {"customer_order_totals": self._totals(), "stg_users": users}
-        else:
-            when, inputs = None, {"orders_enriched": self._histories}
+        inputs = self._changed_inputs(name)
         rows = self._merged[name] = self._scratch.save(self._project.derive(name, **inputs))
         table = self._project.warehouse.table(name)
-        changes = table.changes(rows, self._scratch, when=when)
+        changes = table.changes(rows, self._scratch, when=_REPLACE_WHEN.get(name))
         table.apply(changes)
         log.info("merged %d rows into %s", changes.count, name)
 
+    def _changed_inputs(self, name: str) -> dict[str, DataFrame]:
+        if name == "orders_latest_status":
+            return {"raw_orders": self._in_window("raw_orders", "updated_at")}
+        if name == "orders_enriched":
+            return {"orders_latest_status": self._in_window("orders_latest_status", "updated_at")}
+        if name == "customers_mart":
+            users = with_keys(self._project["stg_users"], self._changed_customers)
+            return {"customer_order_totals": self._totals(), "stg_users": users}
+        return {"orders_enriched": self._histories}
+
     def _known_by_end(self, name: str, column: str) -> DataFrame:
         return self._project[name].where(self._window.known_by_end(column))
 
     def _in_window(self, name: str, column: str) -> DataFrame:
         if name in self._merged:
             return self._merged[name]
-        return self._project[name].where(self._window.holds(column))
+        return rows_in_window(self._project[name], column, self._window)
 
     def _totals(self) -> DataFrame:
         if "customer_order_totals" in self._merged:

@@ -82,6 +82,8 @@ def checks_of(*models: str) -> list[Check]:
 
 def enforce(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> None:
     """Run tests now: log each that fails, and raise if any of those has error severity."""
+    if not checks:
+        return
     failed = run_checks(models, checks).where(f"outcome != '{PASS}'").collect()
     findings = {f"{r.test}({r.model}.{r.column_name}): {r.failures}": r.outcome for r in failed}
     for finding, outcome in findings.items():

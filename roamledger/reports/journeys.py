@@ -7,31 +7,31 @@ from roamledger.functions.columns import named
 from roamledger.functions.times import days_between, minutes_between
 from roamledger.models.orders import HISTORY_ORDER, IS_PURCHASE
 from roamledger.operators.graph import page_rank
-from roamledger.operators.sequence import count_before, following, previous, with_running
+from roamledger.operators.sequence import following, previous, with_running
 from roamledger.storage.scratch import materialize
 
+_ATTEMPT = ("order_id", "customer_attempt_number", "order_created_at", "order_payment_method")
+RECOVERY_COLUMNS = ("user_id", "order_is_failed", *_ATTEMPT)
+
 DOUBLE_CHARGE_MINUTES = 60
 
 # What makes two orders the same purchase.
 _GOODS = ("order_esim_package", "order_destination_country", "order_currency", "order_amount_local")
 
 
-def recoveries(orders: DataFrame, outline: DataFrame | None = None) -> DataFrame:
+def recoveries(orders: DataFrame) -> DataFrame:
     """Each failed order of a user with their next purchase, however much later it came."""
-    own = ("order_id", "order_created_at", "order_payment_method")
-    attempts = orders.where("user_id IS NOT NULL").select("user_id", "order_is_failed", *own)
-    position = {"attempt": count_before()}
-    numbered = with_running(attempts, "user_id", HISTORY_ORDER, position, outline)
-    next_purchase = {"next": following(f"struct(attempt, {', '.join(own)})", where=IS_PURCHASE)}
+    attempts = orders.where("user_id IS NOT NULL")
+    next_purchase = {"next": following(f"struct({', '.join(_ATTEMPT)})", where=IS_PURCHASE)}
     outcome = named(
         next_purchase_id="next.order_id",
-        attempts_needed="next.attempt - attempt",
+        attempts_needed="next.customer_attempt_number - customer_attempt_number",
         minutes_to_purchase=minutes_between("order_created_at", "next.order_created_at"),
         switched_method="""IF(next IS NULL, NULL,
                               next.order_payment_method IS DISTINCT FROM order_payment_method)""",
     )
     return (
-        with_running(numbered, "user_id", HISTORY_ORDER, next_purchase, outline or attempts)
+        with_running(attempts, "user_id", ["customer_attempt_number"], next_purchase)
         .where("order_is_failed")
         .select("order_id", "user_id", *outcome)
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roamledger.models.live import LiveModels
 from roamledger.plans.warehouse import Warehouse
 from roamledger.reports import acquisition, destinations, finance, journeys, repurchase, retention
+from roamledger.storage.scratch import materialize
 
 AS_OF = date(2026, 1, 1)
 
@@ -87,8 +88,8 @@ def revenue_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def failed_attempt_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     """The next purchase after each failed order, to measure payment friction."""
-    live = LiveModels.at(spark, source_dir)
-    return journeys.recoveries(live.orders, live.outline)
+    attempts = LiveModels.at(spark, source_dir).numbered.select(*journeys.RECOVERY_COLUMNS)
+    return journeys.recoveries(materialize(attempts))
 
 
 def double_charge_suspects(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def cohorts(orders: DataFrame, users: DataFrame) -> DataFrame:
     months = _purchase_months(orders, revenue=total("order_amount_usd", "order_is_completed"))
     cohort_so_far = "OVER (PARTITION BY cohort ORDER BY month)"
     cells = (
-        months.join(users, "user_id", "left_semi")
+        months.join(users.select("user_id"), "user_id")
         .withColumn("cohort", F.expr("min(month) OVER (PARTITION BY user_id)"))
         .groupBy("cohort", "month")
         .agg(*named(active="count(*)", revenue="sum(revenue)"))

@@ -1,0 +1,40 @@
+"""Reading one window of time out of a large table."""
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+
+from roamledger.functions.times import TimeWindow
+from roamledger.operators.joins import estimated_bytes
+
+# Below this size a table is simply scanned.
+PRUNE_FROM_BYTES = 2**30
+# A window that is spread over more files than this gains little from a list of them.
+MAX_LISTED_FILES = 50_000
+
+_FILE = "xxhash64(_metadata.file_path)"
+
+
+def rows_in_window(
+    rows: DataFrame, column: str, window: TimeWindow, prune_from_bytes: int = PRUNE_FROM_BYTES
+) -> DataFrame:
+    """The rows whose time lies in the window, read from only the files that hold some.
+
+    Spark does not use Parquet's statistics for times without a zone, so a plain filter would read
+    every column of every file. Here the time column alone is scanned first to find the files.
+    """
+    wanted = rows.where(window.holds(column))
+    if estimated_bytes(rows) < prune_from_bytes or not _comes_from_files(rows):
+        return wanted
+    files = wanted.selectExpr(_FILE).distinct().take(MAX_LISTED_FILES + 1)
+    if len(files) > MAX_LISTED_FILES:
+        return wanted
+    listed = ", ".join(f"{row[0]}L" for row in files)
+    return wanted.where(f"{_FILE} IN ({listed})" if files else "false")
+
+
+def _comes_from_files(rows: DataFrame) -> bool:
+    try:
+        rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return False
+    return True

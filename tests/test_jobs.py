@@ -65,6 +65,7 @@ def test_a_run_writes_only_what_its_window_and_selection_touch(spark, warehouse)
 
     before = commits(project)
     refresh(project, TimeWindow(FEBRUARY.end, FEBRUARY.end))
+    refresh(project, FEBRUARY, ["orders_latest_status"])
     assert commits(project) == before
     refresh(project, models=["customers_mart"], full_refresh=True)
     assert commits(project) == before | {"customers_mart": before["customers_mart"] + 1}

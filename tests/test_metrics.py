@@ -84,6 +84,7 @@ def test_ungoverned_names_are_refused(live, fields, message):
 
 
 def test_a_filter_value_is_never_read_as_sql(live):
+    # An injection attempt, made up for this test.
     trick = ("order_status", "=", "x' OR 'a' = 'a")
     request = Request("orders_mart", ["total_orders"], filters=[trick])
     assert values(answer(request, live.orders_mart)) == [(0,)]

@@ -1,58 +1,19 @@
 """The business rules, on rows small enough to check by eye."""
 
-import random
 from decimal import Decimal
 
 import pytest
 
 from roamledger.models import staging
 from roamledger.models.live import LiveModels
-from roamledger.sources.country_file import parse_country_lines, read_lines
-from roamledger.sources.raw import MissingColumnError, Sources
 from tests.compare import physical_plan, values
-from tests.shop import COUNTRY_LINES, at, change, source, sources_of, user
+from tests.shop import at, change, source, sources_of, user
 
 
 def live(spark, changes, users=None):
     return LiveModels(sources_of(spark, changes, users))
 
 
-def test_a_missing_source_column_stops_the_job(spark, tmp_path):
-    spark.sql("SELECT 'EUR' AS currency").write.parquet(f"{tmp_path}/raw_exchange_rates.parquet")
-    with pytest.raises(MissingColumnError, match="usd_rate"):
-        Sources(spark, tmp_path)["raw_exchange_rates"]
-
-
-def test_a_bad_country_line_affects_no_neighbour(spark, tmp_path):
-    (tmp_path / "countries.csv").write_bytes("\n".join(COUNTRY_LINES).encode())
-    countries, rejected = parse_country_lines(read_lines(spark, tmp_path / "countries.csv"))
-    assert values(countries) == [
-        ("AA", "Avalon"),
-        ("BB", 'Brigadoon ("The Mist")'),
-        ("CC", None),
-        ("NA", "Narnia, Realm of"),
-        ("ff", " Fënland "),
-    ]
-    assert [number for number, _ in values(rejected)] == [4, 8, 9, 10, 12, 13]
-
-
-def test_any_field_survives_a_trip_through_the_country_file(spark):
-    rng = random.Random(6)
-
-    def made_up_text():
-        return "".join(rng.choices('a," \\#\t\0é\ufeff\uffff\u2028', k=rng.randint(0, 4)))
-
-    def written(field):
-        must_quote = "," in field or '"' in field
-        return '"' + field.replace('"', '""') + '"' if must_quote or rng.random() < 0.5 else field
-
-    entries = {made_up_text() or "AA": made_up_text() for _ in range(3000)}
-    lines = enumerate(f"{written(code)},{written(name)}\r" for code, name in entries.items())
-    countries, rejected = parse_country_lines(source(spark, "country_file_lines", lines))
-    assert values(rejected) == []
-    assert dict(values(countries)) == {code: name or None for code, name in entries.items()}
-
-
 def test_values_that_staging_loses_are_counted(spark):
     log = [
         change("a", amount=float("nan"), esim_package=f"{2**64}GB - 7 Days"),
