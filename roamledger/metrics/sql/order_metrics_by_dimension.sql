@@ -12,4 +12,5 @@ WITH cells AS (
     ]) AS cell
     FROM $orders_mart
 )
-SELECT cell[1] AS dimension, cell[2] AS dimension_value, * EXCLUDE (cell) FROM $order_metrics_per_cell
+SELECT cell[1] AS dimension, cell[2] AS dimension_value, * EXCLUDE (cell)
+FROM $order_metrics_per_cell

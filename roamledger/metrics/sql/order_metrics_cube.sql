@@ -7,5 +7,6 @@ WITH cells AS (
     } AS cell
     FROM (SELECT *, unnest(range(8)) AS subset FROM $orders_mart)
 )
-SELECT cell.*, total_orders, unique_customers, total_revenue_usd, revenue_per_customer, COLUMNS('_rate')
+SELECT cell.*, total_orders, unique_customers, total_revenue_usd, revenue_per_customer,
+       COLUMNS('_rate')
 FROM $order_metrics_per_cell

@@ -10,6 +10,7 @@ SELECT as_of_date, avg(customer_purchase_number) FILTER (recent) AS avg_purchase
        avg(customer_purchase_number) AS avg_purchase_number_last_365d,
        count(*) FILTER (recent) AS orders_last_90d,
        count(DISTINCT user_id) FILTER (recent) AS unique_customers_last_90d,
-       ifnull(sum(order_amount_usd) FILTER (recent AND order_is_completed), 0) AS revenue_last_90d_usd
+       ifnull(sum(order_amount_usd) FILTER (recent AND order_is_completed), 0)
+           AS revenue_last_90d_usd
 FROM trailing_year
 GROUP BY as_of_date

@@ -1,5 +1,6 @@
 WITH sightings AS (
-    SELECT DISTINCT currency, extracted_at, TRY_CAST(usd_rate::VARCHAR AS DECIMAL(18, 9)) AS usd_rate
+    SELECT DISTINCT currency, extracted_at,
+           TRY_CAST(usd_rate::VARCHAR AS DECIMAL(18, 9)) AS usd_rate
     FROM rate_extracts
 ), openings AS (
     FROM sightings

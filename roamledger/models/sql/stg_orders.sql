@@ -10,7 +10,8 @@ SELECT md5(length(order_id) || ':' || order_id
        upper(COLUMNS('currency|country')),
        lower(method) AS payment_method, lower(status) AS status, esim_package,
        TRY_CAST(regexp_extract(esim_package, '([0-9]+)GB', 1) AS BIGINT) AS package_data_gigabytes,
-       TRY_CAST(regexp_extract(esim_package, '([0-9]+) Days', 1) AS BIGINT) AS package_validity_days,
+       TRY_CAST(regexp_extract(esim_package, '([0-9]+) Days', 1) AS BIGINT)
+           AS package_validity_days,
        esim_package = 'Unlimited' AS is_unlimited_package,
        lower(status) = 'completed' AS is_completed,
        lower(status) = 'refunded' AS is_refunded,

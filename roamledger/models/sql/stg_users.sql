@@ -1,7 +1,8 @@
 WITH trimmed AS (
     SELECT user_id,
            regexp_replace(COLUMNS('platform|ip_country|created_at'), $outer_white_space, '', 'g'),
-           regexp_replace(replace(acquisition_channel, ' ', '_'), $outer_white_space, '', 'g') AS channel
+           regexp_replace(replace(acquisition_channel, ' ', '_'), $outer_white_space, '', 'g')
+               AS channel
     FROM raw_users
 ), parsed AS (
     SELECT *, regexp_extract(

@@ -2,7 +2,8 @@ WITH sightings AS (
     SELECT DISTINCT user_id, extracted_at, {
         platform: lower(regexp_replace(platform, $outer_white_space, '', 'g')),
         acquisition_channel:
-            lower(regexp_replace(replace(acquisition_channel, ' ', '_'), $outer_white_space, '', 'g')),
+            lower(regexp_replace(replace(acquisition_channel, ' ', '_'), $outer_white_space, '',
+                'g')),
         ip_country: upper(regexp_replace(ip_country, $outer_white_space, '', 'g'))
     } AS traits
     FROM user_extracts

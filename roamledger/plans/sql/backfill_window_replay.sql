@@ -7,4 +7,5 @@ replayed AS (
 )
 SELECT *, false AS set_back FROM stored ANTI JOIN replayed USING (order_id)
 UNION ALL
-SELECT replayed.*, stored.updated_at > replayed.updated_at FROM replayed JOIN stored USING (order_id)
+SELECT replayed.*, stored.updated_at > replayed.updated_at
+FROM replayed JOIN stored USING (order_id)

@@ -4,7 +4,8 @@ WITH orders AS (
            greatest(order_updated_at::DATE + 1, DATE '2025-12-29') + INTERVAL 8 HOURS AS run_at
     FROM $orders_enriched
 ), rates AS (
-    SELECT DISTINCT currency, extracted_at, TRY_CAST(usd_rate::VARCHAR AS DECIMAL(18, 9)) AS usd_rate
+    SELECT DISTINCT currency, extracted_at,
+           TRY_CAST(usd_rate::VARCHAR AS DECIMAL(18, 9)) AS usd_rate
     FROM rate_extracts
 ), timed AS (
     SELECT *, (SELECT max(extracted_at) FROM rates WHERE extracted_at <= run_at) AS rates_of

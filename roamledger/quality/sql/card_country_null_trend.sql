@@ -1,6 +1,7 @@
 WITH months AS (
     SELECT payment_method, date_trunc('month', created_at)::DATE AS order_month, count(*) AS orders,
-           count(*) - count(card_country) AS null_orders, avg((card_country IS NULL)::INT) AS null_rate
+           count(*) - count(card_country) AS null_orders,
+           avg((card_country IS NULL)::INT) AS null_rate
     FROM $orders_latest_status
     WHERE created_at IS NOT NULL
     GROUP BY ALL

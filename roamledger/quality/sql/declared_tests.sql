@@ -17,7 +17,8 @@ WITH targets AS (
         (['accepted_values'], ['stg_orders.status', 'orders_mart.order_status']),
         (['minimum'],
          ['orders_enriched.order_amount_usd', 'orders_numbered.customer_attempt_number',
-          'customer_order_totals.total_revenue_usd', 'customer_order_totals.days_to_second_purchase',
+          'customer_order_totals.total_revenue_usd',
+          'customer_order_totals.days_to_second_purchase',
           'customers_mart.total_orders', 'customers_mart.customer_lifetime_days'])
     ) t(tests, names)
 )

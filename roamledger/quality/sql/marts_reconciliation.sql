@@ -1,6 +1,7 @@
 WITH sides AS (
     SELECT CASE WHEN user_id IS NULL THEN 'nobody'
-                WHEN user_id IN (SELECT user_id FROM raw_users) THEN 'known' ELSE 'unknown' END AS side,
+                WHEN user_id IN (SELECT user_id FROM raw_users) THEN 'known' ELSE 'unknown' END
+                    AS side,
            ifnull(COLUMNS('^total_|ed_orders'), 0)::DECIMAL(38, 9)
     FROM $customer_order_totals
     UNION ALL

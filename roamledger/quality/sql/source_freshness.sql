@@ -2,7 +2,8 @@ WITH newest AS (
     SELECT 'raw_orders' AS source_name, max(created_at) AS max_loaded_at FROM raw_orders
     UNION ALL SELECT 'raw_users', max(created_at) FROM $stg_users
 ), checks AS (
-    SELECT *, unnest(['2026-01-01 08:00:00', '2026-01-03 08:00:00', '2026-01-05 08:00:00'])::TIMESTAMP
+    SELECT *, unnest(['2026-01-01 08:00:00', '2026-01-03 08:00:00',
+               '2026-01-05 08:00:00'])::TIMESTAMP
         AS checked_at
     FROM newest
 )

@@ -39,10 +39,15 @@ def shuffle_width(spark: SparkSession) -> int:
 
 @contextmanager
 def overriding(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
+    """Change session settings for the length of a block.
+
+    A setting that already has its value is left alone, so that jobs which overlap in one session
+    don't restore each other's changes.
+    """
     before = {name: spark.conf.get(name, None) for name in conf}
-    for name, value in conf.items():
-        spark.conf.set(name, str(value))
+    before = {name: value for name, value in before.items() if value != str(conf[name])}
+    for name in before:
+        spark.conf.set(name, str(conf[name]))
     try:
         yield
     finally:

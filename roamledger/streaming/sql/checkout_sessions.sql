@@ -1,7 +1,8 @@
 WITH attempts AS (
     SELECT user_id, created_at, bool_or(is_failed) AS has_failed,
            date_diff('microsecond',
-                     lag(created_at) OVER (PARTITION BY user_id ORDER BY created_at), created_at) AS gap
+                     lag(created_at) OVER (PARTITION BY user_id ORDER BY created_at), created_at)
+                         AS gap
     FROM $stg_orders
     WHERE user_id IS NOT NULL AND created_at IS NOT NULL
     GROUP BY order_id, user_id, created_at

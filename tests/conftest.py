@@ -16,7 +16,7 @@ from tests.shop import write_awkward_shop
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = get_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",

@@ -1,6 +1,7 @@
 """Every query that SQL can state returns what its SQL returns."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,9 +23,18 @@ QUERIES = {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, shop_dir):
+    """The selected queries, run side by side, since on so few rows each mostly waits for Spark."""
+    tests = (item for item in request.session.items if "awkward_results" in item.fixturenames)
+    names = [item.callspec.params["name"] for item in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(QUERIES[name], spark, shop_dir) for name in reversed(names)}
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_rows(spark, shop_dir, name):
-    result, expected = QUERIES[name](spark, shop_dir), run_sql(shop_dir, name)
+def test_on_awkward_rows(awkward_results, shop_dir, name):
+    result, expected = awkward_results[name].result(), run_sql(shop_dir, name)
     assert expected.num_rows, "the shop should give every query something to find"
     assert_same_rows(result, expected)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in physical_plan(result)]

@@ -2,8 +2,6 @@
 
 from decimal import Decimal
 
-import pytest
-
 from roamledger.models import staging
 from roamledger.models.live import LiveModels
 from tests.compare import physical_plan, values
