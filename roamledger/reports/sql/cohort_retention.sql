@@ -13,7 +13,7 @@ WITH purchases AS (
 )
 SELECT cohort_month, months_since, cohort_size, count(DISTINCT user_id) AS active_customers,
        active_customers / cohort_size AS retention, ifnull(sum(earned), 0) AS revenue_usd,
-       (sum(revenue_usd) OVER (PARTITION BY cohort_month ORDER BY months_since))::DOUBLE / cohort_size
-           AS cumulative_revenue_per_customer
+       (sum(revenue_usd) OVER (PARTITION BY cohort_month ORDER BY months_since))::DOUBLE
+           / cohort_size AS cumulative_revenue_per_customer
 FROM grid LEFT JOIN purchases USING (cohort_month, months_since)
 GROUP BY cohort_month, months_since, cohort_size

@@ -16,5 +16,6 @@ SELECT order_month, count(*) FILTER (seen = 'close') AS orders_at_close,
        ifnull(sum(usd) FILTER (seen = 'close'), 0) AS revenue_at_close_usd,
        ifnull(sum(usd) FILTER (seen = 'now'), 0) AS revenue_now_usd,
        revenue_now_usd - revenue_at_close_usd AS restated_usd
-FROM months LEFT JOIN (FROM states WHERE is_completed AND own_month = order_month) USING (order_month)
+FROM months
+LEFT JOIN (FROM states WHERE is_completed AND own_month = order_month) USING (order_month)
 GROUP BY order_month

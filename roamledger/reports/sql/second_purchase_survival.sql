@@ -1,6 +1,7 @@
 WITH observed AS (
     SELECT acquisition_channel, is_repeat_purchaser AS came_back,
-           if(came_back, days_to_second_purchase, DATE '2026-01-01' - first_purchase_at::DATE) AS days
+           if(came_back, days_to_second_purchase, DATE '2026-01-01' - first_purchase_at::DATE)
+               AS days
     FROM $customers_mart
     WHERE first_purchase_at < '2026-01-01' AND days IS NOT NULL
 ), steps AS (

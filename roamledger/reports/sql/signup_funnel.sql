@@ -1,4 +1,5 @@
-SELECT date_trunc('month', signup_at)::DATE AS signup_month, acquisition_channel, count(*) AS signups,
+SELECT date_trunc('month', signup_at)::DATE AS signup_month, acquisition_channel,
+       count(*) AS signups,
        count(*) FILTER (total_orders > 0) AS attempted,
        count(*) FILTER (total_purchases > 0) AS purchased,
        count(*) FILTER (total_purchases > 1) AS repeated,

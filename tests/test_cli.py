@@ -9,6 +9,7 @@ from roamledger.plans.warehouse import Warehouse
 from roamledger.reports.stored import REPORTS, run_report
 from roamledger.sources.raw import Sources
 from tests.compare import assert_same_rows, run_sql, values
+from tests.shop import change, write_source
 
 
 @pytest.fixture(scope="module")
@@ -65,3 +66,18 @@ def test_a_loaded_country_file_feeds_later_runs(run, warehouse, tmp_path):
     names = warehouse.read("orders_enriched").select("order_card_country_name").distinct()
     assert values(names) == [(None,), ("Zenda",)]
     assert not warehouse.table("orders_numbered").exists()
+
+
+def test_the_days_commands_in_their_order(spark, run, warehouse, shop_dir):
+    for command in ("run-day 2026-01-01", "backfill --window 2026-01-01 2026-01-02", "reprice"):
+        assert run(command, warehouse.root) == 0
+    assert_same_rows(warehouse.read("orders_numbered"), run_sql(shop_dir, "orders_mart"))
+    assert run("snapshot users --at 2026-01-02", warehouse.root) == 0
+    assert warehouse.read("users_snapshot").count() == Sources(spark, shop_dir)["raw_users"].count()
+
+
+def test_a_stream_is_drained_from_a_landing_folder(run, warehouse, tmp_path):
+    (tmp_path / "raw_orders").mkdir()
+    write_source(tmp_path / "raw_orders/1.parquet", "raw_orders", [change("a"), change("a")])
+    assert run(f"stream status_changes --landing {tmp_path}", warehouse.root) == 0
+    assert values(warehouse.read("status_changes"), "order_id") == [("a",)]

@@ -2,12 +2,14 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 
 from roamledger.functions.times import TimeWindow
 from roamledger.operators.reshape import literal_rows
+from roamledger.session import overriding
 from roamledger.storage.files import Folder
 from roamledger.storage.layout import Layout, Partitioning
 from roamledger.storage.merge import DuplicateKeyError, greater
@@ -44,6 +46,15 @@ def test_each_day_has_a_folder_sorted_by_key(table):
     assert pq.read_table(file)["id"].to_pylist() == ["a", "b"]
 
 
+def test_a_huge_day_is_written_by_several_tasks(spark, table):
+    day = "TIMESTAMP_NTZ '2025-01-01' + make_dt_interval(int(id < 100)) AS created_at"
+    with overriding(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        table.replace(spark.range(50_000, numPartitions=8).selectExpr("md5(string(id)) AS id", day))
+    days = days_of(table.read().inputFiles())
+    assert days.count("2025-01-01") >= 4
+    assert days.count("2025-01-02") == 1
+
+
 def test_descriptions_are_stored_with_the_table(spark, table):
     reopened = Table(spark, table.path, BY_DAY)
     assert reopened.commit().description == "Things."
@@ -182,3 +193,9 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
         assert scratch.save(saved) is saved
         assert all(str(shared) in file for file in saved.inputFiles())
     assert set(shared.iterdir()) == before
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
