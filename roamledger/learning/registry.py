@@ -42,7 +42,7 @@ class Registry:
         """Record the quality of this training, which makes it the current one."""
         log.info("quality of %s: %s", self._name, quality)
         report = json.dumps({"model": self._candidate, "quality": dict(quality)}, indent=1)
-        self._reports.create_text(f"{len(self._reports.names()) + 1:08d}.json", report)
+        self._reports.create(f"{len(self._reports.names()) + 1:08d}.json", report.encode())
         return Learned(rows, quality)
 
     def report(self) -> dict:

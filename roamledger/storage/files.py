@@ -34,12 +34,16 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all."""
+    def create(self, name: str, content: bytes) -> None:
+        """Make a new file appear whole or not at all.
+
+        An existing file is refused. Only HDFS does that atomically: on a local disk or an object
+        store, two jobs that arrive at the same moment can both succeed, and the later one wins.
+        """
         draft, target = self._child(f"_{uuid4().hex}"), self._child(name)
         stream = self.file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self.file_system.rename(draft, target):

@@ -240,7 +240,7 @@ class Table:
         written = self._write(rows, partitioning, f"load-{number:08d}-{uuid4().hex[:8]}")
         schema = StructType([self._documented(field) for field in rows.schema])
         commit = Commit(number, self._description, schema, partitioning, [*kept, *written])
-        self._commits.create_text(_commit_file(number), commit.to_json())
+        self._commits.create(_commit_file(number), commit.to_json().encode())
         self._last_commit = commit
 
     def _write(self, rows: DataFrame, partitioning: Partitioning | None, load: str) -> list[str]:

@@ -131,7 +131,7 @@ def test_a_stop_before_the_commit_leaves_the_table_as_it_was(spark, table, rows,
 
     before = values(table.read())
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Folder, "create_text", power_cut)
+        patch.setattr(Folder, "create", power_cut)
         table.upsert(rows(("a", JAN_2, 2)))
     restarted = Table(spark, table.path, BY_DAY)
     assert values(restarted.read()) == before
