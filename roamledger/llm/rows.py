@@ -31,6 +31,13 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return keyed.join(kept.select(F.col("row_key").alias(key)), key, "left_semi").drop(key)
 
 
+def drop_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``row_key`` is not in the stored table ``dropped``."""
+    key = f"key_{uuid4().hex}"
+    keys = broadcast_if_small(dropped.select(F.col("row_key").alias(key)))
+    return docs.join(keys, row_key() == F.col(key), "left_anti")
+
+
 def join_back(rows: DataFrame, summary: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Give rows the summary of their ``key``, however many rows one key has.
 
