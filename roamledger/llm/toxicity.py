@@ -34,7 +34,7 @@ class Ftrl:
 
     alpha: float = 0.5
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 5.0
     l2: float = 0.1
     epochs: int = 8
 
