@@ -12,25 +12,27 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
+from tokenizers import Regex, normalizers
 
 from roamledger.llm.arrays import as_binaries, bytes_of
 from roamledger.llm.words import Words, code_points
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
-_CLASS_PATTERNS = {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _SPACE: r"\p{White_Space}+"}
+_ALL_BUT = {_LETTER: r"\P{L}+", _NUMBER: r"\P{N}+", _SPACE: r"\S+"}
 # What may follow an apostrophe as an English contraction.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 
 def character_classes() -> np.ndarray:
-    """For each code point, whether it is a letter, a number, white space or something else."""
-    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes()
-    everything = everything.decode("utf-32-le", "surrogatepass")
-    classes = np.full(len(everything), _OTHER, np.uint8)
-    for kind, pattern in _CLASS_PATTERNS.items():
-        for run in regex.finditer(pattern, everything):
-            classes[run.start() : run.end()] = kind
+    """For each code point, whether it is a letter, a number, white space or something else.
+
+    The tokenizers library is asked, since Python may know another edition of Unicode than it does.
+    """
+    classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    everything = np.arange(len(classes), dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    for kind, others in _ALL_BUT.items():
+        members = normalizers.Replace(Regex(others), "").normalize_str(everything)
+        classes[code_points(members)] = kind
     return classes
 
 
