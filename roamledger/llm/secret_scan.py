@@ -37,7 +37,7 @@ MAX_SAMPLES = 40_000
 
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
 _ALPHABET = "".join(_CLASSES)
-# The weight of the chain over classes of characters, which covers pairs that no sample has.
+# The least weight of the chain over classes of characters, which covers pairs that no sample has.
 _CLASS_WEIGHT = 0.25
 
 
@@ -157,7 +157,7 @@ def _steps(run: Column) -> Column:
 
 
 def _chain(counts: Counter) -> list[float]:
-    """The probability of each step: add-one estimates by character and by class, blended."""
+    """The probability of each step: by its characters as far as they were seen, else by class."""
     class_of = {character: members for members in _CLASSES for character in members}
     leaving, class_steps, leaving_class = Counter(), Counter(), Counter()
     for (before, after), count in counts.items():
@@ -167,8 +167,8 @@ def _chain(counts: Counter) -> list[float]:
 
     def chance(before: str, after: str) -> float:
         source, target = class_of[before], class_of[after]
-        by_character = (counts[before, after] + 1) / (leaving[before] + len(_ALPHABET))
-        by_class = (class_steps[source, target] + 1) / (leaving_class[source] + len(_CLASSES))
-        return (1 - _CLASS_WEIGHT) * by_character + _CLASS_WEIGHT * by_class / len(target)
+        to_class = (class_steps[source, target] + 1) / (leaving_class[source] + len(_CLASSES))
+        trust = (1 - _CLASS_WEIGHT) / (leaving[before] + len(_ALPHABET))
+        return trust * counts[before, after] + (1 - trust * leaving[before]) * to_class / len(target)
 
     return [chance(before, after) for before in _ALPHABET for after in _ALPHABET]
