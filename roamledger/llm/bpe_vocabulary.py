@@ -85,7 +85,7 @@ class Vocabulary:
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def _merge_best_pairs(self, owners: np.ndarray, ids: np.ndarray):
-        """Merge each word's leftmost pair of the lowest rank; set aside the words that have none."""
+        """Merge each word's leftmost pair of the lowest rank; set aside the words without one."""
         words, no_rank = run_offsets(owners), len(self._results)
         ranks = self._pairs.get_indexer(ids * self._size + np.roll(ids, -1))
         ranks[ranks < 0] = no_rank

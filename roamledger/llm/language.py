@@ -161,7 +161,8 @@ class _Excerpts:
         lengths = (_LONGEST_EXCERPT ** self._random.random(n)).astype(np.int64)
         lengths = np.minimum(lengths, self.n_words[examples])
         skipped = self._random.integers(self.n_words[examples] - lengths, endpoint=True)
-        for example, start, length in zip(examples, self._words.offsets[examples] + skipped, lengths):
+        firsts = self._words.offsets[examples] + skipped
+        for example, start, length in zip(examples, firsts, lengths):
             codes = self._words.codes[start : start + length]
             starts = self._offsets[codes]
             buckets = self._buckets.take(ranges(starts, self._offsets[codes + 1] - starts), axis=1)
@@ -175,7 +176,8 @@ def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     lengths = pc.utf8_length(words).to_numpy() + 2
     offsets = offsets_of(lengths)
-    codes = code_points(f" {'  '.join(words.to_numpy(zero_copy_only=False))}" + " " * LONGEST_SUBWORD)
+    padded = " " + "  ".join(words.to_numpy(zero_copy_only=False)) + " " * LONGEST_SUBWORD
+    codes = code_points(padded)
     room = np.repeat(offsets[1:], lengths) - np.arange(offsets[-1])
     hashes = np.zeros(len(room), np.uint32)
     buckets = np.zeros((LONGEST_SUBWORD, len(room)), np.uint32)

@@ -29,7 +29,7 @@ TEMPLATES = (
     ("gpl", "under the GNU General Public License"),
     ("lgpl", "GNU Lesser General Public License"),
     ("agpl", "GNU Affero General Public License"),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("mpl-2", "subject to the terms of the Mozilla Public License, v. 2.0"),
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
     ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     ("cc-by-sa", "Licensed under CC BY-SA"),

@@ -67,7 +67,7 @@ def scan(
 def matching_blocks(
     docs: DataFrame, templates: Labelled = TEMPLATES, min_percent: int = MIN_PERCENT
 ) -> DataFrame:
-    """Every block and template that match: ``row_key``, ``block_start``, ``label``, ``containment``.
+    """Each matching block and template: ``row_key``, ``block_start``, ``label``, ``containment``.
 
     Blocks are twice as long as the longest template and overlap by half, so a notice lies wholly
     in one wherever it stands. A notice that contains another's words gets both labels.
@@ -81,7 +81,8 @@ def matching_blocks(
     vocabulary = _commonest_first(texts, {word for _, words in worded for word in words})
     entries = _prefix_entries(worded, vocabulary, min_percent)
     schema = "array<struct<label string, template array<int>, needed int, token int, rest int>>"
-    index = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(entries)), schema)))
+    index = F.inline(F.from_json(F.lit(json.dumps(entries)), schema))
+    index = docs.sparkSession.range(1).select(index)
 
     least_needed = min(entry["needed"] for entry in entries)
     prefix = f"slice(block, 1, greatest(size(block) - {least_needed} + 1, 0))"
@@ -93,7 +94,8 @@ def matching_blocks(
         .withColumn("common", F.array_intersect("template", "block"))
         # A pair that several tokens propose is kept for the first one that it has in common.
         .where("size(common) >= needed AND array_min(common) = token")
-        .selectExpr("row_key", "block_start", "label", "size(common) / size(template) AS containment")
+        .withColumn("containment", F.expr("size(common) / size(template)"))
+        .select("row_key", "block_start", "label", "containment")
     )
 
 

@@ -98,7 +98,8 @@ def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     def score_slices(slices: Iterator[pa.Array]) -> Iterator[Columns]:
         return _score_frequent(slices, *shared.value)
 
-    fields = "n_tokens long, n_known long, logs double, gain double, depths long, rare array<string>"
+    sums = "n_tokens long, n_known long, logs double, gain double, depths long"
+    fields = f"{sums}, rare array<string>"
     partly = annotate(docs.select("doc_id", "text"), score_slices, fields).drop("text")
     partly = materialize(partly.withColumn("serial", F.monotonically_increasing_id()))
     rare_words = (

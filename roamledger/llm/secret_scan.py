@@ -60,7 +60,8 @@ def train(samples: DataFrame, max_samples: int = MAX_SAMPLES) -> MarkovModels:
     Null samples and labels are ignored, as are steps to or from other than key characters. Without
     samples both chains are the same, and so find nothing.
     """
-    chosen = balanced_sample(samples.selectExpr("sample", "boolean(is_random) AS label"), max_samples)
+    labelled = samples.selectExpr("sample", "boolean(is_random) AS label")
+    chosen = balanced_sample(labelled, max_samples)
     steps = chosen.select("label", F.explode(_steps(F.col("sample"))).alias("step"))
     counts = {True: Counter(), False: Counter()}
     for label, step, count in steps.groupBy("label", "step").count().collect():
@@ -169,6 +170,7 @@ def _chain(counts: Counter) -> list[float]:
         source, target = class_of[before], class_of[after]
         to_class = (class_steps[source, target] + 1) / (leaving_class[source] + len(_CLASSES))
         trust = (1 - _CLASS_WEIGHT) / (leaving[before] + len(_ALPHABET))
-        return trust * counts[before, after] + (1 - trust * leaving[before]) * to_class / len(target)
+        by_class = to_class / len(target)
+        return trust * counts[before, after] + (1 - trust * leaving[before]) * by_class
 
     return [chance(before, after) for before in _ALPHABET for after in _ALPHABET]

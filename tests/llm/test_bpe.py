@@ -62,14 +62,16 @@ def test_the_transducer_knows_exactly_its_words(entries):
     lexicon = Lexicon(compile_lexicon({word.encode(): ids for word, ids in entries.items()}))
     known, owners, ids = lexicon.translate(pa.array(words))
     assert known.tolist() == [word in entries for word in words]
-    assert as_lists(*by_word(owners, ids, len(words))).to_pylist() == [entries.get(w, []) for w in words]
+    translated = as_lists(*by_word(owners, ids, len(words))).to_pylist()
+    assert translated == [entries.get(word, []) for word in words]
 
 
 def test_words_share_their_endings_in_a_mapped_file(tmp_path):
     stems, endings = {b"walk": 1, b"talk": 2, b"jump": 3}, {b"ing": 4, b"ed": 5}
-    entries = {stem + ending: [stems[stem], endings[ending]] for stem in stems for ending in endings}
+    entries = {stem + end: [stems[stem], endings[end]] for stem in stems for end in endings}
     compile_lexicon(entries).tofile(tmp_path / "lexicon")
-    assert Lexicon.open(tmp_path / "lexicon").n_arcs == len("wt" + "alk" + "jump" + "ing" + "ed") + 1
+    labels = [*"wt", *"alk", *"jump", *"ing", *"ed", "end of word"]
+    assert Lexicon.open(tmp_path / "lexicon").n_arcs == len(labels)
 
 
 def test_another_kind_of_tokenizer_is_refused(tmp_path):
@@ -82,7 +84,8 @@ def test_odd_rows_make_a_round_trip_with_a_small_lexicon(spark, library):
     rows = [*ODD_ROWS, (1, "Hello<|endoftext|> it's me")]
     docs = documents(spark, rows)
     encoder = bpe.prepare(docs, tokenizer_path(), lexicon_words=50)
-    found = bpe.decode(bpe.encode(docs, encoder), encoder).select("doc_id", "ids", "decoded", "name")
+    found = bpe.decode(bpe.encode(docs, encoder), encoder)
+    found = found.select("doc_id", "ids", "decoded", "name")
     ids = ids_by(library, [text or "" for _, text in rows])
     expected = [(doc_id, own, text or "", "extra") for (doc_id, text), own in zip(rows, ids)]
     assert same_rows(found.collect(), expected)

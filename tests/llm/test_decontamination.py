@@ -53,7 +53,7 @@ def test_the_filter_loses_no_match_within_the_budget(alphabet, q, monkeypatch):
 @pytest.mark.parametrize("block_passages", [20_000, 6])
 def test_quotations_are_found_in_odd_rows_and_others_left_alone(spark, block_passages):
     long_item, short_item = prose(1, 60), "Wie groß ist die Straße nach Ülzen heute?"
-    items = [(1, long_item), (1, long_item), (7, long_item), (None, short_item), (3, None), (4, "ka")]
+    items = [*zip((1, 1, 7), [long_item] * 3), (None, short_item), (3, None), (4, "ka")]
     quoting = [
         (1, f"{prose(2, 30_000)} {long_item}"),
         (2, long_item[40:200].replace(" ", ",\n  ")),

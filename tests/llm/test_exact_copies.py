@@ -25,13 +25,15 @@ def verdicts(found):
 def test_tiny_blocks_tell_apart_prefixes_swaps_and_split_characters(spark):
     rng = random.Random(1)
     texts = ["".join(rng.choices("aé \n", k=rng.randint(0, 9))) for _ in range(400)]
-    rows = list(enumerate([*texts, "abcdef", "defabc", "abcdefa", "ab cdef", "Abcdef", *["hot"] * 200]))
-    assert same_rows(verdicts(find_copies(documents(spark, rows), block_bytes=3)), brute_force(rows))
+    texts += ["abcdef", "defabc", "abcdefa", "ab cdef", "Abcdef", *["hot"] * 200]
+    found = find_copies(documents(spark, enumerate(texts)), block_bytes=3)
+    assert same_rows(verdicts(found), brute_force(enumerate(texts)))
 
 
 def test_odd_rows(spark):
     long_text = ODD_ROWS[8][1]
-    rows = [*ODD_ROWS, (1, long_text.replace(" ", "")), (2, long_text[:-1] + "!"), (None, "12 34 !?")]
+    variants = [(1, long_text.replace(" ", "")), (2, long_text[:-1] + "!"), (None, "12 34 !?")]
+    rows = [*ODD_ROWS, *variants]
     assert same_rows(verdicts(find_copies(documents(spark, rows))), brute_force(rows))
 
 

@@ -11,7 +11,11 @@ from roamledger.operators.reshape import literal_rows
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose
 
 # Two of the languages share most of their syllables, so that short texts are in doubt.
-LANGUAGES = {"aa": SYLLABLES, "bb": [*SYLLABLES[3:], "qué", "ñor", "zi"], "cc": "ша ру ко ми".split()}
+LANGUAGES = {
+    "aa": SYLLABLES,
+    "bb": [*SYLLABLES[3:], "qué", "ñor", "zi"],
+    "cc": "ша ру ко ми".split(),
+}
 
 
 def samples(seeds, n_words):
@@ -21,7 +25,8 @@ def samples(seeds, n_words):
 def judge(model, cases):
     texts, truth = zip(*cases)
     answers = language.predict(pa.array(texts), model)
-    return np.array(answers["lang_pred"].to_pylist()) == truth, answers["score"], answers["accepted"]
+    right = np.array(answers["lang_pred"].to_pylist()) == truth
+    return right, answers["score"], answers["accepted"]
 
 
 @pytest.fixture(scope="module")

@@ -40,12 +40,14 @@ class PlainTree:
         frequent, shorter = self.followers[context], self.chance(context[1:], word)
         if word in frequent:
             weight = lm_scoring.SMOOTHING
-            return (self.counts[*context, word] + weight * shorter) / (self.counts[context] + weight)
+            smoothed = self.counts[*context, word] + weight * shorter
+            return smoothed / (self.counts[context] + weight)
         rests = [1 - sum(self.chance(c, w) for w in frequent) for c in (context, context[1:])]
         return shorter * rests[0] / rests[1]
 
     def diverges(self, context):
-        pairs = [(self.chance(context, w), self.chance(context[1:], w)) for w in [*self.words, None]]
+        words = [*self.words, None]
+        pairs = [(self.chance(context, word), self.chance(context[1:], word)) for word in words]
         assert sum(p for p, _ in pairs) == pytest.approx(1)
         evidence = self.counts[context] * sum(p * math.log(p / q) for p, q in pairs)
         return evidence > len(self.followers[context]) * math.log(self.total + 1) / 2

@@ -40,7 +40,7 @@ def as_sets(members):
     shared = sorted((e for e in holders if holders[e] > 1), key=holders.get)
     lists = [[token for token, e in enumerate(shared) if e in member] for member in members]
     positions = [range(len(m) - len(tokens), len(m)) for m, tokens in zip(members, lists)]
-    flat = (np.array([x for each in nested for x in each], np.int64) for nested in (lists, positions))
+    flat = (np.concatenate(nested).astype(np.int64) for nested in (lists, positions))
     sizes, lengths = (np.array([*map(len, nested)]) for nested in (members, lists))
     return Sets(sizes, offsets_of(lengths), *flat, np.ones(len(shared), np.int64))
 
@@ -56,7 +56,8 @@ def test_skipping_loses_no_answer(percent, n_probing, first_indexed):
     answers = dict(similar_sets(as_sets(members), n_probing, first_indexed, percent))
     for i, member in enumerate(members[:n_probing]):
         indexed = set(range(first_indexed, len(members))) - {i}
-        assert sorted(answers[i]) == sorted(j for j in indexed if is_linked(member, members[j], percent))
+        expected = [j for j in indexed if is_linked(member, members[j], percent)]
+        assert sorted(answers[i]) == sorted(expected)
 
 
 def test_very_similar_sets_share_one_probe(monkeypatch):

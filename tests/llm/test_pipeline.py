@@ -20,7 +20,8 @@ PLANTED = [
 @pytest.fixture
 def folder(spark, tmp_path):
     labels = [(n, int(n >= 200)) for n, _ in CLEAN + TOXIC[:30]]
-    literal_rows(spark, labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    labels = literal_rows(spark, labels, "doc_id long, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     items = literal_rows(spark, [(1, ITEM)], "item_id long, text string")
     items.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
@@ -32,7 +33,8 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, folder):
     for (_, stage), expected in zip(corpus_pipeline.STAGES, dropped):
         kept = materialize(stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes
-        assert {row.doc_id for row in docs.collect()} - {row.doc_id for row in kept.collect()} == expected
+        before, after = ({row.doc_id for row in rows.collect()} for rows in (docs, kept))
+        assert before - after == expected
         docs = kept
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     assert len(encoded) == len(CLEAN) + len(ODD_ROWS) - 4

@@ -23,8 +23,9 @@ def test_the_common_turns_are_rendered_once_and_only_replies_are_trained(spark):
     chosen = [*common, (1, 2, "assistant", "Å"), (1, 3, "user", "Ok"), (1, 4, "assistant", "Bye")]
     pairs = format_pairs(turns(spark, chosen), turns(spark, [*common, (1, 2, "assistant", "No")]))
     (pair,) = pairs.collect()
-    assert pair.prompt == "<|im_start|>user\nHi 😀<|im_end|>\n<|im_start|>assistant\nYes?<|im_end|>\n"
-    assert (pair.rejected, pair.rejected_mask) == ("<|im_start|>assistant\nNo<|im_end|>\n", [(22, 35)])
+    reply = "<|im_start|>assistant\n{}<|im_end|>\n".format
+    assert pair.prompt == "<|im_start|>user\nHi 😀<|im_end|>\n" + reply("Yes?")
+    assert (pair.rejected, pair.rejected_mask) == (reply("No"), [(22, 35)])
     assert [pair.chosen[a:b] for a, b in pair.chosen_mask] == ["Å<|im_end|>\n", "Bye<|im_end|>\n"]
     assert pair[-4:] == (2, 3, 1, True)
     assert not re.search("Python|Arrow|Pandas", physical_plan(pairs))
@@ -35,12 +36,14 @@ def test_parts_add_up_to_the_whole_pair(spark, turns_per_part):
     rng = random.Random(1)
 
     def some_turns():
-        return [(rng.choice(["bot", "man"]), rng.choice(["a", "é😀"])) for _ in range(rng.randint(0, 7))]
+        possible = [(role, text) for role in ("bot", "man") for text in ("a", "é😀")]
+        return rng.choices(possible, k=rng.randint(0, 7))
 
     def render(conversation):
         return "".join(f"<{role}:{text}>" for role, text in conversation)
 
-    pairs = [(start + some_turns(), start + some_turns()) for start in (some_turns() for _ in range(80))]
+    starts = [some_turns() for _ in range(80)]
+    pairs = [(start + some_turns(), start + some_turns()) for start in starts]
     tables = (
         turns(spark, [(n, i, *turn) for n, own in enumerate(side) for i, turn in enumerate(own)])
         for side in zip(*pairs)

@@ -14,7 +14,11 @@ from tests.compare import physical_plan
 from tests.llm.corpus import ODD_ROWS, documents, prose, same_rows
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-SHAPES = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+SHAPES = [
+    ("assign", ASSIGNMENT, 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 
 
 def spans_by_pattern(text):
@@ -60,4 +64,5 @@ def test_an_empty_table_trains_models_that_find_nothing(spark):
     empty = documents(spark, [])
     models = secret_scan.train(secret_scan.corpus_samples(empty))
     assert secret_scan.scan(empty, models).isEmpty()
-    assert secret_scan.scan(documents(spark, [(1, "q8Zr2LmX0vT5yKd7Wn3B")]), models).first() == (1, [])
+    with_key = documents(spark, [(1, "q8Zr2LmX0vT5yKd7Wn3B")])
+    assert secret_scan.scan(with_key, models).collect() == [(1, [])]

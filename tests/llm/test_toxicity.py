@@ -33,7 +33,8 @@ def test_odd_rows_and_labels(spark):
     rows = [(n, f"{prose(n, 15)} {insult} {prose(-n, 15)}") for n, insult in enumerate(insults)]
     docs = documents(spark, [*rows, *ODD_ROWS, (500, f"{prose(500, 500)} GROBNIK snarfle")])
     known = [(n, int(n % 5 == 0)) for n in range(300)]
-    model = toxicity.train(docs, labels(spark, [*known, *known, (0, 0), (None, 1), (9001, 0), (1, None)]))
+    odd_labels = [(0, 0), (None, 1), (9001, 0), (1, None)]
+    model = toxicity.train(docs, labels(spark, [*known, *known, *odd_labels]))
 
     scored = toxicity.score(docs, model).collect()
     assert len(scored) == docs.count()
@@ -45,4 +46,5 @@ def test_odd_rows_and_labels(spark):
 
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, ODD_ROWS)
-    assert toxicity.drop_toxic(docs, toxicity.train(docs, labels(spark, []))).count() == len(ODD_ROWS)
+    model = toxicity.train(docs, labels(spark, []))
+    assert toxicity.drop_toxic(docs, model).count() == len(ODD_ROWS)
