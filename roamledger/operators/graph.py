@@ -1,19 +1,14 @@
 """Connected components and PageRank."""
 
-import math
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.functions.columns import named
-from roamledger.operators.joins import lookup
+from roamledger.operators.joins import broadcast_if_small, lookup
 from roamledger.storage.scratch import Scratch, materialize
 
-# The most edges that PageRank iterates over in one process instead of with joins.
-SMALL_GRAPH_EDGES = 1_000_000
+# PageRank chains this many steps in one plan before it saves the scores and looks at them.
+_STEPS_PER_PASS = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -53,59 +48,39 @@ def _small_star(links: DataFrame) -> DataFrame:
     return _with_least_neighbour(links).selectExpr(moved, "least AS other").distinct()
 
 
-def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    small_graph_edges: int = SMALL_GRAPH_EDGES,
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """The ``score`` of each ``node`` of a graph given as ``source``, ``target`` and ``weight``.
 
-    Nodes without a way out share their score among all nodes. The edges are read several times,
-    so they should be stored. A small graph is iterated in memory, any other with joins.
+    Nodes without a way out share their score among all nodes. That share is held fixed during a
+    pass, so no step waits for a total, and the scores are scaled to a sum of 1 after it. The ranks
+    are the only fixed point of this. It ends when a pass moves the scores by less than
+    ``tolerance`` in all. The edges are read several times, so they should be stored.
     """
-    passes = math.ceil(math.log(tolerance / 2, damping))
-    if edges.count() <= small_graph_edges:
-        return _rank_in_memory(edges, damping, passes)
     with Scratch(edges.sparkSession) as scratch:
-        return materialize(_rank_with_joins(edges, scratch, damping, passes, tolerance))
-
-
-def _rank_in_memory(edges: DataFrame, damping: float, passes: int) -> DataFrame:
-    graph = edges.selectExpr("source", "target", "double(weight) AS weight").toArrow()
-    ends = graph["source"].combine_chunks(), graph["target"].combine_chunks()
-    nodes = pc.unique(pa.concat_arrays(ends))
-    source, target = (pc.index_in(end, nodes).to_numpy() for end in ends)
-    weight, size = graph["weight"].to_numpy(), len(nodes)
-    share = weight / np.bincount(source, weight, size)[source]
-    score = even = np.ones(size) / size
-    for _ in range(passes):
-        inflow = damping * np.bincount(target, score[source] * share, size)
-        score = inflow + (1 - inflow.sum()) * even
-    return edges.sparkSession.createDataFrame(pa.table({"node": nodes, "score": score}))
-
-
-def _rank_with_joins(
-    edges: DataFrame, scratch: Scratch, damping: float, passes: int, tolerance: float
-) -> DataFrame:
-    outflow = edges.groupBy("source").agg(*named(outflow="sum(weight)"))
-    shares = scratch.save(
-        lookup(edges, outflow, "source", spread_by="target").selectExpr(
-            "source AS node", "target", "weight / outflow AS share"
-        )
-    )
-    nodes = scratch.save(edges.selectExpr("explode(array(source, target)) AS node").distinct())
-    size = nodes.count()
-    scores = nodes.withColumn("score", F.lit(1 / size))
-    for _ in range(passes):
-        inflows = (
-            lookup(shares, scores, "node", spread_by="target")
-            .groupBy(*named(node="target"))
-            .agg(*named(inflow=f"{damping}D * sum(score * share)"))
-        )
-        step = scratch.save(scores.join(inflows, "node", "left").fillna({"inflow": 0.0}))
-        new_score = F.col("inflow") + (1 - step.agg(F.sum("inflow")).first()[0]) / size
-        scores = step.select("node", new_score.alias("score"))
-        if step.agg(F.sum(F.abs(new_score - F.col("score")))).first()[0] < tolerance:
-            break
-    return scores
+        outflow = scratch.save(edges.groupBy("source").agg(*named(outflow="sum(weight)")))
+        shares = lookup(edges, outflow, "source", spread_by="target")
+        shares = shares.selectExpr("source", "target", f"{damping}D * weight / outflow AS share")
+        shares = broadcast_if_small(scratch.save(shares))
+        ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, leads_on)")
+        nodes = ends.groupBy("node").agg(*named(leads_on="any(leads_on)"))
+        state = scratch.save(nodes.selectExpr("*", "1D AS weight", "0D AS former"))
+        while True:
+            size, mass, passed_on = state.selectExpr(
+                "count(*)", "sum(weight)", f"{damping}D * sum(IF(leads_on, weight, 0))"
+            ).first()
+            scores = state.withColumn("score", F.col("weight") / (mass or 1.0))
+            if not size or scores.selectExpr("sum(abs(score - former))").first()[0] < tolerance:
+                return materialize(scores.select("node", "score"))
+            state = scratch.save(_rank_steps(scores, shares, (1 - passed_on / mass) / size))
+
+
+def _rank_steps(scores: DataFrame, shares: DataFrame, even_share: float) -> DataFrame:
+    start = scores.select("node", "leads_on", *named(former="score", weight=F.lit(even_share)))
+    state = scores.selectExpr("node", "score AS weight")
+    sums = named(leads_on="max(leads_on)", weight="sum(weight)", former="max(former)")
+    for _ in range(_STEPS_PER_PASS):
+        # The null-safe key has the scores shuffled anew, which lets Spark split a hub's edges.
+        flows = state.join(shares, F.expr("node <=> source"))
+        flows = flows.selectExpr("target AS node", "weight * share AS weight")
+        state = flows.unionByName(start, allowMissingColumns=True).groupBy("node").agg(*sums)
+    return state

@@ -8,9 +8,8 @@ from roamledger.operators.joins import lookup
 from roamledger.operators.ranking import top_by_key
 from roamledger.storage.scratch import materialize
 
-# A member's core is their largest group, and up to this many if they are all crowded.
+# A member's core is this many of their largest groups.
 _CORE_GROUPS = 8
-_CROWDED = 32
 
 
 def shared_memberships(rows: DataFrame, group: str, member: str) -> DataFrame:
@@ -27,35 +26,39 @@ def shared_memberships(rows: DataFrame, group: str, member: str) -> DataFrame:
 def count_fellow_members(memberships: DataFrame) -> DataFrame:
     """For each member of :func:`shared_memberships`, the exact number of others in their groups.
 
-    A group of a million has 10^12 pairs. But all members with the same core of large groups reach
-    the same people through it, so those are counted once per core. Only the members of someone's
-    remaining, smaller groups are looked at one by one.
+    A group of a million has 10^12 pairs. But with each member's groups sorted by falling size, all
+    members whose lists begin alike gain the same people from the next group. So that gain is
+    counted once for each distinct beginning, and the largest group counts by its size alone. Only
+    the groups beyond someone's core are looked through for that member alone.
     """
     ranked = top_by_key(memberships, ["member"], ["size DESC", "group"], _CORE_GROUPS, "place")
-    cores = materialize(
-        ranked.where(f"place = 1 OR size > {_CROWDED}")
-        .groupBy("member")
-        .agg(*named(core="sort_array(collect_list(group))"))
-    )
-    fellows = memberships.selectExpr("group", "member AS fellow")
+    in_order = "sort_array(collect_list(struct(place, group))).group"
+    cores = materialize(ranked.groupBy("member").agg(*named(core=in_order, largest="max(size)")))
 
-    def with_fellows(rows: DataFrame) -> DataFrame:
-        return lookup(fellows, rows, "group", spread_by="fellow", how="inner")
-
-    core_groups = cores.select("core").distinct().withColumn("group", F.explode("core"))
-    reached = materialize(with_fellows(core_groups).select("core", "fellow").distinct())
-    other_groups = lookup(memberships, cores, "member", spread_by="group").where(
-        "NOT array_contains(core, group)"
+    # A step adds to those reached through the groups `before`: the next group of a core, or all
+    # further groups of one member.
+    step = """IF(place > 0,
+        struct(slice(core, 1, place - 1) AS before, group AS next, NULL AS rest_of),
+        struct(core AS before, NULL AS next, member AS rest_of))"""
+    steps = materialize(
+        lookup(memberships, cores, "member", spread_by="group")
+        .withColumn("place", F.expr("int(array_position(core, group))"))
+        .where("place != 1")
+        .select("member", "group", *named(step=step))
     )
-    beyond_core = (
-        with_fellows(other_groups)
-        .join(reached, ["core", "fellow"], "left_anti")
-        .groupBy("member")
-        .agg(*named(beyond="count(DISTINCT fellow)"))
+    fellows = memberships.selectExpr("group", "member AS fellow")
+    offered = lookup(
+        fellows, steps.select("step", "group").distinct(), "group", spread_by="fellow", how="inner"
     )
-    core_sizes = reached.groupBy("core").agg(*named(within="count(*)"))
-    return (
-        lookup(cores, core_sizes, "core", spread_by="member")
-        .join(beyond_core, "member", "left")
-        .selectExpr("member", "within - 1 + nvl(beyond, 0) AS fellows")
+    gains = materialize(
+        offered.selectExpr("step", "fellow", "explode(step.before) AS group")
+        .join(fellows.withColumn("reached", F.lit(True)), ["group", "fellow"], "left")
+        .groupBy("step", "fellow")
+        .agg(*named(is_new="count(reached) = 0"))
+        .groupBy("step")
+        .agg(*named(gain="count_if(is_new)"))
     )
+    gained = lookup(steps.select("member", "step").distinct(), gains, "step", spread_by="member")
+    in_largest = cores.selectExpr("member", "largest - 1 AS gain")
+    counts = in_largest.union(gained.select("member", "gain"))
+    return counts.groupBy("member").agg(*named(fellows="sum(gain)"))

@@ -44,8 +44,16 @@ def test_two_huge_groups_are_counted_without_their_pairs(spark):
     assert values(fellows.groupBy("fellows").count()) == [(59_999, 60_000)]
 
 
-@pytest.mark.parametrize("small_graph_edges, tolerance", [(100, 1e-12), (0, 1e-3)])
-def test_page_rank_solves_its_equations(spark, small_graph_edges, tolerance):
+def test_groups_nested_in_huge_ones_cost_rows_in_proportion(spark):
+    nested = "array(-1, IF(id % 3 = 0, NULL, -2), id DIV 40)"
+    inside = spark.range(200_000).selectExpr("id AS m", f"explode({nested}) AS g")
+    rows = inside.union(spark.range(200_000, 250_000).selectExpr("id", "-2L"))
+    fellows = count_fellow_members(shared_memberships(rows, "g", "m"))
+    expected = [(183_332, 50_000), (199_999, 66_667), (249_999, 133_333)]
+    assert values(fellows.groupBy("fellows").count()) == expected
+
+
+def test_page_rank_solves_its_equations(spark):
     edges = [(0, 1, 3), (0, 2, 1), (1, 2, 1), (2, 0, 2), (2, 3, 2), (4, 3, 1)]
     flow = np.zeros((5, 5))
     for source, target, weight in edges:
@@ -54,5 +62,5 @@ def test_page_rank_solves_its_equations(spark, small_graph_edges, tolerance):
     expected = np.linalg.solve(np.eye(5) - 0.85 * flow / flow.sum(axis=0), np.full(5, 0.15 / 5))
 
     graph = literal_rows(spark, edges, "source int, target int, weight bigint")
-    ranks = page_rank(graph, tolerance=tolerance, small_graph_edges=small_graph_edges)
-    assert [score for _, score in values(ranks)] == pytest.approx(expected, abs=tolerance)
+    assert [score for _, score in values(page_rank(graph))] == pytest.approx(expected, abs=1e-11)
+    assert page_rank(graph.limit(0)).isEmpty()
