@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,15 +39,16 @@ class Features:
         )
 
     def fit(self, learner: Estimator, examples: DataFrame) -> PipelineModel:
-        """Train on the ``target`` of the examples.
-
-        One blank example of each outcome is added, so there is a model even without any history.
-        """
-        blank = examples.sparkSession.sql("SELECT explode(array(0D, 1D)) AS target, 1D AS weight")
+        """Train on the ``target`` of the examples, of which there must be some."""
         encoder = FeatureHasher(numFeatures=HASHED_WIDTH) if self.categories else VectorAssembler()
         encoder.setParams(inputCols=[*self.categories, *self.numbers], outputCol="features")
-        training = examples.unionByName(blank, allowMissingColumns=True).fillna(0, [*self.numbers])
-        return Pipeline(stages=[encoder, learner]).fit(training)
+        return Pipeline(stages=[encoder, learner]).fit(examples)
+
+
+def constant_model(column: str, value: float) -> PipelineModel:
+    """A model that gives every row the same answer, for when there is nothing to learn from."""
+    statement = f"SELECT *, {value}D AS {column} FROM __THIS__"
+    return PipelineModel([SQLTransformer(statement=statement)])
 
 
 def scaled(amount: str) -> str:
@@ -65,22 +66,31 @@ def area_under_roc(rows: DataFrame, score: str, outcome: str) -> float | None:
 
 def with_probability(model: PipelineModel, rows: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns and a classifier's ``probability`` of a true label."""
-    chance = vector_to_array("probability")[1].alias("probability")
-    return model.transform(rows).select(*keep, chance)
+    scored = model.transform(rows)
+    if dict(scored.dtypes)["probability"] == "vector":
+        scored = scored.withColumn("probability", vector_to_array("probability")[1])
+    return scored.select(*keep, "probability")
 
 
 def classify(registry: Registry, rows: DataFrame, key: str, features: Features) -> Learned:
-    """Learn ``label`` from the ``train`` split, score all rows, and measure on ``test``."""
+    """Learn ``label`` from the ``train`` split, score all rows, and measure on ``test``.
+
+    Unless both outcomes occur in training, every row gets their share by the rule of succession.
+    """
     examples = materialize(features.added_to(rows, key, "split", "label"))
     training = examples.where("split = 'train'").withColumn("target", F.expr("double(label)"))
+    n_rows, n_true = training.selectExpr("count(*)", "count_if(label)").first()
     learner = LogisticRegression(
         labelCol="target",
-        regParam=PRIOR_STRENGTH / max(training.count(), 1),
+        regParam=PRIOR_STRENGTH / max(n_rows, 1),
         standardization=False,
         maxIter=25,
         tol=1e-4,
     )
-    model = registry.store(features.fit(learner, training))
+    if 0 < n_true < n_rows:
+        model = registry.store(features.fit(learner, training))
+    else:
+        model = registry.store(constant_model("probability", (n_true + 1) / (n_rows + 2)))
     scored = with_probability(model, examples, key, "split", "label")
 
     held_out = scored.where("split = 'test'")

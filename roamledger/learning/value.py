@@ -11,7 +11,7 @@ from roamledger.functions.columns import named
 from roamledger.functions.money import total
 from roamledger.functions.times import days_between, time_literal
 from roamledger.learning.registry import Learned, Registry
-from roamledger.learning.training import Features, area_under_roc
+from roamledger.learning.training import Features, area_under_roc, constant_model
 from roamledger.models.orders import IS_PURCHASE
 from roamledger.plans.warehouse import Warehouse
 from roamledger.storage.scratch import materialize
@@ -55,7 +55,8 @@ def forecast_value(warehouse: Warehouse, orders: DataFrame, users: DataFrame, cu
 
     A regression tree learns from the horizon before the cut what share of their run rate customers
     with a given record went on to spend. Forecasting a share, not an amount, lets one model serve
-    a tourist and a reseller. Nothing after the cut informs it.
+    a tourist and a reseller. Nothing after the cut informs it, and without any earlier buyer it
+    forecasts nothing.
     """
     records = materialize(standings(orders, users, [cut - HORIZON, cut]))
     training = records.where(f"cut < {time_literal(cut)}").select(
@@ -65,7 +66,10 @@ def forecast_value(warehouse: Warehouse, orders: DataFrame, users: DataFrame, cu
         labelCol="target", weightCol="weight", maxDepth=4, minInstancesPerNode=50, seed=1
     )
     registry = Registry(warehouse, "customer_value")
-    model = registry.store(VALUE_FEATURES.fit(learner, training))
+    if training.isEmpty():
+        model = registry.store(constant_model("prediction", 0.0))
+    else:
+        model = registry.store(VALUE_FEATURES.fit(learner, training))
 
     forecast = model.transform(records.where(f"cut = {time_literal(cut)}")).selectExpr(
         "user_id", "actual_usd", "prediction * run_rate AS predicted_usd"

@@ -2,13 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 
 from roamledger.learning import queries
 from roamledger.learning.propensity import FAILURE_FEATURES, predict_payment_failure
 from roamledger.learning.registry import Registry
 from roamledger.learning.segments import TRAITS, assign_segments, learn_segments
 from roamledger.learning.suggestions import suggest_destinations
-from roamledger.learning.training import with_probability
+from roamledger.learning.training import Features, with_probability
 from roamledger.learning.value import forecast_value
 from roamledger.models.live import LiveModels
 from tests.compare import assert_same_rows, run_sql, values
@@ -48,11 +49,23 @@ def test_a_stored_model_scores_nulls_and_unseen_values(spark, warehouse, shop_di
     learned = predict_payment_failure(warehouse, without_history.orders_mart, queries.CUT)
     registry = Registry(warehouse, "payment_failure")
     assert registry.report()["quality"] == learned.quality
+    assert values(learned.rows, "probability") == [(0.5,)]
+
+    history = [change("a"), change("b", "failed", payment_method="Voucher")]
+    orders = LiveModels(sources_of(spark, history)).orders_mart
+    predict_payment_failure(warehouse, orders, queries.CUT)
 
     awkward = FAILURE_FEATURES.added_to(LiveModels.at(spark, shop_dir).orders_mart, "order_id")
     assert with_probability(registry.load(), awkward).toPandas().probability.between(0, 1).all()
 
 
+def test_a_model_learns_from_the_given_rows_alone(spark):
+    examples = spark.sql("FROM VALUES (1D, 5D), (2D, 5D) AS rows(size, target) SELECT *")
+    mean_of_all = DecisionTreeRegressor(labelCol="target", maxDepth=0)
+    model = Features({}, {"size": "size"}).fit(mean_of_all, examples)
+    assert values(model.transform(examples), "prediction") == [(5,), (5,)]
+
+
 def test_forecast_revenue_adds_up_and_ranks_the_returning(spark, folder):
     forecast = queries.customer_value_forecast(spark, folder).toPandas()
     assert (forecast.predicted_usd >= 0).all()
