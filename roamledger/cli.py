@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roamledger.functions.times import TimeWindow
 from roamledger.metrics.definitions import MARTS
-from roamledger.metrics.requests import Request, answer
-from roamledger.plans import build, corrections, intake, refresh, snapshots, testing
+from roamledger.metrics.requests import Request, answer_from_warehouse
+from roamledger.plans import build, corrections, gates, intake, refresh, snapshots, testing
 from roamledger.plans.lineage import MODELS, STORED_MODELS, Project, tables_behind
+from roamledger.plans.published import MartReader, publish_marts
 from roamledger.plans.warehouse import Warehouse
 from roamledger.quality.checks import ERROR, DataTestError
 from roamledger.quality.declared import TESTED_MODELS
@@ -34,9 +35,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("roamledger").setLevel(logging.INFO)
     sources = Sources(spark or get_session(), options.sources)
-    warehouse = Warehouse.sized_for(sources, options.warehouse, options.grain, options.grain)
+    warehouse = Warehouse.sized_for(sources, options.warehouse, options.grain)
     try:
-        options.command(Project(sources, warehouse), options)
+        options.command(Project(sources, warehouse, options.pricing, options.screened), options)
     except DataTestError as error:
         log.error("%s", error)
         return 1
@@ -48,14 +49,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _build(project: Project, options: Options) -> None:
     """Build every layer from the sources."""
-    if not options.gated:
+    if options.gated:
+        _pass_gates(gates.build_with_gates(project))
+    else:
         _emit(build.build_warehouse(project), options)
-        return
-    result = build.build_with_gates(project)
+
+
+def _pass_gates(result: gates.GatedBuild) -> None:
     for outcome in result.outcomes:
         log.info("%s: %s, %s failed tests, %s rows", *outcome)
     if result.has_errors:
-        raise DataTestError("the build stopped at a failed test")
+        raise DataTestError("the run stopped at a failed test")
 
 
 def _refresh(project: Project, options: Options) -> None:
@@ -67,6 +71,12 @@ def _refresh(project: Project, options: Options) -> None:
         full_refresh=options.full_refresh,
         include_signups=options.include_signups,
     )
+    publish_marts(project.warehouse)
+
+
+def _gated_refresh(project: Project, options: Options) -> None:
+    """Merge a window, testing each model before its children; with --screened, screen it first."""
+    _pass_gates(gates.refresh_with_gates(project, TimeWindow(*options.window), options.reject))
 
 
 def _run_day(project: Project, options: Options) -> None:
@@ -84,9 +94,14 @@ def _reprice(project: Project, options: Options) -> None:
     log.info("%d orders repriced", corrections.reprice(project))
 
 
+def _carry_dimensions(project: Project, options: Options) -> None:
+    """Carry changed, new and erased users and the country list into the stored marts."""
+    log.info("%d rows changed", corrections.carry_dimensions(project))
+
+
 def _snapshot(project: Project, options: Options) -> None:
     """Fold the current rates or users into their history."""
-    job = snapshots.snapshot_rates if options.source == "rates" else snapshots.snapshot_users
+    job = snapshots.keep_rates if options.source == "rates" else snapshots.snapshot_users
     job(project, options.at)
 
 
@@ -98,7 +113,7 @@ def _load_countries(project: Project, options: Options) -> None:
 
 def _quarantine(project: Project, options: Options) -> None:
     """Set aside the status changes that would fail a blocking test."""
-    _, rejected = intake.screen_orders(project.warehouse, project["raw_orders"])
+    _, rejected = intake.screen_orders(project.warehouse, project.sources["raw_orders"])
     _emit(rejected, options)
 
 
@@ -117,7 +132,12 @@ def _freshness(project: Project, options: Options) -> None:
 def _metrics(project: Project, options: Options) -> None:
     """Compute governed metrics from a stored mart."""
     request = Request(options.mart, options.metrics, options.by, options.filter, options.at)
-    _emit(answer(request, project[options.mart]), options)
+    _emit(answer_from_warehouse(request, project), options)
+
+
+def _sql(project: Project, options: Options) -> None:
+    """Query the published marts, named marts_orders_mart and marts_customers_mart."""
+    _emit(MartReader(project.spark, project.warehouse.root).sql(options.statement), options)
 
 
 def _report(project: Project, options: Options) -> None:
@@ -156,7 +176,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roamledger", description=__doc__)
     parser.add_argument("--sources", required=True, help="folder of the raw Parquet tables")
     parser.add_argument("--warehouse", required=True, help="root folder of the stored tables")
-    parser.add_argument("--grain", choices=("day", "month"), help="default: by the log's size")
+    parser.add_argument("--grain", choices=("day", "month"), default="day", help="of new folders")
+    parser.add_argument("--pricing", choices=("current", "order-time"), default="current")
+    parser.add_argument("--screened", action="store_true", help="build from the accepted log rows")
     parser.add_argument("--output", help="write the result to this new folder, don't show it")
     parser.add_argument("--show", type=int, default=50, help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -179,9 +201,14 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--full-refresh", action="store_true", help="rebuild up to the window's end")
     sub.add_argument("--include-signups", action="store_true", help="add users without orders")
 
+    sub, reasons = command("gated-refresh", _gated_refresh), tuple(intake.REJECTION_REASONS)
+    sub.add_argument("--window", required=True, **window)
+    sub.add_argument("--reject", nargs="*", choices=reasons, default=reasons)
+
     command("run-day", _run_day).add_argument("day", type=date.fromisoformat)
     command("backfill", _backfill).add_argument("--window", required=True, **window)
     command("reprice", _reprice)
+    command("carry-dimensions", _carry_dimensions)
 
     sub = command("snapshot", _snapshot)
     sub.add_argument("source", choices=("rates", "users"))
@@ -203,6 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--filter", nargs="+", action="append", default=[], help="platform = ios")
     sub.add_argument("--at", **moment)
 
+    command("sql", _sql).add_argument("statement")
     command("report", _report).add_argument("name", choices=REPORTS)
     command("audience", _audience).add_argument("day", type=date.fromisoformat)
 

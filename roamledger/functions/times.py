@@ -53,6 +53,10 @@ class TimeWindow:
         """A SQL condition for the times in the window."""
         return f"({column} >= {time_literal(self.start)} AND {column} < {time_literal(self.end)})"
 
+    def touches(self, day: str) -> str:
+        """A SQL condition for the dates on which some of the window's times lie."""
+        return f"({day} >= date({time_literal(self.start)}) AND {day} < {time_literal(self.end)})"
+
     def known_by_end(self, column: str) -> str:
         """A SQL condition for everything before the window's end, undated rows included."""
         return f"({column} IS NULL OR {column} < {time_literal(self.end)})"

@@ -47,10 +47,11 @@ def quotient(numerator: str, denominator: str, description: str) -> Formula:
 
 @dataclass(frozen=True)
 class Mart:
-    """What may be asked of a mart."""
+    """What may be asked of a mart, and the ``time`` by whose day it is stored."""
 
     metrics: Mapping[str, Measure | Formula]
     dimensions: frozenset[str]
+    time: str
 
     def metric(self, name: str) -> Measure | Formula:
         """The definition of a metric."""
@@ -189,7 +190,11 @@ _INTERNAL_ORDER_COLUMNS = {
 }
 _INTERNAL_CUSTOMER_COLUMNS = {"ip_country", "has_repeat_within_90d", "has_repeat_within_365d"}
 
-ORDERS = Mart(_ORDER_METRICS, frozenset(orders.MART_COLUMNS) - _INTERNAL_ORDER_COLUMNS)
-CUSTOMERS = Mart(_CUSTOMER_METRICS, frozenset(customers.MART_COLUMNS) - _INTERNAL_CUSTOMER_COLUMNS)
+ORDERS = Mart(
+    _ORDER_METRICS, frozenset(orders.MART_COLUMNS) - _INTERNAL_ORDER_COLUMNS, "order_created_at"
+)
+CUSTOMERS = Mart(
+    _CUSTOMER_METRICS, frozenset(customers.MART_COLUMNS) - _INTERNAL_CUSTOMER_COLUMNS, "signup_at"
+)
 
 MARTS = {"orders_mart": ORDERS, "customers_mart": CUSTOMERS}

@@ -29,7 +29,8 @@ MOBILE_CHANNELS_BY_QUARTER = Request(
 def order_metrics(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every order metric over all orders."""
     live = LiveModels.at(spark, source_dir)
-    return measure(live.priced(live.numbered), ORDERS, as_of=as_of)
+    orders = live.numbered("order_package_data_gigabytes", "order_package_validity_days")
+    return measure(live.priced(orders), ORDERS, as_of=as_of)
 
 
 def customer_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,13 +63,14 @@ def customer_metrics_signup_range(
 def order_metrics_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order metrics for every combination of channel, platform and payment method."""
     live = LiveModels.at(spark, source_dir)
-    return dashboards.acquisition_cube(live.priced(live.with_signup(live.numbered)))
+    orders = live.numbered("order_payment_method")
+    return dashboards.acquisition_cube(live.priced(live.with_signup(orders)))
 
 
 def rolling_order_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """The trailing 90-day and 365-day metrics for every day."""
     live = LiveModels.at(spark, source_dir)
-    return dashboards.trailing_metrics(live.priced(live.numbered))
+    return dashboards.trailing_metrics(live.priced(live.numbered()))
 
 
 def payment_group_metrics(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,14 +3,15 @@
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from roamledger.functions.columns import named
-from roamledger.functions.times import time_literal
+from roamledger.functions.times import TimeWindow, time_literal, utc
 from roamledger.metrics.definitions import COUNT_DISTINCT, MARTS, Mart, Measure
+from roamledger.plans.lineage import Project
 
 _OPERATORS = {
     "=": operator.eq,
@@ -28,6 +29,10 @@ _PERIODS = {
     "day": "date({})",
     **{unit: f"trunc(date({{}}), '{unit}')" for unit in ("week", "month", "quarter", "year")},
 }
+# How long after the value of a dimension the times that it stands for can go on.
+_LONGEST = {"": timedelta(microseconds=1)} | {
+    period: timedelta(days) for period, days in zip(_PERIODS, (1, 7, 31, 92, 366), strict=True)
+}
 
 
 @dataclass(frozen=True)
@@ -75,6 +80,34 @@ def answer(request: Request, rows: DataFrame) -> DataFrame:
     return measure(groups, mart, request.metrics, request.as_of)
 
 
+def answer_from_warehouse(request: Request, project: Project) -> DataFrame:
+    """Answer a request from a stored mart, opening only the days that its filters admit."""
+    time = MARTS[request.mart].time
+    if window := _admitted_times(request, time):
+        return answer(request, project.in_window(request.mart, time, window))
+    return answer(request, project[request.mart])
+
+
+def _admitted_times(request: Request, time: str) -> TimeWindow | None:
+    """A window around all the values of ``time`` that can pass; ``None`` if no filter bounds it."""
+    starts, ends = [], []
+    for dimension, comparison, *values in request.filters:
+        column, _, period = dimension.partition("__")
+        if column != time or period not in _LONGEST or not values or None in values:
+            continue
+        moments = [utc(datetime.fromisoformat(str(value))) for value in values]
+        if comparison in ("=", "in", "between", ">", ">="):
+            starts.append(min(moments))
+        if comparison == "<" and not period:
+            ends.append(max(moments))
+        elif comparison in ("=", "in", "between", "<", "<="):
+            ends.append(min(max(moments), datetime.max - _LONGEST[period]) + _LONGEST[period])
+    if not (starts or ends):
+        return None
+    start = max(starts, default=datetime.min)
+    return TimeWindow(start, max(start, min(ends, default=datetime.max)))
+
+
 def underlying_rows(
     rows: DataFrame, mart: Mart, name: str, as_of: date | datetime | None = None
 ) -> DataFrame:
@@ -94,6 +127,8 @@ def _dimension(mart: Mart, name: str) -> Column:
     if column not in mart.dimensions or (period and period not in _PERIODS):
         offered = ", ".join(sorted(mart.dimensions))
         raise ValueError(f"unknown dimension {name}; choose from {offered}")
+    if period and not column.endswith(("_at", "_month")):
+        raise ValueError(f"{column} is not a time, so it has no {period}")
     return F.expr(_PERIODS[period].format(column) if period else column)
 
 

@@ -1,5 +1,6 @@
 """The models as lazy DataFrames straight over the raw sources, for use without a warehouse."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +13,16 @@ class LiveModels:
     """Whole models by name, and single steps from which to compose a part of the orders mart.
 
     Spark cannot drop a lookup whose columns go unused, so a report asks only for the steps it
-    needs: ``live.priced(live.numbered)`` never reads users or countries.
+    needs: ``live.priced(live.numbered())`` never reads users or countries.
     """
 
     def __init__(self, sources: Sources) -> None:
         self.sources = sources
 
     @classmethod
-    def at(cls, spark: SparkSession, source_dir: str) -> "LiveModels":
-        """The models over the raw tables in a folder."""
-        return cls(Sources(spark, source_dir))
+    def at(cls, spark: SparkSession, source_dir: str, without: Sequence[str] = ()) -> "LiveModels":
+        """The models over the raw tables in a folder, ``without`` lookups that nobody will read."""
+        return cls(Sources(spark, source_dir).without(*without))
 
     @cached_property
     def stg_orders(self) -> DataFrame:
@@ -62,7 +63,7 @@ class LiveModels:
     def orders_mart(self) -> DataFrame:
         """The published orders."""
         # Numbering comes first, so that the looked-up columns need not pass through its shuffle.
-        return orders.orders_mart(self._with_all_lookups(self.numbered))
+        return orders.orders_mart(self._with_all_lookups(self.numbered(*self.orders.columns)))
 
     @cached_property
     def customer_order_totals(self) -> DataFrame:
@@ -85,10 +86,14 @@ class LiveModels:
         """The orders mart's columns that come from the status log alone."""
         return orders.with_mart_names(self.orders_latest_status)
 
-    @cached_property
-    def numbered(self) -> DataFrame:
-        """The same with the attempt and purchase columns."""
-        return orders.number_orders(self.orders, self.outline)
+    def numbered(self, *columns: str) -> DataFrame:
+        """The orders' keys, times, outcomes, prices and numbers, with some further columns.
+
+        With a hot customer these rows are saved on the way, so only what is named is carried.
+        """
+        wanted = {*orders.HISTORY_COLUMNS, "order_currency", "order_amount_local", *columns}
+        carried = self.orders.select(*(name for name in self.orders.columns if name in wanted))
+        return orders.number_orders(carried, self.outline)
 
     @cached_property
     def outline(self) -> DataFrame:

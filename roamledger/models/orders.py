@@ -12,6 +12,7 @@ from roamledger.models.staging import stage_orders
 from roamledger.operators.joins import lookup
 from roamledger.operators.ranking import latest_by_key
 from roamledger.operators.sequence import count_before, previous, smallest, with_running
+from roamledger.operators.versions import with_version_at
 
 # A purchase is an order that is known not to have failed: a refund counts, a null status doesn't.
 IS_PURCHASE = "NOT order_is_failed"
@@ -58,11 +59,18 @@ _BUYER = (
 _AMOUNTS = ("order_amount_local", "order_amount_usd")
 _PRICING = ("usd_rate", *_AMOUNTS)
 _DETAILS = (*_PACKAGE, *_OUTCOME, *_TIMES)
-_HISTORY = (*_ATTEMPT, *_PURCHASE, *_PRIOR)
+
+# All that numbering and customer totals need of an order, and what numbering adds.
+HISTORY_COLUMNS = ("order_id", "user_id", *_TIMES, *_OUTCOME, "order_amount_usd")
+NUMBER_COLUMNS = (*_ATTEMPT, *_PURCHASE, *_PRIOR)
+
+# What an order takes from the user and country tables.
+LOOKED_UP_COLUMNS = (*_BUYER[1:], "order_card_country_name", "order_destination_country_name")
 
 # The published columns, in their published order.
 ENRICHED_COLUMNS = ("order_id", *_PAYMENT, "order_status", *_DETAILS, *_BUYER, *_PRICING)
-MART_COLUMNS = ("order_id", "order_status", *_PAYMENT, *_DETAILS, *_HISTORY, *_BUYER, *_AMOUNTS)
+_MART_FACTS = ("order_id", "order_status", *_PAYMENT, *_DETAILS)
+MART_COLUMNS = (*_MART_FACTS, *NUMBER_COLUMNS, *_BUYER, *_AMOUNTS)
 
 
 def latest_status(raw_orders: DataFrame) -> DataFrame:
@@ -82,9 +90,13 @@ def with_mart_names(latest: DataFrame) -> DataFrame:
 
 
 def with_usd_amount(orders: DataFrame, rates: DataFrame) -> DataFrame:
-    """Price each order at the staged rate of its currency, whatever the order's date."""
-    rates = rates.selectExpr("currency AS order_currency", "usd_rate")
-    priced = lookup(orders, rates, "order_currency", spread_by="order_id")
+    """Price each order at the staged current rate or, given a history, at that of its own time."""
+    rates = rates.withColumnRenamed("currency", "order_currency")
+    if "valid_from" in rates.columns:
+        priced = with_version_at(orders, rates, "order_currency", "order_created_at", "order_id")
+        priced = priced.drop("valid_from", "valid_to")
+    else:
+        priced = lookup(orders, rates, "order_currency", spread_by="order_id")
     return priced.withColumn("order_amount_usd", to_usd("order_amount_local", "usd_rate"))
 
 
@@ -95,7 +107,8 @@ def with_signup(orders: DataFrame, users: DataFrame, outline: DataFrame | None =
         "created_at AS user_signup_at",
         *(f"{c} AS user_signup_{c}" for c in ("platform", "acquisition_channel", "ip_country")),
     )
-    return lookup(orders, signups, "user_id", spread_by="order_id", outline=outline)
+    # With the spread that numbering uses, one search for hot customers serves both.
+    return lookup(orders, signups, "user_id", spread_by=", ".join(HISTORY_ORDER), outline=outline)
 
 
 def with_country_names(

@@ -9,10 +9,6 @@ from roamledger.session import BROADCAST_LIMIT_BYTES, setting
 _SAFE_MARGIN = 16
 _LEAST_ROW_BYTES = 16
 
-# A Bloom filter has at most this many words of 64 bits, and is built while 16 keys share a word.
-_MAX_FILTER_WORDS = 2**21
-_MAX_KEYS_PER_WORD = 16
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size, which starts from the sizes of the files that are read."""
@@ -23,12 +19,15 @@ def is_small(rows: DataFrame) -> bool:
     """Whether the rows are below ``spark.roamledger.broadcastLimitBytes``.
 
     Compressed files understate what rows take in memory. So unless the estimate leaves a wide
-    margin, the rows are counted as well, and the default limit admits a million of them.
+    margin, the rows are counted and their values are measured as text.
     """
     limit, size = setting(rows.sparkSession, BROADCAST_LIMIT_BYTES), estimated_bytes(rows)
     if size >= limit:
         return False
-    return size * _SAFE_MARGIN < limit or rows.count() * _LEAST_ROW_BYTES <= limit
+    if size * _SAFE_MARGIN < limit:
+        return True
+    row_bytes = f"{_LEAST_ROW_BYTES}L + octet_length(string(struct(*)))"
+    return rows.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0] <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -54,7 +53,7 @@ def lookup(
 
     Args:
         on: The key, and the only column name that the two sides may share.
-        spread_by: A fact column with many values within a key, such as the facts' own id.
+        spread_by: Fact columns with many values within a key, such as the facts' own id.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         where: A further SQL condition on the pair of rows.
         nulls_match: Whether a null key matches a null key.
@@ -63,38 +62,14 @@ def lookup(
     condition = f"{on} {'<=>' if nulls_match else '='} _lookup_key AND ({where})"
     if is_small(dimension):
         dimension = F.broadcast(dimension)
-    else:
-        hot = find_hot_keys(outline or facts, on, [spread_by])
-        if how == "left_semi":
-            facts = narrowed_to(facts, dimension.select(on))
-        if hot:
-            facts = hot.slice(facts)
-            dimension = hot.replicate(dimension).withColumnRenamed(SLICE, "_lookup_slice")
-            condition += f" AND {SLICE} = _lookup_slice"
+    elif hot := find_hot_keys(outline or facts, on, [spread_by]):
+        facts = hot.slice(facts)
+        dimension = hot.replicate(dimension).withColumnRenamed(SLICE, "_lookup_slice")
+        condition += f" AND {SLICE} = _lookup_slice"
     joined = facts.join(dimension.withColumnRenamed(on, "_lookup_key"), F.expr(condition), how)
     return joined.drop("_lookup_key", "_lookup_slice", SLICE)
 
 
-def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop, without a shuffle, most of the rows that match none of some saved keys.
-
-    This goes before joining a huge table with a small part of it, so that only about that part is
-    shuffled. Keys too many to broadcast are packed into a Bloom filter of a bounded size. No row
-    that matches is ever dropped.
-    """
-    if is_small(keys):
-        return with_keys(rows, keys)
-    count = keys.count()
-    if count > _MAX_FILTER_WORDS * _MAX_KEYS_PER_WORD:
-        return rows
-    names = ", ".join(keys.columns)
-    word = f"pmod(xxhash64({names}), {min(count // 4 + 1, _MAX_FILTER_WORDS)})"
-    bits = " | ".join(f"shiftleft(1L, (hash({names}) >> {shift}) & 63)" for shift in (0, 6, 12))
-    bloom = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    may_match = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
-    return rows.join(F.broadcast(bloom), may_match, "left_semi")
-
-
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal some row of ``keys`` in all its columns, for keys with few rows each."""
     return _match_keys(rows, keys, "left_semi")

@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 from roamledger.functions.columns import Expression, as_column
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames with the same columns."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """All rows of one or more frames with the same columns, or with nulls for missing ones."""
+    return reduce(lambda rows, more: rows.unionByName(more, allow_missing), frames)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roamledger.functions.columns import named
 from roamledger.operators.skew import SLICE, find_hot_keys, sort_position
+from roamledger.storage.scratch import materialize
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -86,12 +87,15 @@ def with_running(
     Args:
         order_by: Columns that order a key's rows without ties, ascending with nulls first.
         outline: A table that is cheaper to scan than ``rows`` and has roughly the same values in
-            ``key`` and ``order_by``, in which to look for hot keys.
+            ``key`` and ``order_by``, in which to look for hot keys. If there are some, ``rows``
+            must be read twice, and giving an outline has them computed only once.
     """
     hot = find_hot_keys(outline or rows, key, order_by)
     if hot is None:
         return rows.select("*", *_windows(columns, key, order_by))
 
+    if outline is not None:
+        rows = materialize(rows)
     # Left alone, Spark would be content with input that is already partitioned by the key.
     sliced = hot.slice(rows).repartition(key, SLICE)
     within_slices = sliced.select("*", *_windows(columns, f"{key}, {SLICE}", order_by))

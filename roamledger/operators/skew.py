@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ MAX_SLICES = 65_536
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 8
 
+_FOUND: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -58,11 +61,22 @@ def find_hot_keys(rows: DataFrame, key: str, order_by: Sequence[str]) -> HotKeys
 
     Like Spark's range partitioner, this looks at a sample of a fixed expected size. The sample
     is drawn by hash and kept as a set, so that a flood of identical rows cannot inflate it.
+    The answer is remembered for as long as ``rows`` is, so the steps of a build share one search.
     """
     spark = rows.sparkSession
-    total = rows.count()
     slices = min(_SLICES_PER_TASK * shuffle_width(spark), MAX_SLICES)
-    slice_rows = max(total / slices, setting(spark, MIN_SLICE_ROWS), 1)
+    search = key, (", ".join(order_by),), slices, setting(spark, MIN_SLICE_ROWS)
+    found = _FOUND.setdefault(rows, {})
+    if search not in found:
+        found[search] = _sample_hot_keys(rows, *search)
+    return found[search]
+
+
+def _sample_hot_keys(
+    rows: DataFrame, key: str, order_by: Sequence[str], slices: int, min_slice_rows: int
+) -> HotKeys | None:
+    spark, total = rows.sparkSession, rows.count()
+    slice_rows = max(total / slices, min_slice_rows, 1)
     if total < 2 * slice_rows:
         return None
 

@@ -30,6 +30,19 @@ def version_history(extracts: DataFrame, key: str, tracked: Sequence[str], at: s
     )
 
 
+def continued_history(
+    history: DataFrame, extracts: DataFrame, key: str, tracked: Sequence[str], at: str
+) -> DataFrame:
+    """The open versions as further copies of the source leave them, and the versions that follow.
+
+    Copies that the history already covers change nothing, so they may be given again.
+    """
+    current = history.where("valid_to IS NULL").selectExpr(key, f"valid_from AS {at}", *tracked)
+    since = current.selectExpr(key, f"{at} AS _open_since")
+    later = extracts.join(since, key, "left").where(f"({at} <= _open_since) IS NOT TRUE")
+    return version_history(current.union(later.select(*current.columns)), key, tracked, at)
+
+
 def version_changes(
     history: DataFrame, source: DataFrame, key: str, tracked: Sequence[str], at: datetime
 ) -> DataFrame:

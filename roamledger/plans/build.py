@@ -1,10 +1,6 @@
 """Building and testing a whole warehouse."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import datetime, timezone
-from graphlib import TopologicalSorter
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,26 +10,26 @@ from roamledger.models.descriptions import COLUMN_DESCRIPTIONS
 from roamledger.operators.reshape import literal_rows, union_all
 from roamledger.plans.catalog import RELATIONS
 from roamledger.plans.lineage import MODELS, STORED_MODELS, Project
-from roamledger.plans.snapshots import snapshot_rates
+from roamledger.plans.published import publish_marts
+from roamledger.plans.snapshots import keep_rates
 from roamledger.plans.testing import record_test_outcomes
-from roamledger.quality.checks import ERROR, PASS, WARN, identity_column, run_checks
-from roamledger.quality.declared import TESTED_MODELS, checks_of
-
-SKIPPED = "skipped"
+from roamledger.quality.checks import identity_column
 
 
 def build_warehouse(project: Project, run_at: datetime | None = None) -> DataFrame:
     """Build every layer from the sources, and list what was published by reading it back.
 
-    The outcomes of the data tests are stored but stop nothing; :func:`build_with_gates` is the
-    strict form.
+    The outcomes of the data tests are stored but stop nothing; :mod:`roamledger.plans.gates` has
+    the strict form. A country list that has been loaded into the warehouse stays.
     """
     warehouse = project.warehouse
-    warehouse.table("country_names").replace(project.sources["country_names"])
-    snapshot_rates(project, run_at or datetime.now(timezone.utc))
+    if not warehouse.table("country_names").exists():
+        warehouse.table("country_names").replace(project.sources["country_names"])
+    keep_rates(project, run_at or datetime.now(timezone.utc))
     for name in STORED_MODELS:
         warehouse.table(name).replace(project.derive(name))
 
+    publish_marts(warehouse)
     published = publish_views(project)
     warehouse.table("dictionary").replace(_dictionary(project, published))
     record_test_outcomes(warehouse, project)
@@ -54,7 +50,8 @@ def build_warehouse(project: Project, run_at: datetime | None = None) -> DataFra
 def publish_views(project: Project) -> dict[str, DataFrame]:
     """Open a built warehouse to this session's SQL, as views named ``<layer>_<model>``.
 
-    A view of a stored table shows the state at this call; call again after a refresh.
+    A view of a stored table shows the state at this call. Readers who should see every refresh use
+    :class:`~roamledger.plans.published.MartReader`.
     """
     published = {name: project.warehouse.read(name) for name in ("country_names", "rates_snapshot")}
     published |= {name: project[name] for name in MODELS}
@@ -75,56 +72,3 @@ def _dictionary(project: Project, published: dict[str, DataFrame]) -> DataFrame:
     schema = """model string, model_description string, position int, column_name string,
                 column_type string, column_description string"""
     return literal_rows(project.spark, entries, schema)
-
-
-class ModelOutcome(NamedTuple):
-    """What became of one source or model in a gated build."""
-
-    model: str
-    outcome: str
-    failed_tests: int | None = None
-    row_count: int | None = None
-
-
-@dataclass(frozen=True)
-class GatedBuild:
-    """The outcomes of a gated build."""
-
-    outcomes: Sequence[ModelOutcome]
-
-    @property
-    def has_errors(self) -> bool:
-        """Whether a test of error severity failed."""
-        return any(each.outcome == ERROR for each in self.outcomes)
-
-
-def build_with_gates(project: Project) -> GatedBuild:
-    """Build and test model by model. An error skips all that depends on it; a warning doesn't."""
-    parents = {name: TESTED_MODELS & {*m.inputs, *m.relies_on} for name, m in MODELS.items()}
-    pending = TopologicalSorter(parents)
-    pending.prepare()
-    outcomes: list[ModelOutcome] = []
-    while ready := pending.get_ready():
-        broken = {each.model for each in outcomes if each.outcome in (ERROR, SKIPPED)}
-        cleared = [name for name in ready if broken.isdisjoint(parents.get(name, ()))]
-        outcomes += [ModelOutcome(name, SKIPPED) for name in ready if name not in cleared]
-        outcomes += _build_and_test(project, cleared) if cleared else []
-        pending.done(*ready)
-    return GatedBuild(outcomes)
-
-
-def _build_and_test(project: Project, names: Sequence[str]) -> list[ModelOutcome]:
-    for name in names:
-        if name in STORED_MODELS:
-            project.warehouse.table(name).replace(project.derive(name))
-    worst = f"""CASE WHEN any(outcome = '{ERROR}') THEN '{ERROR}'
-                     WHEN any(outcome = '{WARN}') THEN '{WARN}' ELSE '{PASS}' END"""
-    verdicts = (
-        run_checks(project, checks_of(*names))
-        .groupBy("model")
-        .agg(*named(outcome=worst, failed_tests="count_if(failures > 0)"))
-    )
-    sizes = union_all(
-        project[name].agg(*named(model=f"'{name}'", row_count="count(*)")) for name in names
-    )
-    return [ModelOutcome(*row) for row in verdicts.join(sizes, "model").collect()]

@@ -19,6 +19,8 @@ _ORDER, _USER = ("order_id",), ("user_id",)
 _TEST = ("model", "column_name", "test")
 _BY_ORDER_DAY = Partitioning("order_created_at")
 _BY_USER_HASH = Partitioning("user_id", "bucket")
+# Open versions share the folder of unknown days. Closed ones are appended and never written again.
+_BY_CLOSING_DAY = Partitioning("valid_to")
 _STATUS_CHANGES = Layout(STATUS_CHANGE_KEY, Partitioning("updated_at"))
 
 RELATIONS = {
@@ -31,7 +33,7 @@ RELATIONS = {
     "users_snapshot": Relation(
         "snapshots",
         "Every version of each user's signup attributes, with the time in which it held.",
-        Layout(("user_id", "valid_from"), _BY_USER_HASH),
+        Layout(("user_id", "valid_from"), _BY_CLOSING_DAY),
     ),
     "stg_orders": Relation("staging", "The order status log, cleaned and typed row by row."),
     "stg_users": Relation("staging", "The registered users, cleaned and typed."),
@@ -75,11 +77,6 @@ RELATIONS = {
         "The destinations to offer each customer next.",
         Layout(("user_id", "suggestion_rank")),
     ),
-    "reengagement_audience": Relation(
-        "exports",
-        "The customers who are due for a reminder, in one folder for each date.",
-        Layout(_USER),
-    ),
     "status_changes": Relation(
         "streams", "Every status change that has arrived, once.", _STATUS_CHANGES
     ),
@@ -127,7 +124,7 @@ RELATIONS = {
         Layout(("order_id", "completed_at"), Partitioning("completed_at")),
     ),
     "accepted_orders": Relation(
-        "raw", "The distinct raw status changes that passed screening.", Layout(STATUS_CHANGE_KEY)
+        "raw", "The distinct raw status changes that passed screening.", _STATUS_CHANGES
     ),
     "quarantined_orders": Relation(
         "audit",

@@ -1,10 +1,12 @@
 """Which model is made from which."""
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from roamledger.functions.times import TimeWindow
 from roamledger.models import customers, orders, staging
 from roamledger.plans.catalog import RELATIONS
 from roamledger.plans.warehouse import Warehouse
@@ -63,36 +65,74 @@ def in_build_order(names: Iterable[str]) -> list[str]:
     return [name for name in STORED_MODELS if name in names]
 
 
+Pricing = Literal["current", "order-time"]
+
+
+@dataclass(frozen=True)
 class Project:
     """The rows of any source, view or stored model by name, as they stand at the moment.
 
     The country list comes from the sources until an edition has been loaded into the warehouse.
+
+    Attributes:
+        pricing: Whether orders are priced at the current rates or by the stored rate history.
+        screened: Whether the stored ``accepted_orders`` stand in for the raw status log.
     """
 
-    def __init__(self, sources: Sources, warehouse: Warehouse) -> None:
-        self.spark = sources.spark
-        self.sources = sources
-        self.warehouse = warehouse
-        self._staged: dict[str, DataFrame] = {}
+    sources: Sources
+    warehouse: Warehouse
+    pricing: Pricing = "current"
+    screened: bool = False
+    _staged: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session that reads the sources."""
+        return self.sources.spark
+
+    @property
+    def rates(self) -> DataFrame:
+        """The rates, or their history, by which orders are priced."""
+        if self.pricing == "order-time":
+            return self.warehouse.read("rates_snapshot")
+        return self["stg_exchange_rates"]
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name == "country_names" and self.warehouse.table(name).exists():
-            return self.warehouse.read(name)
+        if table := self._table_of(name):
+            return self.warehouse.read(table)
         if name not in MODELS:
             return self.sources[name]
-        if name in STORED_MODELS:
-            return self.warehouse.read(name)
-        if RELATIONS[name].layer != "staging":
+        if name not in ("stg_users", "stg_exchange_rates"):
             return self.derive(name)
         if name not in self._staged:
             self._staged[name] = self.derive(name)
         return self._staged[name]
 
+    def in_window(self, name: str, column: str, window: TimeWindow) -> DataFrame:
+        """The rows whose time lies in a window, from only its folders if stored by that time."""
+        if name == "orders_mart":
+            return orders.orders_mart(self.in_window("orders_numbered", column, window))
+        if table := self._table_of(name):
+            partitioning = RELATIONS[table].layout.partitioning
+            if partitioning and partitioning.column == column:
+                return self.warehouse.read(table, window)
+        elif name not in MODELS:
+            return self.sources.in_window(name, column, window)
+        return self[name].where(window.holds(column))
+
     def derive(self, name: str, **inputs: DataFrame) -> DataFrame:
         """Compute a model from its inputs, of which some may be replaced by a part of them."""
         model = MODELS[name]
+        if name == "orders_enriched":
+            inputs.setdefault("stg_exchange_rates", self.rates)
         return model.derive(*(inputs[i] if i in inputs else self[i] for i in model.inputs))
 
     def using(self, **tables: DataFrame) -> "Project":
         """The same warehouse, with some sources taken from elsewhere."""
-        return Project(self.sources.using(**tables), self.warehouse)
+        return replace(self, sources=self.sources.using(**tables))
+
+    def _table_of(self, name: str) -> str | None:
+        if name == "raw_orders" and self.screened:
+            return "accepted_orders"
+        is_loaded = name == "country_names" and self.warehouse.table(name).exists()
+        return name if is_loaded or name in STORED_MODELS else None

@@ -4,27 +4,33 @@ The incremental ones follow the same schedule: a first load, a month to catch up
 """
 
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamledger.functions.times import TimeWindow, time_literal
+from roamledger.functions.columns import named
+from roamledger.functions.money import total
+from roamledger.functions.times import TimeWindow, month_of, time_literal
 from roamledger.models.history import newest_extract, rate_history
 from roamledger.models.live import LiveModels
 from roamledger.models.orders import latest_status
-from roamledger.operators.reshape import literal_rows
-from roamledger.plans.build import build_warehouse, build_with_gates
-from roamledger.plans.corrections import backfill, reprice
-from roamledger.plans.intake import load_countries, screen_orders
+from roamledger.operators.joins import lookup
+from roamledger.operators.reshape import literal_rows, union_all
+from roamledger.plans.build import build_warehouse
+from roamledger.plans.corrections import backfill, carry_dimensions, reprice
+from roamledger.plans.gates import build_with_gates, refresh_with_gates
+from roamledger.plans.intake import REJECTION_REASONS, load_countries, screen_orders
 from roamledger.plans.lineage import STORED_MODELS, Project, tables_behind
-from roamledger.plans.refresh import refresh, run_day
-from roamledger.plans.snapshots import snapshot_rates
+from roamledger.plans.published import MartReader, publish_marts
+from roamledger.plans.refresh import DAILY_RUN_TIME, refresh, run_day
+from roamledger.plans.snapshots import fold_rate_extracts, snapshot_rates
 from roamledger.plans.warehouse import Warehouse
 from roamledger.quality.marts import control_totals, drifted_rows
 from roamledger.sources.raw import Sources
-from roamledger.storage.layout import Grain
-from roamledger.storage.merge import ALWAYS
+from roamledger.storage.merge import ALWAYS, fingerprint
+from roamledger.storage.scratch import materialize
 
 FIRST_LOAD = TimeWindow.day_before(date(2025, 12, 1))
 CATCH_UP = TimeWindow(date(2025, 12, 1), date(2025, 12, 31))
@@ -36,18 +42,20 @@ RUN_DAYS = (date(2025, 12, 29), date(2025, 12, 30), date(2025, 12, 31), date(202
 MORNING_RUN = datetime(2026, 1, 2, 6)
 OLD_RATES_AT = datetime(2025, 12, 1) - timedelta(microseconds=1)
 
-_LATEST = "orders_latest_status"
-
+# Each gated run's window and its reasons to reject a row. The last admits orders without a user.
+GATED_RUNS = (
+    (TimeWindow.day_before(date(2025, 11, 1)), tuple(REJECTION_REASONS)),
+    (TimeWindow(date(2025, 11, 1), date(2025, 12, 1)), tuple(REJECTION_REASONS)),
+    (TimeWindow(date(2025, 12, 1), date(2026, 1, 1)), ("bad_status", "negative_amount")),
+)
 
-def _daily_project(spark: SparkSession, source_dir: str) -> Project:
-    return Project(Sources(spark, source_dir), Warehouse.new(spark))
+_LATEST = "orders_latest_status"
+_MARTS = ("orders_mart", "customers_mart")
 
 
-def _sized_project(
-    spark: SparkSession, source_dir: str, signup_grain: Grain | None = None
-) -> Project:
-    sources = Sources(spark, source_dir)
-    return Project(sources, Warehouse.sized_for(sources, signup_grain=signup_grain))
+def _new_project(spark: SparkSession, source_dir: str, without: Iterable[str] = ()) -> Project:
+    sources = Sources(spark, source_dir).without(*without)
+    return Project(sources, Warehouse.sized_for(sources))
 
 
 def _run_schedule(project: Project, targets: Iterable[str], **options: bool) -> Project:
@@ -58,14 +66,14 @@ def _run_schedule(project: Project, targets: Iterable[str], **options: bool) ->
 
 def warehouse_full_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, document and test every layer, and count what each relation holds."""
-    return build_warehouse(_daily_project(spark, source_dir))
+    return build_warehouse(_new_project(spark, source_dir))
 
 
 def build_with_test_gates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two gated builds side by side: on the raw log, and on what the quarantine lets through."""
-    raw, screened = _sized_project(spark, source_dir), _sized_project(spark, source_dir)
-    accepted, _ = screen_orders(screened.warehouse, raw["raw_orders"])
-    builds = {"raw": raw, "screened": screened.using(raw_orders=accepted)}
+    raw, screened = _new_project(spark, source_dir), _new_project(spark, source_dir)
+    screen_orders(screened.warehouse, raw["raw_orders"])
+    builds = {"raw": raw, "screened": replace(screened, screened=True)}
     outcomes = [
         (build, *outcome)
         for build, project in builds.items()
@@ -88,52 +96,53 @@ def country_names_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latest_status_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored state of each order after the scheduled merges."""
-    return _run_schedule(_daily_project(spark, source_dir), [_LATEST])[_LATEST]
+    return _run_schedule(_new_project(spark, source_dir), [_LATEST])[_LATEST]
 
 
 def orders_mart_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders mart after the scheduled runs, each renumbering only the customers it touches."""
-    return _run_schedule(_daily_project(spark, source_dir), ["orders_mart"])["orders_mart"]
+    return _run_schedule(_new_project(spark, source_dir), ["orders_mart"])["orders_mart"]
 
 
 def customer_totals_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer totals after the scheduled runs, each recomputing only changed customers."""
     name = "customer_order_totals"
-    return _run_schedule(_sized_project(spark, source_dir), [name])[name]
+    project = _new_project(spark, source_dir, without=["raw_users", "country_names"])
+    return _run_schedule(project, [name])[name]
 
 
 def customers_mart_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customers mart after the scheduled runs; a new user appears with their first order."""
-    project = _sized_project(spark, source_dir, signup_grain="day")
+    project = _new_project(spark, source_dir)
     return _run_schedule(project, ["customers_mart"])["customers_mart"]
 
 
 def customers_refresh_with_signups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customers mart after scheduled runs that also take in each window's signups."""
-    project = _sized_project(spark, source_dir, signup_grain="day")
+    project = _new_project(spark, source_dir)
     return _run_schedule(project, ["customers_mart"], include_signups=True)["customers_mart"]
 
 
 def customers_selective_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customers mart rebuilt alone from the totals that the scheduled runs have stored."""
-    project = _run_schedule(_sized_project(spark, source_dir), ["customers_mart"])
+    project = _run_schedule(_new_project(spark, source_dir), ["customers_mart"])
     refresh(project, models=["customers_mart"], full_refresh=True)
     return project["customers_mart"]
 
 
 def customers_mart_exact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customers mart, free of drift although its windows were merged in the wrong order."""
-    project = _sized_project(spark, source_dir)
-    refresh(project, FIRST_LOAD, tables_behind("customer_order_totals"))
+    """The customers mart of the whole log, exact although its windows came in the wrong order."""
+    project = _new_project(spark, source_dir)
+    refresh(project, FIRST_LOAD, tables_behind("orders_mart", "customer_order_totals"))
     refresh(project, models=["customers_mart"])
-    for window in (LAST_DAY, CATCH_UP):
+    for window in (TimeWindow(CATCH_UP.end, datetime.max), CATCH_UP):
         backfill(project, window)
     return project["customers_mart"]
 
 
 def daily_cycle_moving_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The enriched orders after four whole days, each order at the rate of its processing day."""
-    project = _daily_project(spark, source_dir)
+    project = _new_project(spark, source_dir)
     for day in RUN_DAYS:
         run_day(project, day, tables_behind("orders_enriched"))
     return project["orders_enriched"]
@@ -141,7 +150,7 @@ def daily_cycle_moving_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def backfill_window_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders after an old window is run again, flagged where that set their status back."""
-    project = _daily_project(spark, source_dir)
+    project = _new_project(spark, source_dir)
     refresh(project, models=[_LATEST])
     before = project[_LATEST].selectExpr("order_id", "updated_at AS updated_before")
     refresh(project, REPLAYED_WINDOW, [_LATEST])
@@ -152,7 +161,7 @@ def backfill_window_replay(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def merge_new_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """A stored table after a merge in which its model has gained two columns and lost one."""
-    project = _daily_project(spark, source_dir)
+    project = _new_project(spark, source_dir)
     table, log = project.warehouse.table(_LATEST), project["raw_orders"]
     order, times = ("order_id", "user_id", "status", "amount"), ("created_at", "updated_at")
 
@@ -166,7 +175,7 @@ def merge_new_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rates_morning_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rate history after one early run, with what the run did to each version."""
-    project, now = _daily_project(spark, source_dir), time_literal(MORNING_RUN)
+    project, now = _new_project(spark, source_dir), time_literal(MORNING_RUN)
     earlier = project["rate_extracts"].where(f"extracted_at < {now}")
     project.warehouse.table("rates_snapshot").replace(rate_history(earlier))
     action = f"CASE {now} WHEN valid_from THEN 'opened' WHEN valid_to THEN 'closed' ELSE 'kept' END"
@@ -175,7 +184,7 @@ def rates_morning_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reprice_changed_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders stored at last month's rates, after those with a changed rate are priced anew."""
-    project = _sized_project(spark, source_dir)
+    project = _new_project(spark, source_dir, without=["raw_users", "country_names"])
     old_rates = newest_extract(project["rate_extracts"], OLD_RATES_AT)
     at_old_rates = LiveModels(project.sources.using(raw_exchange_rates=old_rates)).orders_enriched
     before = project.warehouse.store("orders_enriched", at_old_rates).selectExpr(
@@ -193,7 +202,7 @@ def reprice_changed_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def incremental_drift_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rows in which the marts, after the scheduled runs, differ from a full rebuild."""
-    project = _run_schedule(_sized_project(spark, source_dir), ["orders_mart", "customers_mart"])
+    project = _run_schedule(_new_project(spark, source_dir), _MARTS)
     rebuilt = LiveModels(project.sources)
     return drifted_rows(
         {"orders": project["orders_mart"], "customers": project["customers_mart"]},
@@ -203,7 +212,7 @@ def incremental_drift_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_refresh_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Control totals of the stored models after one run is cut short and another is repeated."""
-    stopped = _sized_project(spark, source_dir)
+    stopped = _new_project(spark, source_dir)
     refresh(stopped, FIRST_LOAD)
     refresh(stopped, CATCH_UP, tables_behind("orders_enriched"))
 
@@ -211,3 +220,121 @@ def daily_refresh_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     for window in (CATCH_UP, LAST_DAY, LAST_DAY):
         refresh(restarted, window)
     return control_totals({name: restarted[name] for name in STORED_MODELS})
+
+
+def daily_refresh_with_test_gates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What three screened and gated runs made of each model, and what it held after each."""
+    project = replace(_new_project(spark, source_dir), screened=True)
+    report = []
+    for run, (window, reject) in enumerate(GATED_RUNS, start=1):
+        outcomes = refresh_with_gates(project, window, reject).outcomes
+        built = {
+            name: project[name]
+            for name in (*STORED_MODELS, "orders_mart")
+            if project.warehouse.table(tables_behind(name)[-1]).exists()
+        }
+        stored = {row.model: row[1:3] for row in control_totals(built).collect()} if built else {}
+        for model, outcome, failed_tests, rows in outcomes:
+            if rows is None and not tables_behind(model):
+                rows = project[model].count()
+            report.append((run, model, outcome, failed_tests, *stored.get(model, (rows, None))))
+    schema = """run bigint, model string, outcome string, failed_tests bigint, row_count bigint,
+                completed_orders bigint"""
+    return literal_rows(spark, report, schema)
+
+
+def daily_refresh_historical_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and their customers' totals after scheduled runs that price at order-time rates."""
+    project = replace(_new_project(spark, source_dir), pricing="order-time")
+    for window in SCHEDULE:
+        fold_rate_extracts(project, datetime.combine(window.end, DAILY_RUN_TIME))
+        refresh(project, window)
+    orders = project["orders_mart"].select(
+        "order_id",
+        "user_id",
+        *(f"order_{name}" for name in ("status", "currency", "created_at", "updated_at")),
+        "customer_purchase_number",
+        "order_amount_local",
+        "order_amount_usd",
+    )
+    sums = (f"total_{name}_usd AS customer_{name}_usd" for name in ("revenue", "refunded"))
+    customers = project["customers_mart"].selectExpr("user_id", *sums)
+    return lookup(orders, customers, "user_id", spread_by="order_id")
+
+
+def marts_published_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and revenue by month, as another session finds them in both marts after each run."""
+    project = _new_project(spark, source_dir)
+    questions = {
+        "orders": ("order_created_at", total("order_amount_usd", "order_is_completed")),
+        "customers": ("signup_at", total("total_revenue_usd")),
+    }
+    reader, answers = None, []
+    for run, window in enumerate(SCHEDULE, start=1):
+        refresh(project, window)
+        publish_marts(project.warehouse)
+        reader = reader or MartReader(spark.newSession(), project.warehouse.root)
+        for mart, (time, revenue) in questions.items():
+            labels = named(run=f"{run}L", mart=f"'{mart}'", month_start=month_of(time))
+            months = reader.table(f"marts.{mart}_mart").groupBy(*labels)
+            answer = months.agg(*named(row_count="count(*)", revenue_usd=revenue))
+            answers.append(materialize(answer))
+    files = [file for answer in answers for file in answer.inputFiles()]
+    return spark.read.schema(answers[0].schema).parquet(*files)
+
+
+def reprice_through_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's revenue in all three tables, after new rates were carried through them."""
+    project = _new_project(spark, source_dir)
+    old_rates = materialize(newest_extract(project["rate_extracts"], OLD_RATES_AT))
+    refresh(project.using(raw_exchange_rates=old_rates))
+    orders_before, customers_before = project["orders_enriched"], project["customers_mart"]
+    reprice(project)
+
+    def sums_in(model: str, prefix: str) -> DataFrame:
+        sums = (f"total_{name}_usd AS {prefix}_{name}_usd" for name in ("revenue", "refunded"))
+        return project[model].selectExpr("user_id", *sums)
+
+    rates = orders_before.selectExpr("order_id", "usd_rate AS old_rate")
+    repriced = project["orders_enriched"].join(rates, "order_id")
+    figures = (
+        repriced.selectExpr("user_id", "usd_rate IS DISTINCT FROM old_rate AS repriced"),
+        project["orders_mart"].where("order_is_completed").select("user_id", "order_amount_usd"),
+        sums_in("customer_order_totals", "totals"),
+        sums_in("customers_mart", "mart"),
+        customers_before.selectExpr("user_id", "total_revenue_usd AS previous_revenue_usd"),
+    )
+    single = [name for rows in figures[2:] for name in rows.columns[1:]]
+    per_user = named(
+        repriced_orders="count_if(repriced)",
+        orders_revenue_usd=total("order_amount_usd"),
+        **{name: f"max({name})" for name in single},
+    )
+    return union_all(figures, allow_missing=True).groupBy("user_id").agg(*per_user)
+
+
+def dimension_changes_through_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both marts after today's users and a new country list replaced older ones, row by row."""
+    project = _new_project(spark, source_dir)
+    project.warehouse.store("country_names", project["country_names"])
+    old_users = materialize(newest_extract(project["user_extracts"], datetime.max))
+    refresh(project.using(raw_users=old_users))
+    before = {name: project[name] for name in _MARTS}
+    load_countries(project.warehouse, project["country_file_lines"])
+    carry_dimensions(project)
+
+    def compared(mart: str, key: str, *shown: str) -> DataFrame:
+        rows = project[f"{mart}_mart"]
+        state = fingerprint(rows.columns)
+        action = f"""CASE WHEN former IS NULL THEN 'added' WHEN former = {state} THEN 'kept'
+                          ELSE 'updated' END AS action"""
+        former = before[f"{mart}_mart"].selectExpr(key, f"{state} AS former")
+        labels = f"'{mart}' AS mart", f"{key} AS row_key"
+        return rows.join(former, key, "left").selectExpr(*labels, *shown, action)
+
+    traits = ("platform", "acquisition_channel", "ip_country_name")
+    buyer = *(f"user_signup_{name} AS {name}" for name in traits), "user_signup_at AS signup_at"
+    places = "order_card_country_name", "order_destination_country_name"
+    orders = compared("orders", "order_id", *buyer, *places, "bigint(NULL) AS total_orders")
+    customers = compared("customers", "user_id", *traits, "signup_at", "total_orders")
+    return union_all([orders, customers], allow_missing=True)

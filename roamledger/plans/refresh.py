@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame
 
 from roamledger.functions.times import TimeWindow
 from roamledger.models.history import newest_extract
-from roamledger.models.orders import orders_of
+from roamledger.models.orders import HISTORY_COLUMNS, orders_of
 from roamledger.operators.joins import with_keys
 from roamledger.plans.lineage import MODELS, STORED_MODELS, Project, in_build_order
-from roamledger.plans.snapshots import snapshot_rates
+from roamledger.plans.renumbering import renumbered
+from roamledger.plans.snapshots import keep_rates
 from roamledger.quality.checks import unique
 from roamledger.quality.declared import KEYS, enforce
-from roamledger.sources.windows import rows_in_window
 from roamledger.storage.merge import ALWAYS, differs
 from roamledger.storage.scratch import Scratch
 
@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 DAILY_RUN_TIME = time(8)
 
 # A window's row replaces the stored one even if that is newer, but a copy of it is not rewritten.
-# The other models compare whole rows, since most of a customer's recomputed history is unchanged.
+# The other models compare a hash of the whole row, so that a repeated run writes nothing.
 _REPLACE_WHEN = {"orders_latest_status": differs("updated_at"), "orders_enriched": ALWAYS}
 
 
@@ -55,7 +55,7 @@ def refresh(
     """
     models = in_build_order(models)
     with Scratch(project.spark) as scratch:
-        run = _Run(project, window, scratch, include_signups)
+        run = Run(project, window, scratch, include_signups)
         for name in models:
             if window is None or full_refresh or not project.warehouse.table(name).exists():
                 run.build(name)
@@ -74,15 +74,19 @@ def run_day(project: Project, day: date, models: Iterable[str] = STORED_MODELS)
     with Scratch(project.spark) as scratch:
         rates = scratch.save(newest_extract(project["rate_extracts"], start))
         today = project.using(raw_exchange_rates=rates)
-        snapshot_rates(today, start)
+        keep_rates(today, start)
         refresh(today, TimeWindow.day_before(day), models)
 
 
-class _Run:
+class Run:
     """The steps of one run. Each hands its rows to the next, which saves searching for them."""
 
     def __init__(
-        self, project: Project, window: TimeWindow | None, scratch: Scratch, include_signups: bool
+        self,
+        project: Project,
+        window: TimeWindow | None,
+        scratch: Scratch,
+        include_signups: bool = False,
     ) -> None:
         self._project = project
         self._window = window
@@ -100,13 +104,19 @@ class _Run:
         log.info("built %s", name)
 
     def merge(self, name: str) -> None:
-        inputs = self._changed_inputs(name)
-        rows = self._merged[name] = self._scratch.save(self._project.derive(name, **inputs))
+        rows = self._merged[name] = self._scratch.save(self._changed_rows(name))
         table = self._project.warehouse.table(name)
         changes = table.changes(rows, self._scratch, when=_REPLACE_WHEN.get(name))
         table.apply(changes)
         log.info("merged %d rows into %s", changes.count, name)
 
+    def _changed_rows(self, name: str) -> DataFrame:
+        if name != "orders_numbered":
+            return self._project.derive(name, **self._changed_inputs(name))
+        numbered, enriched = map(self._project.warehouse.table, (name, "orders_enriched"))
+        merged = self._in_window("orders_enriched", "order_updated_at")
+        return renumbered(numbered, self._histories, merged, enriched.fetch, self._scratch)
+
     def _changed_inputs(self, name: str) -> dict[str, DataFrame]:
         if name == "orders_latest_status":
             return {"raw_orders": self._in_window("raw_orders", "updated_at")}
@@ -123,7 +133,7 @@ class _Run:
     def _in_window(self, name: str, column: str) -> DataFrame:
         if name in self._merged:
             return self._merged[name]
-        return rows_in_window(self._project[name], column, self._window)
+        return self._project.in_window(name, column, self._window)
 
     def _totals(self) -> DataFrame:
         if "customer_order_totals" in self._merged:
@@ -139,5 +149,5 @@ class _Run:
 
     @cached_property
     def _histories(self) -> DataFrame:
-        enriched = self._project["orders_enriched"]
+        enriched = self._project["orders_enriched"].select(*HISTORY_COLUMNS)
         return self._scratch.save(orders_of(enriched, self._changed_customers))

@@ -3,6 +3,7 @@
 import math
 from dataclasses import replace
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +12,11 @@ from roamledger.models.descriptions import COLUMN_DESCRIPTIONS
 from roamledger.operators.joins import estimated_bytes
 from roamledger.plans.catalog import RELATIONS
 from roamledger.sources.raw import Sources
+from roamledger.storage.files import Folder
 from roamledger.storage.layout import Grain, Layout
 from roamledger.storage.scratch import unused_path
 from roamledger.storage.table import Table
 
-# Below this size of the status log, a day of orders makes too small a file to be worth a folder.
-DAILY_FOLDERS_FROM_BYTES = 8 * 2**30
 # The share of the status log for which hash-partitioned tables get one bucket.
 LOG_BYTES_PER_BUCKET = 4 * 2**30
 MIN_BUCKETS = 8
@@ -26,25 +26,18 @@ class Warehouse:
     """Opens tables by name.
 
     Args:
-        grain: Whether tables of orders and events get a folder per day or per month.
-        signup_grain: The same for the tables that are partitioned by the time of signup.
+        grain: Tables that are partitioned by a time get a folder per day, or on request per month.
         buckets: The number of folders of the tables that are partitioned by a hash of the user.
 
     These apply when a table is built whole; an upsert keeps the partitioning that it finds.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        grain: Grain = "day",
-        signup_grain: Grain = "day",
-        buckets: int = MIN_BUCKETS,
+        self, spark: SparkSession, root: str, grain: Grain = "day", buckets: int = MIN_BUCKETS
     ) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.grain = grain
-        self.signup_grain = signup_grain
         self.buckets = buckets
         self._tables: dict[str, Table] = {}
 
@@ -55,21 +48,15 @@ class Warehouse:
 
     @classmethod
     def sized_for(
-        cls,
-        sources: Sources,
-        root: str | None = None,
-        grain: Grain | None = None,
-        signup_grain: Grain | None = None,
+        cls, sources: Sources, root: str | None = None, grain: Grain = "day"
     ) -> "Warehouse":
-        """A warehouse whose partitions, unless given, suit the size of the status log.
+        """A warehouse with as many hash buckets as suit the size of the status log.
 
         Without a root it is a new one in the cluster's shared folder.
         """
         size = estimated_bytes(sources["raw_orders"])
-        grain = grain or ("day" if size >= DAILY_FOLDERS_FROM_BYTES else "month")
         buckets = max(MIN_BUCKETS, math.ceil(size / LOG_BYTES_PER_BUCKET))
-        root = root or unused_path(sources.spark, "warehouse")
-        return cls(sources.spark, root, grain, signup_grain or grain, buckets)
+        return cls(sources.spark, root or unused_path(sources.spark, "warehouse"), grain, buckets)
 
     def path(self, layer: str, name: str) -> str:
         """Where something of this name belongs in a layer."""
@@ -78,7 +65,7 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """A table of the catalog, whether or not it has been built."""
         if name not in self._tables:
-            self._tables[name] = self._open(name, folder=name)
+            self._tables[name] = self._open(name)
         return self._tables[name]
 
     def read(self, name: str, window: TimeWindow | None = None) -> DataFrame:
@@ -90,14 +77,22 @@ class Warehouse:
         return self.table(name).replace(rows).read()
 
     def export(self, name: str, day: date, rows: DataFrame) -> DataFrame:
-        """Store one day's edition of an export in a folder of its own, replacing an earlier one."""
-        return self._open(name, folder=f"{name}/{day.isoformat()}").replace(rows).read()
+        """Make ``exports/<name>/<day>`` a folder of plain Parquet with exactly these rows.
 
-    def _open(self, name: str, folder: str) -> Table:
+        An earlier edition of that day is kept under ``_superseded``, outside the day's folder.
+        """
+        editions, edition = Folder(self.spark, self.path("exports", name)), uuid4().hex
+        rows.write.parquet(f"{editions.path}/_draft-{edition}")
+        if editions.has(day.isoformat()):
+            editions.rename(day.isoformat(), f"_superseded/{day.isoformat()}-{edition}")
+        editions.rename(f"_draft-{edition}", day.isoformat())
+        return self.spark.read.schema(rows.schema).parquet(f"{editions.path}/{day.isoformat()}")
+
+    def _open(self, name: str) -> Table:
         relation = RELATIONS[name]
         if relation.layout is None:
             raise ValueError(f"{name} is a view, not a stored table")
-        path, layout = self.path(relation.layer, folder), self._sized(relation.layout)
+        path, layout = self.path(relation.layer, name), self._sized(relation.layout)
         return Table(self.spark, path, layout, relation.description, COLUMN_DESCRIPTIONS)
 
     def _sized(self, layout: Layout) -> Layout:
@@ -105,6 +100,5 @@ class Warehouse:
         if partitioning and partitioning.by == "bucket":
             partitioning = replace(partitioning, buckets=self.buckets)
         elif partitioning and partitioning.by == "day":
-            grain = self.signup_grain if partitioning.column == "signup_at" else self.grain
-            partitioning = replace(partitioning, by=grain)
+            partitioning = replace(partitioning, by=self.grain)
         return replace(layout, partitioning=partitioning)

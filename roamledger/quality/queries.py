@@ -4,11 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roamledger.models.customers import customer_profiles, customer_totals
 from roamledger.models.live import LiveModels
-from roamledger.plans.lineage import MODELS
+from roamledger.models.orders import HISTORY_COLUMNS, number_orders
 from roamledger.plans.testing import record_offenders, record_test_outcomes
 from roamledger.plans.warehouse import Warehouse
-from roamledger.quality import marts, profiles, status_log
+from roamledger.quality import arrivals, marts, profiles, status_log
 from roamledger.quality.freshness import check_freshness
 from roamledger.sources.raw import Sources
 from roamledger.storage.scratch import Scratch
@@ -19,12 +20,21 @@ _RAW_TABLES = ("raw_orders", "raw_users", "raw_exchange_rates")
 
 
 def _all_models(sources: Sources, scratch: Scratch) -> dict[str, DataFrame]:
-    """Every source and model. The enriched orders, on which five tested models rest, are saved."""
-    frames = {name: sources[name] for name in (*_RAW_TABLES, "country_names")}
-    for name, model in MODELS.items():
-        rows = model.derive(*(frames[each] for each in model.inputs))
-        frames[name] = scratch.save(rows) if name == "orders_enriched" else rows
-    return frames
+    """Every source and model, as far as tests look at it.
+
+    Five models rest on the priced orders, so the few columns that they need of these are saved.
+    """
+    live = LiveModels(sources)
+    orders = scratch.save(live.priced(live.orders).select(*HISTORY_COLUMNS, "order_status"))
+    numbered, totals = number_orders(orders), customer_totals(orders)
+    return {
+        **{name: sources[name] for name in _RAW_TABLES},
+        **{name: getattr(live, name) for name in ("stg_orders", "stg_users", "stg_exchange_rates")},
+        **dict.fromkeys(("orders_latest_status", "orders_enriched"), orders),
+        **dict.fromkeys(("orders_numbered", "orders_mart"), numbered),
+        "customer_order_totals": totals,
+        "customers_mart": customer_profiles(live.stg_users, totals),
+    }
 
 
 def data_tests_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,9 +56,14 @@ def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     return check_freshness(Sources(spark, source_dir), *FRESHNESS_CHECKS)
 
 
+def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many days a daily window must reach back to catch each share of the status changes."""
+    return arrivals.needed_lookbacks(Sources(spark, source_dir)["order_deliveries"])
+
+
 def marts_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seven totals taken from both marts, and what explains their difference."""
-    live = LiveModels.at(spark, source_dir)
+    live = LiveModels.at(spark, source_dir, without=["country_names"])
     return marts.reconcile(live.orders_mart, live.customers_mart, live.stg_users)
 
 

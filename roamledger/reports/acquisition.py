@@ -4,27 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.functions.columns import named
-from roamledger.functions.money import in_cents, percent, total
+from roamledger.functions.money import in_cents, percent, total, usd_difference
 from roamledger.functions.times import month_of
 from roamledger.models.orders import HISTORY_ORDER, IS_PURCHASE
 from roamledger.operators.skew import sort_position
 
 _PURCHASE_COUNTS = {
-    "first_purchases": "count_if(is_first_purchase)",
-    "repeat_purchases": "count_if(NOT is_first_purchase)",
+    "first_purchases": "count_if(purchases > 0)",
+    "repeat_purchases": "nvl(sum(greatest(purchases - 1, 0)), 0)",
 }
 _ALL_PURCHASES = "first_purchases + repeat_purchases"
 
 
+def _buyers(orders: DataFrame) -> DataFrame:
+    """Each user's purchases, revenue, and what the first purchase earned; it takes no window."""
+    earned = "IF(order_is_completed, order_amount_usd, NULL)"
+    first = f"min_by({earned}, {sort_position(HISTORY_ORDER)}) FILTER (WHERE {IS_PURCHASE})"
+    sums = named(purchases=f"count_if({IS_PURCHASE})", earned=f"sum({earned})", first_earned=first)
+    return orders.groupBy("user_id").agg(*sums)
+
+
 def new_versus_returning(orders: DataFrame) -> DataFrame:
     """Purchases and revenue of new and returning customers. A refund counts but earns nothing."""
-    sums = named(
-        **_PURCHASE_COUNTS,
-        new=total("order_amount_usd", "order_is_completed AND is_first_purchase"),
-        repeat=total("order_amount_usd", "order_is_completed AND NOT is_first_purchase"),
-        revenue=total("order_amount_usd", "order_is_completed"),
-    )
-    return orders.agg(*sums).select(
+    sums = named(**_PURCHASE_COUNTS, new=total("first_earned"), revenue=total("earned"))
+    totals = _buyers(orders).agg(*sums).withColumn("repeat", usd_difference("revenue", "new"))
+    return totals.select(
         *_PURCHASE_COUNTS,
         *named(
             new_customer_rate_pct=percent("first_purchases", _ALL_PURCHASES),
@@ -35,14 +39,10 @@ def new_versus_returning(orders: DataFrame) -> DataFrame:
     )
 
 
-def channels(orders: DataFrame) -> DataFrame:
+def channels(orders: DataFrame, users: DataFrame) -> DataFrame:
     """The channels ranked by revenue, each with its share of repeat purchases against the whole."""
     repeats, purchases = "sum(repeat_purchases) OVER ()", f"sum({_ALL_PURCHASES}) OVER ()"
-    sums = named(
-        customers="count(DISTINCT user_id)",
-        **_PURCHASE_COUNTS,
-        revenue=total("order_amount_usd", "order_is_completed"),
-    )
+    sums = named(customers="count(*)", **_PURCHASE_COUNTS, revenue=total("earned"))
     rounded = {
         "repeat_purchase_pct": percent("repeat_purchases", _ALL_PURCHASES),
         "total_revenue_usd": in_cents("revenue"),
@@ -53,7 +53,9 @@ def channels(orders: DataFrame) -> DataFrame:
         revenue_rank="bigint(row_number() OVER (ORDER BY total_revenue_usd DESC, channel))",
     )
     return (
-        orders.groupBy(*named(channel="user_signup_acquisition_channel"))
+        _buyers(orders)
+        .join(users, "user_id")
+        .groupBy(*named(channel="acquisition_channel"))
         .agg(*sums)
         .where("channel IS NOT NULL")
         .withColumns(rounded)

@@ -40,6 +40,7 @@ def recoveries(orders: DataFrame) -> DataFrame:
 def _successive_purchases(orders: DataFrame, column: str, outline: DataFrame | None) -> DataFrame:
     """Each purchase but a user's first, with the time and one column of the one ``before`` it."""
     purchases = orders.where(f"{IS_PURCHASE} AND user_id IS NOT NULL")
+    purchases = purchases.select("user_id", *HISTORY_ORDER, column)
     before = {"before": previous(f"struct({column}, order_created_at)")}
     paired = with_running(purchases, "user_id", HISTORY_ORDER, before, outline)
     return paired.where("before IS NOT NULL")
@@ -62,20 +63,23 @@ def package_switches(orders: DataFrame, outline: DataFrame | None = None) -> Dat
     )
 
 
-def double_charges(orders: DataFrame, outline: DataFrame | None = None) -> DataFrame:
-    """Completed orders that repeat the user's previous completed order within minutes.
+def double_charges(orders: DataFrame) -> DataFrame:
+    """Completed orders for the same known goods as one that the user paid for minutes before.
 
-    A customer who retries a payment that only seemed to fail ends up with the package twice.
+    A customer who retries a payment that only seemed to fail ends up with the package twice,
+    whatever else they bought in between. Orders that lack a part of the goods are not compared.
     """
-    same = f"struct({', '.join(_GOODS)})"
-    paid = orders.where("order_is_completed AND user_id IS NOT NULL")
-    before = {"before": previous(f"struct(order_id, order_created_at, {same} AS goods)")}
+    paid = materialize(
+        orders.where("order_is_completed")
+        .dropna(subset=["user_id", "order_created_at", *_GOODS])
+        .selectExpr(*HISTORY_ORDER, f"struct(user_id, {', '.join(_GOODS)}) AS purchase")
+    )
+    before = {"before": previous("struct(order_id, order_created_at)")}
     gap = minutes_between("before.order_created_at", "order_created_at")
+    suspicion = named(user_id="purchase.user_id", repeats_order_id="before.order_id")
     return (
-        with_running(paid, "user_id", HISTORY_ORDER, before, outline)
-        .where(f"before.goods = {same}")
-        .withColumns({"repeats_order_id": F.col("before.order_id"), "minutes_apart": gap})
-        .select("order_id", "user_id", "repeats_order_id", "minutes_apart")
+        with_running(paid, "purchase", HISTORY_ORDER, before)
+        .select("order_id", *suspicion, gap.alias("minutes_apart"))
         .where(f"minutes_apart <= {DOUBLE_CHARGE_MINUTES}")
     )
 

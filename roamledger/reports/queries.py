@@ -12,16 +12,20 @@ from roamledger.storage.scratch import materialize
 AS_OF = date(2026, 1, 1)
 
 
+def _customers_without_money(spark: SparkSession, source_dir: str) -> DataFrame:
+    return LiveModels.at(spark, source_dir, without=["raw_exchange_rates"]).customers
+
+
 def revenue_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """New against returning customers, to weigh acquisition against re-engagement."""
     live = LiveModels.at(spark, source_dir)
-    return acquisition.new_versus_returning(live.priced(live.numbered))
+    return acquisition.new_versus_returning(live.priced(live.orders))
 
 
 def channel_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     """The acquisition channels by customers, loyalty and revenue."""
     live = LiveModels.at(spark, source_dir)
-    return acquisition.channels(live.priced(live.with_signup(live.numbered)))
+    return acquisition.channels(live.priced(live.orders), live.stg_users)
 
 
 def signup_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,35 +36,35 @@ def signup_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def purchase_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buyers by how many purchases they have made."""
-    return repurchase.frequency_distribution(LiveModels.at(spark, source_dir).customers)
+    return repurchase.frequency_distribution(_customers_without_money(spark, source_dir))
 
 
 def purchase_frequency_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """The share of buyers who buy again, and the number of power users."""
-    return repurchase.frequency_summary(LiveModels.at(spark, source_dir).customers)
+    return repurchase.frequency_summary(_customers_without_money(spark, source_dir))
 
 
 def second_purchase_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """The weeks from first to second purchase."""
-    return repurchase.wait_histogram(LiveModels.at(spark, source_dir).customers)
+    return repurchase.wait_histogram(_customers_without_money(spark, source_dir))
 
 
 def second_purchase_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """How soon repeat customers come back."""
-    return repurchase.wait_summary(LiveModels.at(spark, source_dir).customers)
+    return repurchase.wait_summary(_customers_without_money(spark, source_dir))
 
 
 def gap_by_purchase_number(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the wait between purchases shrinks as customers settle in."""
     live = LiveModels.at(spark, source_dir)
-    return repurchase.waits_by_purchase_number(live.numbered)
+    return repurchase.waits_by_purchase_number(live.numbered())
 
 
 def second_purchase_survival(
     spark: SparkSession, source_dir: str, as_of: date = AS_OF
 ) -> DataFrame:
     """Each channel's chance of a second purchase by each day."""
-    return repurchase.repeat_curves(LiveModels.at(spark, source_dir).customers, as_of)
+    return repurchase.repeat_curves(_customers_without_money(spark, source_dir), as_of)
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,14 +92,13 @@ def revenue_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def failed_attempt_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
     """The next purchase after each failed order, to measure payment friction."""
-    attempts = LiveModels.at(spark, source_dir).numbered.select(*journeys.RECOVERY_COLUMNS)
-    return journeys.recoveries(materialize(attempts))
+    attempts = LiveModels.at(spark, source_dir).numbered("order_payment_method")
+    return journeys.recoveries(materialize(attempts.select(*journeys.RECOVERY_COLUMNS)))
 
 
 def double_charge_suspects(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders that look like the same purchase paid twice, for support to review."""
-    live = LiveModels.at(spark, source_dir)
-    return journeys.double_charges(live.orders, live.outline)
+    return journeys.double_charges(LiveModels.at(spark, source_dir).orders)
 
 
 def package_switching(spark: SparkSession, source_dir: str) -> DataFrame:

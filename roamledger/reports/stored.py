@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 
 from roamledger.metrics import dashboards
 from roamledger.plans.lineage import Project
+from roamledger.quality.arrivals import needed_lookbacks
 from roamledger.quality.marts import reconcile
 from roamledger.reports import acquisition, destinations, finance, journeys, repurchase, retention
 
 # Each report's function, followed by the models that it takes.
 REPORTS = {
     "revenue_split": (acquisition.new_versus_returning, "orders_mart"),
-    "channel_breakdown": (acquisition.channels, "orders_mart"),
+    "channel_breakdown": (acquisition.channels, "orders_mart", "stg_users"),
     "signup_funnel": (acquisition.funnel, "orders_mart", "stg_users"),
     "purchase_frequency": (repurchase.frequency_distribution, "customers_mart"),
     "purchase_frequency_summary": (repurchase.frequency_summary, "customers_mart"),
@@ -33,6 +34,7 @@ REPORTS = {
     "order_metrics_cube": (dashboards.acquisition_cube, "orders_mart"),
     "rolling_order_metrics": (dashboards.trailing_metrics, "orders_mart"),
     "payment_group_metrics": (dashboards.payment_mix, "orders_mart", "payment_groups"),
+    "late_arrival_profile": (needed_lookbacks, "order_deliveries"),
     "marts_reconciliation": (reconcile, "orders_mart", "customers_mart", "stg_users"),
 }
 

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roamledger.functions.times import TimeWindow
+from roamledger.operators.reshape import literal_rows
 from roamledger.sources.schemas import SOURCE_COLUMNS, schema_of
+from roamledger.storage.layout import Partitioning
 
 
 class MissingColumnError(ValueError):
@@ -10,7 +13,7 @@ class MissingColumnError(ValueError):
 
 
 def read_source(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Read Parquet with a source's declared schema.
+    """Read Parquet with a source's declared schema, and the columns of its folders if it has any.
 
     Spark would fill a missing column with nulls, so the files' own schema is checked first.
     """
@@ -38,14 +41,36 @@ class Sources:
         self.spark = spark
         self._folder = folder
         self._tables = tables
+        self._with_folders: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            if self._folder is None or name not in SOURCE_COLUMNS:
-                raise KeyError(f"there is no source {name}")
-            self._tables[name] = read_source(self.spark, name, f"{self._folder}/{name}.parquet")
-        return self._tables[name]
+        if name in self._tables:
+            return self._tables[name]
+        return self._read(name).select(*SOURCE_COLUMNS[name])
+
+    def in_window(self, name: str, column: str, window: TimeWindow) -> DataFrame:
+        """The rows whose time lies in a window.
+
+        Spark does not use Parquet's statistics for times without a zone. So a large log should be
+        landed in folders such as ``updated_day=2026-01-01``, of which only the window's are opened.
+        """
+        rows = self._tables[name] if name in self._tables else self._read(name)
+        if (day := Partitioning(column).name) in rows.columns:
+            rows = rows.where(window.touches(f"try_cast({day} AS date)"))
+        return rows.where(window.holds(column)).select(*SOURCE_COLUMNS[name])
 
     def using(self, **tables: DataFrame) -> "Sources":
         """The same sources, with some tables taken from elsewhere."""
         return Sources(self.spark, self._folder, **(self._tables | tables))
+
+    def without(self, *names: str) -> "Sources":
+        """The same sources with some lookup tables empty, so that Spark drops the joins to them."""
+        return self.using(**{name: literal_rows(self.spark, [], schema_of(name)) for name in names})
+
+    def _read(self, name: str) -> DataFrame:
+        if name not in self._with_folders:
+            if self._folder is None or name not in SOURCE_COLUMNS:
+                raise KeyError(f"there is no source {name}")
+            path = f"{self._folder}/{name}.parquet"
+            self._with_folders[name] = read_source(self.spark, name, path)
+        return self._with_folders[name]

@@ -30,6 +30,12 @@ SOURCE_COLUMNS = {
     "rate_extracts": _RATE | _EXTRACT,
     "country_names": {"country_code": "string", "country_name": "string"},
     "country_file_lines": {"line_no": "bigint", "line_text": "string"},
+    "order_deliveries": {
+        "delivery_id": "bigint",
+        "order_ref": "string",
+        "updated_at": "timestamp_ntz",
+        "loaded_at": "timestamp_ntz",
+    },
     "payment_groups": {"payment_method": "string", "payment_group": "string"},
 }
 

@@ -49,5 +49,12 @@ class Folder:
         if self.has(name) or not self.file_system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Move an entry to a new name, which may lie in a subfolder."""
+        target = self._child(new_name)
+        self.file_system.mkdirs(target.getParent())
+        if self.has(new_name) or not self.file_system.rename(self._child(name), target):
+            raise FileExistsError(f"{self.path}/{name} could not be moved to {new_name}")
+
     def _child(self, name: str):
         return self._hadoop.fs.Path(self.hadoop_path, name)

@@ -1,25 +1,27 @@
 """The join behind an upsert: which incoming rows change a table, and what they replace."""
 
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamledger.operators.joins import is_small, narrowed_to, with_keys, without_keys
+from roamledger.operators.joins import broadcast_if_small, with_keys, without_keys
 from roamledger.storage.scratch import Scratch
 
+_PLACE = ("_file", "_row")
+
 
 @dataclass(frozen=True)
 class Rule:
-    """When an incoming row replaces the stored one: SQL on some columns of ``new`` and ``old``.
+    """When an incoming row replaces the stored one: SQL on their ``_new`` and ``_old`` value.
 
-    Only these columns and the key are read from the stored table to find the matches.
+    The ``value`` is computed where each row lies, so only it and the key ever travel.
     """
 
-    sql: str
-    columns: Sequence[str] = ()
+    replaces: str
+    value: str = "0"
 
 
 ALWAYS = Rule("true")
@@ -28,12 +30,17 @@ NEVER = Rule("false")
 
 def greater(column: str) -> Rule:
     """Replace a row only by one with a greater value, such as a later time. Null ranks lowest."""
-    return Rule(f"struct(new.{column}) > struct(old.{column})", [column])
+    return Rule("_new > _old", f"struct({column})")
 
 
 def differs(*columns: str) -> Rule:
     """Replace a row only if one of these columns changes."""
-    return Rule(" OR ".join(f"new.{name} IS DISTINCT FROM old.{name}" for name in columns), columns)
+    return Rule("_new != _old", fingerprint(columns))
+
+
+def fingerprint(columns: Sequence[str]) -> str:
+    """SQL for a 64-bit hash that tells two versions of one row apart, whatever their nulls."""
+    return f"xxhash64({', '.join(f'{name}, isnull({name})' for name in columns)})"
 
 
 class DuplicateKeyError(ValueError):
@@ -47,8 +54,8 @@ class Changes:
     Attributes:
         written: The rows that are added or that replace a stored row.
         count: The number of keys that are added, replaced or deleted.
-        outdated: The key and tracked columns of the stored rows that go, if there are any.
-        stale_partitions: The partitions in which those rows lie.
+        outdated: The key, place and tracked columns of the stored rows that go, if there are any.
+        stale_files: How many of those rows lie in each file.
         base_commit: The state of the table with which the rows were compared; 0 if it had none.
     """
 
@@ -56,7 +63,7 @@ class Changes:
     written: DataFrame
     count: int
     outdated: DataFrame | None = None
-    stale_partitions: frozenset[str] = frozenset()
+    stale_files: Mapping[str, int] = field(default_factory=dict)
     base_commit: int = 0
 
     def applied_to(self, stored: DataFrame) -> DataFrame:
@@ -87,40 +94,35 @@ def find_changes(
     scratch: Scratch,
     *,
     key: Sequence[str],
-    partition: str,
     rule: Rule,
     scope: DataFrame | None,
     track: Sequence[str],
 ) -> Changes:
     """Match saved incoming rows with stored ones by key, where null equals null.
 
+    The stored rows come with their place, as ``_file`` and ``_row``.
     Columns that only ``incoming`` has are appended. Those that it lacks keep their stored values.
     """
     arrived = all_new(incoming, key).count
-    dropped = [name for name in stored.columns if name not in incoming.columns]
+    dropped = [name for name in stored.columns if name not in (*incoming.columns, *_PLACE)]
     old = _with_columns_of(stored, incoming)
     as_key = f"{_as_one(key)} AS _key"
-    new = incoming.selectExpr(as_key, "true AS _arrived", *rule.columns).alias("new")
-    fits = is_small(new)
+    new = incoming.selectExpr(as_key, "true AS _arrived", f"{rule.value} AS _new")
+    remembered = [*dict.fromkeys([*key, *track, *dropped]), *_PLACE]
+    scoped = [name for name in (scope.columns if scope else ()) if name not in remembered]
+    old = old.selectExpr(*remembered, *scoped, as_key, f"{rule.value} AS _old")
     if scope is not None:
         old = with_keys(old, scope)
-    elif not fits:
-        old = narrowed_to(old, incoming.selectExpr(*key))
 
     fate = f"""CASE WHEN _arrived IS NULL THEN 'deleted'
-                    WHEN {rule.sql} THEN 'replaced' ELSE 'kept' END AS _fate"""
-    remembered = (f"old.{name}" for name in dict.fromkeys([*key, *track, *dropped]))
-    matches = scratch.save(
-        old.selectExpr("*", as_key, f"{partition} AS _partition")
-        .alias("old")
-        .join(F.broadcast(new) if fits else new, "_key", "inner" if scope is None else "left")
-        .selectExpr(*remembered, "_partition", fate)
-    )
-    fates, stale = Counter(), set()
-    for value, outcome, rows in matches.groupBy("_partition", "_fate").count().collect():
+                    WHEN {rule.replaces} THEN 'replaced' ELSE 'kept' END AS _fate"""
+    matched = old.join(broadcast_if_small(new), "_key", "inner" if scope is None else "left")
+    matches = scratch.save(matched.selectExpr(*remembered, fate))
+    fates, stale = Counter(), Counter()
+    for file, outcome, rows in matches.groupBy("_file", "_fate").count().collect():
         fates[outcome] += rows
         if outcome != "kept":
-            stale.add(value)
+            stale[file] += rows
 
     written = incoming
     if fates["kept"]:
@@ -130,7 +132,7 @@ def find_changes(
         written = written.selectExpr("*", as_key).join(former, "_key", "left").drop("_key")
     outdated = matches.where("_fate != 'kept'") if stale else None
     count = arrived - fates["kept"] + fates["deleted"]
-    return Changes(key, written, count, outdated, frozenset(stale))
+    return Changes(key, written, count, outdated, stale)
 
 
 def _as_one(key: Sequence[str]) -> str:

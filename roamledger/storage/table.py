@@ -1,13 +1,13 @@
 """Partitioned Parquet tables that take keyed upserts.
 
 Spark has no MERGE for plain Parquet, and overwriting partitions in place can be stopped halfway.
-So every write goes to a new folder, and a small commit file then names the partition folders
-that make up the table::
+So every write goes to a new folder, and a small commit file then names the parts that make up the
+table: partition folders, or the files that are left of one after others have been rewritten::
 
     orders_enriched/
         _commits/00000002.json
-        load-00000001-4f2a91c0/order_created_day=2025-11-30/part-....parquet
-        load-00000002-b81d07e3/order_created_day=2025-12-01/part-....parquet
+        load=00000001-4f2a91c0/order_created_day=2025-11-30/part-....parquet
+        load=00000002-b81d07e3/order_created_day=2025-12-01/part-....parquet
 
 A job that stops before its commit file leaves the table as it was. No file is ever changed, so
 a DataFrame that was read earlier stays valid, and Spark can always recompute a lost task.
@@ -15,23 +15,28 @@ a DataFrame that was read earlier stays valid, and Spark can always recompute a
 
 import json
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from posixpath import dirname
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from roamledger.functions.times import TimeWindow
+from roamledger.operators.joins import with_keys
+from roamledger.operators.reshape import literal_rows
 from roamledger.session import overriding, shuffle_width
 from roamledger.storage.files import Folder
 from roamledger.storage.layout import Layout, Partitioning
 from roamledger.storage.merge import NEVER, Changes, Rule, all_new, differs, find_changes
 from roamledger.storage.scratch import Scratch
 
-MAX_FOLDERS_PER_PARTITION = 32
+MAX_PARTS_PER_PARTITION = 32
+# Files are rewritten in batches that lose about this many rows, whose places are broadcast.
+ROWS_PER_REWRITE = 2_000_000
 
 # Opening files dominates small partitioned writes, so they should still use every core.
 _WIDE_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -40,10 +45,15 @@ _MIN_WRITE_PARTITIONS = 256
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def _partition_of(folder: str) -> str:
+def _partition_of(part: str) -> str:
+    folder = [*part.split("/"), ""][1]
     return unquote(folder.partition("=")[2])
 
 
+def _part_of(file_uri: str) -> str:
+    return unquote(file_uri[file_uri.rindex("/load=") + 1 :])
+
+
 def _commit_file(number: int) -> str:
     return f"{number:08d}.json"
 
@@ -56,16 +66,16 @@ class Commit:
     description: str
     schema: StructType
     partitioning: Partitioning | None
-    folders: Sequence[str]
+    parts: Sequence[str]
 
-    def folders_where(self, wanted: Callable[[str], bool]) -> list[str]:
-        """The folders whose partition value is wanted; it is empty text without partitioning."""
-        return [folder for folder in self.folders if wanted(_partition_of(folder))]
+    def parts_where(self, wanted: Callable[[str], bool]) -> list[str]:
+        """The parts whose partition value is wanted; it is empty text without partitioning."""
+        return [part for part in self.parts if wanted(_partition_of(part))]
 
     def fragmented_partitions(self) -> set[str]:
-        """The partitions that many small appends have spread over too many folders."""
-        pieces = Counter(map(_partition_of, self.folders))
-        return {value for value, count in pieces.items() if count >= MAX_FOLDERS_PER_PARTITION}
+        """The partitions that many small appends have spread over too many parts."""
+        pieces = Counter(map(_partition_of, self.parts))
+        return {value for value, count in pieces.items() if count >= MAX_PARTS_PER_PARTITION}
 
     def to_json(self) -> str:
         """The text of the commit file."""
@@ -113,19 +123,27 @@ class Table:
             self._last_commit = Commit.from_json(self._commits.read_text(_commit_file(number)))
         return self._last_commit
 
-    def read(self, window: TimeWindow | None = None) -> DataFrame:
-        """All rows, or those whose partitioning time is in a window; other folders stay shut."""
+    def read(self, window: TimeWindow | None = None, with_folder: bool = False) -> DataFrame:
+        """All rows, or those whose partitioning time is in a window; other folders stay shut.
+
+        ``with_folder`` adds the folder's value as text, in a column such as ``created_day``, on
+        which Spark prunes by itself.
+        """
         commit = self.commit()
+        parts, folder = commit.parts, commit.partitioning.name if with_folder else None
         if window is None:
-            return self._scan(commit.schema, commit.folders)
-        folders = commit.folders_where(lambda value: commit.partitioning.overlaps(value, window))
-        return self._scan(commit.schema, folders).where(window.holds(commit.partitioning.column))
+            return self._scan(commit.schema, parts, folder)
+        parts = commit.parts_where(lambda value: commit.partitioning.overlaps(value, window))
+        rows = self._scan(commit.schema, parts, folder)
+        return rows.where(window.holds(commit.partitioning.column))
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions into which ``rows`` would fall."""
-        commit = self.commit()
-        values = set(rows.selectExpr(f"collect_set({commit.partitioning.sql})").first()[0])
-        return self._scan(commit.schema, commit.folders_where(values.__contains__))
+        return self._scan(self.commit().schema, self._parts_near(rows))
+
+    def fetch(self, sought: DataFrame) -> DataFrame:
+        """The whole stored rows for some saved rows that have their key and partitioning column."""
+        return with_keys(self.read_partitions_of(sought), sought.selectExpr(*self.layout.key))
 
     def replace(self, rows: DataFrame) -> "Table":
         """Make ``rows`` the whole table."""
@@ -133,11 +151,16 @@ class Table:
         return self
 
     def upsert(
-        self, rows: DataFrame, *, when: Rule | None = None, scope: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        *,
+        when: Rule | None = None,
+        scope: DataFrame | None = None,
+        near: DataFrame | None = None,
     ) -> int:
         """Merge ``rows`` by key and return how many changed. See :meth:`changes` for options."""
         with Scratch(self.spark) as scratch:
-            changes = self.changes(rows, scratch, when=when, scope=scope)
+            changes = self.changes(rows, scratch, when=when, scope=scope, near=near)
             self.apply(changes)
             return changes.count
 
@@ -152,14 +175,19 @@ class Table:
         *,
         when: Rule | None = None,
         scope: DataFrame | None = None,
+        near: DataFrame | None = None,
         track: Sequence[str] = (),
     ) -> Changes:
         """Work out what merging ``rows`` would change, without changing it.
 
+        Only the key is read from the whole table, and not even that if it decides a row's folder.
+        Other columns are read from the files that hold a match.
+
         Args:
             when: The rule for replacing a stored row; by default, that some column differs.
             scope: Values of some columns that mark all the stored rows for which ``rows`` stands
                 in. Those whose key doesn't come again are deleted; no other row is looked at.
+            near: Rows that fall into all the partitions in which a match can lie.
             track: Columns whose former values :meth:`Changes.affected` will be asked for.
         """
         rows, key = scratch.save(rows), self.layout.key
@@ -168,14 +196,14 @@ class Table:
         commit = self.commit()
         partitioning = commit.partitioning
         sought = rows.selectExpr(*key) if scope is None else scope
-        # Unless the key decides a row's folder, its stored version may be in any folder.
-        pinned = partitioning is not None and partitioning.column in sought.columns
+        if partitioning is not None and partitioning.column in sought.columns:
+            near = near or sought
+        parts = self._files_holding(sought) if near is None else self._parts_near(near)
         found = find_changes(
-            self.read_partitions_of(sought) if pinned else self.read(),
+            self._scan_with_places(commit.schema, parts),
             rows,
             scratch,
             key=key,
-            partition=partitioning.sql if partitioning else "''",
             rule=when or differs(*rows.columns),
             scope=scope,
             track=track,
@@ -191,27 +219,72 @@ class Table:
     def apply(self, changes: Changes) -> None:
         """Publish the changes, unless another job has written the table since they were found.
 
-        A partition is rewritten only if it loses or replaces a row, or has become fragmented.
+        A file is rewritten only if it loses a row, and its other rows are copied without a shuffle.
+        A partition that has become fragmented is gathered up whole.
         """
         if self._current_number() != changes.base_commit:
             raise FileExistsError(f"{self.path} was written by another job; merge again")
         if not changes.base_commit:
             self._publish(1, changes.written, self.layout.partitioning, kept=[])
             return
-        commit = self.commit()
-        if changes.count or set(changes.written.columns) - set(commit.schema.names):
-            rewritten = changes.stale_partitions | commit.fragmented_partitions()
-            stale = commit.folders_where(lambda value: value in rewritten)
-            kept = commit.folders_where(lambda value: value not in rewritten)
-            rows = changes.applied_to(self._scan(commit.schema, stale))
-            self._publish(changes.base_commit + 1, rows, commit.partitioning, kept)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders of earlier states, which a retention job may remove once nobody reads them."""
+        commit, number = self.commit(), changes.base_commit + 1
+        if not (changes.count or set(changes.written.columns) - set(commit.schema.names)):
+            return
+        fragmented = commit.fragmented_partitions()
+        stale = [f for f in changes.stale_files if _partition_of(_part_of(f)) not in fragmented]
+        kept = self._parts_without(commit.parts_where(lambda day: day not in fragmented), stale)
+        for rows in self._survivors(changes, stale):
+            kept += self._write(rows, commit.partitioning, number, rebalance=False)
+        gathered = self._scan(commit.schema, commit.parts_where(fragmented.__contains__))
+        self._publish(number, changes.applied_to(gathered), commit.partitioning, kept)
+
+    def superseded_files(self) -> list[str]:
+        """Files of earlier states, which a retention job may remove once nobody reads them."""
         commits = [Commit.from_json(self._commits.read_text(n)) for n in self._commits.names()]
-        earlier = {folder for commit in commits[:-1] for folder in commit.folders}
-        current = {folder for commit in commits[-1:] for folder in commit.folders}
-        return [f"{self.path}/{folder}" for folder in sorted(earlier - current)]
+        loads = {part.partition("/")[0] for commit in commits[:-1] for part in commit.parts}
+        present = loads.intersection(Folder(self.spark, self.path).names())
+        paths = [f"{self.path}/{name}" for name in present]
+        if not paths:
+            return []
+        reader = self.spark.read.schema(commits[-1].schema).option("recursiveFileLookup", "true")
+        current = self._scan(commits[-1].schema, commits[-1].parts)
+        return sorted(set(reader.parquet(*paths).inputFiles()) - set(current.inputFiles()))
+
+    def _parts_near(self, rows: DataFrame) -> list[str]:
+        commit = self.commit()
+        if commit.partitioning is None:
+            return list(commit.parts)
+        values = set(rows.selectExpr(f"collect_set({commit.partitioning.sql})").first()[0])
+        return commit.parts_where(values.__contains__)
+
+    def _files_holding(self, sought: DataFrame) -> list[str]:
+        commit = self.commit()
+        keys = self._scan_with_places(commit.schema, commit.parts).select(*sought.columns, "_file")
+        files = with_keys(keys, sought).select("_file").distinct().collect()
+        return sorted(_part_of(uri) for (uri,) in files)
+
+    def _parts_without(self, parts: list[str], file_uris: Sequence[str]) -> list[str]:
+        """The parts that are left without some files, whose folders go by their other files."""
+        gone = set(map(_part_of, file_uris))
+        broken = set(map(dirname, gone)).intersection(parts)
+        files = map(_part_of, self._scan(self.commit().schema, sorted(broken)).inputFiles())
+        return [part for part in [*parts, *files] if part not in gone and part not in broken]
+
+    def _survivors(self, changes: Changes, file_uris: Sequence[str]) -> Iterator[DataFrame]:
+        """The rows that stay in stale files, in batches of bounded :data:`ROWS_PER_REWRITE`."""
+        batches: dict[int, list[str]] = {}
+        lost = 0
+        for uri in sorted(file_uris, key=lambda uri: _partition_of(_part_of(uri))):
+            batches.setdefault(lost // ROWS_PER_REWRITE, []).append(uri)
+            lost += changes.stale_files[uri]
+        schema, place = self.commit().schema, F.expr("struct(xxhash64(_file), _row)")
+        for batch in batches.values():
+            outdated = changes.outdated.join(
+                F.broadcast(literal_rows(self.spark, zip(batch), "_file string")), "_file"
+            )
+            stored = self._scan_with_places(schema, [*map(_part_of, batch)])
+            places = F.broadcast(outdated.select(place.alias("_place")))
+            yield stored.join(places, place == F.col("_place"), "left_anti").select(*schema.names)
 
     def _current_number(self) -> int:
         if self._last_commit is None:
@@ -223,42 +296,54 @@ class Table:
             number += 1
         return number
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return self.spark.range(0).limit(0).select().to(schema)
-        if self._last_scan is None or self._last_scan[0] != (schema, folders):
+    def _scan(
+        self, schema: StructType, parts: Sequence[str], folder: str | None = None
+    ) -> DataFrame:
+        if folder:
+            schema = StructType([*schema, StructField(folder, StringType())])
+        if not parts:
+            return self.spark.range(1).where("false").select().to(schema)
+        if self._last_scan is None or self._last_scan[0] != (schema, parts):
+            reader = self.spark.read.schema(schema)
+            if folder:
+                reader = reader.option("basePath", self.path)
             # Spark would otherwise start one listing task for each folder.
             cores = self.spark.sparkContext.defaultParallelism
             with overriding(self.spark, {_LISTING_TASKS: cores}):
-                paths = (f"{self.path}/{folder}" for folder in folders)
-                self._last_scan = (schema, folders), self.spark.read.schema(schema).parquet(*paths)
+                rows = reader.parquet(*(f"{self.path}/{part}" for part in parts))
+            self._last_scan = (schema, parts), rows.select(*schema.names) if folder else rows
         return self._last_scan[1]
 
+    def _scan_with_places(self, schema: StructType, parts: Sequence[str]) -> DataFrame:
+        file, row = ("_metadata.file_path", "_metadata.row_index") if parts else ("''", "0L")
+        return self._scan(schema, parts).selectExpr("*", f"{file} AS _file", f"{row} AS _row")
+
     def _publish(
         self, number: int, rows: DataFrame, partitioning: Partitioning | None, kept: Sequence[str]
     ) -> None:
-        written = self._write(rows, partitioning, f"load-{number:08d}-{uuid4().hex[:8]}")
+        written = self._write(rows, partitioning, number, rebalance=True)
         schema = StructType([self._documented(field) for field in rows.schema])
         commit = Commit(number, self._description, schema, partitioning, [*kept, *written])
         self._commits.create(_commit_file(number), commit.to_json().encode())
         self._last_commit = commit
 
-    def _write(self, rows: DataFrame, partitioning: Partitioning | None, load: str) -> list[str]:
+    def _write(
+        self, rows: DataFrame, partitioning: Partitioning | None, number: int, rebalance: bool
+    ) -> list[str]:
+        load = f"load={number:08d}-{uuid4().hex[:8]}"
         path = f"{self.path}/{load}"
         order = self.layout.cluster_by or self.layout.key
         if partitioning is None:
             rows.sortWithinPartitions(*order).write.parquet(path)
             return [load]
-        # Rebalancing gives a small partition one file and spreads a huge one over many tasks.
-        width = max(shuffle_width(self.spark), _MIN_WRITE_PARTITIONS)
+        rows = rows.withColumn(partitioning.name, F.expr(partitioning.sql))
+        if rebalance:
+            # This gives a small partition one file and spreads a huge one over many tasks.
+            width = max(shuffle_width(self.spark), _MIN_WRITE_PARTITIONS)
+            rows = rows.hint("rebalance", width, partitioning.name)
         with overriding(rows.sparkSession, _WIDE_WRITE):
-            (
-                rows.withColumn(partitioning.name, F.expr(partitioning.sql))
-                .hint("rebalance", width, partitioning.name)
-                .sortWithinPartitions(partitioning.name, *order)
-                .write.partitionBy(partitioning.name)
-                .parquet(path)
-            )
+            ordered = rows.sortWithinPartitions(partitioning.name, *order)
+            ordered.write.partitionBy(partitioning.name).parquet(path)
         return [f"{load}/{name}" for name in Folder(self.spark, path).names()]
 
     def _documented(self, field: StructField) -> StructField:

@@ -1,16 +1,15 @@
 """Watching for trouble at checkout as attempts arrive."""
 
-from datetime import datetime
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.functions.columns import named
-from roamledger.functions.times import TimeWindow
 from roamledger.models.staging import stage_orders
-from roamledger.operators.joins import lookup, with_keys
+from roamledger.operators.joins import with_keys
 from roamledger.plans.warehouse import Warehouse
-from roamledger.storage.merge import greater
+from roamledger.storage.merge import Changes, greater
 from roamledger.storage.scratch import Scratch
 from roamledger.storage.table import Table
 from roamledger.streaming.job import StreamJob
@@ -58,38 +57,60 @@ def _in_windows(changes: DataFrame) -> DataFrame:
 def keep_checkout_sessions(warehouse: Warehouse, raw_orders: DataFrame) -> StreamJob:
     """Keep each user's sessions, of which a late attempt may join two.
 
-    A batch regroups its users' attempts from the first session that it can reach. The partitions
-    before that are not opened.
+    Only attempts that are new or have newly failed count, so a late refund opens no session folder,
+    and only the days around them are read. The sessions are written before the attempts, so that a
+    repeated batch finds the same work.
     """
     attempts, sessions = map(warehouse.table, ("checkout_attempts", "checkout_sessions"))
     key = attempts.layout.key
-    changes = stage_orders(raw_orders).dropna(subset=key).select(*key, "is_failed")
+    status_changes = stage_orders(raw_orders).dropna(subset=key).select(*key, "is_failed")
 
     def merge(batch: DataFrame) -> None:
         arrived = batch.groupBy(*key).agg(*named(has_failed="count_if(is_failed) > 0"))
-        attempts.upsert(arrived, when=greater("has_failed"))
-        if not sessions.exists():
-            sessions.replace(checkout_sessions(attempts.read()))
-            return
         with Scratch(warehouse.spark) as scratch:
-            reach = batch.selectExpr("user_id", f"created_at - INTERVAL {SESSION_GAP} AS since")
-            reopened = scratch.save(_rows_since(sessions, reach, scratch))
-            starts = reach.union(reopened.select("user_id", "session_start"))
-            regrouped = checkout_sessions(_rows_since(attempts, starts, scratch))
-            sessions.upsert(regrouped, scope=reopened.select("user_id", "session_end"))
-
-    return StreamJob(warehouse, "checkout_sessions", changes, merge)
-
-
-def _rows_since(table: Table, times: DataFrame, scratch: Scratch) -> DataFrame:
-    """The rows of some users whose partitioning time is at or after their earliest ``since``."""
-    users = scratch.save(times.groupBy("user_id").agg(*named(since="min(since)")))
-    earliest = users.selectExpr("min(since)").first()[0] or datetime.max
-    recent = table.read(TimeWindow(earliest, datetime.max))
-    moment = table.layout.partitioning.column
-    return lookup(
-        recent, users, "user_id", spread_by=moment, how="left_semi", where=f"{moment} >= since"
+            changes = attempts.changes(arrived, scratch, when=greater("has_failed"))
+            if not (sessions.exists() and attempts.exists()):
+                sessions.replace(checkout_sessions(attempts.preview(changes)))
+            elif changes.count:
+                grown = _sessions_around(attempts, changes, scratch)
+                sessions.upsert(grown, scope=scratch.save(_absorbed(sessions, grown)))
+            attempts.apply(changes)
+
+    return StreamJob(warehouse, "checkout_sessions", status_changes, merge)
+
+
+def _sessions_around(attempts: Table, changes: Changes, scratch: Scratch) -> DataFrame:
+    """The whole sessions on the days of the changed attempts, from as few days as will do.
+
+    A session that is shorter than the days read on both sides of it cannot go on beyond them.
+    """
+    changed = scratch.save(
+        changes.written.selectExpr("user_id", "date(created_at) AS day").distinct()
     )
+    for reach in (2**doublings for doublings in count()):
+        days = changed.withColumn("day", F.expr(f"explode(sequence(day - {reach}, day + {reach}))"))
+        days = scratch.save(days.distinct())
+        nearby = attempts.preview(changes, near=days.selectExpr("day AS created_at"))
+        nearby = with_keys(nearby.withColumn("day", F.to_date("created_at")), days)
+        found = checkout_sessions(nearby)
+        grown = scratch.save(with_keys(_by_day(found), changed).drop("day").distinct())
+        too_long = f"session_end + INTERVAL {SESSION_GAP} >= session_start + INTERVAL {reach} DAYS"
+        if grown.where(too_long).isEmpty():
+            return grown
+
+
+def _absorbed(sessions: Table, grown: DataFrame) -> DataFrame:
+    """The user and end of the stored sessions within the ``grown`` ones, for none ever shrinks."""
+    spans = _by_day(grown).withColumnsRenamed({"session_start": "low", "session_end": "high"})
+    stored = sessions.read_partitions_of(spans.selectExpr("day AS session_end"))
+    ends = stored.selectExpr("user_id", "date(session_end) AS day", "session_end")
+    within = ends.join(spans, ["user_id", "day"]).where("session_end BETWEEN low AND high")
+    return within.select("user_id", "session_end")
+
+
+def _by_day(sessions: DataFrame) -> DataFrame:
+    days = "explode(sequence(date(session_start), date(session_end)))"
+    return sessions.withColumn("day", F.expr(days))
 
 
 def checkout_sessions(attempts: DataFrame) -> DataFrame:

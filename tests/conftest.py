@@ -11,6 +11,11 @@ from roamledger.session import BROADCAST_LIMIT_BYTES, MIN_SLICE_ROWS, get_sessio
 from roamledger.sources.raw import Sources
 from tests.shop import write_awkward_shop
 
+UNLOGGED_EVENTS = ",".join(
+    f"SparkListener{event}"
+    for event in ("JobStart", "StageSubmitted", "StageCompleted", "TaskStart", "TaskEnd")
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,6 +27,13 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
+            # The plans that jobs run are read back from this log.
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": UNLOGGED_EVENTS,
+            "spark.sql.ui.explainMode": "simple",
             # No result may depend on the session's zone, so the tests use one with summer time.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
@@ -34,6 +46,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

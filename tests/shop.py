@@ -93,6 +93,10 @@ def write_awkward_shop(folder, seed=7):
         "user_extracts": _awkward_user_extracts(rng, users),
         "country_file_lines": list(enumerate(COUNTRY_LINES, start=1)),
     }
+    tables["order_deliveries"] = [
+        (number, row["order_id"], row["updated_at"], _moment(rng) + timedelta(hours=2))
+        for number, row in enumerate(tables["raw_orders"])
+    ]
     for name, rows in tables.items():
         write_source(folder / f"{name}.parquet", name, rows)
 

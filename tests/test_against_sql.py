@@ -12,6 +12,7 @@ from roamledger.plans import queries as plans
 from roamledger.quality import queries as quality
 from roamledger.reports import queries as reports
 from tests.compare import assert_same_rows, physical_plan, run_sql
+from tests.work import nodes, recorded_plans
 
 QUERIES = {
     name: function
@@ -25,11 +26,17 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPyth
 
 @pytest.fixture(scope="module")
 def awkward_results(request, spark, shop_dir):
-    """The selected queries, run side by side, since on so few rows each mostly waits for Spark."""
+    """The selected queries, run side by side, since on so few rows each mostly waits for Spark.
+
+    Every plan that they run on the way is guarded too, since a stored result is a bare scan.
+    """
     tests = (item for item in request.session.items if "awkward_results" in item.fixturenames)
     names = [item.callspec.params["name"] for item in tests]
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(QUERIES[name], spark, shop_dir) for name in reversed(names)}
+    with recorded_plans(spark) as ran, ThreadPoolExecutor(4) as pool:
+        results = {name: pool.submit(QUERIES[name], spark, shop_dir) for name in reversed(names)}
+    used = " ".join({node["nodeName"] for node in nodes(ran)})
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in used]
+    return results
 
 
 @pytest.mark.parametrize("name", QUERIES)

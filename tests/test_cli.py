@@ -1,5 +1,7 @@
 """The command line, on one warehouse that it builds itself."""
 
+import shlex
+
 import pytest
 
 from roamledger.cli import main
@@ -22,7 +24,7 @@ def built(spark, shop_dir, tmp_path_factory):
 @pytest.fixture
 def run(spark, shop_dir, built):
     def run(command, root=built.warehouse.root):
-        return main(["--sources", shop_dir, "--warehouse", root, *command.split()], spark)
+        return main(["--sources", shop_dir, "--warehouse", root, *shlex.split(command)], spark)
 
     return run
 
@@ -42,12 +44,21 @@ def test_reports_from_the_stored_marts(built, shop_dir, name):
     assert_same_rows(run_report(built, name), run_sql(shop_dir, name))
 
 
+def test_a_build_stores_orders_and_customers_by_day(built, run, capsys):
+    folders = {"orders_numbered": "order_created_day", "customers_mart": "signup_day"}
+    for name, folder in folders.items():
+        assert all(f"/{folder}=" in file for file in built[name].inputFiles())
+    assert run("sql 'SELECT max(signup_day) FROM marts_customers_mart'") == 0
+    assert "signup_day" in capsys.readouterr().out
+
+
 def test_the_exit_status_tells_of_errors(run):
     assert run("test --select stg_users raw_users") == 0
     assert run("test --select stg_orders --offenders") == 1
     assert run("freshness --at 2026-01-02") == 0
     assert run("freshness --at 2026-02-01") == 1
     assert run("refresh --select orders_mart") == run("metrics orders_mart profit") == 2
+    assert run("metrics orders_mart --by order_status__month") == 2
 
 
 def test_results_are_shown_or_written(spark, run, tmp_path, capsys):
@@ -66,6 +77,8 @@ def test_a_loaded_country_file_feeds_later_runs(run, warehouse, tmp_path):
     names = warehouse.read("orders_enriched").select("order_card_country_name").distinct()
     assert values(names) == [(None,), ("Zenda",)]
     assert not warehouse.table("orders_numbered").exists()
+    assert run("build", warehouse.root) == 0
+    assert values(warehouse.read("country_names")) == [("ZZ", "Zenda")]
 
 
 def test_the_days_commands_in_their_order(spark, run, warehouse, shop_dir):

@@ -5,14 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from roamledger.operators.joins import (
-    estimated_bytes,
-    is_small,
-    lookup,
-    narrowed_to,
-    with_keys,
-    without_keys,
-)
+from roamledger.operators.joins import estimated_bytes, is_small, lookup, with_keys, without_keys
 from roamledger.operators.ranking import latest_by_key
 from roamledger.operators.reshape import literal_rows
 from roamledger.operators.sequence import count_before, following, previous, smallest, with_running
@@ -147,13 +140,11 @@ def test_many_rows_are_not_small_however_well_they_compress(spark):
         assert not is_small(rows)
 
 
-def test_narrowing_keeps_every_match_and_few_other_rows(spark, as_if_huge):
-    rows = spark.range(100_000).selectExpr("id", "nullif(string(id), '0') AS key")
-    narrowed = narrowed_to(rows, rows.where("id < 1000").select("key"))
-    matches, total = narrowed.selectExpr("count_if(id < 1000)", "count(*)").first()
-    assert matches == 1000
-    assert total < 3000
-    assert physical_plan(narrowed).count("Exchange hashpartitioning") == 1
+def test_few_long_values_are_not_small_however_well_they_compress(spark):
+    with overriding(spark, {BROADCAST_LIMIT_BYTES: 2**16}):
+        rows = materialize(spark.range(100, numPartitions=1).selectExpr("repeat('x', 2000) AS key"))
+        assert estimated_bytes(rows) < 2**16
+        assert not is_small(rows)
 
 
 def test_key_matching_takes_null_as_a_value(spark):

@@ -7,14 +7,16 @@ import pytest
 
 from roamledger.functions.times import TimeWindow
 from roamledger.models.live import LiveModels
-from roamledger.plans.build import build_with_gates
-from roamledger.plans.corrections import backfill, reprice
+from roamledger.plans.corrections import backfill, carry_dimensions, reprice
+from roamledger.plans.gates import build_with_gates, refresh_with_gates
 from roamledger.plans.intake import screen_orders
 from roamledger.plans.lineage import STORED_MODELS, Project, tables_behind
+from roamledger.plans.published import MartReader
+from roamledger.plans.queries import daily_refresh_with_test_gates
 from roamledger.plans.refresh import refresh
 from roamledger.storage.table import Table
 from tests.compare import assert_same_rows, values
-from tests.shop import change, source, sources_of
+from tests.shop import COUNTRIES, RATES, change, source, sources_of, user, write_source
 
 JANUARY = TimeWindow(date(2025, 1, 1), date(2025, 2, 1))
 FEBRUARY = TimeWindow(date(2025, 2, 1), date(2025, 3, 1))
@@ -145,12 +147,64 @@ def test_the_quarantine_keeps_raw_values_and_accepts_a_repeat_once(spark, wareho
 
 
 def test_an_export_replaces_only_its_own_day(spark, warehouse):
-    def export(day, user_id):
+    for day, user_id in [(1, "a"), (2, "b"), (2, "c")]:
         rows = spark.sql(f"SELECT '{user_id}' AS user_id")
-        return warehouse.export("reengagement_audience", date(2026, 1, day), rows)
+        warehouse.export("audience", date(2026, 1, day), rows)
+    everything_below = spark.read.option("recursiveFileLookup", "true")
+    for day, user_id in [(1, "a"), (2, "c")]:
+        folder = f"{warehouse.root}/exports/audience/2026-01-0{day}"
+        assert values(everything_below.parquet(folder)) == [(user_id,)]
+
+
+def test_carrying_dimensions_spares_the_other_tables_and_can_be_repeated(spark, warehouse):
+    log = [change("a"), change("b", user_id="2")]
+    refresh(Project(sources_of(spark, log), warehouse))
+    project = Project(sources_of(spark, log, [user("1", platform="Web"), user("3")]), warehouse)
+    assert carry_dimensions(project) == 2 + 2 + 3
+    assert_equals_a_rebuild(project)
+    assert carry_dimensions(project) == 0
+    assert list(commits(project).values()) == [1, 2, 2, 1, 2]
+
+
+def test_an_error_in_a_daily_run_leaves_the_children_as_published(spark, warehouse):
+    log = [change("a"), change("b", created="2025-02-01", amount=-1.0)]
+    project, reader = Project(sources_of(spark, log), warehouse), MartReader(spark, warehouse.root)
+
+    def has_errors(known, window):
+        return refresh_with_gates(Project(sources_of(spark, known), warehouse), window).has_errors
+
+    assert not has_errors(log[:1], JANUARY)
+    assert has_errors(log, FEBRUARY)
+    assert list(commits(project).values()) == [2, 2, 1, 1, 1]
+    assert values(reader.table("marts.orders_mart"), "order_id") == [("a",)]
+
+    mended = [*log, change("b", created="2025-02-01", updated="2025-02-02")]
+    assert not has_errors(mended, FEBRUARY)
+    assert values(reader.table("marts.orders_mart"), "order_id") == [("a",), ("b",)]
 
-    first_day = export(1, "a")
-    export(2, "b")
-    assert values(export(2, "c")) == [("c",)]
-    assert values(first_day) == [("a",)]
-    assert "/2026-01-01/" in first_day.inputFiles()[0]
+
+def test_screening_keeps_the_gates_open_until_a_missing_user_is_admitted(spark, tmp_path):
+    log = [
+        change("a"),
+        change("nobody's", user_id="None"),
+        change("b", created="2025-11-05"),
+        change("b", "pending", "2025-11-05", updated="2025-11-06"),
+        change("admitted", created="2025-12-05", user_id="None"),
+        change("twice bad", created="2025-12-05", user_id="None", amount=-1.0),
+    ]
+    users = [user("1"), user("2", "2025-12-20")]
+    tables = {"raw_orders": log * 2, "raw_users": users, "raw_exchange_rates": RATES}
+    for name, rows in (tables | {"country_names": COUNTRIES}).items():
+        write_source(tmp_path / f"{name}.parquet", name, rows)
+    report = values(daily_refresh_with_test_gates(spark, str(tmp_path)))
+    assert [row[2] for row in report[:24]] == ["pass"] * 24
+    assert [row[1:] for row in report[24:] if "rates" not in row[1] and "users" not in row[1]] == [
+        ("customer_order_totals", "skipped", None, 1, 2),
+        ("customers_mart", "skipped", None, 2, 2),
+        ("orders_enriched", "skipped", None, 2, 2),
+        ("orders_latest_status", "error", 1, 3, 3),
+        ("orders_mart", "skipped", None, 2, 2),
+        ("orders_numbered", "skipped", None, 2, 2),
+        ("raw_orders", "pass", 0, 3, None),
+        ("stg_orders", "warn", 1, 3, None),
+    ]

@@ -7,8 +7,7 @@ import pytest
 
 from roamledger.functions.times import TimeWindow
 from roamledger.sources.country_file import parse_country_lines, read_lines
-from roamledger.sources.raw import MissingColumnError, Sources, read_source
-from roamledger.sources.windows import rows_in_window
+from roamledger.sources.raw import MissingColumnError, Sources
 from tests.compare import values
 from tests.shop import COUNTRY_LINES, change, source, write_source
 
@@ -49,24 +48,18 @@ def test_any_field_survives_a_trip_through_the_country_file(spark):
     assert dict(values(countries)) == {code: name or None for code, name in entries.items()}
 
 
-def test_a_window_is_read_from_only_the_files_that_hold_it(spark, tmp_path):
-    files = {
-        "old": [change("a", created="2025-01-01")],
-        "due": [change("b", created="2025-01-02"), change("c", created=None)],
-        "late": [change("d", created="2025-01-03"), change("e", created="2025-01-02 12:00")],
-    }
-    for name, rows in files.items():
-        write_source(tmp_path / f"{name}.parquet", "raw_orders", rows)
-    log = read_source(spark, "raw_orders", str(tmp_path))
-
-    def day_before(rows, day):
-        window = TimeWindow.day_before(date(2025, 1, day))
-        return rows_in_window(rows, "updated_at", window, prune_from_bytes=0)
-
-    found, nothing = day_before(log, 3), day_before(log, 9)
-    # Deliberately corrupted for the test: the scan would fail if it opened this file.
-    (tmp_path / "old.parquet").write_bytes(b"not Parquet")
-    assert values(found, "order_id") == [("b",), ("e",)]
-    assert found.columns == log.columns
-    assert nothing.isEmpty()
-    assert values(day_before(source(spark, "raw_orders", files["due"]), 3), "order_id") == [("b",)]
+def test_a_window_of_a_log_landed_by_day_opens_only_its_folders(spark, tmp_path):
+    log = [change(day, created=f"2025-01-0{day} 12:00") for day in "123"]
+    files = [tmp_path / f"raw_orders.parquet/updated_day=2025-01-0{day}/a.parquet" for day in "123"]
+    for file, row in zip(files, log):
+        file.parent.mkdir(parents=True)
+        write_source(file, "raw_orders", [row])
+    window, landed = TimeWindow.day_before(date(2025, 1, 3)), Sources(spark, tmp_path)
+    found = landed.in_window("raw_orders", "updated_at", window)
+    # Deliberately corrupted for the test: the scan would fail if it opened these files.
+    for file in files[::2]:
+        file.write_bytes(b"not Parquet")
+    assert values(found, "order_id") == [("2",)]
+    assert found.columns == landed["raw_orders"].columns == list(log[0])
+    flat = Sources(spark, raw_orders=source(spark, "raw_orders", log))
+    assert values(flat.in_window("raw_orders", "updated_at", window)) == values(found)

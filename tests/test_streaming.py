@@ -1,6 +1,8 @@
 """Streams end at the batch result, whatever the order of arrival and wherever they are stopped."""
 
+import re
 from dataclasses import replace
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +14,7 @@ from roamledger.storage.table import Table
 from roamledger.streaming.landing import STREAMED_TABLES, job_for
 from tests.compare import assert_same_rows, run_sql, values
 from tests.shop import at, change, sources_of, write_source
+from tests.work import recorded_plans, scans
 
 
 class Inbox:
@@ -105,3 +108,29 @@ def test_a_late_attempt_joins_two_sessions_and_leaves_older_ones(project, inbox)
             ("1", at(times[0]), at(times[0]), 1, 1),
             ("1", at(times[1]), at(times[3]), 4, 3),
         ]
+
+
+def test_a_batch_opens_only_the_days_around_its_changed_attempts(spark, project, inbox):
+    job = job_for(project, "checkout_sessions", inbox.folder)
+    inbox.deliver([change(day, created=day) for day in ("2025-01-01", "2025-02-01", "2025-03-01")])
+    job.drain()
+
+    def days_opened_for(row, table):
+        with recorded_plans(spark) as plans:
+            inbox.deliver([row])
+            job.drain()
+        paths = " ".join(paths for paths, _ in scans(plans, f"streams/{table}"))
+        return set(re.findall(r"day=([0-9-]+)", paths))
+
+    refund = change("2025-01-01", "refunded", updated="2025-04-01")
+    assert days_opened_for(refund, "checkout_sessions") == set()
+    assert days_opened_for(change("late", created="2025-02-01 00:10"), "checkout") == {"2025-02-01"}
+
+
+def test_a_session_of_several_days_is_regrouped_whole(project, inbox):
+    job = job_for(project, "checkout_sessions", inbox.folder)
+    times = [str(at("2025-01-01") + timedelta(minutes=30 * n)) for n in range(150)]
+    for delivered in (times[1:], times[:1]):
+        inbox.deliver([change(moment, created=moment) for moment in delivered])
+        job.drain()
+    assert values(job.result()) == [("1", at(times[0]), at(times[-1]), 150, 0)]

@@ -66,11 +66,25 @@ def test_an_upsert_keeps_siblings_and_writes_only_changed_days(table, rows):
     assert table.upsert(rows(("a", JAN_1, 2), ("c", JAN_2, 1), ("e", FEB_1, 1))) == 2
     after = set(table.read().inputFiles())
     assert days_of(before - after) == ["2025-01-01"]
-    assert days_of(after - before) == ["2025-01-01", "2025-02-01"]
+    assert set(days_of(after - before)) == {"2025-01-01", "2025-02-01"}
     assert values(table.read(), "id") == [(None,), *zip("abcde")]
     assert values(table.read().where("version != 1")) == [("a", JAN_1, 2)]
 
 
+def test_only_the_files_that_lose_a_row_are_rewritten(spark, table, rows, monkeypatch):
+    monkeypatch.setattr("roamledger.storage.table.ROWS_PER_REWRITE", 1)
+    with overriding(spark, {"spark.sql.files.maxRecordsPerFile": 2}):
+        table.replace(rows(*((name, JAN_1, 1) for name in "abcdef")))
+    before = set(table.read().inputFiles())
+    table.upsert(rows(("a", JAN_2, 2), ("f", JAN_1, 2)))
+    (untouched,) = before & set(table.read().inputFiles())
+    assert values(spark.read.parquet(untouched), "id") == [("c",), ("d",)]
+    assert before.intersection(table.superseded_files()) == before - {untouched}
+    table.upsert(rows(("c", JAN_1, 2)))
+    assert values(table.read(), "id", "version") == list(zip("abcdef", [2, 1, 2, 1, 1, 2]))
+    assert table.read(with_folder=True).where("created_day = '2025-01-01'").count() == 5
+
+
 def test_a_row_that_moves_leaves_its_day_even_if_that_empties_it(table, rows):
     table.upsert(rows(("c", None, 2), ("d", JAN_1, 2), (None, JAN_1, 2)))
     assert days_of(table.read().inputFiles()) == ["2025-01-01", "2025-01-01", "unknown"]
@@ -149,7 +163,7 @@ def test_of_two_writers_the_slower_is_refused(spark, table, rows):
 
 
 def test_many_appends_to_one_day_are_gathered_up(table, rows, monkeypatch):
-    monkeypatch.setattr("roamledger.storage.table.MAX_FOLDERS_PER_PARTITION", 3)
+    monkeypatch.setattr("roamledger.storage.table.MAX_PARTS_PER_PARTITION", 3)
     for name in "xyz":
         table.insert_new(rows((name, JAN_1, 1)))
     assert days_of(table.read().inputFiles()).count("2025-01-01") == 1
@@ -161,7 +175,7 @@ def test_rows_read_earlier_outlive_a_replacement(table, rows):
     assert table.replace(rows()).read().schema == earlier.schema
     assert table.read().isEmpty()
     assert earlier.count() == len(STORED)
-    assert len(table.superseded_folders()) == 4
+    assert len(table.superseded_files()) == 4
 
 
 def test_an_upsert_keeps_the_partitioning_that_it_finds(spark, table, rows):
