@@ -9,6 +9,7 @@ from roamledger.storage.scratch import Scratch, materialize
 
 # PageRank chains this many steps in one plan before it saves the scores and looks at them.
 _STEPS_PER_PASS = 8
+_MAX_PASSES = 500
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
         ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, leads_on)")
         nodes = ends.groupBy("node").agg(*named(leads_on="any(leads_on)"))
         state = scratch.save(nodes.selectExpr("*", "1D AS weight", "0D AS former"))
-        while True:
+        for _ in range(_MAX_PASSES):
             size, mass, passed_on = state.selectExpr(
                 "count(*)", "sum(weight)", f"{damping}D * sum(IF(leads_on, weight, 0))"
             ).first()
@@ -72,6 +73,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
             if not size or scores.selectExpr("sum(abs(score - former))").first()[0] < tolerance:
                 return materialize(scores.select("node", "score"))
             state = scratch.save(_rank_steps(scores, shares, (1 - passed_on / mass) / size))
+    raise ValueError(f"the ranks did not settle to within {tolerance}")
 
 
 def _rank_steps(scores: DataFrame, shares: DataFrame, even_share: float) -> DataFrame:

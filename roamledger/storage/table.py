@@ -34,7 +34,7 @@ from roamledger.storage.layout import Layout, Partitioning
 from roamledger.storage.merge import NEVER, Changes, Rule, all_new, differs, find_changes
 from roamledger.storage.scratch import Scratch
 
-MAX_PARTS_PER_PARTITION = 32
+MAX_FOLDERS_PER_PARTITION = 32
 # Files are rewritten in batches that lose about this many rows, whose places are broadcast.
 ROWS_PER_REWRITE = 2_000_000
 
@@ -73,9 +73,10 @@ class Commit:
         return [part for part in self.parts if wanted(_partition_of(part))]
 
     def fragmented_partitions(self) -> set[str]:
-        """The partitions that many small appends have spread over too many parts."""
-        pieces = Counter(map(_partition_of, self.parts))
-        return {value for value, count in pieces.items() if count >= MAX_PARTS_PER_PARTITION}
+        """The partitions that many small writes have spread over too many folders."""
+        folders = {(part.partition("/")[0], _partition_of(part)) for part in self.parts}
+        pieces = Counter(value for _, value in folders)
+        return {value for value, count in pieces.items() if count >= MAX_FOLDERS_PER_PARTITION}
 
     def to_json(self) -> str:
         """The text of the commit file."""

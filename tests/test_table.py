@@ -163,13 +163,22 @@ def test_of_two_writers_the_slower_is_refused(spark, table, rows):
 
 
 def test_many_appends_to_one_day_are_gathered_up(table, rows, monkeypatch):
-    monkeypatch.setattr("roamledger.storage.table.MAX_PARTS_PER_PARTITION", 3)
+    monkeypatch.setattr("roamledger.storage.table.MAX_FOLDERS_PER_PARTITION", 3)
     for name in "xyz":
         table.insert_new(rows((name, JAN_1, 1)))
     assert days_of(table.read().inputFiles()).count("2025-01-01") == 1
     assert table.read().count() == len(STORED) + 3
 
 
+def test_the_many_files_of_one_large_day_are_not_gathered_up(spark, table, rows):
+    with overriding(spark, {"spark.sql.files.maxRecordsPerFile": 1}):
+        table.replace(rows(*((str(number), JAN_1, 1) for number in range(40))))
+    before = set(table.read().inputFiles())
+    for changed in "12":
+        table.upsert(rows((changed, JAN_1, 2)))
+    assert len(before - set(table.read().inputFiles())) == 2
+
+
 def test_rows_read_earlier_outlive_a_replacement(table, rows):
     earlier = table.read()
     assert table.replace(rows()).read().schema == earlier.schema
