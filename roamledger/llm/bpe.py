@@ -19,14 +19,17 @@ from roamledger.llm.arrays import as_lists, offsets_of, ranges
 from roamledger.llm.bpe_vocabulary import Vocabulary, by_word, read_tokenizer
 from roamledger.llm.bpe_words import character_classes, split_words
 from roamledger.llm.lexicon import Lexicon, compile_lexicon
+from roamledger.llm.rows import save_and_release
 from roamledger.llm.tasks import Columns, annotate, gather
 from roamledger.storage.files import Folder
-from roamledger.storage.scratch import unused_path
+from roamledger.storage.scratch import Scratch, unused_path
 
 # Together these bound what is collected and the size of the lexicon's file.
 LEXICON_WORDS = 100_000
 LONGEST_LEXICON_WORD = 48
 
+_CONTENDERS_PER_WORD = 40
+
 
 @dataclass(frozen=True)
 class Encoder:
@@ -52,9 +55,7 @@ def prepare(docs: DataFrame, tokenizer_path: str, lexicon_words: int = LEXICON_W
             yield {"word": words.distinct, "count": words.counts()}
 
     counts = gather(docs, count_words, "word binary, count long")
-    counts = counts.where(F.length("word") <= LONGEST_LEXICON_WORD).groupBy("word").sum("count")
-    frequent = counts.orderBy(F.desc("sum(count)"), "word").limit(lexicon_words)
-    words = frequent.toArrow()["word"].combine_chunks()
+    words = _most_frequent(counts.where(F.length("word") <= LONGEST_LEXICON_WORD), lexicon_words)
     ids = as_lists(*by_word(*Vocabulary(**settings).merge(words), len(words)))
     entries = dict(zip(words.to_pylist(), ids.to_pylist()))
     entries |= {token: [number] for token, number in specials.items()}
@@ -109,6 +110,16 @@ def encode_texts(
     return ids.take(ranges(offsets.take(words.codes), lengths)), offsets_of(lengths)[words.offsets]
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> pa.Array:
+    """Up to ``limit`` words, of those so frequent that few meet in the task that ranks them."""
+    with Scratch(counts.sparkSession) as scratch:
+        totals = counts.groupBy("word").agg(F.sum("count").alias("count"))
+        totals = save_and_release(scratch, totals)
+        least = (totals.agg(F.sum("count")).first()[0] or 0) // (_CONTENDERS_PER_WORD * limit + 1)
+        frequent = totals.where(F.col("count") > least).orderBy(F.desc("count"), "word")
+        return frequent.limit(limit).toArrow()["word"].combine_chunks()
+
+
 def _ship(spark: SparkSession, content: bytes) -> str:
     """Put a file in the shared folder, from where present and future executors fetch it."""
     folder, name = Folder(spark, unused_path(spark, "lexicon")), f"{uuid4().hex}.lexicon"

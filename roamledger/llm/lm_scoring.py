@@ -152,8 +152,9 @@ def _frequent_grams(
             keys, counts = np.unique(candidates, return_counts=True)
             yield pack(scramble(keys) % n_buckets, keys=keys, counts=counts)
 
-    counted = gather(docs, count_slices, "bucket long, keys binary, counts binary")
-    frequent = per_bucket(counted, partial(_add_counts, min_count), "key long, count long")
+    counted = gather(docs, count_slices, "bucket int, keys binary, counts binary")
+    add_counts = partial(_add_counts, min_count)
+    frequent = per_bucket(counted, n_buckets, add_counts, "key long, count long")
     with Scratch(spark) as scratch:
         found = save_and_release(scratch, frequent).toArrow().sort_by("key")
     shared.destroy()

@@ -3,10 +3,10 @@
 1. Every distinct shingle set is reduced to the tokens that it shares, the rarest first. Sets that
    share too little to reach the threshold with anything, which is most, leave here.
 2. Sets of equal size and equal tokens have equal answers, and go on as one *profile*.
-3. Profiles are put into *groups* of bounded size by a token of their prefix, which keeps similar
-   ones together. Two groups form a *tile* if their prefixes have a token in common.
+3. :mod:`roamledger.llm.families` settles large cliques of profiles at once, and cuts the remaining
+   work into *tiles* of bounded size.
 4. Each tile is joined in one task by :mod:`roamledger.llm.skip_join`. It returns link counts and a
-   spanning forest, never the pairs, so a large family of near copies costs time but few rows.
+   spanning forest, never the pairs.
 """
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.functions.columns import named
+from roamledger.llm.families import GROUP_TOKENS, assign_groups, tiles
 from roamledger.llm.rows import join_back, keep_rows, save_and_release
 from roamledger.llm.shingles import shared_tokens, summarize_sets
 from roamledger.llm.skip_join import Sets, similar_sets
@@ -24,10 +25,6 @@ from roamledger.storage.scratch import Scratch, materialize
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 
-# A group is filled with about this many tokens, each profile counting as some tokens more.
-GROUP_TOKENS = 200_000
-_PROFILE_TOKENS = 100
-
 
 def find_near_copies(
     docs: DataFrame,
@@ -97,27 +94,28 @@ def _link_profiles(
 ) -> DataFrame:
     """For each ``profile`` with a link: its ``component``, and the rows that its sets link to.
 
-    These are ``outer_links`` in other profiles, and all ``inner_rows`` of the profile itself if
-    what its sets share is enough to link them.
+    These are the ``outer_links`` that tiles find, and all ``inner_rows`` of its clique, or of the
+    profile itself if what its sets share is enough to link them.
     """
     profiles = sharing.groupBy("profile", "size", "n_shared", "tokens")
     profiles = profiles.agg(*named(copies="sum(copies)"))
-    profiles = scratch.save(_with_groups(profiles, percent, group_tokens))
-    sides = _tiles(profiles, percent).selectExpr(
-        "low", "high", "explode(array_distinct(array(low, high))) AS group"
+    profiles = assign_groups(profiles, percent, group_tokens, scratch)
+    sides = tiles(profiles, percent).selectExpr(
+        "*", "explode(array_distinct(array(one, other))) AS group"
     )
-    members = profiles.join(sides, "group")
-    forest = save_and_release(
-        scratch,
-        members.groupBy("low", "high").applyInArrow(
-            lambda tile: _join_tile(tile, percent), "profile long, root long, links long"
-        ),
+    members = profiles.select("group", "profile", "size", "n_shared", "tokens", "copies")
+    joined = (
+        members.join(sides, "group")
+        .groupBy("one", "other")
+        .applyInArrow(lambda tile: _join_tile(tile, percent), "profile long, root long, links long")
     )
-    components = connected_components(forest.selectExpr("profile AS a", "root AS b"))
+    forest = save_and_release(scratch, joined)
+    stars = profiles.where("in_clique").select("profile", "family")
+    components = connected_components(forest.select("profile", "root").union(stars).toDF("a", "b"))
     outer_links = forest.groupBy("profile").agg(*named(outer_links="sum(links)"))
-    inner_rows = f"IF(100 * n_shared >= {percent} * (2 * size - n_shared), copies, NULL)"
+    twins = f"IF(100 * n_shared >= {percent} * (2 * size - n_shared), copies, NULL)"
     return (
-        profiles.select("profile", *named(inner_rows=inner_rows))
+        profiles.select("profile", *named(inner_rows=f"coalesce(clique_copies, {twins})"))
         .join(outer_links, "profile", "left")
         .where("inner_rows IS NOT NULL OR outer_links IS NOT NULL")
         .join(components.withColumnRenamed("node", "profile"), "profile", "left")
@@ -125,42 +123,6 @@ def _link_profiles(
     )
 
 
-def _prefix(percent: int) -> str:
-    """The tokens so early in a set that it can still reach ``percent`` from there."""
-    return f"filter(tokens, token -> 100 * (n_shared - token.before) >= {percent} * size)"
-
-
-def _with_groups(profiles: DataFrame, percent: int, group_tokens: int) -> DataFrame:
-    """Group by one of the commonest prefix tokens, since its list would give the most tiles."""
-    ranked = f"transform({_prefix(percent)}, t -> struct(int(log2(t.frequency)), t.id AS id))"
-    anchored = profiles.withColumn("anchor", F.expr(f"array_max({ranked}).id"))
-    load = f"sum(size(tokens) + {_PROFILE_TOKENS})"
-    anchors = anchored.groupBy("anchor").agg(*named(n_groups=f"ceil({load} / {group_tokens})"))
-    group = F.expr("xxhash64(anchor, pmod(profile, n_groups))")
-    grouped = join_back(anchored, anchors, "anchor").withColumn("group", group)
-    return grouped.drop("anchor", "n_groups")
-
-
-def _tiles(profiles: DataFrame, percent: int) -> DataFrame:
-    """The groups ``low`` <= ``high`` between which there may be a link."""
-    remaining = "n_shared - before"
-    lists = (
-        profiles.selectExpr("group", "size", "n_shared", f"inline({_prefix(percent)})")
-        .groupBy("id", "group")
-        .agg(
-            *named(
-                entries="count(*)",
-                smallest="min(size)",
-                largest_partner=f"max(({remaining}) * {100 + percent} div {percent} - size)",
-            )
-        )
-    )
-    may_link = """a.id = b.id AND (a.group < b.group OR a.group = b.group AND a.entries > 1)
-        AND a.smallest <= b.largest_partner AND b.smallest <= a.largest_partner"""
-    tiles = lists.alias("a").join(lists.alias("b"), F.expr(may_link))
-    return tiles.selectExpr("a.group AS low", "b.group AS high").distinct()
-
-
 def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
     """For each linked ``profile``: the rows that it ``links`` to here, and its local ``root``."""
     tile = tile.sort_by([("group", "ascending"), ("n_shared", "descending"), ("size", "ascending")])

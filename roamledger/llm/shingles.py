@@ -57,15 +57,16 @@ def shared_tokens(docs: DataFrame, summaries: DataFrame, width: int) -> DataFram
     by_shingle = gather(
         docs,
         partial(_deal_shingles, width=width, hot=hot, n_buckets=n_buckets),
-        "bucket long, shingles binary, set_ids binary",
+        "bucket int, shingles binary, set_ids binary",
     )
     by_set = per_bucket(
         by_shingle,
+        n_buckets,
         partial(_name_shared, hot=hot, n_buckets=n_buckets),
-        "bucket long, set_ids binary, frequencies binary, tokens binary",
+        "bucket int, set_ids binary, frequencies binary, tokens binary",
     )
     tokens = "tokens array<struct<frequency long, id long, weight long, before long>>"
-    return per_bucket(by_set, _assemble_sets, f"set_id long, n_shared long, {tokens}")
+    return per_bucket(by_set, n_buckets, _assemble_sets, f"set_id long, n_shared long, {tokens}")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -56,11 +56,9 @@ class Walker:
 
     def next_candidates(self, symbols: np.ndarray) -> np.ndarray:
         """The keys of the grams one deeper whose two shorter grams are both frequent."""
-        grams = symbols
-        for _, grams in self.walk(symbols):
-            continue
-        _, places, keys = self._extend(grams, symbols, len(self._numbers) + 1)
-        return keys[grams[places] != RARE]
+        *_, deepest = symbols, *(grams for _, grams in self.walk(symbols))
+        _, places, keys = self._extend(deepest, symbols, len(self._numbers) + 1)
+        return keys[deepest[places] != RARE]
 
     def _extend(self, grams: np.ndarray, symbols: np.ndarray, depth: int):
         contexts = np.roll(grams, 1)

@@ -73,8 +73,10 @@ def pack(buckets: np.ndarray, **columns: np.ndarray) -> Columns:
     return {"bucket": buckets[offsets[:-1]], **packed}
 
 
-def per_bucket(packed: DataFrame, reduce: Callable[..., Columns], schema: str) -> DataFrame:
-    """Shuffle rows made by :func:`pack`, and call ``reduce`` with the arrays of each bucket."""
+def per_bucket(
+    packed: DataFrame, n_buckets: int, reduce: Callable[..., Columns], schema: str
+) -> DataFrame:
+    """Call ``reduce`` with the arrays of each bucket of :func:`pack`, in a task of its own."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def reduced(rows: pa.Table) -> pa.Table:
@@ -85,7 +87,8 @@ def per_bucket(packed: DataFrame, reduce: Callable[..., Columns], schema: str) -
         }
         return pa.Table.from_batches([_batch(reduce(**arrays), arrow_schema)])
 
-    return packed.groupBy("bucket").applyInArrow(reduced, schema)
+    dealt = packed.repartitionById(n_buckets, "bucket")
+    return dealt.groupBy("bucket").applyInArrow(reduced, schema)
 
 
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from roamledger.llm.arrays import offsets_of
+from roamledger.llm.families import tiles
 from roamledger.llm.near_copies import find_near_copies
 from roamledger.llm.skip_join import Sets, SkipIndex, similar_sets
 from roamledger.session import overriding
@@ -79,6 +80,20 @@ def test_families_chains_and_a_hot_passage_in_small_groups(spark):
         assert_exact(spark, list(enumerate(rng.sample(texts, len(texts)))), group_tokens=600)
 
 
+def test_a_flood_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    rng, words, n_tiles = random.Random(3), prose(1, 400).split(), []
+
+    def counted(*arguments):
+        n_tiles.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr("roamledger.llm.near_copies.tiles", counted)
+    rows = [(n, " ".join(edited(rng, words, 3, words))) for n in range(2000)]
+    found = find_near_copies(documents(spark, rows), group_tokens=5000)
+    assert found.groupBy("component_id", "n_links").count().collect() == [(0, 1999, 2000)]
+    assert n_tiles[0] < 1000, "all pairs of the family's 200 groups would be 20,000 tiles"
+
+
 def test_odd_rows_short_texts_and_a_tie_with_the_threshold(spark):
     texts = ["a b c d e f g", "A b c d e f g\th", "a b c d e f x", "a b", "a  B", "a b c", "É", "é"]
     assert_exact(spark, [*ODD_ROWS, *enumerate([*texts, ODD_ROWS[4][1], ODD_ROWS[8][1][9000:]])])
