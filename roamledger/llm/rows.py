@@ -67,6 +67,12 @@ def running_totals(numbers: Column) -> Column:
     return F.aggregate(steps, numbers, add_earlier)
 
 
+def uniform_sample(rows: DataFrame, max_rows: int) -> DataFrame:
+    """About ``max_rows`` rows, and never more, drawn by a hash of all their columns."""
+    draw = F.xxhash64(*rows.columns)
+    return rows.where(_place(draw, F.lit(rows.count())) <= max_rows).orderBy(draw).limit(max_rows)
+
+
 def balanced_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` rows, about as many for each non-null ``label`` that has enough.
 
@@ -74,7 +80,7 @@ def balanced_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
     """
     rows = labelled.where("label IS NOT NULL").withColumn("draw", F.xxhash64("*"))
     sizes = materialize(rows.groupBy("label").agg(F.count("*").alias("label_rows")))
-    place_in_label = (F.col("draw") / 2.0**64 + 0.5) * F.col("label_rows")
+    place_in_label = _place(F.col("draw"), F.col("label_rows"))
     early = rows.join(broadcast_if_small(sizes), "label").where(place_in_label <= max_rows)
     return early.orderBy(place_in_label, "draw").limit(max_rows).drop("label_rows")
 
@@ -89,3 +95,8 @@ def collect_examples(sample: DataFrame, max_bytes: int) -> pa.Table:
     so_far = Window.orderBy(draw).rowsBetween(Window.unboundedPreceding, 0)
     filled = examples.distinct().withColumn("filled", F.sum(size + 1).over(so_far))
     return filled.where(F.col("filled") <= max_bytes).toArrow().sort_by("filled").drop("filled")
+
+
+def _place(draw: Column, n_rows: Column) -> Column:
+    """About how many of ``n_rows`` 64-bit hashes are smaller than ``draw``."""
+    return (draw / 2.0**64 + 0.5) * n_rows

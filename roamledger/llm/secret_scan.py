@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.functions.columns import named
-from roamledger.llm.rows import balanced_sample, running_totals, whole_text
+from roamledger.llm.rows import balanced_sample, running_totals, uniform_sample, whole_text
 from roamledger.storage.scratch import materialize
 
 # The shapes of each kind of finding. Spans that start together are listed in this order.
@@ -77,11 +77,11 @@ def corpus_samples(docs: DataFrame, max_documents: int = MAX_SAMPLE_DOCUMENTS) -
     The ordinary ones are its own words, joined in threes as programmers join them. The random ones
     are digests of these in the alphabets that keys use.
     """
-    texts = docs.select("doc_id", whole_text().alias("text"), F.lit(True).alias("label"))
+    texts = docs.select("doc_id", whole_text().alias("text"))
     known_secrets = "|".join(f"(?:{PATTERNS[kind]})" for kind in PATTERNS if kind != RANDOM)
     prose = F.regexp_replace("text", known_secrets, " ")
     words = F.regexp_extract_all(prose, F.lit("[A-Za-z][a-z]+"), 0).alias("words")
-    triples = materialize(balanced_sample(texts, max_documents).select(words)).selectExpr(
+    triples = materialize(uniform_sample(texts, max_documents).select(words)).selectExpr(
         "explode(transform(sequence(0, size(words), 3), i -> slice(words, i + 1, 3))) AS triple"
     )
     capitalised = "array_join(transform(triple, word -> initcap(word)), '')"
