@@ -116,9 +116,9 @@ def revenue_percentiles(customers: DataFrame) -> DataFrame:
 
     All buyers form one ranking, which :func:`with_running` slices like any hot key.
     """
-    buyers = materialize(
-        customers.where("total_purchases >= 1").select("user_id", "total_revenue_usd")
-    ).selectExpr("*", "'all' AS ranking", "-total_revenue_usd AS descending")
+    # The key is stored, since Spark would turn a join on a literal into a nested loop.
+    columns = "user_id", "total_revenue_usd", "'all' AS ranking", "-total_revenue_usd AS descending"
+    buyers = materialize(customers.where("total_purchases >= 1").selectExpr(*columns))
     ranked = with_running(buyers, "ranking", ["descending", "user_id"], {"ahead": count_before()})
     share = ratio("sum(revenue_usd) OVER (ORDER BY percentile)", "sum(revenue_usd) OVER ()")
     return (

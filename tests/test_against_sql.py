@@ -61,7 +61,9 @@ def test_on_awkward_rows(awkward_results, shop_dir, name):
     ],
 )
 def test_with_salted_joins_and_sliced_windows(spark, shop_dir, as_if_huge, name):
-    assert_same_rows(QUERIES[name](spark, shop_dir), run_sql(shop_dir, name))
+    result = QUERIES[name](spark, shop_dir)
+    assert_same_rows(result, run_sql(shop_dir, name))
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in physical_plan(result)]
 
 
 @pytest.mark.parametrize(
