@@ -29,7 +29,8 @@ def repeat_purchase_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def payment_failure_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order attempt's chance of failing."""
     live = LiveModels.at(spark, source_dir)
-    orders = live.priced(live.with_signup(live.numbered))
+    attempts = live.numbered("order_status", "order_payment_method", "order_card_country")
+    orders = live.priced(live.with_signup(attempts))
     return predict_payment_failure(Warehouse.new(spark), orders, CUT).rows
 
 
