@@ -29,12 +29,17 @@ DIMENSIONS = 8
 STEPS = 20_000
 LEARNING_RATE = 0.3
 
+# A text with fewer learned subwords than this is in some other script, whatever its score.
+MIN_LEARNED_SHARE = 0.5
+
 MAX_EXAMPLES = 2000
 MAX_EXAMPLE_BYTES = 6 * 2**20
 
 _CALIBRATION_SHARE = 5
 _CALIBRATION_CASES = 2000
 _LONGEST_EXCERPT = 256
+# The numbers of subwords that part the classes of length: about a word, a phrase and a sentence.
+_LENGTH_EDGES = (32, 128, 512)
 # An odd 32-bit number close to 2**32 over the golden ratio, for multiplicative hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -46,7 +51,8 @@ class LanguageModel:
     Attributes:
         temperature, doubt: The logits of a text of n subwords are divided by ``temperature`` and
             by ``1 + doubt / n``, since an average of few embeddings says less.
-        threshold: The lowest confidence at which a prediction is accepted.
+        thresholds: For each class of length, the lowest confidence that is accepted. With a single
+            one, the many right answers on long texts would pay for wrong ones on short texts.
     """
 
     languages: list[str]
@@ -54,7 +60,7 @@ class LanguageModel:
     output: np.ndarray
     temperature: float = 1.0
     doubt: float = 0.0
-    threshold: float = 0.5
+    thresholds: tuple[float, ...] = (0.5,) * (len(_LENGTH_EDGES) + 1)
 
     def probabilities(self, sums: np.ndarray, n_subwords: np.ndarray) -> np.ndarray:
         """The probability of each language, from the sums of some texts' embeddings."""
@@ -68,7 +74,7 @@ def train(
     max_examples: int = MAX_EXAMPLES,
     max_example_bytes: int = MAX_EXAMPLE_BYTES,
 ) -> LanguageModel:
-    """Learn ``lang`` from ``text``, and a threshold that keeps accepted answers at ``precision``.
+    """Learn ``lang`` from ``text``, and thresholds that keep accepted answers at ``precision``.
 
     The fit uses a sample of at most ``max_examples`` documents and ``max_example_bytes`` of text,
     with the languages in equal parts where there are enough. Rows without a language or a letter
@@ -98,18 +104,17 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def predict(texts: pa.Array, model: LanguageModel) -> Columns:
     """The columns of :func:`identify` for texts in memory."""
     best, scores = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
+    accepted = np.zeros(len(texts), bool)
     if model.languages:
-        words = folded_words(texts)
-        buckets, offsets = _subwords(words.distinct)
-        by_place = sum(model.embeddings.take(row, axis=0) for row in buckets)
-        by_word = list_sums(by_place, offsets).take(words.codes, axis=0)
-        counts = list_sums(np.count_nonzero(buckets, axis=0), offsets)[words.codes]
-        chances = model.probabilities(*(list_sums(x, words.offsets) for x in (by_word, counts)))
+        sums, n_subwords, n_learned = _totals(texts, model.embeddings)
+        chances = model.probabilities(sums, n_subwords)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         best[has_letter] = chances[has_letter].argmax(axis=1)
         scores[has_letter] = chances[has_letter].max(axis=1)
+        needed = np.take(model.thresholds, np.digitize(n_subwords, _LENGTH_EDGES))
+        accepted = (scores >= needed) & (n_learned >= MIN_LEARNED_SHARE * n_subwords)
     names = pa.array([*model.languages, UNDETERMINED]).take(best)
-    return {"lang_pred": names, "score": scores, "accepted": scores >= model.threshold}
+    return {"lang_pred": names, "score": scores, "accepted": accepted}
 
 
 def fit(texts: pa.Array, labels: list[str], precision: float = 0.99) -> LanguageModel:
@@ -169,6 +174,19 @@ class _Excerpts:
             yield example, buckets[buckets > 0]
 
 
+def _totals(texts: pa.Array, embeddings: np.ndarray) -> list[np.ndarray]:
+    """Each text's sum of embeddings, its number of subwords, and how many of them were learned."""
+    words = folded_words(texts)
+    buckets, offsets = _subwords(words.distinct)
+    by_place = (
+        sum(embeddings.take(row, axis=0) for row in buckets),
+        np.count_nonzero(buckets, axis=0),
+        np.count_nonzero(embeddings.any(axis=1).take(buckets), axis=0),
+    )
+    by_word = (list_sums(values, offsets).take(words.codes, axis=0) for values in by_place)
+    return [list_sums(values, words.offsets) for values in by_word]
+
+
 def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of the n-gram of each length at each place, and the offsets of the words' places.
 
@@ -199,11 +217,21 @@ def _calibrated(
     grid = product(np.geomspace(1 / 8, 8, 13).tolist(), (0, 8, 32, 128, 512))
     model = min((replace(model, temperature=t, doubt=d) for t, d in grid), key=log_loss)
     chances = model.probabilities(sums, sizes)
-    order = np.argsort(-chances.max(axis=1))
-    right_so_far = np.cumsum((chances.argmax(axis=1) == truth)[order])
-    precise = order[right_so_far >= precision * np.arange(1, len(order) + 1)]
-    lowest = chances.max(axis=1)[precise].min(initial=1.0)
-    return replace(model, threshold=max(float(lowest), model.threshold))
+    scores, right = chances.max(axis=1), chances.argmax(axis=1) == truth
+    length_class, thresholds = np.digitize(sizes, _LENGTH_EDGES), []
+    for number, floor in enumerate(model.thresholds):
+        cases = length_class == number
+        thresholds.append(max(_lowest_precise(scores[cases], right[cases], precision), floor))
+    return replace(model, thresholds=tuple(thresholds))
+
+
+def _lowest_precise(scores: np.ndarray, right: np.ndarray, precision: float) -> float:
+    """The score from which on the answers reach ``precision``; 0 if all of them together do."""
+    if right.sum() >= precision * len(right):
+        return 0.0
+    order = np.argsort(-scores)
+    precise = np.cumsum(right[order]) >= precision * np.arange(1, len(order) + 1)
+    return float(scores[order[precise]].min(initial=1.0))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
