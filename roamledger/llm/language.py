@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.llm.arrays import list_sums, offsets_of, ranges
-from roamledger.llm.rows import balanced_sample, collect_examples, whole_text
-from roamledger.llm.tasks import Columns, annotate
+from roamledger.llm.rows import balanced_sample, bounded_examples, whole_text
+from roamledger.llm.tasks import Columns, annotate, in_one_task
 from roamledger.llm.words import code_points, folded_words
 
 UNDETERMINED = "und"
@@ -80,10 +80,14 @@ def train(
     with the languages in equal parts where there are enough. Rows without a language or a letter
     are ignored; if none is left, the model calls every text undetermined.
     """
+
+    def fit_examples(examples: pa.Table) -> dict:
+        texts, labels = examples.sort_by("filled").select(["text", "label"]).columns
+        return vars(fit(texts.combine_chunks(), labels.to_pylist(), precision))
+
     labelled = docs.select("doc_id", "text", F.col("lang").cast("string").alias("label"))
     sample = balanced_sample(labelled.where(whole_text().rlike(r"\p{L}")), max_examples)
-    examples = collect_examples(sample, max_example_bytes)
-    return fit(examples["text"].combine_chunks(), examples["label"].to_pylist(), precision)
+    return LanguageModel(**in_one_task(bounded_examples(sample, max_example_bytes), fit_examples))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from uuid import uuid4
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,16 +84,17 @@ def balanced_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
     return early.orderBy(place_in_label, "draw").limit(max_rows).drop("label_rows")
 
 
-def collect_examples(sample: DataFrame, max_bytes: int) -> pa.Table:
-    """The distinct ``text`` and ``label`` of a sample, shuffled, as far as fit into ``max_bytes``.
+def bounded_examples(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """The distinct ``text`` and ``label`` of a sample, as far as they fit into ``max_bytes``.
 
-    Texts are taken whole, so one that would fill a tenth of the bytes alone is passed over.
+    Sorting them by the bytes ``filled`` so far gives a random but repeatable order. Texts are taken
+    whole, so one that would fill a tenth of the bytes alone is passed over.
     """
     size, draw = F.octet_length("text"), F.xxhash64("text", "label")
     examples = sample.select(whole_text().alias("text"), "label").where(size <= max_bytes // 10)
     so_far = Window.orderBy(draw).rowsBetween(Window.unboundedPreceding, 0)
     filled = examples.distinct().withColumn("filled", F.sum(size + 1).over(so_far))
-    return filled.where(F.col("filled") <= max_bytes).toArrow().sort_by("filled").drop("filled")
+    return filled.where(F.col("filled") <= max_bytes)
 
 
 def _place(draw: Column, n_rows: Column) -> Column:

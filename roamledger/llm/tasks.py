@@ -1,6 +1,8 @@
 """Handing texts to NumPy in slices of bounded size, and shuffling NumPy arrays in bulk."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ SLICE_BYTES = 2 * 2**20
 
 Columns = dict[str, np.ndarray | pa.Array]
 Task = Callable[[Iterator[pa.Array]], Iterator[Columns]]
+Result = TypeVar("Result")
 
 
 def slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
@@ -61,6 +64,22 @@ def gather(docs: DataFrame, task: Task, schema: str) -> DataFrame:
     return docs.select(whole_text().alias("text")).mapInArrow(gathered, schema)
 
 
+def in_one_task(rows: DataFrame, work: Callable[[pa.Table], Result]) -> Result:
+    """What ``work`` makes of a table of bounded size, such as a training sample.
+
+    It runs on an executor and only its result is collected. A Python process seldom gives memory
+    back, so work done beside the session would weigh on it for the rest of a long job.
+    """
+    arrow_schema = to_arrow_schema(rows.schema)
+
+    def worked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            yield pa.record_batch({"result": [pickle.dumps(work(pa.Table.from_batches(received)))]})
+
+    results = rows.repartition(1).mapInArrow(worked, "result binary").collect()
+    return pickle.loads(results[0].result) if results else work(arrow_schema.empty_table())
+
+
 def pack(buckets: np.ndarray, **columns: np.ndarray) -> Columns:
     """One row per ``bucket``, with its share of each column of 64-bit integers as a byte string.
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.llm.arrays import scramble
-from roamledger.llm.rows import balanced_sample, collect_examples
-from roamledger.llm.tasks import Columns, annotate
+from roamledger.llm.rows import balanced_sample, bounded_examples
+from roamledger.llm.tasks import Columns, annotate, in_one_task
 from roamledger.llm.words import folded_words
 from roamledger.storage.scratch import Scratch
 
@@ -62,14 +62,19 @@ def train(
     Null labels and ids are ignored, and a document with conflicting labels counts as toxic.
     Without a toxic example the model finds nothing toxic.
     """
+
+    def fit_examples(examples: pa.Table) -> dict:
+        examples = examples.sort_by("filled")
+        return vars(fit(examples["text"].combine_chunks(), examples["label"].to_numpy(), learner))
+
     verdicts = labels.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("label"))
     with Scratch(docs.sparkSession) as scratch:
         present = scratch.save(verdicts.join(docs.select("doc_id").distinct(), "doc_id"))
         chosen = F.broadcast(balanced_sample(present, max_examples))
         sample = docs.select("doc_id", "text").join(chosen, "doc_id")
         sample = sample.orderBy(F.xxhash64("doc_id", "text")).limit(max_examples)
-        examples = collect_examples(sample, max_example_bytes)
-    return fit(examples["text"].combine_chunks(), examples["label"].to_numpy(), learner)
+        fitted = in_one_task(bounded_examples(sample, max_example_bytes), fit_examples)
+    return ToxicityModel(**fitted)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

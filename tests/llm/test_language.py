@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roamledger.llm import language
-from roamledger.llm.rows import balanced_sample, collect_examples
+from roamledger.llm.rows import balanced_sample, bounded_examples
 from roamledger.operators.reshape import literal_rows
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose
 
@@ -70,4 +70,4 @@ def test_a_sample_is_bounded_and_keeps_a_rare_label(spark):
     rows = spark.range(50_000).selectExpr("lpad(string(id), 9) AS text", "id < 20 AS label")
     sample = balanced_sample(rows, 200)
     assert dict(sample.groupBy("label").count().collect()) == {True: 20, False: 180}
-    assert len(collect_examples(sample, max_bytes=1000)) == 100
+    assert bounded_examples(sample, max_bytes=1000).count() == 100
