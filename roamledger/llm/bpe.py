@@ -20,11 +20,11 @@ from roamledger.llm.bpe_vocabulary import Vocabulary, by_word, read_tokenizer
 from roamledger.llm.bpe_words import character_classes, split_words
 from roamledger.llm.lexicon import Lexicon, compile_lexicon
 from roamledger.llm.rows import save_and_release
-from roamledger.llm.tasks import Columns, annotate, gather
+from roamledger.llm.tasks import Columns, annotate, gather, in_one_task
 from roamledger.storage.files import Folder
 from roamledger.storage.scratch import Scratch, unused_path
 
-# Together these bound what is collected and the size of the lexicon's file.
+# Together these bound the task that compiles the lexicon, and the size of its file.
 LEXICON_WORDS = 100_000
 LONGEST_LEXICON_WORD = 48
 
@@ -47,7 +47,8 @@ def prepare(docs: DataFrame, tokenizer_path: str, lexicon_words: int = LEXICON_W
     frequency go to the word that sorts first, and an empty table gives an empty lexicon.
     """
     spark, settings = docs.sparkSession, read_tokenizer(tokenizer_path)
-    classes, specials = spark.sparkContext.broadcast(character_classes()), settings["specials"]
+    tokenizer, classes = map(spark.sparkContext.broadcast, (settings, character_classes()))
+    specials = settings["specials"]
 
     def count_words(slices: Iterator[pa.Array]) -> Iterator[Columns]:
         for texts in slices:
@@ -55,12 +56,11 @@ def prepare(docs: DataFrame, tokenizer_path: str, lexicon_words: int = LEXICON_W
             yield {"word": words.distinct, "count": words.counts()}
 
     counts = gather(docs, count_words, "word binary, count long")
-    words = _most_frequent(counts.where(F.length("word") <= LONGEST_LEXICON_WORD), lexicon_words)
-    ids = as_lists(*by_word(*Vocabulary(**settings).merge(words), len(words)))
-    entries = dict(zip(words.to_pylist(), ids.to_pylist()))
-    entries |= {token: [number] for token, number in specials.items()}
-    lexicon_file = _ship(spark, compile_lexicon(entries).tobytes())
-    return Encoder(spark.sparkContext.broadcast(settings), classes, lexicon_file)
+    counts = counts.where(F.length("word") <= LONGEST_LEXICON_WORD)
+    with Scratch(spark) as scratch:
+        frequent = _most_frequent(counts, lexicon_words, scratch)
+        lexicon = in_one_task(frequent, lambda table: _compile(table["word"], tokenizer.value))
+    return Encoder(tokenizer, classes, _ship(spark, lexicon))
 
 
 def encode(docs: DataFrame, encoder: Encoder, with_decoded: bool = False) -> DataFrame:
@@ -110,14 +110,19 @@ def encode_texts(
     return ids.take(ranges(offsets.take(words.codes), lengths)), offsets_of(lengths)[words.offsets]
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> pa.Array:
+def _most_frequent(counts: DataFrame, limit: int, scratch: Scratch) -> DataFrame:
     """Up to ``limit`` words, of those so frequent that few meet in the task that ranks them."""
-    with Scratch(counts.sparkSession) as scratch:
-        totals = counts.groupBy("word").agg(F.sum("count").alias("count"))
-        totals = save_and_release(scratch, totals)
-        least = (totals.agg(F.sum("count")).first()[0] or 0) // (_CONTENDERS_PER_WORD * limit + 1)
-        frequent = totals.where(F.col("count") > least).orderBy(F.desc("count"), "word")
-        return frequent.limit(limit).toArrow()["word"].combine_chunks()
+    totals = save_and_release(scratch, counts.groupBy("word").agg(F.sum("count").alias("count")))
+    least = (totals.agg(F.sum("count")).first()[0] or 0) // (_CONTENDERS_PER_WORD * limit + 1)
+    return totals.where(F.col("count") > least).orderBy(F.desc("count"), "word").limit(limit)
+
+
+def _compile(words: pa.ChunkedArray, settings: dict) -> bytes:
+    """The lexicon of some words and of the special tokens."""
+    ids = as_lists(*by_word(*Vocabulary(**settings).merge(words.combine_chunks()), len(words)))
+    entries = dict(zip(words.to_pylist(), ids.to_pylist()))
+    entries |= {token: [number] for token, number in settings["specials"].items()}
+    return compile_lexicon(entries).tobytes()
 
 
 def _ship(spark: SparkSession, content: bytes) -> str:

@@ -29,10 +29,11 @@ def character_classes() -> np.ndarray:
     The tokenizers library is asked, since Python may know another edition of Unicode than it does.
     """
     classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
-    everything = np.arange(len(classes), dtype="<u4").tobytes().decode("utf-32-le", "ignore")
-    for kind, others in _ALL_BUT.items():
-        members = normalizers.Replace(Regex(others), "").normalize_str(everything)
-        classes[code_points(members)] = kind
+    for plane in np.arange(len(classes), dtype="<u4").reshape(-1, 2**16):
+        characters = plane.tobytes().decode("utf-32-le", "ignore")
+        for kind, others in _ALL_BUT.items():
+            members = normalizers.Replace(Regex(others), "").normalize_str(characters)
+            classes[code_points(members)] = kind
     return classes
 
 
