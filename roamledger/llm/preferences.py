@@ -70,30 +70,47 @@ def format_pairs(
     without a ``conv_id`` belong to no pair and are left out. Equal sides give empty completions, a
     missing side an empty prompt, and empty tables no row. Other input columns are ignored.
     """
+    chosen, rejected = (
+        turns.select("conv_id", "turn", "role", "text", F.lit(side).alias("side"))
+        for side, turns in zip(SIDES, (chosen, rejected))
+    )
+    return format_sides(chosen.union(rejected), template, turns_per_part)
+
+
+def part_number(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The part of its conversation in which a ``turn`` lies."""
+    return F.expr(f"greatest(turn, 0) div {turns_per_part}")
+
+
+def format_sides(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """:func:`format_pairs` for one table whose ``side`` is ``chosen`` or ``rejected``.
+
+    Rows with another or a null side are left out. Texts are shuffled once, by conversation and
+    :func:`part_number`, and not at all if they already lie so. Only numbers travel between parts.
+    """
     turn = F.struct(
         "turn",
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    part = f"greatest(turn, 0) div {turns_per_part}"
-    chosen, rejected = (
-        turns.select("conv_id", *named(part=part, side=F.lit(side), entry=turn))
-        for side, turns in zip(SIDES, (chosen, rejected))
+    entries = turns.where(F.col("conv_id").isNotNull() & F.col("side").isin(*SIDES)).select(
+        "conv_id", "side", *named(part=part_number(turns_per_part), entry=turn)
     )
     ordered = "sort_array(collect_set(entry) FILTER (WHERE side = '{}'))"
     content = f"transform({ordered}, turn -> named_struct('role', turn.role, 'text', turn.text))"
     agreement = "zip_with(chosen, rejected, (a, b) -> a <=> b)"
     parts = (
-        chosen.union(rejected)
-        .where("conv_id IS NOT NULL")
-        .groupBy("conv_id", "part")
+        entries.groupBy("conv_id", "part")
         .agg(*named(**{side: content.format(side) for side in SIDES}))
         .withColumn("fork", F.expr(f"int(array_position({agreement}, false))"))
     )
     forks = parts.groupBy("conv_id").agg(*named(fork_part="min(part) FILTER (WHERE fork > 0)"))
+    forks = join_back(entries.select("conv_id", "part").distinct(), forks, "conv_id")
     shared = """CASE WHEN part > fork_part THEN 0 WHEN part = fork_part THEN fork - 1
                      ELSE size(chosen) END"""
-    split = join_back(parts, forks, "conv_id").withColumn("shared", F.expr(shared))
+    split = parts.join(forks, ["conv_id", "part"], "left").withColumn("shared", F.expr(shared))
     split = split.withColumns(
         {"prompt": F.expr("slice(chosen, 1, shared)")}
         | {side: F.expr(f"slice({side}, shared + 1, size({side}) - shared)") for side in SIDES}

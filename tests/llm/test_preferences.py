@@ -6,7 +6,7 @@ from os.path import commonprefix
 
 import pytest
 
-from roamledger.llm.preferences import ChatTemplate, format_pairs
+from roamledger.llm.preferences import ChatTemplate, format_pairs, format_sides
 from roamledger.operators.reshape import literal_rows
 from tests.compare import physical_plan, values
 
@@ -59,6 +59,19 @@ def test_parts_add_up_to_the_whole_pair(spark, turns_per_part):
             assert trained == [f"{text}>" for role, text in rest if role == "bot"]
 
 
+def test_one_table_of_both_sides_is_shuffled_once(spark, tmp_path, as_if_huge):
+    sides = {"chosen": "a", "rejected": "b", "draft": "c", None: "d"}
+    rows = [(1, 1, "bot", text, side) for side, text in sides.items()]
+    rows += [(1, 0, "man", "q", side) for side in sides]
+    schema = "conv_id long, turn long, role string, text string, side string"
+    literal_rows(spark, rows, schema).write.parquet(str(tmp_path / "turns"))
+    pairs = format_sides(spark.read.parquet(str(tmp_path / "turns")), BRIEF)
+    (pair,) = pairs.collect()
+    assert (pair.prompt, pair.chosen, pair.rejected) == ("<man:q>", "<bot:a>", "<bot:b>")
+    executed = physical_plan(pairs).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*text#", executed)) == 1
+
+
 def test_odd_rows_and_empty_tables(spark):
     long_text = "x" * 1_000_000
     both = [(1, 0, None, None), (1, None, "man", "a"), (2, 0, "bot", "a"), (None, 0, "bot", "z")]
