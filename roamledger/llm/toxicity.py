@@ -5,11 +5,14 @@ Trenches", 2013). Its L1 term leaves few of them non-zero. Only those are stored
 all 64 bits of their hash, and even a very long text does not hit a weight by accident.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import chain, compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +22,29 @@ from roamledger.llm.tasks import Columns, annotate, in_one_task
 from roamledger.llm.words import folded_words
 from roamledger.storage.scratch import Scratch
 
-# The distances of a feature's further words from its first: 1- to 3-grams, and two skip-grams.
-GRAM_SHAPES = ((), (1,), (1, 2), (2,), (3,))
+# The distances of a gram's further words from its first: 2- and 3-grams, and two skip-grams.
+GRAM_SHAPES = ((1,), (1, 2), (2,), (3,))
+# A word lies in several grams. Scaled down, they take only the weight that words cannot explain.
+GRAM_SCALE = 0.25
+# A word also counts by its first characters, so that its forms share what is learned about them.
+STEM_CHARACTERS = 6
+SATURATING_REPEATS = 4
+# A feature that is less than e times as common in one class as in the other gets no weight.
+MIN_LOG_RATIO = 1.0
 
 MAX_EXAMPLES = 4000
 MAX_EXAMPLE_BYTES = 10 * 2**20
 
 _FILTER_MASK = 2**20 - 1
 
+# The hash of each occurrence of a feature, and the number of the text that it is in.
+_Occurrences = tuple[np.ndarray, np.ndarray]
+
+
+class _Tally(NamedTuple):
+    features: np.ndarray
+    repeats: np.ndarray
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -34,7 +52,7 @@ class Ftrl:
 
     alpha: float = 0.5
     beta: float = 1.0
-    l1: float = 5.0
+    l1: float = 3.0
     l2: float = 0.1
     epochs: int = 8
 
@@ -100,73 +118,105 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def probabilities(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
-    """The score of each text. A feature counts once, however often the text repeats it."""
+    """The score of each text. Repeats of a feature add less and less, and soon nothing."""
     may_have_weight = np.zeros(_FILTER_MASK + 1, bool)
     may_have_weight[model.features & _FILTER_MASK] = True
     logits = np.full(len(texts), model.bias)
-    for features, owners in _features(texts):
+    for features, owners in chain(*_features(texts)):
         places = np.flatnonzero(may_have_weight[features & _FILTER_MASK])
         slots = np.searchsorted(model.features, features[places])
         found = model.features.take(slots, mode="clip") == features[places]
-        present = np.unique(slots[found] * len(texts) + owners[places[found]])
+        occurrences = slots[found] * len(texts) + owners[places[found]]
+        present, repeats = np.unique(occurrences, return_counts=True)
         slots, owners = np.divmod(present, len(texts))
-        logits += np.bincount(owners, model.weights[slots], len(texts))
+        logits += np.bincount(owners, model.weights[slots] * _saturated(repeats), len(texts))
     return _sigmoid(logits)
 
 
 def fit(texts: pa.Array, labels: np.ndarray, learner: Ftrl = Ftrl()) -> ToxicityModel:
-    """Fit the model to examples in memory. Features of a single example are left out."""
-    examples = [
-        np.unique(np.concatenate([features for features, _ in _features(texts[i : i + 1])]))
-        for i in range(len(texts))
-    ]
-    seen = np.concatenate([np.zeros(0, np.int64), *examples])
-    seen.sort()
-    features = np.unique(seen[1:][seen[1:] == seen[:-1]])
-    del seen
-    for i, example in enumerate(examples):
-        slots = np.searchsorted(features, example)
-        is_known = np.searchsorted(features, example, "right") > slots
-        examples[i] = np.append(slots[is_known], len(features))
-    values = _feature_values(examples, labels, len(features))
-    weights = _follow_the_leader(examples, labels, values, learner) * values
+    """Fit the model to examples in memory."""
+    labels = np.asarray(labels, bool)
+    tallies = [[*map(_tally, _features(texts[i : i + 1]))] for i in range(len(texts))]
+    words, word_scales = _telling([single.features for single, _ in tallies], labels)
+    grams, gram_scales = _telling([longer.features for _, longer in tallies], labels)
+    features, firsts = np.unique(np.concatenate([words, grams]), return_index=True)
+    scales = np.concatenate([word_scales, GRAM_SCALE * gram_scales])[firsts]
+
+    examples = []
+    for own in tallies:
+        hashes, repeats = map(np.concatenate, zip(*own))
+        slots = np.searchsorted(features, hashes)
+        is_known = np.searchsorted(features, hashes, "right") > slots
+        values = scales[slots[is_known]] * _saturated(repeats[is_known])
+        examples.append((np.append(slots[is_known], len(features)), np.append(values, 1.0)))
     prior = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 2))
+    weights = _follow_the_leader(examples, labels, len(features) + 1, prior, learner)
     used = np.flatnonzero(weights[:-1])
-    return ToxicityModel(features[used], weights[used], float(weights[-1] + prior))
+    return ToxicityModel(features[used], weights[used] * scales[used], float(weights[-1] + prior))
 
 
-def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each shape of gram, the hashes of its occurrences and the texts that they are in."""
+def _features(texts: pa.Array) -> tuple[list[_Occurrences], Iterator[_Occurrences]]:
+    """The features of single words, whole and as stems, and those of each shape of longer gram."""
     words = folded_words(texts)
     hashes, owners = words.hashes(), np.repeat(np.arange(len(texts)), np.diff(words.offsets))
-    for shape in GRAM_SHAPES:
-        reach = max(shape, default=0)
-        grams = hashes[: max(len(hashes) - reach, 0)]
+    stems = replace(words, distinct=pc.utf8_slice_codeunits(words.distinct, 0, STEM_CHARACTERS))
+    has_stem = (pc.utf8_length(words.distinct).to_numpy() >= STEM_CHARACTERS)[words.codes]
+
+    def grams_of(shape: tuple[int, ...]) -> _Occurrences:
+        grams = hashes[: -shape[-1]]
         for distance in shape:
             grams = scramble(grams + distance) + hashes[distance : distance + len(grams)]
-        in_one_text = owners[: len(grams)] == owners[reach:]
-        yield grams[in_one_text], owners[reach:][in_one_text]
+        in_one_text = owners[: len(grams)] == owners[shape[-1] :]
+        return grams[in_one_text], owners[shape[-1] :][in_one_text]
+
+    single = [(hashes, owners), (~stems.hashes()[has_stem], owners[has_stem])]
+    return single, map(grams_of, GRAM_SHAPES)
+
 
+def _tally(occurrences: Iterable[_Occurrences]) -> _Tally:
+    hashes = np.concatenate([features for features, _ in occurrences])
+    features, repeats = np.unique(hashes, return_counts=True)
+    return _Tally(features, np.minimum(repeats, SATURATING_REPEATS).astype(np.uint8))
 
-def _feature_values(examples: Sequence[np.ndarray], labels: np.ndarray, n: int) -> np.ndarray:
-    """The value of each feature where it is present, and of the bias last.
 
-    It is the log of how much commoner the feature is in one class (Wang and Manning, 2012).
+def _saturated(repeats: np.ndarray) -> np.ndarray:
+    return 1 + np.log(np.minimum(repeats, SATURATING_REPEATS), dtype=float)
+
+
+def _telling(examples: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features of several examples that lean to one class, and the scale of each.
+
+    The scale is the log of how much commoner the feature is there (Wang and Manning, 2012).
     Without it the thousands of neutral features of a text would drown out the few that matter.
     """
-    holders = np.zeros((2, n + 1))
-    for example, label in zip(examples, labels):
-        holders[int(label), example] += 1
-    sizes = holders[:, -1:] + 1
-    rates = holders / sizes + 1 / sizes.min()
-    return np.append(np.abs(np.log(rates[1] / rates[0]))[:-1], 1.0)
+
+    def pooled(chosen: Iterable[np.ndarray]) -> np.ndarray:
+        hashes = np.concatenate([np.zeros(0, np.int64), *chosen])
+        hashes.sort()
+        return hashes
+
+    seen, in_toxic = pooled(examples), pooled(compress(examples, labels))
+    features = np.unique(seen[1:][seen[1:] == seen[:-1]])
+    holders, toxic_holders = (
+        np.searchsorted(hashes, features, "right") - np.searchsorted(hashes, features)
+        for hashes in (seen, in_toxic)
+    )
+    n_toxic, n_clean = labels.sum() + 1, (~labels).sum() + 1
+    least = 1 / min(n_toxic, n_clean)
+    ratios = (toxic_holders / n_toxic + least) / ((holders - toxic_holders) / n_clean + least)
+    scales = np.abs(np.log(ratios))
+    return features[scales > MIN_LOG_RATIO], scales[scales > MIN_LOG_RATIO]
 
 
 def _follow_the_leader(
-    examples: Sequence[np.ndarray], labels: np.ndarray, values: np.ndarray, learner: Ftrl
+    examples: Sequence[tuple[np.ndarray, np.ndarray]],
+    labels: np.ndarray,
+    n_weights: int,
+    prior: float,
+    learner: Ftrl,
 ) -> np.ndarray:
-    adjusted_gradients, squared_gradients = np.zeros(len(values)), np.zeros(len(values))
-    prior = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 2))
+    """The weights for examples given as their slots and values, on top of a ``prior`` logit."""
+    adjusted_gradients, squared_gradients = np.zeros(n_weights), np.zeros(n_weights)
 
     def weights_of(z: np.ndarray, norm: np.ndarray) -> np.ndarray:
         shrunk = z - np.clip(z, -learner.l1, learner.l1)
@@ -175,8 +225,8 @@ def _follow_the_leader(
     random = np.random.default_rng(0)
     for _ in range(learner.epochs):
         for i in random.permutation(len(examples)):
-            slots = examples[i]
-            z, squares, x = adjusted_gradients[slots], squared_gradients[slots], values[slots]
+            slots, x = examples[i]
+            z, squares = adjusted_gradients[slots], squared_gradients[slots]
             norm = np.sqrt(squares)
             weights = weights_of(z, norm)
             gradient = (_sigmoid(prior + np.sum(weights * x)) - labels[i]) * x

@@ -27,6 +27,21 @@ def test_a_skip_gram_is_learned_where_no_single_word_tells():
     assert apart[2] > max(apart[:2]) + 0.3
 
 
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem():
+    texts = [f"{prose(n, 20)} grobnik{n}" if n % 2 else prose(n, 21) for n in range(200)]
+    model = toxicity.fit(pa.array(texts), np.arange(200) % 2 == 1)
+    scores = toxicity.probabilities(pa.array(["GROBNIKEST", "grob", prose(-1, 100_000)]), model)
+    assert (scores >= 0.5).tolist() == [True, False, False]
+
+
+def test_repeats_raise_the_score_until_they_saturate():
+    texts = [f"{prose(n, 20)} snarf" if n % 2 else prose(n, 21) for n in range(60)]
+    model = toxicity.fit(pa.array(texts), np.arange(60) % 2 == 1)
+    repeated = pa.array("snarf " * n for n in (1, 2, toxicity.SATURATING_REPEATS, 1000))
+    once, twice, often, endlessly = toxicity.probabilities(repeated, model)
+    assert once < twice < often == endlessly
+
+
 def test_odd_rows_and_labels(spark):
     rng = random.Random(1)
     insults = [rng.choice(["Grobnik!", "“snarfle”"]) if n % 5 == 0 else "" for n in range(400)]
