@@ -102,15 +102,15 @@ def corpus_samples(docs: DataFrame, max_documents: int = MAX_SAMPLE_DOCUMENTS) -
 def scan(docs: DataFrame, models: MarkovModels) -> DataFrame:
     """The ``doc_id`` of each input row, and the ``spans`` of the secrets in its whole text.
 
-    A span has a ``kind``, and a ``start`` and exclusive ``end`` in characters. It covers the secret
-    itself, so of an assignment only the value. Spans are sorted by start, ties by kind. Those of
+    A span has a ``kind``, and a ``start`` and exclusive ``end`` in characters. It covers the whole
+    match, so of an assignment the name too. Spans are sorted by start, ties by kind. Those of
     one kind never overlap, and a random run is left out if it lies within a span of another kind.
     Other input columns are ignored. A null text has no spans, null ids and repeated rows are
     scanned like any other, and an empty table gives an empty result.
     """
 
     def has_value(match: Column) -> Column:
-        return F.length(_secret_in(match, "assign")) >= SHORTEST_ASSIGNED_VALUE
+        return F.length(F.regexp_extract(match, PATTERNS["assign"], 2)) >= SHORTEST_ASSIGNED_VALUE
 
     def is_random(run: Column) -> Column:
         needed = F.greatest(F.length(run) * MIN_LOG_RATIO_PER_CHARACTER, F.lit(MIN_LOG_RATIO))
@@ -131,10 +131,6 @@ def scan(docs: DataFrame, models: MarkovModels) -> DataFrame:
     return located.select("doc_id", *named(spans=f"transform({spans}, s -> {fields})"))
 
 
-def _secret_in(match: Column, kind: str) -> Column:
-    return F.regexp_extract(match, PATTERNS[kind], 2) if kind == "assign" else match
-
-
 def _spans_of(kind: str) -> Column:
     """Where the passing matches lie, by adding up the lengths of all matches and gaps."""
     matches, passes = F.col(kind), F.col(f"{kind}_passes")
@@ -143,8 +139,7 @@ def _spans_of(kind: str) -> Column:
     rank = F.lit(list(PATTERNS).index(kind))
 
     def span(match: Column, end: Column) -> Column:
-        start = end - F.length(_secret_in(match, kind))
-        return F.struct(*named(start=start, rank=rank, end=end, kind=F.lit(kind)))
+        return F.struct(*named(start=end - F.length(match), rank=rank, end=end, kind=F.lit(kind)))
 
     passing = F.filter(F.zip_with(matches, ends, span), lambda _, i: F.get(passes, i))
     return F.when(F.array_contains(passes, True), passing).otherwise(F.array())

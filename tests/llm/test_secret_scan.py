@@ -23,7 +23,7 @@ SHAPES = [
 
 def spans_by_pattern(text):
     found = [
-        (match.start(group), rank, kind, match.end())
+        (match.start(), rank, kind, match.end())
         for rank, (kind, shape, group, least) in enumerate(SHAPES)
         for match in re.finditer(shape, text or "")
         if len(match[group]) >= least
@@ -57,7 +57,7 @@ def test_held_out_keys_are_told_from_identifiers(spark, models):
     spans = dict(secret_scan.scan(documents(spark, rows), models).collect())
     assert sum(spans[n] == [("random", 2, 26)] for n in range(200)) >= 196
     assert sum(bool(spans[n]) for n in range(200, 400)) <= 4
-    assert spans[400] == [("assign", len("é secret="), len(rows[400][1]))]
+    assert spans[400] == [("assign", len("é "), len(rows[400][1]))]
 
 
 def test_an_empty_table_trains_models_that_find_nothing(spark):
