@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from roamledger.functions.columns import named
 from roamledger.llm.rows import join_back, keep_rows, row_key, save_and_release, whole_text
-from roamledger.session import shuffle_width
+from roamledger.session import overriding, shuffle_width
 from roamledger.storage.scratch import Scratch, materialize
 
 BLOCK_BYTES = 2048
 
+# The blocks are sorted in enough tasks that each gets about this much, whatever the session says.
+TASK_BYTES = 128 * 2**20
+
 # At most this many of the commonest blocks are named ahead and broadcast, 8 MiB by default. They
 # are found in a sample, which steers where blocks are sorted and has no bearing on the result.
 MAX_HOT_BLOCKS = 4096
@@ -51,7 +54,9 @@ def find_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES, **carried: Colu
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.save(docs.select("doc_id", *facts))
         n_blocks = rows.agg(F.sum("n_blocks")).first()[0] or 0
-        identities = _identities(docs, n_blocks, block_bytes, scratch)
+        n_tasks = max(shuffle_width(docs.sparkSession), n_blocks * block_bytes // TASK_BYTES)
+        with overriding(docs.sparkSession, {"spark.sql.shuffle.partitions": n_tasks}):
+            identities = _identities(docs, n_blocks, block_bytes, scratch)
         rows = materialize(join_back(rows, identities, "row_key"))
     precedence = "struct(-n_chars, doc_id IS NULL, doc_id, row_key.variant, serial)"
     groups = rows.groupBy("identity").agg(*named(group_size="count(*)", best=f"min({precedence})"))

@@ -5,7 +5,9 @@ import re
 from collections import defaultdict
 
 from roamledger.llm.exact_copies import drop_copies, find_copies
+from roamledger.session import shuffle_width
 from tests.llm.corpus import ODD_ROWS, documents, same_rows
+from tests.work import nodes, recorded_plans
 
 
 def brute_force(rows):
@@ -42,3 +44,14 @@ def test_dropping_keeps_one_whole_row_of_repeated_ones(spark):
     kept = drop_copies(docs)
     assert kept.columns == docs.columns
     assert same_rows(kept.select("doc_id", "text").collect(), [(2, "a b"), (2, "c"), (None, "d")])
+
+
+def test_the_sort_widens_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr("roamledger.llm.exact_copies.TASK_BYTES", 100)
+    rows, width = [(n, f"text {n % 50}") for n in range(307)], shuffle_width(spark)
+    with recorded_plans(spark) as plans:
+        found = find_copies(documents(spark, rows), block_bytes=100)
+    assert same_rows(verdicts(found), brute_force(rows))
+    exchanges = [node["simpleString"] for node in nodes(plans, "Exchange")]
+    assert any("(bucket#" in exchange and ", 307)" in exchange for exchange in exchanges)
+    assert shuffle_width(spark) == width
