@@ -1,40 +1,50 @@
 """Scoring texts with a word-level probabilistic suffix tree that is counted over a whole corpus.
 
-The root of the tree is the add-one distribution over the complete vocabulary. That grows with the
-corpus, so it stays a table and is joined. Below the root, the tree holds only words and grams
-whose share of all tokens reaches ``min_share``. No depth can have more than ``1 / min_share`` of
-these, which is what makes it safe to collect and broadcast them.
+The root of the tree is the add-one distribution over the complete vocabulary. Below it, every gram
+seen ``min_count`` times takes part in the divergence test, however large the corpus is. The tree
+grows with the corpus, so it stays a table: its commonest entries are broadcast and all others are
+joined. The session's broadcast limit decides only how much is shuffled, never a score.
+
+Words and grams are told apart by 64-bit hashes.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.functions.columns import named
-from roamledger.llm.arrays import as_lists, list_sums, offsets_of, run_offsets, scramble
+from roamledger.llm.arrays import as_lists, list_sums, offsets_of, run_offsets
 from roamledger.llm.rows import save_and_release
-from roamledger.llm.suffix_tree import END, RARE, Grams, Level, Walker, gains, grow
+from roamledger.llm.suffix_tree import gram_keys, grow
 from roamledger.llm.tasks import Columns, annotate, gather, pack, per_bucket
 from roamledger.llm.words import Words, spaced_words
-from roamledger.session import shuffle_width
+from roamledger.operators.reshape import union_all
+from roamledger.session import BROADCAST_LIMIT_BYTES, setting, shuffle_width
 from roamledger.storage.scratch import Scratch, materialize
 
 MAX_DEPTH = 3
-MIN_SHARE = 1e-6
+MIN_COUNT = 4
 SMOOTHING = 4.0
 
 # No word is empty, so this can stand for the end of a text in the vocabulary.
 END_WORD = ""
 
-_LEAST_EVIDENCE = 4
 _BUCKET_GRAMS = 2_000_000
+# The seed of Spark's xxhash64, so that a word has the same key in SQL and in NumPy.
+_SEED = 42
+_END_KEY = xxhash.xxh64_intdigest(END_WORD.encode(), _SEED)
+_TERMS = ("n_known", "logs", "gain", "depths")
+# A key, two doubles and two flags.
+_HEAD_ROW_BYTES = 26
 
 
 @dataclass(frozen=True)
@@ -42,23 +52,22 @@ class SuffixTreeModel:
     """A trained model.
 
     Attributes:
-        vocabulary: The ``count`` of every ``word`` in training, a stored table.
-        n_tokens, n_distinct: The sum of these counts, and their number.
-        words, counts: The frequent words, which are the symbols of the tree, with the end first.
+        terms: A stored table of all words, retained contexts and their grams, by ``key``. It has
+            their ``count`` in training and what each occurrence adds to the sums of a text.
+        n_tokens, n_distinct: The number of tokens in training, and of different ones.
+        max_depth: The number of words in the longest contexts that were counted.
     """
 
-    vocabulary: DataFrame
+    terms: DataFrame
     n_tokens: int
     n_distinct: int
-    words: list[str]
-    counts: np.ndarray
-    levels: Sequence[Level]
+    max_depth: int
 
 
 def train(
     docs: DataFrame,
     max_depth: int = MAX_DEPTH,
-    min_share: float = MIN_SHARE,
+    min_count: int = MIN_COUNT,
     smoothing: float = SMOOTHING,
 ) -> SuffixTreeModel:
     """Count all texts, in one pass for each depth, and grow the tree.
@@ -67,21 +76,27 @@ def train(
     A null text is empty, repeated rows count as often as they occur, and no context reaches into
     another text. The price of a gram in the divergence test is that of the Bayesian criterion.
     """
-    word_counts = gather(docs, _count_words, "word string, count long").groupBy("word")
-    vocabulary = word_counts.agg(*named(count="sum(count)"))
-    vocabulary = save_and_release(Scratch(docs.sparkSession), vocabulary)
-    n_tokens, n_distinct = vocabulary.selectExpr("nvl(sum(count), 0)", "count(*)").first()
-    min_count = max(math.ceil(min_share * n_tokens), _LEAST_EVIDENCE)
-    frequent = vocabulary.where((F.col("count") >= min_count) | (F.col("word") == END_WORD))
-    frequent = frequent.toArrow().sort_by("word").to_pydict()
-    words, counts = frequent["word"] or [END_WORD], np.array(frequent["count"] or [0])
-
-    grams: list[Grams] = []
-    for _ in range(max_depth):
-        grams.append(_frequent_grams(docs, words, grams, min_count, n_tokens))
-    root = (counts + 1) / (n_tokens + n_distinct + 1)
-    levels = grow(counts, root, grams, smoothing, penalty=math.log(n_tokens + 1) / 2)
-    return SuffixTreeModel(vocabulary, n_tokens, n_distinct, words, counts, levels)
+    with Scratch(docs.sparkSession) as scratch:
+        word_counts = gather(docs, _count_words, "word string, count long")
+        vocabulary = word_counts.groupBy(F.xxhash64("word").alias("key"))
+        vocabulary = save_and_release(scratch, vocabulary.agg(*named(count="sum(count)")))
+        n_tokens, n_distinct = vocabulary.selectExpr("nvl(sum(count), 0)", "count(*)").first()
+        root = vocabulary.where(F.col("count") >= min_count)
+        root = root.withColumn("chance", (F.col("count") + 1) / (n_tokens + n_distinct + 1))
+
+        levels = [root]
+        for depth in range(1, max_depth + 1):
+            levels.append(_frequent_grams(scratch, docs, levels[-1], depth, min_count, n_tokens))
+        tree = grow(scratch, root, levels[1:], smoothing, penalty=math.log(n_tokens + 1) / 2)
+
+        words = vocabulary.selectExpr(
+            "*", "0D AS gain", "0L AS depths", "1L AS n_known", "log10(count + 1) AS logs"
+        )
+        below = [part.selectExpr("*", "0L AS n_known", "0D AS logs") for part in tree]
+        totals = named(count="max(count)", **{name: f"sum({name})" for name in _TERMS})
+        terms = union_all([words, *below]).groupBy("key").agg(*totals)
+        terms = save_and_release(Scratch(docs.sparkSession), terms)
+    return SuffixTreeModel(terms, n_tokens, n_distinct, max_depth)
 
 
 def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -92,32 +107,36 @@ def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     columns are ignored. A null or empty text is one end token; null ids and repeated rows are
     scored like any other. A model of an empty table gives every text the score 0.
     """
-    levels = [tuple(level) for level in model.levels]
-    shared = docs.sparkSession.sparkContext.broadcast((model.words, model.counts, levels))
+    spark = docs.sparkSession
+    head = _commonest(model.terms, setting(spark, BROADCAST_LIMIT_BYTES) // _HEAD_ROW_BYTES)
+    flags = named(n_known="tinyint(n_known)", depths="tinyint(depths)")
+    head = head.select("key", "logs", "gain", *flags).toArrow()
+    head = {name: head[name].to_numpy() for name in head.column_names}
+    shared = spark.sparkContext.broadcast((head, _sieve(model.terms), model.max_depth))
 
     def score_slices(slices: Iterator[pa.Array]) -> Iterator[Columns]:
-        return _score_frequent(slices, *shared.value)
+        return _score_head(slices, *shared.value)
 
     sums = "n_tokens long, n_known long, logs double, gain double, depths long"
-    fields = f"{sums}, rare array<string>"
+    fields = f"{sums}, tail array<long>"
     partly = annotate(docs.select("doc_id", "text"), score_slices, fields).drop("text")
     partly = materialize(partly.withColumn("serial", F.monotonically_increasing_id()))
-    rare_words = (
-        partly.selectExpr("serial", "explode(rare) AS word")
-        .join(model.vocabulary, "word")
+    tails = (
+        partly.selectExpr("serial", "explode(tail) AS key")
+        .join(model.terms, "key")
         .groupBy("serial")
-        .agg(*named(rare_known="count(*)", rare_logs="sum(log10(count + 1))"))
+        .agg(*named(**{f"tail_{name}": f"sum({name})" for name in _TERMS}))
     )
-    denominator = model.n_tokens + model.n_distinct + 1
-    base_score = f"logs + nvl(rare_logs, 0) - n_tokens * log10({denominator})"
-    return partly.join(rare_words, "serial", "left").select(
+    n_known, logs, gain, depths = (f"({name} + nvl(tail_{name}, 0))" for name in _TERMS)
+    base_score = f"{logs} - n_tokens * log10({model.n_tokens + model.n_distinct + 1})"
+    return partly.join(tails, "serial", "left").select(
         "doc_id",
         "n_tokens",
         *named(
-            n_known="n_known + nvl(rare_known, 0)",
+            n_known=n_known,
             base_score=base_score,
-            score=f"{base_score} + gain",
-            mean_depth="depths / n_tokens",
+            score=f"{base_score} + {gain}",
+            mean_depth=f"{depths} / n_tokens",
         ),
     )
 
@@ -130,63 +149,104 @@ def _count_words(slices: Iterator[pa.Array]) -> Iterator[Columns]:
         }
 
 
-def _symbols(words: Words, alphabet: pd.Index) -> np.ndarray:
-    """The symbol of each word, and an end after each text."""
-    numbers = alphabet.get_indexer(pd.Index(words.distinct.to_numpy(False), dtype=object))
-    return np.insert(numbers[words.codes], words.offsets[1:], END)
+def _grams(words: Words, max_depth: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """By depth, the key of the gram that ends at each token; each token's reach; the offsets.
+
+    An end follows each text, and is also the context of the next text's first token. The reach is
+    the greatest depth at which a token's gram stays within its own text.
+    """
+    spellings = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings, repeat(_SEED)), np.uint64)
+    keys = [np.insert(hashes[words.codes], words.offsets[1:], _END_KEY).view(np.int64)]
+    for _ in range(max_depth):
+        keys.append(gram_keys(np.roll(keys[-1], 1), keys[0]))
+    offsets = words.offsets + np.arange(len(words.offsets))
+    return keys, np.arange(1, offsets[-1] + 1) - np.repeat(offsets[:-1], np.diff(offsets)), offsets
 
 
 def _frequent_grams(
-    docs: DataFrame, words: list[str], shallower: Sequence[Grams], min_count: int, n_tokens: int
-) -> Grams:
-    """Count the grams of the next depth. A hot gram is one entry for each slice that has it."""
+    scratch: Scratch, docs: DataFrame, shorter: DataFrame, depth: int, min_count: int, n_tokens: int
+) -> DataFrame:
+    """Count the grams of one depth. A hot gram is one entry for each slice that has it.
+
+    A gram cannot be frequent unless both of the ``shorter`` grams in it are.
+    """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((words, [grams.keys for grams in shallower]))
+    sieve = spark.sparkContext.broadcast(_sieve(shorter))
     n_buckets = max(shuffle_width(spark), n_tokens // _BUCKET_GRAMS)
 
     def count_slices(slices: Iterator[pa.Array]) -> Iterator[Columns]:
-        alphabet, keys = shared.value
-        alphabet, walker = pd.Index(alphabet, dtype=object), Walker(keys, len(alphabet))
         for texts in slices:
-            candidates = walker.next_candidates(_symbols(spaced_words(texts), alphabet))
-            keys, counts = np.unique(candidates, return_counts=True)
-            yield pack(scramble(keys) % n_buckets, keys=keys, counts=counts)
+            keys, reach, _ = _grams(spaced_words(texts), depth - 1)
+            passed = _may_hold(sieve.value, keys[-1])
+            places = np.flatnonzero(passed & np.roll(passed, 1) & (reach >= depth))
+            found = _add_counts(1, keys[-1][places - 1], keys[0][places], np.ones_like(places))
+            yield pack(found.pop("key") % n_buckets, **found)
+
+    counted = gather(docs, count_slices, "bucket int, context binary, word binary, count binary")
+    fields = "key long, context long, word long, count long"
+    frequent = per_bucket(counted, n_buckets, partial(_add_counts, min_count), fields)
+    frequent = save_and_release(scratch, frequent)
+    sieve.destroy()
+    return frequent
+
+
+def _add_counts(
+    min_count: int, context: np.ndarray, word: np.ndarray, count: np.ndarray
+) -> Columns:
+    keys = gram_keys(context, word)
+    order = np.argsort(keys)
+    runs = run_offsets(keys[order])
+    totals = list_sums(count[order], runs)
+    kept, totals = order[runs[:-1][totals >= min_count]], totals[totals >= min_count]
+    return {"key": keys[kept], "context": context[kept], "word": word[kept], "count": totals}
 
-    counted = gather(docs, count_slices, "bucket int, keys binary, counts binary")
-    add_counts = partial(_add_counts, min_count)
-    frequent = per_bucket(counted, n_buckets, add_counts, "key long, count long")
-    with Scratch(spark) as scratch:
-        found = save_and_release(scratch, frequent).toArrow().sort_by("key")
-    shared.destroy()
-    return Grams(found["key"].to_numpy(), found["count"].to_numpy())
 
+def _commonest(terms: DataFrame, max_rows: int) -> DataFrame:
+    """The rows above the lowest count that leaves no more than ``max_rows`` of them."""
+    sizes = terms.groupBy("count").agg(*named(n_rows="count(*)"))
+    sizes = sizes.selectExpr("count", "sum(n_rows) OVER (ORDER BY count DESC) AS n_rows")
+    (bound,) = sizes.where(F.col("n_rows") > max_rows).selectExpr("nvl(max(count), 0)").first()
+    return terms.where(F.col("count") > bound)
 
-def _add_counts(min_count: int, keys: np.ndarray, counts: np.ndarray) -> Columns:
-    order = np.argsort(keys)
-    runs = run_offsets(keys[order])
-    keys, counts = keys[order[runs[:-1]]], list_sums(counts[order], runs)
-    return {"key": keys[counts >= min_count], "count": counts[counts >= min_count]}
+
+def _sieve(table: DataFrame) -> np.ndarray:
+    """Cells in which each ``key`` sets two bits, so that tasks need not send most other keys.
+
+    It stays within the broadcast limit. A crowded sieve lets more keys through and loses none.
+    """
+    n_cells = max(min(table.count(), setting(table.sparkSession, BROADCAST_LIMIT_BYTES) // 8), 1)
+    bits = "shiftleft(1L, int(key & 63)) | shiftleft(1L, int(shiftright(key, 6) & 63))"
+    cells = table.groupBy(*named(cell=f"pmod(shiftright(key, 12), {n_cells})"))
+    with Scratch(table.sparkSession) as scratch:
+        cells = save_and_release(scratch, cells.agg(*named(bits=f"bit_or({bits})"))).toArrow()
+    sieve = np.zeros(n_cells, np.int64)
+    sieve[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    return sieve
+
+
+def _may_hold(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    cells = sieve.take((keys >> 12) % len(sieve))
+    return ((cells >> (keys & 63)) & (cells >> ((keys >> 6) & 63)) & 1).astype(bool)
 
 
-def _score_frequent(
-    slices: Iterator[pa.Array], frequent: list[str], counts: np.ndarray, tree: Sequence[tuple]
+def _score_head(
+    slices: Iterator[pa.Array], head: Columns, sieve: np.ndarray, max_depth: int
 ) -> Iterator[Columns]:
-    """All that the broadcast part of the model says, and the ``rare`` words that it leaves open."""
-    alphabet, levels = pd.Index(frequent, dtype=object), [Level(*level) for level in tree]
-    walker = Walker([level.keys for level in levels], len(alphabet))
-    counts = np.append(counts, 0)
-    logs = np.log10(counts + 1)
+    """All that the broadcast part of the model says, and the ``tail`` keys that it leaves open."""
+    index = pd.Index(head["key"])
     for words in map(spaced_words, slices):
-        symbols = _symbols(words, alphabet)
-        offsets = words.offsets + np.arange(len(words.offsets))
-        gain, depths = gains(symbols, walker, levels)
-        is_rare = symbols[symbols != END] == RARE
-        rare = words.distinct.take(words.codes[is_rare])
+        keys, reach, offsets = _grams(words, max_depth)
+        sought = [_may_hold(sieve, each) & (reach >= depth) for depth, each in enumerate(keys)]
+        places = np.flatnonzero(np.column_stack(sought))
+        edges = np.searchsorted(places, offsets * len(keys))
+        keys = np.column_stack(keys).take(places)
+        rows = index.get_indexer(keys)
+        in_head = rows >= 0
+        rows, head_edges = rows[in_head], offsets_of(in_head)[edges]
+        terms = {name: head[name][rows].astype(float, copy=False) for name in _TERMS}
         yield {
             "n_tokens": np.diff(offsets),
-            "n_known": list_sums(np.sign(counts[symbols]), offsets),
-            "logs": list_sums(logs[symbols], offsets),
-            "gain": list_sums(gain, offsets),
-            "depths": list_sums(depths, offsets),
-            "rare": as_lists(rare, offsets_of(is_rare)[words.offsets]),
+            **{name: list_sums(values, head_edges) for name, values in terms.items()},
+            "tail": as_lists(keys[~in_head], edges - head_edges),
         }

@@ -1,125 +1,95 @@
-"""A probabilistic suffix tree over numbered symbols, after Ron, Singer and Tishby (1996).
+"""A probabilistic suffix tree in Spark tables, after Ron, Singer and Tishby (1996).
 
-The tree is stored by depth. A *gram* of depth d is a context of d symbols and the symbol after it.
-Its key is the number of that context, itself a gram of depth d - 1, times the size of the alphabet
-plus the symbol. The grams of depth 0 are the symbols.
+A *gram* of depth d is a context of d words and the word after it. Its key is a 64-bit hash of that
+context, itself a gram of depth d - 1, and of the word. The grams of depth 0 are the words.
 
 In a context, a frequent gram gets its own count, smoothed towards the next shorter context. All
-other symbols share the remaining probability as they do in that shorter context. Both are stored
+other words share the remaining probability as they do in that shorter context. Both are stored
 as log10 *gains* over the shorter context, so the gains along a path add up to the distribution of
 the longest suffix that the tree has.
 """
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+from pyspark.sql import DataFrame
 
-# The symbol that ends a text, and so is also the context of the next text's first symbol.
-END = 0
-# A symbol, context or gram that is too rare for the tree.
-RARE = -1
+from roamledger.functions.columns import named
+from roamledger.llm.arrays import scramble
+from roamledger.llm.rows import save_and_release
+from roamledger.storage.scratch import Scratch
 
+_LEAST_REST = float(np.finfo(float).eps)
 
-class Grams(NamedTuple):
-    """The frequent grams of one depth, in the order of their numbers."""
 
-    keys: np.ndarray
-    counts: np.ndarray
-
-
-class Level(NamedTuple):
-    """One depth of the tree. Contexts that were not retained, and their grams, gain nothing."""
-
-    keys: np.ndarray
-    gram_gains: np.ndarray
-    rest_gains: np.ndarray
-    retained: np.ndarray
-
-
-class Walker:
-    """Finds the contexts and grams of all depths at every position of texts that lie end to end."""
-
-    def __init__(self, keys: Sequence[np.ndarray], n_symbols: int) -> None:
-        self._numbers = [pd.Index(each) for each in keys]
-        self._n_symbols = n_symbols
-
-    def walk(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each depth from 1 on, the number of the context and of the gram at each position."""
-        grams = symbols
-        for depth, numbers in enumerate(self._numbers, start=1):
-            contexts, places, keys = self._extend(grams, symbols, depth)
-            grams = np.full(len(symbols), RARE)
-            grams[places] = numbers.get_indexer(keys)
-            yield contexts, grams
-
-    def next_candidates(self, symbols: np.ndarray) -> np.ndarray:
-        """The keys of the grams one deeper whose two shorter grams are both frequent."""
-        *_, deepest = symbols, *(grams for _, grams in self.walk(symbols))
-        _, places, keys = self._extend(deepest, symbols, len(self._numbers) + 1)
-        return keys[deepest[places] != RARE]
-
-    def _extend(self, grams: np.ndarray, symbols: np.ndarray, depth: int):
-        contexts = np.roll(grams, 1)
-        if depth > 1:
-            contexts[np.roll(symbols, 1) == END] = RARE
-        places = np.flatnonzero((contexts != RARE) & (symbols != RARE))
-        return contexts, places, contexts[places] * self._n_symbols + symbols[places]
+def gram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The keys of the grams that these contexts make with the words after them."""
+    return scramble(contexts) ^ words
 
 
 def grow(
-    symbol_counts: np.ndarray,
-    symbol_probabilities: np.ndarray,
-    grams: Sequence[Grams],
-    smoothing: float,
-    penalty: float,
-) -> list[Level]:
+    scratch: Scratch, root: DataFrame, grams: Sequence[DataFrame], smoothing: float, penalty: float
+) -> list[DataFrame]:
     """Estimate every frequent context's distribution, and retain those that say something new.
 
     A context passes the divergence test if its count times its Kullback-Leibler divergence from
     the next shorter context exceeds ``penalty`` for each gram that it stores. The suffixes of a
     retained context are retained too.
+
+    Args:
+        root: The ``key``, ``count`` and ``chance`` of the frequent words.
+        grams: For each depth, the ``key``, ``context``, ``word`` and ``count`` of frequent grams.
+
+    Returns:
+        Tables of the ``gain`` and ``depths`` that each occurrence of a ``key`` adds to a text, with
+        its ``count``. A retained context adds the gain of its other words, and each of its grams
+        the difference between its own gain and that.
     """
-    n_symbols = len(symbol_counts)
-    context_counts, shorter_chances, shorter_keys = symbol_counts, symbol_probabilities, None
-    levels, suffixes = [], []
-    for keys, counts in grams:
-        contexts, suffix = np.divmod(keys, n_symbols)
-        if suffixes:
-            suffix = np.searchsorted(shorter_keys, suffixes[-1][contexts] * n_symbols + suffix)
-        expected = shorter_chances[suffix]
-        chances = (counts + smoothing * expected) / (context_counts[contexts] + smoothing)
-
-        n_contexts = len(context_counts)
-        rest, expected_rest = (
-            np.maximum(1 - np.bincount(contexts, each, n_contexts), np.finfo(float).eps)
-            for each in (chances, expected)
+    levels = [root.selectExpr("*", "0L AS context", "key AS word", "0L AS suffix")]
+    for counted in grams:
+        levels.append(save_and_release(scratch, _estimate(counted, levels[-1], smoothing)))
+
+    terms, suffixes = [], root.selectExpr("key AS context", "true AS needed").limit(0)
+    for level in reversed(levels[1:]):
+        states = _contexts(level, penalty).join(suffixes, "context", "left")
+        states = save_and_release(scratch, states.where("passed OR needed"))
+        suffixes = states.selectExpr("shorter_context AS context", "true AS needed").distinct()
+        own = level.join(states.select("context", "rest_gain"), "context")
+        terms += [
+            states.selectExpr(
+                "context AS key", "context_count AS count", "rest_gain AS gain", "1L AS depths"
+            ),
+            own.selectExpr(
+                "key", "count", "log10(chance / expected) - rest_gain AS gain", "0L AS depths"
+            ),
+        ]
+    return terms
+
+
+def _estimate(grams: DataFrame, shorter: DataFrame, smoothing: float) -> DataFrame:
+    """Give each gram its ``chance``, and the one ``expected`` in the next shorter context."""
+    contexts = shorter.selectExpr(
+        "key AS context", "count AS context_count", "suffix AS shorter_context"
+    )
+    suffixes = shorter.selectExpr(
+        "context AS shorter_context", "word", "key AS suffix", "chance AS expected"
+    )
+    chance = f"(count + {smoothing}D * expected) / (context_count + {smoothing}D) AS chance"
+    joined = grams.join(contexts, "context").join(suffixes, ["shorter_context", "word"])
+    return joined.selectExpr("*", chance)
+
+
+def _contexts(level: DataFrame, penalty: float) -> DataFrame:
+    """Each context's ``rest_gain``, and whether it ``passed`` the divergence test."""
+    rest, expected_rest = (f"greatest(1 - sum({p}), {_LEAST_REST})" for p in ("chance", "expected"))
+    rest_gain = f"log10({rest} / {expected_rest})"
+    divergence = f"sum(chance * log10(chance / expected)) + {rest} * {rest_gain}"
+    passed = f"max(context_count) * ({divergence}) * ln(10) > {penalty}D * count(*)"
+    return level.groupBy("context").agg(
+        *named(
+            context_count="max(context_count)",
+            shorter_context="max(shorter_context)",
+            rest_gain=rest_gain,
+            passed=passed,
         )
-        gram_gains, rest_gains = np.log10(chances / expected), np.log10(rest / expected_rest)
-        divergence = np.bincount(contexts, chances * gram_gains, n_contexts) + rest * rest_gains
-        price = penalty * np.bincount(contexts, minlength=n_contexts)
-        passed = context_counts * divergence * np.log(10) > price
-        levels.append(Level(keys, gram_gains, rest_gains, passed))
-        suffixes.append(suffix)
-        context_counts, shorter_chances, shorter_keys = counts, chances, keys
-
-    for depth in reversed(range(len(levels) - 1)):
-        levels[depth].retained[suffixes[depth][levels[depth + 1].retained]] = True
-    for level in levels:
-        level.gram_gains[~level.retained[level.keys // n_symbols]] = 0
-        level.rest_gains[~level.retained] = 0
-    return levels
-
-
-def gains(symbols: np.ndarray, walker: Walker, levels: Sequence[Level]):
-    """At each position: the longest suffix state's log10 gain over the root, and its depth."""
-    total, depths = np.zeros(len(symbols)), np.zeros(len(symbols), np.int64)
-    for level, (contexts, grams) in zip(levels, walker.walk(symbols)):
-        places = np.flatnonzero(contexts != RARE)
-        contexts, grams = contexts[places], grams[places]
-        gain = level.rest_gains[contexts]
-        gain[grams != RARE] = level.gram_gains[grams[grams != RARE]]
-        total[places] += gain
-        depths[places] += level.retained[contexts]
-    return total, depths
+    )

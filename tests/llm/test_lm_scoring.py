@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from roamledger.llm import lm_scoring
+from roamledger.session import BROADCAST_LIMIT_BYTES, overriding
 from tests.llm.corpus import ODD_ROWS, documents, spaced_words
 
 END = b""
@@ -69,10 +70,18 @@ def sentence(seed):
     return " ".join(rng.choices(phrases, k=rng.randint(0, 8)))
 
 
+@pytest.fixture(params=[2**24, 400, 0], ids=["all broadcast", "head broadcast", "all joined"])
+def any_broadcast_limit(spark, request):
+    with overriding(spark, {BROADCAST_LIMIT_BYTES: request.param}):
+        yield
+
+
+@pytest.mark.usefixtures("any_broadcast_limit")
 def test_scores_equal_those_of_the_definition_and_beat_the_root_on_held_out_text(spark):
     training = [*(sentence(seed) for seed in range(300)), None]
     unseen = [*(sentence(seed) for seed in range(300, 340)), None, "new É words"]
-    model = lm_scoring.train(documents(spark, enumerate(training)), min_share=0.002)
+    min_count = math.ceil(0.002 * sum(len(spaced_words(text)) + 1 for text in training))
+    model = lm_scoring.train(documents(spark, enumerate(training)), min_count=min_count)
     plain = PlainTree(training, lm_scoring.MAX_DEPTH, math.ceil(0.002 * model.n_tokens))
     assert (b"a", b"b", b"c") in plain.states < set(plain.followers)
 
@@ -82,6 +91,23 @@ def test_scores_equal_those_of_the_definition_and_beat_the_root_on_held_out_text
     assert sum(row.score for row in found) > 0.75 * sum(row.base_score for row in found)
 
 
+def test_a_context_seen_four_times_is_a_state_among_millions_of_tokens(spark):
+    filler = spark.range(50).selectExpr("id AS doc_id", "repeat('a ', 100000) AS text")
+    pairs = spark.range(4).selectExpr("id AS doc_id", "'x y' AS text")
+    model = lm_scoring.train(filler.union(pairs), max_depth=1)
+    found = lm_scoring.score(documents(spark, [(1, "new x y")]), model).first()
+
+    def gain(count):
+        expected = (count + 1) / (model.n_tokens + model.n_distinct + 1)
+        weight = lm_scoring.SMOOTHING
+        return math.log10((4 + weight * expected) / (4 + weight) / expected)
+
+    # Every text in training starts with 'a' or 'x', which leaves little for the unseen word.
+    at_start = math.log10(lm_scoring.SMOOTHING / (54 + lm_scoring.SMOOTHING))
+    assert found.mean_depth == 3 / 4
+    assert found.score - found.base_score == pytest.approx(at_start + gain(4) + gain(54))
+
+
 def test_odd_rows(spark):
     docs, root = documents(spark, ODD_ROWS), PlainTree([text for _, text in ODD_ROWS], 0, 1)
     found = lm_scoring.score(docs, lm_scoring.train(docs, max_depth=1)).collect()
