@@ -1,7 +1,8 @@
 """Finding documents that quote a benchmark, word for word or with small changes.
 
-Texts are compared without case, punctuation and spacing. Each benchmark item is cut into passages
-that overlap by half, so a document is found if it holds a part of an item as well as the whole.
+Texts are compared without case, punctuation and spacing. A passage starts at every character of a
+benchmark item, so a document is found if it holds any part of an item as well as the whole. By
+default, 90 such characters in a row are certain to be found: a passage less its 10 edits.
 The documents are scanned where they lie; only the matches are shuffled.
 """
 
@@ -32,8 +33,8 @@ class Search:
         min_chars: Items shorter than this occur by chance, and are no evidence of a leak.
         error_percent: The edits allowed for every hundred characters of a passage.
         q: The length of the q-grams; longer ones filter faster but allow fewer edits.
-        block_passages: About this many passages, 2 MB, are broadcast at a time. A larger benchmark
-            takes one scan of the documents for each such block.
+        block_passages: About this many sections of passages, 3 MB, are broadcast at a time. A
+            larger benchmark takes one scan of the documents for each such block.
     """
 
     passage_chars: int = 100
@@ -46,12 +47,12 @@ class Search:
         if not 0 < self.q <= self.min_chars <= self.passage_chars:
             raise ValueError("q, min_chars and passage_chars must be positive and in this order")
 
-    def passages(self, item: str) -> list[str]:
-        """The passages of one item. The last one ends where the item does."""
+    def sections(self, item: str) -> list[str]:
+        """Overlapping parts of one item, such that each of its passages lies in exactly one."""
         text, size = fold(item), self.passage_chars
-        last = max(len(text) - size, 0)
-        starts = [*range(0, last, (size + 1) // 2), last] if len(text) >= self.min_chars else []
-        return [text[start : start + size] for start in starts]
+        last, step = max(len(text) - size, 0), (size + 1) // 2
+        starts = range(0, last + 1, step) if len(text) >= self.min_chars else []
+        return [text[start : start + size + step - 1] for start in starts]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -65,24 +66,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
 
     def cut(slices: Iterator[pa.Array]) -> Iterator[Columns]:
         for items in slices:
-            yield {"passages": [search.passages(item) for item in items.to_pylist()]}
+            yield {"sections": [search.sections(item) for item in items.to_pylist()]}
 
     context, texts = docs.sparkSession.sparkContext, docs.select(row_key().alias("row_key"), "text")
-    items = annotate(benchmark.select("item_id", "text"), cut, "passages array<string>")
+    items = annotate(benchmark.select("item_id", "text"), cut, "sections array<string>")
     with Scratch(docs.sparkSession) as scratch:
-        items = scratch.save(items.selectExpr("item_id", "explode(passages) AS passage").distinct())
+        items = scratch.save(items.selectExpr("item_id", "explode(sections) AS section").distinct())
         n_blocks = max(math.ceil(items.count() / search.block_passages), 1)
         matches = []
         for number in range(n_blocks):
-            block = items.where(f"pmod(xxhash64(passage), {n_blocks}) = {number}").select("passage")
-            passages = context.broadcast([row.passage for row in block.distinct().collect()])
-            task = partial(_match_slices, passages=passages, search=search)
-            found = annotate(texts, task, "edits map<string, int>")
-            found = found.selectExpr("row_key", "explode(edits) AS (passage, edits)")
+            block = items.where(f"pmod(xxhash64(section), {n_blocks}) = {number}").select("section")
+            sections = context.broadcast([row.section for row in block.distinct().collect()])
+            task = partial(_match_slices, sections=sections, search=search)
+            found = annotate(texts, task, "edits map<string, array<int>>")
+            found = found.selectExpr("row_key", "explode(edits) AS (section, edits)")
             matches.append(scratch.save(found.distinct()))
-            passages.destroy()
-        leaks = union_all(matches).join(items, "passage").groupBy("row_key", "item_id")
-        leaks = leaks.agg(*named(n_passages="count(*)", min_edits="min(edits)"))
+            sections.destroy()
+        leaks = union_all(matches).join(items, "section").groupBy("row_key", "item_id")
+        leaks = leaks.agg(*named(n_passages="sum(size(edits))", min_edits="min(array_min(edits))"))
         return materialize(
             leaks.select("row_key.doc_id", "item_id", "n_passages", "min_edits", "row_key")
         )
@@ -115,12 +116,17 @@ def drop_contaminated(
 
 
 def _match_slices(
-    slices: Iterator[pa.Array], passages: Broadcast, search: Search
+    slices: Iterator[pa.Array], sections: Broadcast, search: Search
 ) -> Iterator[Columns]:
-    index = PassageIndex(passages.value, search.q, search.error_percent) if passages.value else None
+    """For each text and section, the fewest edits of every passage that matches."""
+    settings = search.q, search.error_percent, search.passage_chars
+    index = PassageIndex(sections.value, *settings) if sections.value else None
     for texts in slices:
         fewest = [{} for _ in range(len(texts))]
-        for text, number, edits in index.search([*map(fold, texts.to_pylist())]) if index else ():
-            passage = passages.value[number]
+        for text, passage, edits in index.search([*map(fold, texts.to_pylist())]) if index else ():
             fewest[text][passage] = min(edits, fewest[text].get(passage, edits))
-        yield {"edits": pa.array(fewest, pa.map_(pa.string(), pa.int32()))}
+        by_section = [{} for _ in fewest]
+        for found, matches in zip(by_section, fewest):
+            for passage, edits in sorted(matches.items()):
+                found.setdefault(sections.value[index.section_of[passage]], []).append(edits)
+        yield {"edits": pa.array(by_section, pa.map_(pa.string(), pa.list_(pa.int32())))}

@@ -4,6 +4,10 @@ A passage of m characters and a stretch of text at most k edits away share at le
 ``m + 1 - q * (k + 1)`` q-grams (Jokinen and Ukkonen, 1991), on at most k + 1 neighbouring diagonals
 of their alignment matrix. So shared q-grams are counted in overlapping bands of diagonals
 (Rasmussen, Stoye and Myers, 2006), and only bands that reach the bound are aligned.
+
+Passages that start at neighbouring characters are indexed together, as the *section* of text that
+they cover. A band is first aligned with the core that all of them share, which cannot take more
+edits than any of them, and then with each passage.
 """
 
 from collections.abc import Iterator, Sequence
@@ -28,21 +32,30 @@ def edit_budget(length: int, q: int, error_percent: int) -> int:
 
 
 class PassageIndex:
-    """The q-grams of some passages, by hash. A collision only adds a hit, and so loses no match."""
+    """The q-grams of some sections, by hash. A collision only adds a hit, and so loses no match.
+
+    Every stretch of ``passage_chars`` in a section is a passage. A shorter section is one passage,
+    and so is any section if no length is given.
+    """
 
-    def __init__(self, passages: Sequence[str], q: int, error_percent: int) -> None:
+    def __init__(
+        self, sections: Sequence[str], q: int, error_percent: int, passage_chars: int | None = None
+    ) -> None:
         self._q = q
-        self._lengths = np.array([len(passage) for passage in passages])
+        sizes = np.array([len(section) for section in sections])
+        self._lengths = np.minimum(sizes, passage_chars or sizes)
+        self._n_passages = sizes - self._lengths + 1
+        self._first_passages = offsets_of(self._n_passages)
+        self.section_of = np.repeat(np.arange(len(sections)), self._n_passages)
         self._budgets = np.array([edit_budget(n, q, error_percent) for n in self._lengths])
         self._bounds = self._lengths + 1 - q * (self._budgets + 1)
         self._bin_width = int(self._budgets.max()) + 1
-        self._longest = int(self._lengths.max())
-        codes = code_points("".join(passage.ljust(self._longest) for passage in passages))
-        self._characters = codes.reshape(len(passages), self._longest)
+        self._longest = int(sizes.max())
+        self._characters = code_points("".join(each.ljust(self._longest) for each in sections))
 
-        places = ranges(np.arange(len(passages)) * self._longest, self._lengths - q + 1)
+        places = ranges(np.arange(len(sections)) * self._longest, sizes - q + 1)
         self._bits = min(len(places).bit_length() + 5, 23)
-        hashes = self._hashes(codes)[places]
+        hashes = self._hashes(self._characters)[places]
         self._owners, self._positions = np.divmod(places[np.argsort(hashes)], self._longest)
         self._lists = offsets_of(np.bincount(hashes, minlength=2**self._bits)).astype(np.int32)
         self._is_listed = np.diff(self._lists) > 0
@@ -50,15 +63,17 @@ class PassageIndex:
     def search(self, texts: Sequence[str]) -> Iterator[tuple[int, int, int]]:
         """The text, passage and number of edits of each match; a pair may come several times.
 
+        Passages are numbered through all sections, and ``section_of`` leads back to these.
         Texts and passages must be free of NUL, of which a run too long to bridge parts the texts.
         """
         gap = "\0" * self._bin_width
         codes = code_points(gap.join(texts) + gap)
         ends = np.cumsum([len(text) + len(gap) for text in texts])
-        for passages, diagonals in self._promising_bands(codes):
-            edits, stops = self._align(codes, passages, diagonals)
-            found = edits <= self._budgets[passages]
-            middles = stops[found] - self._lengths[passages[found]] // 2 - 1
+        for sections, starts, diagonals in self._promising_passages(codes):
+            lengths, passages = self._lengths[sections], self._first_passages[sections] + starts
+            edits, stops = self._align(codes, sections, diagonals, starts, lengths)
+            found = edits <= self._budgets[sections]
+            middles = stops[found] - lengths[found] // 2 - 1
             owners = np.searchsorted(ends, middles, "right")
             yield from zip(owners.tolist(), passages[found].tolist(), edits[found].tolist())
 
@@ -70,7 +85,7 @@ class PassageIndex:
         return hashes >> (32 - self._bits)
 
     def _promising_bands(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passages and first diagonals of the bands, of two bins each, that reach the bound."""
+        """The sections and first diagonals of the bands, of two bins each, that reach the bound."""
         hashes = self._hashes(codes)
         places = np.flatnonzero(self._is_listed.take(hashes))
         starts = self._lists.take(hashes[places])
@@ -87,25 +102,47 @@ class PassageIndex:
             runs = run_offsets(bins)
             bins, counts = bins[runs[:-1]], np.diff(runs)
             counts[:-1] += counts[1:] * (np.diff(bins) == 1)
-            passages, bins = np.divmod(bins[counts >= self._bounds.take(bins // n_bins)], n_bins)
+            sections, bins = np.divmod(bins[counts >= self._bounds.take(bins // n_bins)], n_bins)
             for band in range(0, len(bins), _BANDS_AT_ONCE):
                 some = slice(band, band + _BANDS_AT_ONCE)
-                yield passages[some], bins[some] * width - self._longest
-
-    def _align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray):
-        """The fewest edits of each passage in its band, and where in the text that match stops.
+                yield sections[some], bins[some] * width - self._longest
+
+    def _promising_passages(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The section, start and band of each passage whose section's core is within the budget."""
+        for sections, diagonals in self._promising_bands(codes):
+            counts = self._n_passages[sections]
+            core_lengths = self._lengths[sections] - counts + 1
+            edits, _ = self._align(codes, sections, diagonals, counts - 1, core_lengths)
+            close = np.flatnonzero(edits <= self._budgets[sections])
+            for first, beyond in spans_of_weight(counts[close], _BANDS_AT_ONCE):
+                some = close[first:beyond]
+                bands = np.repeat(some, counts[some])
+                yield sections[bands], ranges(np.zeros_like(some), counts[some]), diagonals[bands]
+
+    def _align(
+        self,
+        codes: np.ndarray,
+        sections: np.ndarray,
+        diagonals: np.ndarray,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+    ):
+        """The fewest edits of a stretch of each section in its band, and where that match stops.
 
         The band is widened by the bin before it, through which a match may run without a hit.
+        Edits are exact up to the budget, and may be overstated beyond it.
         """
-        columns = np.arange(3 * self._bin_width, dtype=np.int32)[:, None]
-        first = diagonals - self._bin_width
-        places = first + np.arange(self._longest + len(columns))[:, None]
+        width, rows = 3 * self._bin_width, np.arange(lengths.max())[:, None]
+        first = diagonals + starts - self._bin_width
+        places = first + np.arange(len(rows) + width)[:, None]
         text = np.where(places >= 0, codes.take(places, mode="clip"), 0)
-        lengths = self._lengths[passages]
-        costs = np.zeros((len(columns), len(passages)), np.int32)
-        for row, characters in enumerate(self._characters[passages].T):
-            following = costs + (text[row : row + len(columns)] != characters)
+        sought = self._characters.take(sections * self._longest + starts + rows, mode="clip")
+        costs = np.zeros((width, len(sections)), np.min_scalar_type(len(rows) + width))
+        steps = [2**power for power in range((self._bin_width - 1).bit_length())]
+        for row, characters in enumerate(sought):
+            following = costs + (text[row : row + width] != characters)
             np.minimum(following[:-1], costs[1:] + 1, out=following[:-1])
-            following = np.minimum.accumulate(following - columns) + columns
-            costs = np.where(row < lengths, following, costs)
+            for step in steps:
+                np.minimum(following[step:], following[:-step] + step, out=following[step:])
+            costs = following if row < lengths.min() else np.where(row < lengths, following, costs)
         return costs.min(axis=0), first + costs.argmin(axis=0) + lengths

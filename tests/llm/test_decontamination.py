@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from roamledger.llm.decontamination import Search, drop_contaminated, mark_contaminated
+from roamledger.llm.decontamination import Search, drop_contaminated, find_leaks, mark_contaminated
 from roamledger.llm.qgram_search import PassageIndex, edit_budget
 from roamledger.operators.reshape import literal_rows
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, same_rows
@@ -67,6 +67,30 @@ def test_quotations_are_found_in_odd_rows_and_others_left_alone(spark, block_pas
     assert same_rows(found.collect(), [*clean, *leaks, *[(4, True, 1, None, 1)] * 2])
 
 
+def test_ninety_characters_of_an_item_are_found_at_every_offset(spark):
+    item = "".join(random.Random(0).choices("abcdefgh", k=301))
+    cuts = [(start, size) for size in (89, 90, 100) for start in range(len(item) - size + 1)]
+    docs = documents(spark, enumerate(item[start : start + size] for start, size in cuts))
+    found = find_leaks(docs, benchmark(spark, [(1, item)])).select("doc_id", "min_edits")
+    expected = [(number, 100 - size) for number, (_, size) in enumerate(cuts) if size >= 90]
+    assert same_rows(found.collect(), expected)
+
+
+def test_edited_excerpts_match_the_passages_that_full_alignment_finds(spark):
+    rng, alphabet = random.Random(1), "abcdé"
+    item = "".join(rng.choices(alphabet, k=210))
+    excerpts = [item[start : start + rng.randint(95, 125)] for start in range(0, 115, 5)]
+    texts = [f"abc{''.join(edited(rng, each, rng.randint(4, 18), alphabet))}d" for each in excerpts]
+    expected = []
+    for number, text in enumerate(texts):
+        edits = [int(fewest_edits(item[start : start + 100], text)) for start in range(111)]
+        if min(edits) <= 10:
+            expected.append((number, sum(each <= 10 for each in edits), min(edits)))
+    assert 0 < len(expected) < len(texts)
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, [(1, item)]))
+    assert same_rows(found.select("doc_id", "n_passages", "min_edits").collect(), expected)
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = documents(spark, ODD_ROWS)
     assert same_rows(drop_contaminated(docs, benchmark(spark, [])).collect(), docs.collect())
