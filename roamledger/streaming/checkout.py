@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from roamledger.functions.columns import named
 from roamledger.models.staging import stage_orders
-from roamledger.operators.joins import with_keys
+from roamledger.operators.joins import with_keys, without_keys
+from roamledger.operators.reshape import union_all
 from roamledger.plans.warehouse import Warehouse
 from roamledger.storage.merge import Changes, greater
 from roamledger.storage.scratch import Scratch
@@ -82,21 +83,34 @@ def keep_checkout_sessions(warehouse: Warehouse, raw_orders: DataFrame) -> Strea
 def _sessions_around(attempts: Table, changes: Changes, scratch: Scratch) -> DataFrame:
     """The whole sessions on the days of the changed attempts, from as few days as will do.
 
-    A session that is shorter than the days read on both sides of it cannot go on beyond them.
+    A session is whole once the days of the pauses before and after it have been read. The search
+    goes on only for the users with another kind of session, and only beyond its open ends.
     """
     changed = scratch.save(
         changes.written.selectExpr("user_id", "date(created_at) AS day").distinct()
     )
-    for reach in (2**doublings for doublings in count()):
-        days = changed.withColumn("day", F.expr(f"explode(sequence(day - {reach}, day + {reach}))"))
+    gap = f"INTERVAL {SESSION_GAP}"
+    before, after = f"date(session_start - {gap})", f"date(session_end + {gap})"
+    days, settled = _widened(changed, 1), []
+    for reach in (2**doublings for doublings in count(1)):
         days = scratch.save(days.distinct())
         nearby = attempts.preview(changes, near=days.selectExpr("day AS created_at"))
         nearby = with_keys(nearby.withColumn("day", F.to_date("created_at")), days)
         found = checkout_sessions(nearby)
         grown = scratch.save(with_keys(_by_day(found), changed).drop("day").distinct())
-        too_long = f"session_end + INTERVAL {SESSION_GAP} >= session_start + INTERVAL {reach} DAYS"
-        if grown.where(too_long).isEmpty():
-            return grown
+        # Both neighbours of a changed day have been read, so only a longer span can be open.
+        long = grown.where(f"{after} > {before} + 1")
+        ends = long.selectExpr("user_id", f"explode(array({before}, {after})) AS day")
+        if long.isEmpty() or (open_ends := scratch.save(without_keys(ends, days))).isEmpty():
+            return union_all([*settled, grown])
+        users = open_ends.select("user_id").distinct()
+        settled.append(without_keys(grown, users))
+        changed = scratch.save(with_keys(changed, users))
+        days = with_keys(days, users).union(_widened(open_ends, reach))
+
+
+def _widened(days: DataFrame, reach: int) -> DataFrame:
+    return days.withColumn("day", F.expr(f"explode(sequence(day - {reach}, day + {reach}))"))
 
 
 def _absorbed(sessions: Table, grown: DataFrame) -> DataFrame:

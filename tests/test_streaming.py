@@ -134,3 +134,21 @@ def test_a_session_of_several_days_is_regrouped_whole(project, inbox):
         inbox.deliver([change(moment, created=moment) for moment in delivered])
         job.drain()
     assert values(job.result()) == [("1", at(times[0]), at(times[-1]), 150, 0)]
+
+
+def test_a_long_session_does_not_widen_the_search_for_other_users(spark, project, inbox):
+    job = job_for(project, "checkout_sessions", inbox.folder)
+    times = [str(at("2025-01-01") + timedelta(minutes=30 * n)) for n in range(240)]
+    attempts = [change(moment, created=moment) for moment in times]
+    link = attempts.pop(120)
+    inbox.deliver([*attempts, change("old", created="2025-03-03", user_id="2")])
+    job.drain()
+    with recorded_plans(spark) as plans:
+        inbox.deliver([link, change("new", created="2025-03-01", user_id="2")])
+        job.drain()
+    assert not [paths for paths, _ in scans(plans, "checkout_attempts") if "2025-03-03" in paths]
+    assert values(job.result()) == [
+        ("1", at(times[0]), at(times[-1]), 240, 0),
+        ("2", at("2025-03-01"), at("2025-03-01"), 1, 0),
+        ("2", at("2025-03-03"), at("2025-03-03"), 1, 0),
+    ]
