@@ -3,7 +3,7 @@
 The root of the tree is the add-one distribution over the complete vocabulary. Below it, every gram
 seen ``min_count`` times takes part in the divergence test, however large the corpus is. The tree
 grows with the corpus, so it stays a table: its commonest entries are broadcast and all others are
-joined. The session's broadcast limit decides only how much is shuffled, never a score.
+joined bucket by bucket. The broadcast limit decides only how much is shuffled, never a score.
 
 Words and grams are told apart by 64-bit hashes.
 """
@@ -17,15 +17,16 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamledger.functions.columns import named
-from roamledger.llm.arrays import as_lists, list_sums, offsets_of, run_offsets
+from roamledger.llm.arrays import as_lists, list_sums, offsets_of, run_offsets, spans_of_weight
 from roamledger.llm.rows import save_and_release
 from roamledger.llm.suffix_tree import gram_keys, grow
-from roamledger.llm.tasks import Columns, annotate, gather, pack, per_bucket
+from roamledger.llm.tasks import Columns, annotate, gather, map_batches, pack, per_bucket
 from roamledger.llm.words import Words, spaced_words
 from roamledger.operators.reshape import union_all
 from roamledger.session import BROADCAST_LIMIT_BYTES, setting, shuffle_width
@@ -39,6 +40,7 @@ SMOOTHING = 4.0
 END_WORD = ""
 
 _BUCKET_GRAMS = 2_000_000
+_SLICE_KEYS = 500_000
 # The seed of Spark's xxhash64, so that a word has the same key in SQL and in NumPy.
 _SEED = 42
 _END_KEY = xxhash.xxh64_intdigest(END_WORD.encode(), _SEED)
@@ -121,12 +123,7 @@ def score(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     fields = f"{sums}, tail array<long>"
     partly = annotate(docs.select("doc_id", "text"), score_slices, fields).drop("text")
     partly = materialize(partly.withColumn("serial", F.monotonically_increasing_id()))
-    tails = (
-        partly.selectExpr("serial", "explode(tail) AS key")
-        .join(model.terms, "key")
-        .groupBy("serial")
-        .agg(*named(**{f"tail_{name}": f"sum({name})" for name in _TERMS}))
-    )
+    tails = _score_tails(partly.select("serial", "tail"), model.terms)
     n_known, logs, gain, depths = (f"({name} + nvl(tail_{name}, 0))" for name in _TERMS)
     base_score = f"{logs} - n_tokens * log10({model.n_tokens + model.n_distinct + 1})"
     return partly.join(tails, "serial", "left").select(
@@ -250,3 +247,56 @@ def _score_head(
             **{name: list_sums(values, head_edges) for name, values in terms.items()},
             "tail": as_lists(keys[~in_head], edges - head_edges),
         }
+
+
+def _score_tails(tails: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each ``serial``, the sums of the terms of all keys in its ``tail``.
+
+    A large model leaves several keys open for each token. So keys and terms meet in buckets as
+    packed arrays, like the grams in training, and each bucket sends on one subtotal for each text.
+    """
+    (n_keys,) = tails.selectExpr("nvl(sum(size(tail)), 0)").first()
+    n_buckets = max(shuffle_width(tails.sparkSession), (n_keys + terms.count()) // _BUCKET_GRAMS)
+
+    def pack_keys(batch: pa.RecordBatch) -> Iterator[Columns]:
+        sizes = pc.list_value_length(batch["tail"]).to_numpy()
+        for start, stop in spans_of_weight(sizes, _SLICE_KEYS):
+            keys = batch["tail"][start:stop].flatten().to_numpy()
+            serials = np.repeat(batch["serial"][start:stop].to_numpy(), sizes[start:stop])
+            yield pack(keys % n_buckets, sought=keys, serial=serials)
+
+    def pack_terms(batch: pa.RecordBatch) -> Iterator[Columns]:
+        keys = batch["key"].to_numpy()
+        values = {name: _as_bits(batch[name].to_numpy()) for name in _TERMS}
+        yield pack(keys % n_buckets, key=keys, **values)
+
+    def look_up(sought: np.ndarray, serial: np.ndarray, **entries: np.ndarray) -> Columns:
+        rows = pd.Index(entries["key"]).get_indexer(sought)
+        serial, rows = serial[rows >= 0], rows[rows >= 0]
+        runs = run_offsets(serial)
+        sums = {name: _as_bits(list_sums(entries[name].view(float)[rows], runs)) for name in _TERMS}
+        return pack(serial[runs[:-1]] % n_buckets, serial=serial[runs[:-1]], **sums)
+
+    def add_up(serial: np.ndarray, **subtotals: np.ndarray) -> Columns:
+        places, serials = pd.factorize(serial)
+        sums = {f"tail_{name}": np.bincount(places, subtotals[name].view(float)) for name in _TERMS}
+        return {"serial": serials, **sums}
+
+    sides = (
+        map_batches(tails.where("size(tail) > 0"), pack_keys, _packed("sought", "serial")),
+        map_batches(terms.select("key", *_TERMS), pack_terms, _packed("key", *_TERMS)),
+    )
+    both = union_all(sides, allow_missing=True)
+    both = both.selectExpr("bucket", *(f"nvl({name}, X'') AS {name}" for name in both.columns[1:]))
+    subtotals = per_bucket(both, n_buckets, look_up, _packed("serial", *_TERMS))
+    sums = "tail_n_known long, tail_logs double, tail_gain double, tail_depths long"
+    return per_bucket(subtotals, n_buckets, add_up, f"serial long, {sums}")
+
+
+def _packed(*names: str) -> str:
+    return ", ".join(["bucket int", *(f"{name} binary" for name in names)])
+
+
+def _as_bits(values: np.ndarray) -> np.ndarray:
+    """Numbers as the bits of their doubles, since only 64-bit integers can be packed."""
+    return values.astype(float, copy=False).view(np.int64)

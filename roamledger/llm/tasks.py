@@ -64,6 +64,19 @@ def gather(docs: DataFrame, task: Task, schema: str) -> DataFrame:
     return docs.select(whole_text().alias("text")).mapInArrow(gathered, schema)
 
 
+def map_batches(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Iterator[Columns]], schema: str
+) -> DataFrame:
+    """The rows, of any number, that ``work`` makes of each batch of rows."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (_batch(columns, arrow_schema) for columns in work(batch))
+
+    return rows.mapInArrow(mapped, schema)
+
+
 def in_one_task(rows: DataFrame, work: Callable[[pa.Table], Result]) -> Result:
     """What ``work`` makes of a table of bounded size, such as a training sample.
 

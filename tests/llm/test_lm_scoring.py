@@ -9,6 +9,7 @@ import pytest
 from roamledger.llm import lm_scoring
 from roamledger.session import BROADCAST_LIMIT_BYTES, overriding
 from tests.llm.corpus import ODD_ROWS, documents, spaced_words
+from tests.work import nodes, recorded_plans
 
 END = b""
 
@@ -108,6 +109,16 @@ def test_a_context_seen_four_times_is_a_state_among_millions_of_tokens(spark):
     assert found.score - found.base_score == pytest.approx(at_start + gain(4) + gain(54))
 
 
+def test_keys_outside_the_head_are_looked_up_without_a_row_for_each(spark):
+    docs = documents(spark, enumerate(map(sentence, range(100))))
+    model = lm_scoring.train(docs, max_depth=1)
+    expected = sorted(lm_scoring.score(docs, model).collect())
+    with overriding(spark, {BROADCAST_LIMIT_BYTES: 0}), recorded_plans(spark) as plans:
+        found = sorted(lm_scoring.score(docs, model).collect())
+    assert [*map(tuple, found)] == [pytest.approx(tuple(row)) for row in expected]
+    assert not [node for node in nodes(plans, "Generate") if "explode" in node["simpleString"]]
+
+
 def test_odd_rows(spark):
     docs, root = documents(spark, ODD_ROWS), PlainTree([text for _, text in ODD_ROWS], 0, 1)
     found = lm_scoring.score(docs, lm_scoring.train(docs, max_depth=1)).collect()
