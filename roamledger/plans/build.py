@@ -10,6 +10,7 @@ from roamledger.models.descriptions import COLUMN_DESCRIPTIONS
 from roamledger.operators.reshape import literal_rows, union_all
 from roamledger.plans.catalog import RELATIONS
 from roamledger.plans.lineage import MODELS, STORED_MODELS, Project
+from roamledger.plans.loading import build_model
 from roamledger.plans.published import publish_marts
 from roamledger.plans.snapshots import keep_rates
 from roamledger.plans.testing import record_test_outcomes
@@ -27,7 +28,7 @@ def build_warehouse(project: Project, run_at: datetime | None = None) -> DataFra
         warehouse.table("country_names").replace(project.sources["country_names"])
     keep_rates(project, run_at or datetime.now(timezone.utc))
     for name in STORED_MODELS:
-        warehouse.table(name).replace(project.derive(name))
+        build_model(project, name)
 
     publish_marts(warehouse)
     published = publish_views(project)
