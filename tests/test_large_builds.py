@@ -4,6 +4,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from roamledger.plans.gates import build_with_gates
 from roamledger.plans.lineage import Project, tables_behind
 from roamledger.plans.refresh import refresh
 from roamledger.session import BROADCAST_LIMIT_BYTES, MIN_SLICE_ROWS, overriding
@@ -79,3 +80,12 @@ def test_a_build_shuffles_the_whole_rows_of_each_order_table_once(spark, shop):
             refresh(shop, models=[name])
         assert len(shop[name].inputFiles()) == 4
     assert_same_orders(shop["orders_numbered"], rebuilt(shop, "orders_numbered"))
+
+
+def test_gates_shuffle_only_the_keys_that_may_repeat(spark, shop):
+    log = shop["raw_orders"]
+    with shuffling_less_than(spark, 60):
+        build = build_with_gates(shop.using(raw_orders=log.union(log.where("status = 'failed'"))))
+    outcomes = {each.model: each[1:3] for each in build.outcomes}
+    assert outcomes["stg_orders"] == ("error", 2)
+    assert outcomes["orders_latest_status"] == ("skipped", None)
