@@ -1,9 +1,11 @@
 """Whole builds and large batches shuffle wide rows and long keys as seldom as they can."""
 
 from contextlib import contextmanager
+from datetime import date
 
 import pytest
 
+from roamledger.functions.times import TimeWindow
 from roamledger.plans.gates import build_with_gates
 from roamledger.plans.lineage import Project, tables_behind
 from roamledger.plans.refresh import refresh
@@ -11,6 +13,8 @@ from roamledger.session import BROADCAST_LIMIT_BYTES, MIN_SLICE_ROWS, overriding
 from tests.shop import change, source, sources_of, user
 
 ORDERS = 20_000
+JANUARY = TimeWindow(date(2025, 1, 1), date(2025, 2, 1))
+FEBRUARY = TimeWindow(date(2025, 2, 1), date(2025, 3, 1))
 ORDER_TABLES = tables_behind("orders_mart")
 
 
@@ -89,3 +93,10 @@ def test_gates_shuffle_only_the_keys_that_may_repeat(spark, shop):
     outcomes = {each.model: each[1:3] for each in build.outcomes}
     assert outcomes["stg_orders"] == ("error", 2)
     assert outcomes["orders_latest_status"] == ("skipped", None)
+
+
+def test_renumbering_many_orders_shuffles_their_whole_rows_once(spark, shop):
+    refresh(shop, JANUARY, ORDER_TABLES)
+    with shuffling_less_than(spark, 730):
+        refresh(shop, FEBRUARY, ORDER_TABLES)
+    assert_same_orders(shop["orders_numbered"], rebuilt(shop, "orders_numbered"))
