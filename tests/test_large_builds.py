@@ -6,11 +6,13 @@ from datetime import date
 import pytest
 
 from roamledger.functions.times import TimeWindow
+from roamledger.plans.corrections import backfill
 from roamledger.plans.gates import build_with_gates
 from roamledger.plans.lineage import Project, tables_behind
 from roamledger.plans.refresh import refresh
 from roamledger.session import BROADCAST_LIMIT_BYTES, MIN_SLICE_ROWS, overriding
 from tests.shop import change, source, sources_of, user
+from tests.work import recorded_plans, scans
 
 ORDERS = 20_000
 JANUARY = TimeWindow(date(2025, 1, 1), date(2025, 2, 1))
@@ -100,3 +102,11 @@ def test_renumbering_many_orders_shuffles_their_whole_rows_once(spark, shop):
     with shuffling_less_than(spark, 730):
         refresh(shop, FEBRUARY, ORDER_TABLES)
     assert_same_orders(shop["orders_numbered"], rebuilt(shop, "orders_numbered"))
+
+
+def test_a_backfill_reads_the_log_once(spark, shop):
+    refresh(shop, JANUARY, tables_behind("orders_enriched"))
+    with recorded_plans(spark) as plans:
+        assert backfill(shop, FEBRUARY) == ORDERS // 50
+    assert len(scans(plans, "status_log")) == 1
+    assert_same_orders(shop["orders_enriched"], rebuilt(shop, "orders_enriched"))
