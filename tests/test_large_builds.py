@@ -11,6 +11,8 @@ from roamledger.plans.gates import build_with_gates
 from roamledger.plans.lineage import Project, tables_behind
 from roamledger.plans.refresh import refresh
 from roamledger.session import BROADCAST_LIMIT_BYTES, MIN_SLICE_ROWS, overriding
+from roamledger.sources.raw import stream_source
+from roamledger.streaming.marts import keep_orders_mart
 from tests.shop import change, source, sources_of, user
 from tests.work import recorded_plans, scans
 
@@ -110,3 +112,10 @@ def test_a_backfill_reads_the_log_once(spark, shop):
         assert backfill(shop, FEBRUARY) == ORDERS // 50
     assert len(scans(plans, "status_log")) == 1
     assert_same_orders(shop["orders_enriched"], rebuilt(shop, "orders_enriched"))
+
+
+def test_a_mart_stream_reduces_each_batch_once(spark, shop, log_dir):
+    job = keep_orders_mart(shop, stream_source(spark, "raw_orders", log_dir))
+    with shuffling_less_than(spark, 900):
+        job.drain()
+    assert_same_orders(job.result(), rebuilt(shop, "orders_numbered"))
