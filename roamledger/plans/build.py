@@ -3,11 +3,10 @@
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from roamledger.functions.columns import named
 from roamledger.models.descriptions import COLUMN_DESCRIPTIONS
-from roamledger.operators.reshape import literal_rows, union_all
+from roamledger.operators.ranking import count_keys
+from roamledger.operators.reshape import literal_rows
 from roamledger.plans.catalog import RELATIONS
 from roamledger.plans.lineage import MODELS, STORED_MODELS, Project
 from roamledger.plans.loading import build_model
@@ -34,18 +33,12 @@ def build_warehouse(project: Project, run_at: datetime | None = None) -> DataFra
     published = publish_views(project)
     warehouse.table("dictionary").replace(_dictionary(project, published))
     record_test_outcomes(warehouse, project)
-    return union_all(
-        rows.agg(
-            *named(
-                model=f"'{name}'",
-                layer=f"'{RELATIONS[name].layer}'",
-                is_stored=F.lit(RELATIONS[name].layout is not None),
-                row_count="count(*)",
-                distinct_keys=f"count(DISTINCT {identity_column(rows)})",
-            )
-        )
+    report = [
+        (name, RELATIONS[name].layer, RELATIONS[name].layout is not None, *_rows_and_keys(rows))
         for name, rows in published.items()
-    )
+    ]
+    schema = "model string, layer string, is_stored boolean, row_count bigint, distinct_keys bigint"
+    return literal_rows(project.spark, report, schema)
 
 
 def publish_views(project: Project) -> dict[str, DataFrame]:
@@ -64,6 +57,11 @@ def publish_views(project: Project) -> dict[str, DataFrame]:
     return published
 
 
+def _rows_and_keys(rows: DataFrame) -> tuple[int, int]:
+    key = identity_column(rows)
+    return rows.count(), count_keys(rows.where(f"{key} IS NOT NULL"), [key])[1]
+
+
 def _dictionary(project: Project, published: dict[str, DataFrame]) -> DataFrame:
     entries = [
         (name, RELATIONS[name].description, position, column, kind, COLUMN_DESCRIPTIONS.get(column))

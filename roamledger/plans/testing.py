@@ -8,13 +8,16 @@ from roamledger.operators.reshape import literal_rows
 from roamledger.plans.warehouse import Warehouse
 from roamledger.quality.checks import list_offenders, run_checks
 from roamledger.quality.declared import checks_of
+from roamledger.storage.scratch import Scratch
 
 
 def record_test_outcomes(
     warehouse: Warehouse, models: Mapping[str, DataFrame], *only: str
 ) -> DataFrame:
     """Test all models, or ``only`` some, and store the outcomes. No failure stops the others."""
-    return _record(warehouse, "test_outcomes", run_checks(models, checks_of(*only)), only)
+    with Scratch(warehouse.spark) as scratch:
+        outcomes = run_checks(models, checks_of(*only), scratch)
+        return _record(warehouse, "test_outcomes", outcomes, only)
 
 
 def record_offenders(

@@ -10,9 +10,11 @@ from roamledger.plans.corrections import backfill
 from roamledger.plans.gates import build_with_gates
 from roamledger.plans.lineage import Project, tables_behind
 from roamledger.plans.refresh import refresh
+from roamledger.plans.testing import record_test_outcomes
 from roamledger.session import BROADCAST_LIMIT_BYTES, MIN_SLICE_ROWS, overriding
 from roamledger.sources.raw import stream_source
 from roamledger.streaming.marts import keep_orders_mart
+from tests.compare import values
 from tests.shop import change, source, sources_of, user
 from tests.work import recorded_plans, scans
 
@@ -119,3 +121,10 @@ def test_a_mart_stream_reduces_each_batch_once(spark, shop, log_dir):
     with shuffling_less_than(spark, 900):
         job.drain()
     assert_same_orders(job.result(), rebuilt(shop, "orders_numbered"))
+
+
+def test_recorded_tests_shuffle_only_the_keys_that_may_repeat(spark, shop):
+    models = {"orders_latest_status": shop["stg_orders"], "stg_users": shop["stg_users"]}
+    with shuffling_less_than(spark, 60):
+        outcomes = record_test_outcomes(shop.warehouse, models, "orders_latest_status")
+    assert values(outcomes.where("test = 'unique'"), "failures") == [(ORDERS // 50,)]
