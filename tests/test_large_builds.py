@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from roamledger.functions.times import TimeWindow
-from roamledger.plans.corrections import backfill
+from roamledger.plans.corrections import backfill, reprice
 from roamledger.plans.gates import build_with_gates
 from roamledger.plans.lineage import Project, tables_behind
 from roamledger.plans.refresh import refresh
@@ -128,3 +128,12 @@ def test_recorded_tests_shuffle_only_the_keys_that_may_repeat(spark, shop):
     with shuffling_less_than(spark, 60):
         outcomes = record_test_outcomes(shop.warehouse, models, "orders_latest_status")
     assert values(outcomes.where("test = 'unique'"), "failures") == [(ORDERS // 50,)]
+
+
+def test_repriced_orders_are_written_where_they_lie(spark, shop):
+    refresh(shop, models=tables_behind("orders_enriched"))
+    today = shop.using(raw_exchange_rates=source(spark, "raw_exchange_rates", [("USD", 2.0)]))
+    with shuffling_less_than(spark, 380):
+        assert reprice(today) == ORDERS
+    assert len(today["orders_enriched"].inputFiles()) == 4
+    assert_same_orders(today["orders_enriched"], rebuilt(today, "orders_enriched"))
