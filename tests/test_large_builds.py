@@ -13,7 +13,7 @@ from roamledger.plans.refresh import refresh
 from roamledger.plans.testing import record_test_outcomes
 from roamledger.session import BROADCAST_LIMIT_BYTES, MIN_SLICE_ROWS, overriding
 from roamledger.sources.raw import stream_source
-from roamledger.streaming.marts import keep_orders_mart
+from roamledger.streaming.marts import keep_latest_status, keep_orders_mart
 from tests.compare import values
 from tests.shop import change, source, sources_of, user
 from tests.work import recorded_plans, scans
@@ -137,3 +137,10 @@ def test_repriced_orders_are_written_where_they_lie(spark, shop):
         assert reprice(today) == ORDERS
     assert len(today["orders_enriched"].inputFiles()) == 4
     assert_same_orders(today["orders_enriched"], rebuilt(today, "orders_enriched"))
+
+
+def test_a_status_stream_shuffles_by_id_only_the_orders_that_repeat(spark, shop, log_dir):
+    job = keep_latest_status(shop, stream_source(spark, "raw_orders", log_dir))
+    with shuffling_less_than(spark, 240):
+        job.drain()
+    assert_same_orders(job.result(), rebuilt(shop, "orders_latest_status"))
