@@ -73,3 +73,24 @@ def test_keys_with_one_hash_are_told_apart(spark):
     assert rows.selectExpr("xxhash64(a, b)").distinct().count() == 1
     assert count_keys(rows, ["a", "b"]) == (2, 2)
     assert count_keys(rows.union(rows), ["a", "b"]) == (4, 2)
+
+
+def test_files_are_copied_only_once_their_lost_rows_are_many(spark, stored, tmp_path):
+    layout = Layout(("order_id",), Partitioning("id", "bucket"))
+    table = Table(spark, tmp_path / "two words", layout).replace(stored)
+    first = table.read()
+    for version in (1, 2):
+        changed = stored.selectExpr("* EXCEPT (version)", f"{version} AS version")
+        assert table.upsert(changed.where("id < 100")) == 100
+        assert set(first.inputFiles()) <= set(table.read().inputFiles())
+
+    (tmp_path / "link").symlink_to(table.path)
+    reader = Table(spark, tmp_path / "link", layout)
+    totals = "count(*)", "sum(version)"
+    assert reader.read(with_folder=True).selectExpr(*totals).first() == (STORED_ROWS, 200)
+    assert table.upsert(changed.limit(0), scope=stored.where("id = 500").select("order_id")) == 1
+    assert table.upsert(changed.where("id < 400")) == 300
+    assert 0 < len(set(first.inputFiles()) & set(table.read().inputFiles())) < 8
+    assert reader.read().selectExpr(*totals).first() == (STORED_ROWS - 1, 800)
+    assert not set(table.superseded_files()) & set(table.read().inputFiles())
+    assert first.selectExpr(*totals).first() == (STORED_ROWS, 0)
