@@ -144,3 +144,13 @@ def test_a_status_stream_shuffles_by_id_only_the_orders_that_repeat(spark, shop,
     with shuffling_less_than(spark, 240):
         job.drain()
     assert_same_orders(job.result(), rebuilt(shop, "orders_latest_status"))
+
+
+def test_repricing_the_marts_renumbers_nobody(spark, shop):
+    refresh(shop)
+    today = shop.using(raw_exchange_rates=source(spark, "raw_exchange_rates", [("USD", 2.0)]))
+    with shuffling_less_than(spark, 100):
+        assert reprice(today) == ORDERS
+    assert_same_orders(today["orders_numbered"], rebuilt(today, "orders_numbered"))
+    assert values(today["customer_order_totals"]) == values(rebuilt(today, "customer_order_totals"))
+    assert values(today["customers_mart"]) == values(today.derive("customers_mart"))
