@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from roamledger.functions.times import TimeWindow
-from roamledger.plans.corrections import backfill, reprice
+from roamledger.plans.corrections import backfill, carry_dimensions, reprice
 from roamledger.plans.gates import build_with_gates
 from roamledger.plans.lineage import Project, tables_behind
 from roamledger.plans.refresh import refresh
@@ -154,3 +154,13 @@ def test_repricing_the_marts_renumbers_nobody(spark, shop):
     assert_same_orders(today["orders_numbered"], rebuilt(today, "orders_numbered"))
     assert values(today["customer_order_totals"]) == values(rebuilt(today, "customer_order_totals"))
     assert values(today["customers_mart"]) == values(today.derive("customers_mart"))
+
+
+def test_changed_users_are_sought_without_shuffling_every_order_id(spark, shop):
+    refresh(shop, models=tables_behind("orders_enriched"))
+    users = [user(str(number)) for number in range(899)]
+    today = shop.using(raw_users=source(spark, "raw_users", users))
+    with shuffling_less_than(spark, 60):
+        assert carry_dimensions(today) == shop["orders_enriched"].where("user_id = '899'").count()
+    assert_same_orders(today["orders_enriched"], rebuilt(today, "orders_enriched"))
+    assert carry_dimensions(today) == 0
