@@ -93,13 +93,14 @@ def extended_in_place(
 ) -> DataFrame:
     """Apply a step that adds columns to each row, so that it shuffles only the ``needed`` ones.
 
-    What it adds is joined back by :data:`PLACE`. Under :data:`JOIN_AS_PARTITIONED` that moves the
-    whole rows once and leaves each file in one task. Rows without a place take the step whole.
+    What it adds is joined back by :data:`PLACE`. Under :data:`JOIN_AS_PARTITIONED` that leaves each
+    file in one task, and doesn't move rows that are bucketed by file. Rows without a place take the
+    step whole.
     """
     if not set(PLACE) <= set(rows.columns):
         return extend(rows)
     added = extend(rows.select(*PLACE, *needed)).drop(*needed)
-    return rows.repartition("_file").join(added.repartition("_file"), list(PLACE), "left")
+    return rows.join(added.repartition("_file"), list(PLACE), "left")
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

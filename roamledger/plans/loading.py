@@ -4,12 +4,17 @@ All order tables are stored by creation day. The first of them brings each day's
 and the others keep them as they lie in the table from which they are made.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from roamledger.models.orders import latest_status
 from roamledger.operators.joins import is_small
 from roamledger.plans.lineage import MODELS, Project
+from roamledger.session import SHUFFLE_WIDTHS, overriding, width_for
 from roamledger.storage.scratch import Scratch
+from roamledger.storage.table import COPYING_WRITE
 
 
 def build_model(project: Project, name: str, **inputs: DataFrame) -> None:
@@ -20,13 +25,31 @@ def build_model(project: Project, name: str, **inputs: DataFrame) -> None:
         with Scratch(project.spark) as scratch:
             table.replace(latest_status(log, scratch, table.arrange), arranged=True)
     elif name in ("orders_enriched", "orders_numbered") and not inputs:
-        stored = {source: project.warehouse.table(source).read_with_places()}
         arranged = name == "orders_numbered" or has_small_lookups(project)
-        table.replace(project.derive(name, **stored), arranged)
+        stored = project.warehouse.table(source).read_with_places()
+        if not arranged or (name == "orders_enriched" and is_small(project["stg_users"])):
+            table.replace(project.derive(name, **{source: stored}), arranged)
+        else:
+            with _bucketed_by_file(stored) as bucketed:
+                table.replace(project.derive(name, **{source: bucketed}), arranged)
     else:
         table.replace(project.derive(name, **inputs))
 
 
+@contextmanager
+def _bucketed_by_file(stored: DataFrame) -> Iterator[DataFrame]:
+    """A copy of placed rows to join columns back to. Parquet is much smaller than their shuffle."""
+    spark = stored.sparkSession
+    # Twice the width that these rows would get: files fall into buckets unevenly.
+    buckets = width_for(stored, margin=2)
+    with Scratch(spark) as scratch:
+        with overriding(spark, COPYING_WRITE):
+            bucketed = scratch.save_bucketed(stored, "_file", buckets)
+        # The other side of the join must come in as many partitions as there are buckets.
+        with overriding(spark, dict.fromkeys(SHUFFLE_WIDTHS, buckets)):
+            yield bucketed
+
+
 def has_small_lookups(project: Project) -> bool:
     """Whether rates and countries are broadcast, so that looking them up moves no order."""
     return is_small(project.rates) and is_small(project["country_names"])

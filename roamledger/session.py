@@ -11,6 +11,7 @@ MIN_SLICE_ROWS = "spark.roamledger.minSliceRows"
 _DEFAULTS = {BROADCAST_LIMIT_BYTES: 16 * 2**20, MIN_SLICE_ROWS: 20_000}
 
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+SHUFFLE_WIDTHS = ("spark.sql.shuffle.partitions", _INITIAL_PARTITIONS)
 # Rows that are being sorted take some ten times the space that they take in Parquet.
 _INPUT_BYTES_PER_PARTITION = 4 * 2**20
 _MAX_PARTITIONS = 65_536
@@ -78,13 +79,26 @@ def shuffles_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
     Spark merges the partitions again where they turn out to be small, but only up to a size that a
     task can still sort in memory.
     """
-    spark, inputs = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
-    largest = max((size for size in sizes if size < _UNKNOWN_SIZE), default=0)
-    wanted = min(largest // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
-    present = int(spark.conf.get(_INITIAL_PARTITIONS, None) or shuffle_width(spark))
+    spark = rows.sparkSession
+    wanted, present = _partitions_wanted(rows), _present_width(spark)
     conf = {_INITIAL_PARTITIONS: wanted} if wanted > present else {}
     in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
     if wanted and in_bytes(spark.conf.get(_MERGED_BYTES)) > _MAX_MERGED_BYTES:
         conf[_MERGED_BYTES] = _MAX_MERGED_BYTES
     return overriding(spark, conf)
+
+
+def width_for(rows: DataFrame, margin: int) -> int:
+    """The session's shuffle width, or ``margin`` times what the input of ``rows`` calls for."""
+    return max(_partitions_wanted(rows, margin), _present_width(rows.sparkSession))
+
+
+def _present_width(spark: SparkSession) -> int:
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or shuffle_width(spark))
+
+
+def _partitions_wanted(rows: DataFrame, margin: int = 1) -> int:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
+    largest = max((size for size in sizes if size < _UNKNOWN_SIZE), default=0)
+    return min(margin * largest // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)

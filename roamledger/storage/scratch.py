@@ -56,6 +56,21 @@ class Scratch:
         with shuffles_sized_for(rows):
             return self.save(rows, COMPRESSION)
 
+    def save_bucketed(self, rows: DataFrame, column: str, buckets: int) -> DataFrame:
+        """Save rows in buckets, so that a join on ``column`` need not shuffle them.
+
+        Each task writes a file for every bucket that it has rows for, so it should hold few values.
+        Spark buckets only named tables; the name is given up at once, and the files stay.
+        """
+        name = f"roamledger_{uuid4().hex}"
+        path = f"{self._own_folder.path}/{name}"
+        writer = rows.write.bucketBy(buckets, column)
+        writer.saveAsTable(name, format="parquet", path=path, compression=COMPRESSION)
+        try:
+            return rows.sparkSession.table(name)
+        finally:
+            rows.sparkSession.sql(f"DROP TABLE {name}")
+
     def __enter__(self) -> "Scratch":
         return self
 

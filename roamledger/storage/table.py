@@ -46,11 +46,11 @@ MAX_RETIRED_SHARE = 0.1
 # Opening files dominates small partitioned writes, so they should still use every core.
 _WIDE_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 # A task sorts what it copies, at many times the size of the files. Small splits keep that in memory.
-_COPYING_WRITE = {
+COPYING_WRITE = {
     "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.files.openCostInBytes": "512k",
 }
-_ARRANGED_WRITE = _WIDE_WRITE | _COPYING_WRITE | JOIN_AS_PARTITIONED
+_ARRANGED_WRITE = _WIDE_WRITE | COPYING_WRITE | JOIN_AS_PARTITIONED
 # Enough shuffle partitions that few table partitions share one; Spark merges them evenly again.
 _MIN_WRITE_PARTITIONS = 256
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"

@@ -164,3 +164,12 @@ def test_changed_users_are_sought_without_shuffling_every_order_id(spark, shop):
         assert carry_dimensions(today) == shop["orders_enriched"].where("user_id = '899'").count()
     assert_same_orders(today["orders_enriched"], rebuilt(today, "orders_enriched"))
     assert carry_dimensions(today) == 0
+
+
+def test_tables_that_are_built_from_stored_orders_shuffle_no_whole_row(spark, shop):
+    refresh(shop, models=["orders_latest_status"])
+    for name, bytes_per_order in {"orders_enriched": 60, "orders_numbered": 220}.items():
+        with shuffling_less_than(spark, bytes_per_order):
+            refresh(shop, models=[name])
+        assert_same_orders(shop[name], rebuilt(shop, name))
+    assert spark.sql("SHOW TABLES LIKE 'roamledger_*'").isEmpty()
