@@ -8,6 +8,7 @@ import pytest
 from roamledger.functions.times import TimeWindow
 from roamledger.plans.corrections import backfill, carry_dimensions, reprice
 from roamledger.plans.gates import build_with_gates
+from roamledger.plans.intake import screen_orders
 from roamledger.plans.lineage import Project, tables_behind
 from roamledger.plans.refresh import refresh
 from roamledger.plans.testing import record_test_outcomes
@@ -173,3 +174,10 @@ def test_tables_that_are_built_from_stored_orders_shuffle_no_whole_row(spark, sh
             refresh(shop, models=[name])
         assert_same_orders(shop[name], rebuilt(shop, name))
     assert spark.sql("SHOW TABLES LIKE 'roamledger_*'").isEmpty()
+
+
+def test_screening_shuffles_the_log_once(spark, shop):
+    log = shop["raw_orders"]
+    with shuffling_less_than(spark, 240):
+        accepted, _ = screen_orders(shop.warehouse, log.union(log.where("status = 'failed'")))
+    assert values(accepted) == values(log)
