@@ -6,7 +6,8 @@ from datetime import date
 import pytest
 
 from roamledger.functions.times import TimeWindow
-from roamledger.plans.corrections import backfill, carry_dimensions, reprice
+from roamledger.models.orders import latest_status
+from roamledger.plans.corrections import backfill, carry_dimensions, merge_orders, reprice
 from roamledger.plans.gates import build_with_gates
 from roamledger.plans.intake import screen_orders
 from roamledger.plans.lineage import Project, tables_behind
@@ -181,3 +182,16 @@ def test_screening_shuffles_the_log_once(spark, shop):
     with shuffling_less_than(spark, 240):
         accepted, _ = screen_orders(shop.warehouse, log.union(log.where("status = 'failed'")))
     assert values(accepted) == values(log)
+
+
+def test_a_batch_sums_its_customers_up_without_their_order_ids(spark, shop):
+    january, february = (
+        latest_status(shop.in_window("raw_orders", "updated_at", month))
+        for month in (JANUARY, FEBRUARY)
+    )
+    merge_orders(shop, january, build=["customers_mart"])
+    with shuffling_less_than(spark, 70):
+        merge_orders(shop, february)
+    totals = rebuilt(shop, "customer_order_totals")
+    expected = shop.derive("customers_mart", customer_order_totals=totals)
+    assert values(shop["customers_mart"]) == values(expected)
