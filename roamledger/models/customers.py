@@ -50,26 +50,29 @@ MART_COLUMNS = ("user_id", *_SIGNUP, *ORDER_MEASURES, *_MILESTONES, *_LOYALTY)
 def customer_totals(orders: DataFrame) -> DataFrame:
     """Counts, revenue and milestones for each ``user_id`` that has orders, null included.
 
-    Orders are rolled up by customer and purchase day first, so the window that finds the day of
-    the second purchase holds one row per day, however many orders the customer has.
+    This takes one aggregation, which keeps each day of a customer's purchases once, however many
+    orders they have. The first day holds a second purchase if its first and last one differ.
     """
-    days = orders.groupBy("user_id", *named(day=f"date({_PURCHASED_AT})")).agg(
-        *named(**{name: f"{how}({value})" for name, (how, value) in _TOTALS.items()})
-    )
-    so_far = "sum(total_purchases) OVER (PARTITION BY user_id ORDER BY day NULLS FIRST)"
+    day = f"date({_PURCHASED_AT})"
 
-    def day_of_purchase(number: int) -> str:
-        return f"min(IF({number} BETWEEN so_far - total_purchases + 1 AND so_far, day, NULL))"
+    def on_first_day(serial: str) -> str:
+        return f"min(IF({day} IS NULL, NULL, struct({day} AS day, {serial} AS serial))).serial"
 
+    second_day = """CASE WHEN _undated THEN NULL WHEN _twice_on_first_day THEN get(_days, 0)
+                         ELSE get(_days, 1) END"""
     return (
-        days.withColumn("so_far", F.expr(so_far))
+        orders.withColumn("_serial", F.monotonically_increasing_id())
         .groupBy("user_id")
         .agg(
             *named(
-                **{name: f"{how}({name})" for name, (how, _) in _TOTALS.items()},
-                days_to_second_purchase=days_between(day_of_purchase(1), day_of_purchase(2)),
+                **{name: f"{how}({value})" for name, (how, value) in _TOTALS.items()},
+                _days=f"sort_array(collect_set({day}))",
+                _twice_on_first_day=f"{on_first_day('_serial')} != -{on_first_day('-_serial')}",
+                _undated=f"any({IS_PURCHASE} AND order_created_at IS NULL)",
             )
         )
+        .withColumn("days_to_second_purchase", days_between("first_purchase_at", second_day))
+        .drop("_days", "_twice_on_first_day", "_undated")
     )
 
 

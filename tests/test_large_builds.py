@@ -18,7 +18,7 @@ from roamledger.sources.raw import stream_source
 from roamledger.streaming.marts import keep_latest_status, keep_orders_mart
 from tests.compare import values
 from tests.shop import change, source, sources_of, user
-from tests.work import recorded_plans, scans
+from tests.work import nodes, recorded_plans, scans
 
 ORDERS = 20_000
 JANUARY = TimeWindow(date(2025, 1, 1), date(2025, 2, 1))
@@ -195,3 +195,19 @@ def test_a_batch_sums_its_customers_up_without_their_order_ids(spark, shop):
     totals = rebuilt(shop, "customer_order_totals")
     expected = shop.derive("customers_mart", customer_order_totals=totals)
     assert values(shop["customers_mart"]) == values(expected)
+
+
+def test_totals_find_the_second_purchase_in_one_shuffle(spark, warehouse):
+    days = {"once": [1], "same time": [1, 1, 5], "later": [9, 1, 4, 4], "undated": [None, 1, 2]}
+    log = [change("failure", "failed", "2025-01-01", user_id="later")] + [
+        change(f"{name} {n}", created=day and f"2025-01-0{day}", user_id=name)
+        for name in days
+        for n, day in enumerate(days[name])
+    ]
+    shop = Project(sources_of(spark, log, []), warehouse)
+    refresh(shop, models=tables_behind("orders_enriched"))
+    with recorded_plans(spark) as plans:
+        totals = shop.derive("customer_order_totals").collect()
+    waits = {row.user_id: row.days_to_second_purchase for row in totals}
+    assert waits == {"once": None, "same time": 0, "later": 3, "undated": None}
+    assert len([*nodes(plans, "Exchange")]) == 1
