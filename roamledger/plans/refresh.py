@@ -117,6 +117,8 @@ class Run:
         numbered, enriched = map(self._project.warehouse.table, (name, "orders_enriched"))
         merged = self._in_window("orders_enriched", "order_updated_at")
         fetch = enriched.read_partitions_of
+        # Only numbering needs the long order ids; totals alone never shuffle or save them.
+        self._histories = self._scratch.save_bulk(self._histories)
         return renumbered(numbered, self._histories, merged, fetch, self._scratch)
 
     def _changed_inputs(self, name: str) -> dict[str, DataFrame]:
@@ -152,4 +154,4 @@ class Run:
     @cached_property
     def _histories(self) -> DataFrame:
         enriched = self._project["orders_enriched"].select(*HISTORY_COLUMNS)
-        return self._scratch.save_bulk(orders_of(enriched, self._changed_customers))
+        return orders_of(enriched, self._changed_customers)

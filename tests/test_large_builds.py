@@ -211,3 +211,12 @@ def test_totals_find_the_second_purchase_in_one_shuffle(spark, warehouse):
     waits = {row.user_id: row.days_to_second_purchase for row in totals}
     assert waits == {"once": None, "same time": 0, "later": 3, "undated": None}
     assert len([*nodes(plans, "Exchange")]) == 1
+
+
+def test_merging_totals_shuffles_no_order_id(spark, shop):
+    name = "customer_order_totals"
+    refresh(shop, JANUARY, tables_behind(name))
+    refresh(shop, FEBRUARY, tables_behind("orders_enriched"))
+    with shuffling_less_than(spark, 40):
+        refresh(shop, FEBRUARY, [name], include_signups=True)
+    assert values(shop[name]) == values(rebuilt(shop, name))
