@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from roamledger.functions.times import TimeWindow
 from roamledger.models.history import newest_extract
 from roamledger.models.orders import HISTORY_COLUMNS, orders_of
-from roamledger.operators.joins import with_keys
+from roamledger.operators.joins import is_small, sifted, with_keys
 from roamledger.plans.lineage import MODELS, STORED_MODELS, Project, in_build_order
 from roamledger.plans.loading import build_model
 from roamledger.plans.renumbering import renumbered
@@ -125,12 +125,20 @@ class Run:
         if name == "orders_latest_status":
             return {"raw_orders": self._in_window("raw_orders", "updated_at")}
         if name == "orders_enriched":
-            return {"orders_latest_status": self._in_window("orders_latest_status", "updated_at")}
+            latest = self._in_window("orders_latest_status", "updated_at")
+            return {"orders_latest_status": latest, "stg_users": self._buyers(latest)}
         if name == "customers_mart":
             users = with_keys(self._project["stg_users"], self._changed_customers)
             return {"customer_order_totals": self._totals(), "stg_users": users}
         return {"orders_enriched": self._histories}
 
+    def _buyers(self, orders: DataFrame) -> DataFrame:
+        """At least the users behind some orders. Those of a day are few enough to broadcast."""
+        users = self._project["stg_users"]
+        if is_small(users):
+            return users
+        return self._scratch.save_bulk(sifted(users, orders.select("user_id")))
+
     def _known_by_end(self, name: str, column: str) -> DataFrame:
         return self._project[name].where(self._window.known_by_end(column))
 

@@ -15,6 +15,7 @@ from roamledger.plans.refresh import refresh
 from roamledger.plans.testing import record_test_outcomes
 from roamledger.session import BROADCAST_LIMIT_BYTES, MIN_SLICE_ROWS, overriding
 from roamledger.sources.raw import stream_source
+from roamledger.storage.scratch import materialize
 from roamledger.streaming.marts import keep_latest_status, keep_orders_mart
 from tests.compare import values
 from tests.shop import change, source, sources_of, user
@@ -220,3 +221,14 @@ def test_merging_totals_shuffles_no_order_id(spark, shop):
     with shuffling_less_than(spark, 40):
         refresh(shop, FEBRUARY, [name], include_signups=True)
     assert values(shop[name]) == values(rebuilt(shop, name))
+
+
+def test_enriching_a_window_shuffles_only_its_buyers(spark, shop):
+    refresh(shop, JANUARY, tables_behind("orders_enriched"))
+    known = shop["raw_users"]
+    idle = spark.range(ORDERS).selectExpr("sha2(string(id), 512) AS user_id")
+    idle = idle.crossJoin(source(spark, "raw_users", [user("any")]).drop("user_id"))
+    today = shop.using(raw_users=materialize(known.unionByName(idle)))
+    with shuffling_less_than(spark, 80):
+        refresh(today, FEBRUARY, tables_behind("orders_enriched"))
+    assert_same_orders(today["orders_enriched"], rebuilt(today, "orders_enriched"))
