@@ -1,5 +1,7 @@
 """Cleaning, parsing and hashing of text columns."""
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ WHITE_SPACE = (
 
 def strip(text: str) -> Column:
     """Remove Unicode white space from both ends."""
-    # Most values begin and end in a visible ASCII character, which is much cheaper to find out.
-    is_bare = f"{text} > '!' AND {text} < '~' AND ascii(substr({text}, -1)) BETWEEN 33 AND 126"
+    # Most values begin and end in an ASCII letter or digit, which is much cheaper to find out.
+    ends_bare = f"contains('{digits}{ascii_letters}', substr({text}, -1))"
+    is_bare = f"{text} > '!' AND {text} < '~' AND {ends_bare}"
     return F.expr(f"IF({is_bare}, {text}, btrim({text}, '{WHITE_SPACE}'))")
 
 

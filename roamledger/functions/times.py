@@ -59,7 +59,8 @@ class TimeWindow:
 
     def known_by_end(self, column: str) -> str:
         """A SQL condition for everything before the window's end, undated rows included."""
-        return f"({column} IS NULL OR {column} < {time_literal(self.end)})"
+        # Spark computes a derived column anew for each time that a filter names it.
+        return f"coalesce({column} < {time_literal(self.end)}, true)"
 
 
 def parse_time(text: Expression) -> Column:

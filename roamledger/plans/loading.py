@@ -12,13 +12,18 @@ from pyspark.sql import DataFrame
 from roamledger.models.orders import latest_status
 from roamledger.operators.joins import is_small
 from roamledger.plans.lineage import MODELS, Project
-from roamledger.session import SHUFFLE_WIDTHS, overriding, width_for
+from roamledger.session import SHUFFLE_WIDTHS, overriding, tuned_for_wide_rows, width_for
 from roamledger.storage.scratch import Scratch
 from roamledger.storage.table import COPYING_WRITE
 
 
 def build_model(project: Project, name: str, **inputs: DataFrame) -> None:
     """Replace a model's table. For ``inputs`` see :meth:`Project.derive`."""
+    with tuned_for_wide_rows(project.spark):
+        _build(project, name, inputs)
+
+
+def _build(project: Project, name: str, inputs: dict[str, DataFrame]) -> None:
     table, source = project.warehouse.table(name), MODELS[name].inputs[0]
     if name == "orders_latest_status":
         log = inputs[source] if source in inputs else project[source]

@@ -25,6 +25,7 @@ from roamledger.plans.renumbering import renumbered
 from roamledger.plans.snapshots import keep_rates
 from roamledger.quality.checks import unique
 from roamledger.quality.declared import KEYS, enforce
+from roamledger.session import tuned_for_wide_rows
 from roamledger.storage.merge import ALWAYS, differs
 from roamledger.storage.scratch import Scratch
 
@@ -105,13 +106,16 @@ class Run:
         log.info("built %s", name)
 
     def merge(self, name: str) -> None:
-        rows = self._merged[name] = self._scratch.save_bulk(self._changed_rows(name))
         table = self._project.warehouse.table(name)
-        changes = table.changes(rows, self._scratch, when=_REPLACE_WHEN.get(name))
-        table.apply(changes)
+        with tuned_for_wide_rows(self._project.spark):
+            rows = self._merged[name] = self._scratch.save_bulk(self._changed_rows(name))
+            changes = table.changes(rows, self._scratch, when=_REPLACE_WHEN.get(name))
+            table.apply(changes)
         log.info("merged %d rows into %s", changes.count, name)
 
     def _changed_rows(self, name: str) -> DataFrame:
+        if name == "customer_order_totals":
+            return self._changed_totals()
         if name != "orders_numbered":
             return self._project.derive(name, **self._changed_inputs(name))
         numbered, enriched = map(self._project.warehouse.table, (name, "orders_enriched"))
@@ -127,17 +131,32 @@ class Run:
         if name == "orders_enriched":
             latest = self._in_window("orders_latest_status", "updated_at")
             return {"orders_latest_status": latest, "stg_users": self._buyers(latest)}
-        if name == "customers_mart":
-            users = with_keys(self._project["stg_users"], self._changed_customers)
-            return {"customer_order_totals": self._totals(), "stg_users": users}
-        return {"orders_enriched": self._histories}
+        users = with_keys(self._project["raw_users"], self._changed_customers)
+        return {"customer_order_totals": self._totals(), "stg_users": self._staged(users)}
+
+    def _changed_totals(self) -> DataFrame:
+        """The totals of the changed customers, from all their orders.
+
+        If they are too many to broadcast, their orders are sifted and summed up where they lie.
+        The few others who slip through the sieve are dropped afterwards, so no order is shuffled.
+        """
+        project, customers = self._project, self._changed_customers
+        if "orders_numbered" in self._merged or is_small(customers):
+            return project.derive("customer_order_totals", orders_enriched=self._histories)
+        orders = sifted(project["orders_enriched"], customers)
+        return with_keys(project.derive("customer_order_totals", orders_enriched=orders), customers)
 
     def _buyers(self, orders: DataFrame) -> DataFrame:
         """At least the users behind some orders. Those of a day are few enough to broadcast."""
         users = self._project["stg_users"]
         if is_small(users):
             return users
-        return self._scratch.save_bulk(sifted(users, orders.select("user_id")))
+        buyers = sifted(self._project["raw_users"], orders.select("user_id"))
+        return self._scratch.save_bulk(self._staged(buyers))
+
+    def _staged(self, raw_users: DataFrame) -> DataFrame:
+        """Staging keeps ``user_id`` as it is, so users are chosen first and only these cleaned."""
+        return self._project.derive("stg_users", raw_users=raw_users)
 
     def _known_by_end(self, name: str, column: str) -> DataFrame:
         return self._project[name].where(self._window.known_by_end(column))

@@ -20,6 +20,13 @@ _MAX_MERGED_BYTES = 16 * 2**20
 # Spark's estimate for rows of which it knows nothing.
 _UNKNOWN_SIZE = 2**63 - 1
 
+_WIDE_ROWS = {
+    # The JVM interprets longer methods, so such a stage runs faster operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": 8000,
+    # A join sorts neither side once Spark has measured that all partitions of one are this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": _MAX_MERGED_BYTES,
+}
+
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The jobs run in any session; this one only starts them faster."""
@@ -73,6 +80,11 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return overriding(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
+def tuned_for_wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose queries clean, join and write many columns at less cost for each row."""
+    return overriding(spark, _WIDE_ROWS)
+
+
 def shuffles_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
     """A block whose shuffles widen with the input of ``rows``, so that their sorts don't spill.
 

@@ -7,7 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamledger.operators.joins import PLACE, is_small, sifted, with_keys, without_keys
+from roamledger.operators.joins import (
+    PLACE,
+    broadcast_if_small,
+    is_small,
+    sifted,
+    with_keys,
+    without_keys,
+)
 from roamledger.operators.ranking import count_keys
 from roamledger.storage.scratch import Scratch
 
@@ -17,10 +24,12 @@ class Rule:
     """When an incoming row replaces the stored one: SQL on their ``_new`` and ``_old`` value.
 
     The ``value`` is computed where each row lies, so only it and the key ever travel.
+    ``reads`` names the columns from which it is computed.
     """
 
     replaces: str
     value: str = "0"
+    reads: tuple[str, ...] = ()
 
 
 ALWAYS = Rule("true")
@@ -29,12 +38,12 @@ NEVER = Rule("false")
 
 def greater(column: str) -> Rule:
     """Replace a row only by one with a greater value, such as a later time. Null ranks lowest."""
-    return Rule("_new > _old", f"struct({column})")
+    return Rule("_new > _old", f"struct({column})", (column,))
 
 
 def differs(*columns: str) -> Rule:
     """Replace a row only if one of these columns changes."""
-    return Rule("_new != _old", fingerprint(columns))
+    return Rule("_new != _old", fingerprint(columns), columns)
 
 
 def fingerprint(columns: Sequence[str]) -> str:
@@ -113,17 +122,20 @@ def find_changes(
     new = incoming.selectExpr(as_key, "true AS _arrived", f"{rule.value} AS _new")
     remembered = [*dict.fromkeys([*key, *track, *dropped]), *PLACE]
     scoped = [name for name in (scope.columns if scope else ()) if name not in remembered]
-    old = old.selectExpr(*remembered, *scoped, as_key, f"{rule.value} AS _old")
+    as_value = f"{rule.value} AS _old"
     if scope is not None:
-        old = with_keys(old, scope)
-    if is_small(new):
-        new = F.broadcast(new)
-    elif scope is None:
+        old = with_keys(old.selectExpr(*remembered, *scoped, as_key, as_value), scope)
+        matched = old.join(broadcast_if_small(new), "_key", "left")
+    elif is_small(new):
+        # No stored row travels, so the value can wait until a row has found its match.
+        matched = old.selectExpr("*", as_key).join(F.broadcast(new), "_key")
+        matched = matched.selectExpr("*", as_value)
+    else:
         old = sifted(old, incoming.selectExpr(*key))
+        matched = old.selectExpr(*remembered, as_key, as_value).join(new, "_key")
 
     fate = f"""CASE WHEN _arrived IS NULL THEN 'deleted'
                     WHEN {rule.replaces} THEN 'replaced' ELSE 'kept' END AS _fate"""
-    matched = old.join(new, "_key", "inner" if scope is None else "left")
     matches = scratch.save_bulk(matched.selectExpr(*remembered, fate))
     fates = Counter(dict(matches.groupBy("_fate").count().collect()))
 

@@ -56,6 +56,8 @@ _MIN_WRITE_PARTITIONS = 256
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # A file goes by its path within the table, which is the same however the table is reached.
 _IN_TABLE = "substring_index(_file, '/load=', -1)"
+# That path is always longer than 80 bytes. Its end tells most files apart, and needs no search.
+_ROUGH_PLACE = "xxhash64(substr(binary(_file), -80), _row)"
 _PLACES = "_file string, _row bigint"
 
 
@@ -70,8 +72,11 @@ def _part_of(file_uri: str) -> str:
 
 def _without_places(rows: DataFrame, places: DataFrame) -> DataFrame:
     """Drop the rows that lie in some places, which must be few enough to broadcast."""
-    gone = places.selectExpr(f"xxhash64({_IN_TABLE}) AS _gone_file", "_row AS _gone_row")
-    is_gone = F.expr(f"xxhash64({_IN_TABLE}) = _gone_file AND _row = _gone_row")
+    file = f"xxhash64({_IN_TABLE})"
+    gone = places.selectExpr(_ROUGH_PLACE, file, "_row").toDF("_gone", "_gone_file", "_gone_row")
+    # Plain equalities would become join keys, which Spark computes for every row.
+    same_place = f"(({file} ^ _gone_file) | (_row ^ _gone_row)) = 0"
+    is_gone = F.expr(f"{_ROUGH_PLACE} = _gone AND {same_place}")
     return rows.join(F.broadcast(gone), is_gone, "left_anti")
 
 
@@ -215,7 +220,7 @@ class Table:
         """Work out what merging ``rows`` would change, without changing it.
 
         Only the key is read from the whole table, and not even that if it decides a row's folder.
-        Other columns are read from the files that hold a match.
+        One column to compare is read along with it; more only from the files that hold a match.
 
         Args:
             when: The rule for replacing a stored row; by default, that some column differs.
@@ -232,13 +237,20 @@ class Table:
         sought = rows.selectExpr(*key) if scope is None else scope
         if partitioning is not None and partitioning.column in sought.columns:
             near = near or sought
-        parts = self._files_holding(sought) if near is None else self._parts_near(commit, near)
+        rule = when or differs(*rows.columns)
+        needed = {*rule.reads, *track, *(set(commit.schema.names) - set(rows.columns))}
+        if near is not None:
+            parts = self._parts_near(commit, near)
+        elif scope is None and len(needed - set(key)) <= 1:
+            parts = commit.parts
+        else:
+            parts = self._files_holding(sought)
         found = find_changes(
             self._scan_with_places(commit, parts),
             rows,
             scratch,
             key=key,
-            rule=when or differs(*rows.columns),
+            rule=rule,
             scope=scope,
             track=track,
         )

@@ -87,6 +87,14 @@ def rebuilt(shop, name):
     return rows
 
 
+def reads_directly(plan, folder, column):
+    """Whether a column of the files under a folder reaches a node without any exchange."""
+    if not plan["children"]:
+        return any(column in schema for _, schema in scans([plan], folder))
+    inputs = (child for child in plan["children"] if "Exchange" not in child["nodeName"])
+    return any(reads_directly(child, folder, column) for child in inputs)
+
+
 def test_a_build_shuffles_the_whole_rows_of_each_order_table_once(spark, shop):
     for name, bytes_per_order in zip(ORDER_TABLES, (240, 260, 400), strict=True):
         with shuffling_less_than(spark, bytes_per_order):
@@ -232,3 +240,30 @@ def test_enriching_a_window_shuffles_only_its_buyers(spark, shop):
     with shuffling_less_than(spark, 80):
         refresh(today, FEBRUARY, tables_behind("orders_enriched"))
     assert_same_orders(today["orders_enriched"], rebuilt(today, "orders_enriched"))
+
+
+def test_many_changed_customers_are_summed_up_where_their_orders_lie(spark, shop):
+    name = "customer_order_totals"
+    refresh(shop, JANUARY, tables_behind(name))
+    with recorded_plans(spark) as plans:
+        refresh(shop, FEBRUARY, tables_behind(name))
+    (of_histories,) = (
+        shuffle
+        for shuffle in nodes(plans, "Exchange")
+        if reads_directly(shuffle, "orders_enriched/load=", "user_id")
+    )
+    assert "partial_sum" in of_histories["children"][0]["simpleString"]
+    assert values(shop[name]) == values(rebuilt(shop, name))
+
+
+def test_customers_who_slip_through_the_sieve_keep_their_totals(spark, shop):
+    name = "customer_order_totals"
+    refresh(shop, JANUARY, tables_behind(name))
+    before = shop[name]
+    today = shop.using(raw_exchange_rates=source(spark, "raw_exchange_rates", [("USD", 2.0)]))
+    refresh(today, models=tables_behind("orders_enriched"))
+    with overriding(spark, {BROADCAST_LIMIT_BYTES: 16}):
+        refresh(today, FEBRUARY, [name])
+    changed = shop.in_window("raw_orders", "updated_at", FEBRUARY)
+    anew = rebuilt(today, name).join(changed, "user_id", "left_semi")
+    assert values(shop[name]) == values(anew.union(before.join(changed, "user_id", "left_anti")))
